@@ -1,0 +1,193 @@
+"""An index of vectors by cell, which lets a search skip most of them (Jégou et al., 2011)."""
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmill.operators.centres import MAX_CENTRE_NUMBERS, placement, sample_centres, settle_centres
+from promptmill.operators.embedding import Vectors, require_comparable
+from promptmill.operators.hot_keys import top_per_key
+from promptmill.operators.matrices import row_slices, to_matrix, to_vectors, unit_rows
+from promptmill.operators.scoring import TIE_WIDTH, best_pairs
+from promptmill.operators.tiles import rank_hits, scan_in_tiles
+from promptmill.sources.storage import checkpoint
+from promptmill.sources.stored import StoredTable
+
+# Cells share a folder ("shelf") until it holds about this many vectors, to avoid tiny files.
+_VECTORS_PER_SHELF = 500_000
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Vectors with their ``cell`` and ``centre_score``, and a summary of each cell.
+
+    Attributes:
+        centres: One unit-length row per cell.
+        sizes: The number of vectors in each cell.
+        lowest_scores: The cosine between each centre and its furthest member.
+        max_k: The most hits per query that the index can give, if surplus copies were left out.
+    """
+
+    vectors: Vectors
+    centres: np.ndarray
+    sizes: np.ndarray
+    lowest_scores: np.ndarray
+    n_shelves: int
+    max_k: int | None
+
+    @classmethod
+    def build(
+        cls,
+        vectors: Vectors,
+        path: str | None = None,
+        *,
+        n_cells: int | None = None,
+        n_shelves: int | None = None,
+        max_k: int | None = None,
+        settle: bool = False,
+    ) -> Self:
+        """Divide the usable vectors into cells and store them at ``path``, or else in a checkpoint.
+
+        ``n_cells`` defaults to the square root of their number. ``settle`` refines the centres on
+        the whole table instead of on a sample alone. With ``max_k``, only that many copies of one
+        vector are kept: ties go to the smallest keys, so no search for up to ``max_k`` hits can
+        return the others.
+        """
+        spark, rows = vectors.frame.sparkSession, vectors.usable()
+        n_usable = rows.count()
+        n_cells = n_cells or max(1, min(math.isqrt(n_usable), MAX_CENTRE_NUMBERS // vectors.dimension))
+        n_shelves = n_shelves or max(1, min(n_cells, n_usable // _VECTORS_PER_SHELF))
+        assigning = centres = sample_centres(vectors, n_cells, n_usable)
+        if settle:
+            assigning, centres = settle_centres(vectors, centres, n_cells)
+        if max_k:
+            hashed = rows.withColumn("_hash", F.xxhash64("embedding"))
+            rows = top_per_key(hashed, ["_hash", "embedding"], vectors.keys, max_k).drop("_hash", "rank")
+        placed = rows.withColumn("_place", placement(spark, assigning, centres)).select(*rows.columns, "_place.*")
+        placed = placed.withColumn("shelf", F.col("cell") % n_shelves)
+        if path:
+            by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("shelf", "cell")
+            placed = StoredTable(spark, f"{path}/vectors").replace(by_cell, partition_by=["shelf"])
+        else:
+            placed = checkpoint(placed)
+        index = cls(vectors.with_frame(placed), centres, *_summarize_cells(placed, len(centres)), n_shelves, max_k)
+        if path:
+            index._write_centres(path)
+        return index
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, keys: Sequence[str], dimension: int) -> Self | None:
+        """The index that ``build`` stored at ``path``, or None if no build has finished there."""
+        stored_vectors, stored_centres = (StoredTable(spark, f"{path}/{name}") for name in ("vectors", "centres"))
+        cells = stored_centres.read().orderBy("cell").toArrow() if stored_centres.exists() else []
+        if not len(cells):
+            return None
+        about = cells.slice(0, 1).to_pylist()[0]
+        if about["vectors_version"] != stored_vectors.version():
+            return None
+        return cls(
+            Vectors(stored_vectors.read(), keys, dimension, about["embedder"]),
+            to_matrix(cells["centre"], dimension),
+            cells["size"].to_numpy(),
+            cells["lowest_score"].to_numpy(),
+            about["n_shelves"],
+            about["max_k"],
+        )
+
+    def read_cells(self, cells: Sequence[int]) -> DataFrame:
+        """The vectors of some cells. The folders of other shelves are not opened."""
+        shelves = sorted({cell % self.n_shelves for cell in cells})
+        return self.vectors.frame.where(F.col("shelf").isin(shelves) & F.col("cell").isin(list(cells)))
+
+    def search_nearest_cells(self, queries: Vectors, k: int, n_probes: int) -> DataFrame:
+        """Each query's ``k`` best hits in its ``n_probes`` nearest cells, or in as many as hold ``k`` vectors."""
+        sizes = self.sizes
+
+        def nearest(scores: np.ndarray, _floors: np.ndarray) -> np.ndarray:
+            n_ranked = min(max(n_probes, k), len(sizes))
+            scores = np.where(sizes > 0, scores, -np.inf)
+            best = np.argpartition(-scores, n_ranked - 1, axis=1)[:, :n_ranked]
+            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, 1), axis=1), 1)
+            needed = (np.arange(n_ranked) < n_probes) | (sizes[best].cumsum(axis=1) - sizes[best] < k)
+            chosen = np.zeros(scores.shape, bool)
+            np.put_along_axis(chosen, best, needed, 1)
+            return chosen
+
+        return self._search(queries, queries.usable().withColumn("_floor", F.lit(-1.0)), nearest, k)
+
+    def search_exactly(self, queries: Vectors, k: int) -> DataFrame:
+        """Each query's true ``k`` best hits.
+
+        The nearest cell gives a score that the hits must reach. By the triangle inequality for
+        angles, a cell cannot reach it if its centre is further away than that plus the cell's radius.
+        """
+        radii = np.arccos(np.clip(self.lowest_scores, -1, 1))
+
+        def within_reach(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
+            reach = np.arccos(np.clip(floors - TIE_WIDTH, -1, 1))
+            return np.arccos(np.clip(scores, -1, 1)) <= reach[:, None] + radii
+
+        first_hits = self.search_nearest_cells(queries, k, n_probes=1)
+        floors = first_hits.groupBy(*queries.keys).agg(F.min("score").alias("_floor"))
+        return self._search(queries, queries.usable().join(floors, list(queries.keys)), within_reach, k)
+
+    def _search(
+        self, queries: Vectors, rows: DataFrame, pick: Callable[[np.ndarray, np.ndarray], np.ndarray], k: int
+    ) -> DataFrame:
+        require_comparable(queries, self.vectors)
+        if self.max_k and k > self.max_k:
+            raise ValueError(f"This index was built for at most {self.max_k} hits per query")
+        probed = checkpoint(rows.withColumn("_cells", self._cells_to_probe(pick)))
+        probes = probed.withColumn("cell", F.explode("_cells"))
+        stored = self.vectors.frame
+        if self.n_shelves > 1:
+            stored = self.read_cells([row.cell for row in probes.select("cell").distinct().collect()])
+        pairs = scan_in_tiles(queries.with_frame(probes), self.vectors.with_frame(stored), best_pairs(k), "cell")
+        return rank_hits(pairs, queries.keys, self.vectors.keys, k)
+
+    def _cells_to_probe(self, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
+        """The cells that ``pick`` marks, given the queries' cosines to all centres and their ``_floor``."""
+        centres = self.vectors.frame.sparkSession.sparkContext.broadcast(self.centres)
+        dimension = self.vectors.dimension
+
+        @F.arrow_udf("array<int>")
+        def cells_to_probe(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
+            units, lists = unit_rows(to_matrix(embeddings, dimension)), []
+            for part in row_slices(len(units), len(centres.value)):
+                marked = pick(units[part] @ centres.value.T, floors.to_numpy()[part])
+                offsets = np.concatenate([[0], marked.sum(axis=1).cumsum()]).astype(np.int32)
+                lists.append(pa.ListArray.from_arrays(offsets, marked.nonzero()[1].astype(np.int32)))
+            return pa.concat_arrays(lists)
+
+        return cells_to_probe("embedding", "_floor")
+
+    def _write_centres(self, path: str) -> None:
+        spark = self.vectors.frame.sparkSession
+        cells = {
+            "cell": np.arange(len(self.centres), dtype=np.int32),
+            "centre": to_vectors(self.centres),
+            "size": self.sizes,
+            "lowest_score": self.lowest_scores,
+        }
+        about = {
+            "embedder": F.lit(self.vectors.embedder).cast("string"),
+            "n_shelves": F.lit(self.n_shelves),
+            "max_k": F.lit(self.max_k).cast("int"),
+            "vectors_version": F.lit(StoredTable(spark, f"{path}/vectors").version()),
+        }
+        StoredTable(spark, f"{path}/centres").replace(
+            spark.createDataFrame(pa.table(cells)).withColumns(about).coalesce(1)
+        )
+
+
+def _summarize_cells(placed: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    sizes, lowest_scores = np.zeros(n_cells, np.int64), np.ones(n_cells)
+    for cell, size, lowest_score in placed.groupBy("cell").agg(F.count("*"), F.min("centre_score")).collect():
+        sizes[cell], lowest_scores[cell] = size, lowest_score
+    return sizes, lowest_scores

@@ -1,0 +1,108 @@
+"""Finding the centres that divide vectors into cells of like direction (spherical k-means)."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from promptmill.operators.embedding import Vectors
+from promptmill.operators.matrices import row_dots, row_slices, sum_matrices, to_matrix, unit_rows
+
+# Centres are broadcast and their sample is collected; these bound both, counted in vector elements.
+MAX_CENTRE_NUMBERS = 1 << 21
+_MAX_SAMPLE_NUMBERS = 1 << 24
+
+_MIN_SAMPLE = 8192
+_SAMPLE_PER_CELL = 32
+_SAMPLE_PASSES = 10
+_MAX_TABLE_PASSES = 200
+_SAME_DIRECTION = 1 - 1e-10
+
+
+def sample_centres(vectors: Vectors, n_cells: int, n_usable: int) -> np.ndarray:
+    """Up to ``n_cells`` unit-length centres, fitted to a sample of bounded size."""
+    if not 0 < n_cells * vectors.dimension <= MAX_CENTRE_NUMBERS:
+        raise ValueError(f"n_cells must be between 1 and {MAX_CENTRE_NUMBERS // vectors.dimension}")
+    n_sampled = min(max(_MIN_SAMPLE, _SAMPLE_PER_CELL * n_cells), _MAX_SAMPLE_NUMBERS // vectors.dimension)
+    drawn = to_matrix(vectors.sample(n_sampled, n_usable)["embedding"], vectors.dimension)
+    # Copies count once here, or a much repeated vector would claim many of the centres.
+    sample = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
+    centres = sample[:n_cells]
+    for _ in range(_SAMPLE_PASSES):
+        sums = _sum_by_cell(sample, nearest_centre(sample, centres), len(centres))
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+    return centres
+
+
+def settle_centres(
+    vectors: Vectors, centres: np.ndarray, n_cells: int, max_moving_share: float = 0.025
+) -> tuple[np.ndarray, np.ndarray]:
+    """Refine centres on the whole table until every cell is in use and few vectors would still move.
+
+    Returns the centres that assign vectors to cells, and the mean directions of those cells.
+    """
+    previous = None
+    for _ in range(_MAX_TABLE_PASSES):
+        means, sizes, n_moved = _measure_cells(vectors, centres, previous)
+        if previous is not None and n_moved <= max_moving_share * sizes.sum():
+            return previous, centres
+        in_use = sizes > 0
+        refilled = _refill(vectors, means[in_use], n_cells)
+        previous = centres[in_use] if len(refilled) == in_use.sum() else None
+        centres = refilled
+    raise RuntimeError(f"The cells did not settle in {_MAX_TABLE_PASSES} passes")
+
+
+def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cell of each unit vector. The last digits are ignored, so equal vectors always share a cell."""
+    cells = np.empty(len(units), np.int32)
+    for part in row_slices(len(units), len(centres)):
+        scores = units[part] @ centres.T
+        cells[part] = (scores >= scores.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)
+    return cells
+
+
+def placement(spark: SparkSession, assigning: np.ndarray, centres: np.ndarray) -> Column:
+    """A struct of each ``embedding``'s ``cell`` by ``assigning``, and its ``centre_score`` by ``centres``."""
+    shared, dimension = spark.sparkContext.broadcast((assigning, centres)), centres.shape[1]
+
+    @F.arrow_udf("cell int, centre_score double")
+    def place(embeddings: pa.Array) -> pa.Array:
+        units = unit_rows(to_matrix(embeddings, dimension))
+        cells = nearest_centre(units, shared.value[0])
+        scores = row_dots(units, shared.value[1][cells])
+        return pa.StructArray.from_arrays([pa.array(cells), pa.array(scores)], ["cell", "centre_score"])
+
+    return place("embedding")
+
+
+def _measure_cells(
+    vectors: Vectors, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """In one pass: each cell's mean direction and size, and how many vectors left their previous cell."""
+    shared, dimension = vectors.frame.sparkSession.sparkContext.broadcast((centres, previous)), vectors.dimension
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        current, earlier = shared.value
+        units = unit_rows(to_matrix(batch["embedding"], dimension))
+        cells = nearest_centre(units, current)
+        moved = cells != (cells if earlier is None else nearest_centre(units, earlier))
+        return _sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cells, len(current))
+
+    sums = sum_matrices(vectors.usable().select("embedding"), contribution, (len(centres), dimension + 2))
+    return unit_rows(sums[:, :dimension]), sums[:, dimension], sums[:, dimension + 1].sum()
+
+
+def _refill(vectors: Vectors, centres: np.ndarray, n_cells: int) -> np.ndarray:
+    """Make the worst-served vectors into centres until there are ``n_cells`` or no directions are left."""
+    while 0 < len(centres) < n_cells:
+        fit = placement(vectors.frame.sparkSession, centres, centres)["centre_score"]
+        worst = vectors.usable().withColumn("_fit", fit).orderBy("_fit", *vectors.keys).first()
+        if worst["_fit"] > _SAME_DIRECTION:
+            break
+        centres = np.vstack([centres, unit_rows(np.array([worst["embedding"]]))])
+    return centres
+
+
+def _sum_by_cell(rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
+    return np.column_stack([np.bincount(cells, column, n_cells) for column in rows.T])

@@ -1,0 +1,108 @@
+"""Chains of model steps. Each step adds a column, and the whole chain runs in one pass without a shuffle."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import require_columns, require_new_columns
+from promptmill.functions.templates import render, slots
+from promptmill.models.chat import DEFAULT_TEMPERATURE, ChatModel
+from promptmill.operators.inference import generate
+
+
+@dataclass(frozen=True)
+class Step:
+    """A template, the model that answers it, and the column that receives the reply.
+
+    A slot reads the column of its own name, unless ``columns`` names another column for it or
+    ``constants`` gives it a fixed value.
+    """
+
+    template: str
+    model: ChatModel
+    output: str
+    columns: Mapping[str, str] = field(default_factory=dict)
+    constants: Mapping[str, object] = field(default_factory=dict)
+    temperature: float = DEFAULT_TEMPERATURE
+    max_tokens: int | None = None
+
+    @property
+    def inputs(self) -> dict[str, str]:
+        """The column that each open slot reads."""
+        return {slot: self.columns.get(slot, slot) for slot in slots(self.template) if slot not in self.constants}
+
+    @property
+    def prompt_col(self) -> str:
+        return f"{self.output}_prompt"
+
+
+def named_chain(
+    frame: DataFrame,
+    steps: Sequence[Step],
+    inputs: Sequence[str],
+    outputs: Sequence[str],
+    keep_intermediate: bool = False,
+) -> DataFrame:
+    """Run steps that read ``inputs`` and earlier steps by name, and add the chosen ``outputs``.
+
+    The wiring is checked before any call. A null or failed value leaves the steps that read it null
+    and uncalled. ``keep_intermediate`` keeps every reply, and every prompt as ``<output>_prompt``.
+    """
+    _check_wiring(frame, steps, inputs, outputs)
+    for step in steps:
+        values = {slot: F.col(column) for slot, column in step.inputs.items()}
+        frame = frame.withColumn(step.prompt_col, render(step.template, {**values, **step.constants}))
+        model = step.model.shared_by(sum(other.model == step.model for other in steps))
+        options = {"temperature": step.temperature, "max_tokens": step.max_tokens}
+        frame = generate(frame, step.prompt_col, model, step.output, **options)
+        if not keep_intermediate:
+            frame = frame.drop(step.prompt_col)
+    if keep_intermediate:
+        return frame
+    wanted = {name.lower() for name in outputs}
+    return frame.drop(*(step.output for step in steps if step.output.lower() not in wanted))
+
+
+def linear_chain(
+    frame: DataFrame, input_col: str, steps: Sequence[Step], keep_intermediate: bool = False
+) -> DataFrame:
+    """Feed each step's reply into the single slot of the next, whatever its name, and add the last reply."""
+    wired, source = [], input_col
+    for step in steps:
+        if len(step.inputs) != 1:
+            raise ValueError(f"Step {step.output!r} needs exactly one slot, but has {list(step.inputs)}")
+        wired.append(replace(step, columns=dict.fromkeys(step.inputs, source)))
+        source = step.output
+    return named_chain(frame, wired, [input_col], [source], keep_intermediate)
+
+
+def trace_chain(frame: DataFrame, steps: Sequence[Step], inputs: Sequence[str]) -> DataFrame:
+    """Run a chain and give one row per input row and step: ``step_no``, ``output_name``, ``prompt``, ``reply``."""
+    records = [
+        F.struct(
+            F.lit(step_no).alias("step_no"),
+            F.lit(step.output).alias("output_name"),
+            F.col(step.prompt_col).alias("prompt"),
+            F.col(step.output).alias("reply"),
+        )
+        for step_no, step in enumerate(steps, start=1)
+    ]
+    ran = named_chain(frame, steps, inputs, [], keep_intermediate=True).withColumn("_trace", F.array(records))
+    added = [name for step in steps for name in (step.prompt_col, step.output)]
+    return ran.drop(*added).select("*", F.inline("_trace")).drop("_trace")
+
+
+def _check_wiring(frame: DataFrame, steps: Sequence[Step], inputs: Sequence[str], outputs: Sequence[str]):
+    require_columns(frame, inputs)
+    require_new_columns(frame, [name for step in steps for name in (step.output, step.prompt_col)])
+    known = {name.lower() for name in inputs}
+    for step in steps:
+        unknown = [column for column in step.inputs.values() if column.lower() not in known]
+        if unknown:
+            raise ValueError(f"Step {step.output!r} reads {unknown}, which no input or earlier step gives")
+        known.add(step.output.lower())
+    unknown = [name for name in outputs if name.lower() not in known]
+    if unknown:
+        raise ValueError(f"No step gives the outputs {unknown}")

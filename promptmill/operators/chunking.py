@@ -1,0 +1,96 @@
+"""Cutting documents into chunks of bounded length, at the coarsest separator that will do."""
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import require_columns
+from promptmill.functions.text import WHITE_SPACE, strip
+
+
+@dataclass(frozen=True)
+class Chunking:
+    """How to cut texts. Lengths are in code points.
+
+    A text is cut before each occurrence of the first separator that it contains, and the pieces
+    are packed greedily into chunks of at most ``size``. A chunk starts with as many trailing pieces
+    of the previous one as fit ``overlap`` and leave room for a new piece. A piece longer than
+    ``size`` is cut on its own with the later separators, and at last between any two characters.
+    Chunks are stripped of white space, and empty ones are dropped.
+    """
+
+    size: int = 3000
+    overlap: int = 0
+    separators: tuple[str, ...] = ("\n\n", "\n", " ")
+
+    def __post_init__(self):
+        if not 0 <= self.overlap < self.size:
+            raise ValueError(f"Need 0 <= overlap < size, got overlap {self.overlap} and size {self.size}")
+
+    def chunks_of(self, text: Column) -> Column:
+        """The array of a text's chunks. Texts that fit into one chunk never leave the JVM."""
+
+        @F.arrow_udf("array<string>")
+        def split_long_text(texts: pa.Array) -> pa.Array:
+            chunks = [None if text is None else self.split(text) for text in texts.to_pylist()]
+            return pa.array(chunks, pa.list_(pa.string()))
+
+        whole = F.array_remove(F.array(strip(F.coalesce(text, F.lit("")))), "")
+        return F.coalesce(split_long_text(F.when(F.length(text) > self.size, text)), whole)
+
+    def split(self, text: str) -> list[str]:
+        """The chunks of one text."""
+        stripped = (chunk.strip(WHITE_SPACE) for chunk in self._pack(text, self.separators))
+        return [chunk for chunk in stripped if chunk]
+
+    def _pack(self, text: str, separators: Sequence[str]) -> Iterator[str]:
+        cuts, finer = _cut_points(text, separators)
+        start, last = 0, len(cuts) - 1
+        while start < last:
+            end = bisect_right(cuts, cuts[start] + self.size) - 1
+            if end == start:
+                yield from self._pack(text[cuts[start] : cuts[start + 1]], finer)
+                start += 1
+                continue
+            yield text[cuts[start] : cuts[end]]
+            if end == last:
+                return
+            earliest = max(cuts[end] - self.overlap, cuts[end + 1] - self.size)
+            start = min(bisect_left(cuts, earliest), end)
+
+
+def _cut_points(text: str, separators: Sequence[str]) -> tuple[Sequence[int], Sequence[str]]:
+    """The offsets at which pieces start or end, and the separators left for overlong pieces."""
+    for place, separator in enumerate(separators):
+        if separator and separator in text:
+            head, *rest = text.split(separator)
+            lengths = [len(separator) + len(piece) for piece in rest]
+            cuts = list(accumulate(lengths, initial=len(head)))
+            return [0, *cuts] if head else cuts, separators[place + 1 :]
+    return range(len(text) + 1), ()
+
+
+def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking(), keep_empty: bool = False) -> DataFrame:
+    """One row per chunk of ``page_content``, numbered from 0 in ``chunk_no``; other columns are inherited.
+
+    With ``keep_empty``, a document without chunks keeps one row in which both are null.
+    """
+    require_columns(docs, ["page_content"])
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    cut = docs.withColumn("_chunks", chunking.chunks_of(F.col("page_content"))).drop("page_content")
+    return cut.select("*", explode("_chunks").alias("chunk_no", "page_content")).drop("_chunks")
+
+
+def corpus_counts(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """One row of ``n_documents``, ``n_chunks`` and ``n_without_chunks``, from a single scan."""
+    sizes = docs.select(F.size(chunking.chunks_of(F.col("page_content"))).alias("n_chunks"))
+    return sizes.agg(
+        F.count("*").alias("n_documents"),
+        F.coalesce(F.sum("n_chunks"), F.lit(0)).alias("n_chunks"),
+        F.count_if(F.col("n_chunks") == 0).alias("n_without_chunks"),
+    )

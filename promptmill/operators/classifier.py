@@ -1,0 +1,64 @@
+"""Text classifiers learned from labelled rows, which save one language-model call per row."""
+
+import uuid
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmill.functions.text import distinct_terms
+from promptmill.sources.stored import StoredTable
+
+# Together these bound the model, whatever the size of the training set.
+MAX_LABELS = 256
+_N_FEATURES = 1 << 16
+
+
+class TextClassifier:
+    """Naive Bayes over the hashed words that a text contains, stored at ``path``.
+
+    Labels are weighted to the same number of words. A rare label then has the same chance as a
+    common one, and words that were never seen favour none.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+        self._current = StoredTable(spark, f"{path}/current")
+
+    def train(self, examples: DataFrame, text_col: str, label_col: str) -> None:
+        """Learn from the rows that have a text and a label. The new model is used once it is complete."""
+        labelled = examples.select(F.col(text_col).alias("text"), F.col(label_col).alias("name")).dropna()
+        terms = labelled.select("name", distinct_terms(F.col("text")).alias("_terms"))
+        volumes = dict(terms.groupBy("name").agg(F.sum(F.size("_terms")) + 1).take(MAX_LABELS + 1))
+        if len(volumes) > MAX_LABELS:
+            raise ValueError(f"{label_col} has more than {MAX_LABELS} different labels")
+        labels, folder = sorted(volumes), None
+        if len(labels) > 1:
+            mean_volume = sum(volumes.values()) / len(labels)
+            number = F.array_position(F.lit(labels), F.col("name")).cast("int") - 1
+            weight = F.get(F.lit([mean_volume / volumes[label] for label in labels]), number)
+            weighted = _hash_terms(terms).withColumns({"label": number, "weight": weight})
+            learner = NaiveBayes(featuresCol="_features", weightCol="weight", predictionCol="_number")
+            folder = f"model-{uuid.uuid4().hex}"
+            learner.fit(weighted).setRawPredictionCol("").setProbabilityCol("").save(f"{self._path}/{folder}")
+        label_list = F.lit(labels).cast(f"array<{labelled.schema['name'].dataType.simpleString()}>")
+        pointer = {"labels": label_list, "folder": F.lit(folder).cast("string")}
+        self._current.replace(self._spark.range(1, numPartitions=1).withColumns(pointer).drop("id"))
+
+    def predict(self, frame: DataFrame, text_col: str, output_col: str) -> DataFrame:
+        """Add each text's label by the stored model; null for a null text or if nothing was learned."""
+        current = self._current.read()
+        labels, folder = current.select("labels", "folder").first()
+        text = F.col(text_col)
+        if folder is None:
+            numbered = frame.withColumn("_number", F.lit(0))
+        else:
+            terms = frame.withColumn("_terms", distinct_terms(F.coalesce(text, F.lit(""))))
+            numbered = NaiveBayesModel.load(f"{self._path}/{folder}").transform(_hash_terms(terms))
+        label = F.get(F.lit(labels).cast(current.schema["labels"].dataType), F.col("_number").cast("int"))
+        return numbered.withColumn(output_col, F.when(text.isNotNull(), label)).drop("_terms", "_features", "_number")
+
+
+def _hash_terms(frame: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="_terms", outputCol="_features").transform(frame)

@@ -1,0 +1,36 @@
+"""Ground truth for judging a search: which documents contain a passage word for word."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The lengths at which documents may be cut into pieces. Longer pieces give fewer false candidates.
+_PIECE_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
+
+
+def count_containing(passages: DataFrame, passage_col: str, docs: DataFrame) -> DataFrame:
+    """Add ``n_containing``: how many of the ``docs`` hold the whole passage in their ``page_content``.
+
+    Documents are cut into consecutive pieces of one length w. Wherever a passage of at least
+    2w - 1 characters lies in a document, one of those pieces starts within its first w characters.
+    An equi-join on the pieces therefore finds every true pair, and only its candidates are checked.
+    """
+    passage, width = F.col(passage_col), F.col("_width")
+    fitting = F.filter(F.lit(list(_PIECE_LENGTHS)), lambda length: 2 * length - 1 <= F.length(passage))
+    sought = passages.select(passage).dropna().distinct()
+    sought = sought.withColumns({"_width": F.array_max(fitting), "_sought": F.unhex(F.sha2(passage, 256))})
+    widths = [row[0] for row in sought.select(width).distinct().collect()]
+
+    starts = F.sequence(F.lit(1), F.greatest(width, F.lit(1)))
+    anchors = F.transform(starts, lambda start: F.xxhash64(passage.substr(start, width)))
+    patterns = F.lit([f"(?s).{{{length}}}" if length else r"\A" for length in widths]).cast("array<string>")
+    cut = docs.select("doc_id", "page_content", F.explode(patterns).alias("_pattern"))
+    pieces = cut.select("doc_id", F.explode(F.regexp_extract_all("page_content", "_pattern", 0)).alias("_text"))
+    candidates = (
+        pieces.select("doc_id", F.xxhash64("_text").alias("_piece"))
+        .join(sought.select("_sought", F.explode(F.array_distinct(anchors)).alias("_piece")), "_piece")
+        .select("doc_id", "_sought")
+        .distinct()
+    )
+    checked = candidates.join(sought, "_sought").join(docs.select("doc_id", "page_content"), "doc_id")
+    counts = checked.groupBy(passage).agg(F.count_if(F.contains("page_content", passage)).alias("n_containing"))
+    return passages.join(counts, passage_col, "left").fillna(0, ["n_containing"])

@@ -1,0 +1,85 @@
+"""Carrying conversations on: answering inputs and appending exchanges to the message log."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.models.chat import ChatModel
+from promptmill.operators.hot_keys import lookup, totals_before
+from promptmill.operators.inference import CALL_ERROR, prompt_step
+from promptmill.operators.replay import queued_steps, replay, stored_steps
+from promptmill.operators.retention import CHAT, MemoryPolicy
+from promptmill.operators.tails import recent_exchanges
+from promptmill.operators.transcripts import buffer_memory, transcript_rows
+from promptmill.sources.storage import checkpoint
+
+_SEQS_PER_BLOCK = 4096
+
+
+def converse(
+    inputs: DataFrame,
+    model: ChatModel,
+    policy: MemoryPolicy,
+    messages: DataFrame | None = None,
+    details: Sequence[str] = (),
+) -> DataFrame:
+    """Answer each conversation's ``input`` rows in ``seq`` order; every ``reply`` joins its memory.
+
+    Memory starts from the exchanges in ``messages``. A null input keeps its row and changes nothing.
+    ``details`` may name ``history``, ``summary``, ``prompt_tokens``, ``history_after`` and ``summary_after``.
+    """
+    distinct = inputs.select("conv_id", "seq", "input").distinct()
+    steps = queued_steps(distinct, F.col("seq"), F.col("input"))
+    if messages is not None:
+        seeds = stored_steps(recent_exchanges(transcript_rows(messages), policy))
+        # A semi-join would be pushed below the segments and gather whole conversations there.
+        steps = steps.unionByName(seeds.join(inputs.select("conv_id").distinct(), "conv_id"))
+    replies = replay(steps, policy, ["input", "reply", *details, CALL_ERROR], model)
+    return replies.withColumnRenamed("position", "seq")
+
+
+def answer_pending(messages: DataFrame, model: ChatModel) -> DataFrame:
+    """The ``reply``, and the ``turn`` to store it at, for each conversation that ends on a user message."""
+    waiting = buffer_memory(messages).where(F.col("pending_input").isNotNull())
+    answered = prompt_step(waiting, CHAT, model, "reply", {"input": F.col("pending_input")})
+    return answered.select("conv_id", (F.col("last_turn") + 1).alias("turn"), "reply", CALL_ERROR)
+
+
+class Appended(NamedTuple):
+    """The ``messages`` to add to a log, and the ``rejected`` exchanges with their ``reason``."""
+
+    messages: DataFrame
+    rejected: DataFrame
+
+
+def append_exchanges(messages: DataFrame, exchanges: DataFrame) -> Appended:
+    """Turn ``input`` and ``output`` pairs, in ``seq`` order, into the next turns of their conversations.
+
+    A pair is rejected if its conversation still awaits a reply or if either text is null. New
+    messages keep their ``seq``; pairs whose ``seq`` is already in ``messages`` are skipped.
+    """
+    pairs = exchanges.select("conv_id", "seq", "input", "output").distinct()
+    if "seq" in messages.columns:
+        pairs = pairs.join(messages, ["conv_id", "seq"], "left_anti")
+    is_user = F.col("role").eqNullSafe("user")
+    endings = messages.groupBy("conv_id").agg(
+        (F.max("turn") + 1).alias("next_turn"), F.max_by(is_user, "turn").alias("awaits_reply")
+    )
+    reason = (
+        F.when(F.col("awaits_reply"), "awaits_reply")
+        .when(F.col("input").isNull(), "null_input")
+        .when(F.col("output").isNull(), "null_output")
+    )
+    blocked = pairs.withColumn("block", F.floor(F.col("seq") / _SEQS_PER_BLOCK))
+    judged = checkpoint(lookup(blocked, endings, ["conv_id"], F.col("block")).withColumn("reason", reason))
+
+    accepted = totals_before(judged.where(F.col("reason").isNull()), ["conv_id"], "block", ["seq"], used=F.lit(2))
+    turn = F.zeroifnull("next_turn") + F.col("used")
+    pair = F.array(
+        F.struct(turn.alias("turn"), F.lit("user").alias("role"), F.col("input").alias("text")),
+        F.struct((turn + 1).alias("turn"), F.lit("assistant").alias("role"), F.col("output").alias("text")),
+    )
+    rejected = judged.where(F.col("reason").isNotNull()).select(*pairs.columns, "reason")
+    return Appended(accepted.select("conv_id", F.inline(pair), "seq"), rejected)

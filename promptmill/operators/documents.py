@@ -1,0 +1,27 @@
+"""Documents: a text to work on, an id, and whatever else its row held."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import require_columns
+from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
+
+
+def load_documents(frame: DataFrame, id_col: str, content_col: str) -> DataFrame:
+    """Turn any table into ``doc_id``, ``page_content`` and a ``metadata`` struct of its other columns.
+
+    Values and types are unchanged. Without other columns there is no ``metadata``.
+    """
+    require_columns(frame, [id_col, content_col])
+    columns = [F.col(id_col).alias("doc_id"), F.col(content_col).alias("page_content")]
+    others = frame.drop(id_col, content_col).columns
+    if others:
+        columns.append(F.struct(*(f"`{name}`" for name in others)).alias("metadata"))
+    return frame.select(columns)
+
+
+def count_tokens(
+    frame: DataFrame, text_col: str, tokenizer: Tokenizer = WORD_TOKENIZER, output_col: str = "n_tokens"
+) -> DataFrame:
+    """Add each text's length in tokens."""
+    return frame.withColumn(output_col, tokenizer.count(F.col(text_col)))

@@ -1,0 +1,95 @@
+"""Tables of vectors, and making them from text."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.vectors import is_usable
+from promptmill.models.embedders import Embedder, EmbeddingSession
+from promptmill.operators.matrices import row_dots, to_vectors
+from promptmill.sources.storage import checkpoint
+
+
+@dataclass(frozen=True)
+class Vectors:
+    """A table with an ``embedding`` column, as either side of a search.
+
+    Searches read ``frame`` more than once, so store or checkpoint it if it is costly to compute.
+
+    Attributes:
+        keys: The columns that identify a row. Among equal scores, smaller keys rank first.
+        dimension: Vectors of another length take no part, nor do broken and all-zero ones.
+        embedder: The name of the model that made the vectors, if known.
+    """
+
+    frame: DataFrame
+    keys: Sequence[str]
+    dimension: int
+    embedder: str | None = None
+
+    @cached_property
+    def n_rows(self) -> int:
+        """The number of rows, usable or not."""
+        return self.frame.count()
+
+    def usable(self, *other_columns: str) -> DataFrame:
+        """The keys, ``other_columns`` and ``embedding`` of the rows that can be compared."""
+        rows = self.frame.where(is_usable(F.col("embedding"), self.dimension))
+        return rows.select(*self.keys, *other_columns, "embedding")
+
+    def with_frame(self, frame: DataFrame) -> Self:
+        return replace(self, frame=frame)
+
+    def sample(self, n: int, n_usable: int) -> pa.Table:
+        """Collect at most ``n`` of the ``n_usable`` rows, chosen by a hash of their keys."""
+        lots = self.usable().withColumn("_lot", F.pmod(F.xxhash64(*self.keys), max(1, n_usable)))
+        return lots.where(F.col("_lot") < 2 * n).orderBy("_lot", *self.keys).limit(n).drop("_lot").toArrow()
+
+
+def embed_texts(frame: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:
+    """Add each text's ``embedding`` and its Euclidean ``norm``.
+
+    Null texts are not sent and get nulls. Equal texts within a batch are sent once.
+    """
+    task_embedder = embedder.per_task(frame.sparkSession)
+
+    @F.arrow_udf("embedding array<float>, norm double")
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        session = EmbeddingSession(task_embedder)
+        for batch in batches:
+            texts = batch.dictionary_encode()
+            matrix = session.embed(texts.dictionary.to_pylist())
+            columns = [to_vectors(matrix), pa.array(np.sqrt(row_dots(matrix, matrix)))]
+            yield pa.StructArray.from_arrays(columns, ["embedding", "norm"]).take(texts.indices)
+
+    # The optimizer may evaluate a deterministic function once for each place that uses its result.
+    embedded = frame.withColumn("_vector", embed.asNondeterministic()(text_col))
+    return embedded.withColumns({name: F.col("_vector")[name] for name in ("embedding", "norm")}).drop("_vector")
+
+
+def embed_queries(frame: DataFrame, keys: Sequence[str], text_col: str, embedder: Embedder) -> Vectors:
+    """Embed each row once, ready for any number of searches."""
+    return Vectors(checkpoint(embed_texts(frame, text_col, embedder)), keys, embedder.dimension, embedder.name)
+
+
+def require_comparable(queries: Vectors, index: Vectors) -> None:
+    """Raise unless the two sides' vectors can be compared and their keys told apart."""
+    require_embedder(index, queries.embedder, queries.dimension)
+    shared_names = {key.lower() for key in queries.keys} & {key.lower() for key in index.keys}
+    if shared_names:
+        raise ValueError(f"Queries and index both have the key {sorted(shared_names)}; rename one")
+
+
+def require_embedder(index: Vectors, embedder: str | None, dimension: int) -> None:
+    """Raise if the index holds vectors of another length or is known to come from another embedder."""
+    if dimension != index.dimension or (embedder and index.embedder and embedder != index.embedder):
+        raise ValueError(
+            f"The index holds vectors of {index.embedder} with length {index.dimension}, "
+            f"not of {embedder} with length {dimension}"
+        )

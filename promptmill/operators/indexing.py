@@ -1,0 +1,123 @@
+"""A stored, searchable table of embedded chunks that can follow edits to its documents."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import require_columns, union_by_name
+from promptmill.models.embedders import Embedder
+from promptmill.operators.chunking import Chunking, chunk_documents
+from promptmill.operators.documents import load_documents
+from promptmill.operators.embedding import Vectors, embed_texts, require_embedder
+from promptmill.operators.hot_keys import first_per_key
+from promptmill.sources.storage import checkpoint_and_count, new_folder
+from promptmill.sources.stored import StoredTable
+
+
+class ChunkIndex:
+    """The index at ``path`` over documents that ``id_cols`` identify.
+
+    A row holds its document's columns, the ``revision`` that it was made from (null for the
+    original), ``chunk_no``, ``page_content``, ``embedding``, ``norm`` and the ``embedder``'s name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        id_cols: Sequence[str],
+        embedder: Embedder,
+        chunking: Chunking = Chunking(),
+    ):
+        self._id_cols, self._embedder, self._chunking = list(id_cols), embedder, chunking
+        self._table = StoredTable(spark, path, key=id_cols)
+        self._embedder_checked = False
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def build(self, docs: DataFrame) -> None:
+        """Replace the index by one over ``docs``, which have the ids and ``page_content``. No shuffle."""
+        require_columns(docs, self._id_cols)
+        originals = docs.withColumn("revision", F.lit(None).cast("int"))
+        self._table.replace(self._embed(chunk_documents(originals, self._chunking)))
+        self._embedder_checked = True
+
+    def refresh(self, edits: DataFrame) -> int:
+        """Merge in edits, each a whole document with its ``revision`` and ``deleted``; return how many applied.
+
+        Only a document's highest revision counts, so edits may come late, twice or in any order.
+        Only the changed documents are embedded and written. One that ends up without chunks leaves
+        a hidden row with its revision, which keeps an older edit from bringing it back.
+        """
+        require_columns(edits, [*self._id_cols, "revision", "deleted"])
+        self._check_embedder()
+        # Parquet statistics let this filter skip the files that hold only original documents.
+        edited = self._table.all_versions().where(F.col("revision").isNotNull())
+        applied = edited.groupBy(self._id_cols).agg(F.max("revision").alias("_applied"))
+        newest = first_per_key(edits, self._id_cols, [F.desc("revision")]).join(applied, self._id_cols, "left")
+        due = newest.where(F.col("_applied").isNull() | (F.col("revision") > F.col("_applied")))
+        due, n_due = checkpoint_and_count(due)
+        if n_due:
+            docs = due.withColumn("page_content", F.when(~F.col("deleted"), F.col("page_content")))
+            chunks = chunk_documents(docs, self._chunking, keep_empty=True)
+            self._table.add(self._embed(chunks).to(edited.schema))
+        return n_due
+
+    def vectors(self) -> Vectors:
+        """The current chunks, ready to be searched."""
+        self._check_embedder()
+        chunks = self._table.read().where(F.col("chunk_no").isNotNull())
+        return Vectors(chunks, [*self._id_cols, "chunk_no"], self._embedder.dimension, self._embedder.name)
+
+    def _embed(self, chunks: DataFrame) -> DataFrame:
+        return embed_texts(chunks, "page_content", self._embedder).withColumn("embedder", F.lit(self._embedder.name))
+
+    def _check_embedder(self) -> None:
+        """An index has a single embedder, so any one of its rows can speak for it."""
+        if self._embedder_checked:
+            return
+        chunks = self._table.all_versions().where(F.col("chunk_no").isNotNull())
+        for name, dimension in chunks.select("embedder", F.size("embedding")).take(1):
+            stored = Vectors(chunks, self._id_cols, dimension, name)
+            require_embedder(stored, self._embedder.name, self._embedder.dimension)
+        self._embedder_checked = True
+
+
+def build_index(
+    docs: DataFrame,
+    id_cols: Sequence[str],
+    embedder: Embedder,
+    path: str | None = None,
+    chunking: Chunking = Chunking(),
+) -> Vectors:
+    """Chunk, embed and store documents, and return the index as read back. A rerun replaces it."""
+    index = ChunkIndex(docs.sparkSession, path or new_folder(docs.sparkSession), id_cols, embedder, chunking)
+    index.build(docs)
+    return index.vectors()
+
+
+class Source(NamedTuple):
+    """A table to index, with one row per id."""
+
+    name: str
+    frame: DataFrame
+    id_col: str
+    content_col: str
+
+
+def index_tables(
+    sources: Sequence[Source], embedder: Embedder, path: str | None = None, chunking: Chunking = Chunking()
+) -> Vectors:
+    """One index over several tables. ``source_name`` is part of its key, because their ids may collide."""
+    names = [source.name for source in sources]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"Need one or more sources with distinct names, got {names}")
+    parts = [
+        load_documents(frame, id_col, content_col).select(F.lit(name).alias("source_name"), "doc_id", "page_content")
+        for name, frame, id_col, content_col in sources
+    ]
+    docs = union_by_name(parts)
+    return build_index(docs, ["source_name", "doc_id"], embedder, path, chunking)

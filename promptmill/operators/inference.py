@@ -1,0 +1,86 @@
+"""One model reply per row.
+
+Calls are made by the executors, one connection per task, and need no shuffle. A failed call leaves
+its output null and explains itself in the row's ``call_error`` column, which all steps share.
+
+Calls cost money, and Spark repeats whatever is computed twice. So filter before a model step, skip
+a row by giving it a null prompt, and pass the result to ``store_replies`` before using it again.
+"""
+
+import logging
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from promptmill.models.chat import DEFAULT_TEMPERATURE, ChatModel, ChatSession
+from promptmill.operators.prompts import prompt_column
+from promptmill.sources.stored import StoredTable
+
+log = logging.getLogger(__name__)
+
+CALL_ERROR = "call_error"
+
+_OUTCOME = pa.struct([("content", pa.string()), ("attempts", pa.int32()), ("error", pa.string())])
+
+
+def generate(
+    frame: DataFrame,
+    prompt: Column | str,
+    model: ChatModel,
+    output_col: str = "reply",
+    *,
+    temperature: float = DEFAULT_TEMPERATURE,
+    max_tokens: int | None = None,
+    attempts_col: str | None = None,
+) -> DataFrame:
+    """Add the model's reply to each row's prompt, and optionally the number of tries that it took."""
+    task_model = model.per_task(frame.sparkSession)
+
+    @F.arrow_udf("content string, attempts int, error string")
+    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        session = ChatSession(task_model, temperature, max_tokens)
+        for prompts in batches:
+            yield pa.array(session.ask_all(prompts.to_pylist()), _OUTCOME)
+
+    # The optimizer may evaluate a deterministic function once for each place that uses its result.
+    called = frame.withColumn("_outcome", call_model.asNondeterministic()(prompt))
+    error = F.concat(F.lit(f"{output_col}: "), F.col("_outcome.error"))
+    if CALL_ERROR in frame.columns:
+        error = F.nullif(F.concat_ws("; ", CALL_ERROR, error), F.lit(""))
+    added = {output_col: F.col("_outcome.content"), CALL_ERROR: error}
+    if attempts_col:
+        added[attempts_col] = F.col("_outcome.attempts")
+    return called.withColumns(added).drop("_outcome")
+
+
+def prompt_step(
+    frame: DataFrame,
+    template: str,
+    model: ChatModel,
+    output_col: str,
+    values: Mapping[str, object] | None = None,
+    *,
+    temperature: float = DEFAULT_TEMPERATURE,
+    max_tokens: int | None = None,
+) -> DataFrame:
+    """Fill ``template`` from each row, as ``render_prompts`` does, and add the model's reply."""
+    prompt = prompt_column(frame, template, values)
+    return generate(frame, prompt, model, output_col, temperature=temperature, max_tokens=max_tokens)
+
+
+def store_replies(replies: DataFrame, table: StoredTable, *, add: bool = False) -> DataFrame:
+    """Make the calls once, store their results, and log how many rows failed.
+
+    The rows replace the table, or join it with ``add``. They are returned as read back, without
+    ``call_error``; the stored table keeps that column.
+    """
+    counts = Observation()
+    observed = replies.observe(counts, F.count("*").alias("rows"), F.count(CALL_ERROR).alias("failed"))
+    stored = table.add(observed) if add else table.replace(observed)
+    seen = counts.get
+    if seen["failed"]:
+        message = "Model calls failed for %d of %d rows; see the %s column in %s"
+        log.warning(message, seen["failed"], seen["rows"], CALL_ERROR, table.path)
+    return stored.drop(CALL_ERROR)

@@ -1,0 +1,61 @@
+"""Moving between Arrow columns of vectors and NumPy matrices, and summing matrices across tasks."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    """One row per vector. All must be non-null and ``dimension`` long."""
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), dimension)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    """One vector per row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The dot product of each row with its counterpart, in double precision."""
+    return np.einsum("ij,ij->i", left, right, dtype=np.float64)
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, in double precision. Rows of zeros stay as they are."""
+    lengths = np.sqrt(row_dots(matrix, matrix))
+    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def row_slices(n_rows: int, width: int, max_cells: int = 1 << 21) -> Iterator[slice]:
+    """Cut ``n_rows`` so that a matrix of one slice's rows by ``width`` stays small."""
+    step = max(1, max_cells // max(1, width))
+    return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
+
+
+def sum_matrices(
+    frame: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of a fixed-size ``contribution`` over all batches of ``frame``.
+
+    Each task adds up its own batches and Spark adds up the tasks row by row, so only the final
+    matrix is collected, however many tasks there are.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            total += contribution(batch)
+        rows = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"row_no": rows, "numbers": to_vectors(total[rows])})
+
+    column_sums = ", ".join(f"sum(numbers[{column}])" for column in range(shape[1]))
+    partial_sums = frame.mapInArrow(add_up, "row_no bigint, numbers array<double>")
+    sums = partial_sums.groupBy("row_no").agg(F.expr(f"array({column_sums})").alias("numbers")).toArrow()
+    result = np.zeros(shape)
+    result[sums["row_no"].to_numpy()] = to_matrix(sums["numbers"], shape[1])
+    return result

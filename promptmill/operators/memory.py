@@ -1,0 +1,137 @@
+"""The memory of every conversation in a message log, at its end or before each user turn."""
+
+from collections.abc import Mapping
+from typing import Literal
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import union_by_name
+from promptmill.functions.text import join_in_order
+from promptmill.models.chat import ChatModel
+from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
+from promptmill.operators.hot_keys import totals_before
+from promptmill.operators.inference import CALL_ERROR, prompt_step
+from promptmill.operators.replay import queued_steps, replay, stored_steps
+from promptmill.operators.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryPolicy
+from promptmill.operators.tails import final_tails, history_of, tails_before, tokens_of
+from promptmill.operators.transcripts import SEGMENT, page_contents, transcript_rows, within_segment
+
+
+def window_memory(messages: DataFrame, *sizes: int) -> DataFrame:
+    """Per conversation and size ``k``, the ``history`` of its last ``k`` exchanges and their ``n_exchanges``."""
+    widest = max((MemoryPolicy.window(k) for k in sizes), key=lambda policy: policy.budget)
+    tails = final_tails(transcript_rows(messages), widest).withColumn("k", F.explode(F.lit(sorted(set(sizes)))))
+    n_kept = F.least(F.size("kept"), 2 * F.col("k"))
+    return tails.withColumn("kept", F.slice("kept", F.size("kept") - n_kept + 1, n_kept)).select(
+        "conv_id", "k", (F.size("kept") / 2).cast("int").alias("n_exchanges"), history_of("kept").alias("history")
+    )
+
+
+def token_memory(messages: DataFrame, max_tokens: int, tokenizer: Tokenizer = WORD_TOKENIZER) -> DataFrame:
+    """Per conversation, the ``history`` of the newest whole entries within ``max_tokens``.
+
+    ``n_kept`` and ``n_tokens`` measure them, and ``n_evicted`` counts the older entries.
+    """
+    return final_tails(transcript_rows(messages), MemoryPolicy.tokens(max_tokens, tokenizer)).select(
+        "conv_id",
+        history_of("kept").alias("history"),
+        F.size("kept").alias("n_kept"),
+        tokens_of("kept").alias("n_tokens"),
+        (F.col("n_entries") - F.size("kept")).alias("n_evicted"),
+    )
+
+
+def summary_memory(
+    messages: DataFrame,
+    max_tokens: int,
+    model: ChatModel,
+    tokenizer: Tokenizer = WORD_TOKENIZER,
+    mode: Literal["incremental", "once"] = "incremental",
+) -> DataFrame:
+    """Per conversation, a ``summary`` of what ``token_memory`` evicts, the ``history`` with it, and ``n_calls``.
+
+    ``incremental`` renews the summary after every exchange that evicts, as a live chat does.
+    ``once`` summarises everything evicted in a single call. Both keep the same entries verbatim.
+    """
+    rows, policy = transcript_rows(messages), MemoryPolicy.summary(max_tokens, model, tokenizer)
+    if mode == "once":
+        return _summarize_once(rows, policy)
+    if mode != "incremental":
+        raise ValueError(f"Unknown mode {mode!r}")
+    endings = queued_steps(messages.select("conv_id").distinct(), F.lit(0), F.lit(None))
+    wanted = ["summary", "history", "n_summary_calls", CALL_ERROR]
+    memories = replay(stored_steps(rows).unionByName(endings), policy, wanted)
+    return memories.drop("position").withColumnRenamed("n_summary_calls", "n_calls")
+
+
+def history_at_turn(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    """For every user turn, answered or not, the ``history`` that ``policy`` showed just before it.
+
+    The buffer policy adds ``n_exchanges``, the summary policy ``summary``, and the others ``n_tokens``.
+    """
+    rows = transcript_rows(messages)
+    if policy.summarizer:
+        moments = replay(stored_steps(rows, report=True), policy, ["summary", "history", CALL_ERROR])
+        return moments.withColumnRenamed("position", "turn")
+    if policy.budget is None:
+        return _transcripts_before(rows)
+    return tails_before(rows, policy, F.col("role") == "user").select(
+        "conv_id", "turn", history_of("kept").alias("history"), tokens_of("kept").alias("n_tokens")
+    )
+
+
+def history_costs(messages: DataFrame, policies: Mapping[str, MemoryPolicy]) -> DataFrame:
+    """Per named ``policy`` and exchange, numbered from 1 in ``exchange_no``: the ``n_tokens`` of history sent."""
+    rows, opens = transcript_rows(messages), F.col("reply").isNotNull()
+    costs = []
+    for name, policy in policies.items():
+        if policy.summarizer:
+            raise ValueError("A summary's length depends on its model; measure history_at_turn instead")
+        if policy.budget is None:
+            sizes = policy.tokenizer.count(F.col("entry"))
+            sent = totals_before(rows, ["conv_id"], "segment", ["turn"], n_tokens=sizes).where(opens)
+        else:
+            sent = tails_before(rows, policy, opens).withColumn("n_tokens", tokens_of("kept"))
+        costs.append(sent.select(F.lit(name).alias("policy"), *SEGMENT, "turn", F.col("n_tokens").cast("bigint")))
+    exchanges = union_by_name(costs)
+    numbered = totals_before(exchanges, ["policy", "conv_id"], "segment", ["turn"], n_earlier=F.lit(1))
+    return numbered.select("policy", "conv_id", (F.col("n_earlier") + 1).alias("exchange_no"), "n_tokens")
+
+
+def _transcripts_before(rows: DataFrame) -> DataFrame:
+    before = (Window.unboundedPreceding, -1)
+    earlier_pages = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(*before)
+    earlier_rows = within_segment().rowsBetween(*before)
+    inherited = rows.groupBy(SEGMENT).agg(*page_contents()).select(
+        *SEGMENT,
+        F.sum("n_exchanges").over(earlier_pages).alias("n_inherited"),
+        F.collect_list("history").over(earlier_pages).alias("pages"),
+    )
+    own = rows.withColumns(
+        {"n_own": F.count("reply").over(earlier_rows), "entries": F.collect_list("entry").over(earlier_rows)}
+    )
+    turns = own.where(F.col("role") == "user").join(inherited.where(F.col("n_inherited") > 0), SEGMENT, "left")
+    return turns.select(
+        "conv_id",
+        "turn",
+        (F.zeroifnull("n_inherited") + F.col("n_own")).alias("n_exchanges"),
+        F.concat_ws("\n", "pages", "entries").alias("history"),
+    )
+
+
+def _summarize_once(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    pages = rows.groupBy(SEGMENT).agg(*page_contents())
+    transcripts = pages.groupBy("conv_id").agg(join_in_order("history", "segment", "\n").alias("transcript"))
+    tail = F.when(F.size("kept") > 0, history_of("kept"))
+    parts = final_tails(rows, policy).withColumn("tail", tail).join(transcripts, "conv_id")
+    # The transcript is the evicted entries, a line break and the tail.
+    evicted = F.left("transcript", F.length("transcript") - F.zeroifnull(F.length("tail") + 1))
+    values = {"summary": "", "evicted": F.when(F.col("n_entries") > F.size("kept"), evicted)}
+    return prompt_step(parts, RENEW_SUMMARY, policy.summarizer, "summary", values).select(
+        "conv_id",
+        "summary",
+        F.concat_ws("\n", F.concat(F.lit(SUMMARY_LABEL), "summary"), "tail").alias("history"),
+        F.col("summary").isNotNull().cast("bigint").alias("n_calls"),
+        CALL_ERROR,
+    )

@@ -1,0 +1,54 @@
+"""Inference runs that can be stopped and finished later without paying for a reply twice."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmill.models.chat import ChatModel
+from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.inference import CALL_ERROR, generate, store_replies
+from promptmill.sources.storage import checkpoint_and_count
+from promptmill.sources.stored import StoredTable
+
+
+class ReplyTable:
+    """The stored state of a run: per key its ``attempt``, ``reply``, ``call_error`` and ``resumed``.
+
+    A reply always beats a failure, and among equals the highest attempt counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._best_first = [F.col("reply").isNull(), F.desc("attempt")]
+        self._table = StoredTable(spark, path, keys, self._best_first)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def import_log(self, log: DataFrame) -> None:
+        """Take over the attempts that another run has logged."""
+        best = first_per_key(log, self._keys, self._best_first)
+        self._table.add_missing(self._rows(best, resumed=False), [*self._keys, "attempt"])
+
+    def resume(self, prompts: DataFrame, model: ChatModel, n_instalments: int = 1) -> None:
+        """Call the model for each ``prompt`` that has no reply yet.
+
+        The replies are stored in ``n_instalments`` parts, so a stop loses the calls of one part at most.
+        """
+        first_run = not self._table.exists()
+        pending = prompts.select(*self._keys, "prompt").where(F.col("prompt").isNotNull())
+        if first_run:
+            pending = pending.withColumn("attempt", F.lit(0))
+        else:
+            known = self.read().select(*self._keys, "attempt", F.col("reply").isNotNull().alias("answered"))
+            pending = pending.join(known, self._keys, "left").where(~F.col("answered").eqNullSafe(True))
+        pending, n_pending = checkpoint_and_count(pending.withColumn("attempt", F.zeroifnull("attempt") + 1))
+        if not n_pending and not first_run:
+            return
+        for instalment in range(n_instalments):
+            due = pending.where(F.pmod(F.xxhash64(*self._keys), n_instalments) == instalment)
+            store_replies(self._rows(generate(due, "prompt", model), resumed=True), self._table, add=True)
+
+    def _rows(self, replies: DataFrame, resumed: bool) -> DataFrame:
+        return replies.select(*self._keys, "attempt", "reply", CALL_ERROR, F.lit(resumed).alias("resumed"))

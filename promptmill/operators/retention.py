@@ -1,0 +1,173 @@
+"""What a conversation remembers: the four policies, and one conversation's memory inside a task."""
+
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import islice
+from typing import NamedTuple, Self
+
+from pyspark.sql import SparkSession
+
+from promptmill.models.chat import ChatModel, ChatSession
+from promptmill.models.tokenizers import WORD_TOKENIZER, TokenCounter, Tokenizer
+
+# A history is made of entries, one per line: a message or the summary behind its label.
+HUMAN_LABEL = "Human: "
+AI_LABEL = "AI: "
+SUMMARY_LABEL = "System: "
+
+CHAT = "{history}\nHuman: {input}\nAI:"
+RENEW_SUMMARY = "Summary: {summary}\nNew: {evicted}"
+
+
+@dataclass(frozen=True)
+class MemoryPolicy:
+    """Keep the longest run of newest entries that fits ``budget``; use one of the four constructors.
+
+    Attributes:
+        budget: In tokens if ``counts_tokens``, else in entries. None keeps everything.
+        summarizer: Folds the entries that no longer fit into a summary, which is outside the budget.
+    """
+
+    budget: int | None
+    counts_tokens: bool = False
+    tokenizer: Tokenizer = WORD_TOKENIZER
+    summarizer: ChatModel | None = None
+
+    def __post_init__(self):
+        if self.budget is not None and self.budget < 0:
+            raise ValueError("A memory's size cannot be negative")
+
+    @classmethod
+    def buffer(cls, tokenizer: Tokenizer = WORD_TOKENIZER) -> Self:
+        """Everything."""
+        return cls(None, tokenizer=tokenizer)
+
+    @classmethod
+    def window(cls, k: int, tokenizer: Tokenizer = WORD_TOKENIZER) -> Self:
+        """The last ``k`` exchanges."""
+        return cls(2 * k, tokenizer=tokenizer)
+
+    @classmethod
+    def tokens(cls, max_tokens: int, tokenizer: Tokenizer = WORD_TOKENIZER) -> Self:
+        """The newest whole entries within ``max_tokens``, labels included."""
+        return cls(max_tokens, True, tokenizer)
+
+    @classmethod
+    def summary(cls, max_tokens: int, model: ChatModel, tokenizer: Tokenizer = WORD_TOKENIZER) -> Self:
+        """Like ``tokens``, plus a summary that ``model`` renews after each exchange that evicts."""
+        return cls(max_tokens, True, tokenizer, model)
+
+    def per_task(self, spark: SparkSession) -> Self:
+        """The policy with the part of its model's request rate that a single task may use."""
+        return replace(self, summarizer=self.summarizer.per_task(spark)) if self.summarizer else self
+
+    def connect(self) -> Callable[..., "Memory"]:
+        """Inside a task: a function that makes a memory from optional ``entries`` and ``summary``."""
+        summarizer = ChatSession(self.summarizer) if self.summarizer else None
+        return partial(Memory, self, self.tokenizer.connect(), summarizer)
+
+
+def per_task(spark: SparkSession, policy: MemoryPolicy, model: ChatModel) -> tuple[MemoryPolicy, ChatModel]:
+    """The policy and the answering model for one task. A model that does both jobs splits its rate."""
+    if policy.summarizer == model:
+        model = model.shared_by(2)
+        policy = replace(policy, summarizer=model)
+    return policy.per_task(spark), model.per_task(spark)
+
+
+class Moment(NamedTuple):
+    """A memory before and after an input was answered. Without an input, nothing changes."""
+
+    input: str | None
+    history: str
+    summary: str | None
+    reply: str | None
+    prompt_tokens: int | None
+    history_after: str
+    summary_after: str | None
+    n_summary_calls: int
+    call_error: str | None
+
+
+class Memory:
+    """One conversation's memory, for the jobs in which each step needs the reply to the one before."""
+
+    def __init__(
+        self,
+        policy: MemoryPolicy,
+        count_tokens: TokenCounter,
+        summarizer: ChatSession | None,
+        entries: Sequence[str] = (),
+        summary: str | None = None,
+    ):
+        self._policy, self._count_tokens, self._summarizer = policy, count_tokens, summarizer
+        self.entries, self._sizes = deque(entries), deque(count_tokens(entries))
+        self.summary, self.n_tokens, self.n_summary_calls = summary, sum(self._sizes), 0
+        self._error = None
+
+    @property
+    def history(self) -> str:
+        heading = [] if self.summary is None else [SUMMARY_LABEL + self.summary]
+        return "\n".join([*heading, *self.entries])
+
+    def remember(self, user_text: str, reply: str) -> None:
+        """Add an exchange and evict what no longer fits."""
+        added = [HUMAN_LABEL + user_text, AI_LABEL + reply]
+        sizes = self._count_tokens(added)
+        self.entries.extend(added)
+        self._sizes.extend(sizes)
+        self.n_tokens += sum(sizes)
+        n_evicted = self._surplus()
+        # Entries that could not be summarised stay verbatim and are tried again with the next exchange.
+        if n_evicted and self._summarize(n_evicted):
+            for _ in range(n_evicted):
+                self.entries.popleft()
+                self.n_tokens -= self._sizes.popleft()
+
+    def answer(self, user_text: str | None, session: ChatSession | None) -> Moment:
+        """Reply to an input and remember the exchange. A null input or a failed call changes nothing."""
+        history, summary, reply, prompt_tokens = self.history, self.summary, None, None
+        if user_text is not None:
+            prompt_tokens = self.n_tokens + sum(self._count_tokens(self._prompt_frame(user_text)))
+            reply, _, error = session.ask(CHAT.format(history=history, input=user_text))
+            if error:
+                self._error = f"reply: {error}"
+            else:
+                self.remember(user_text, reply)
+        after = (history if reply is None else self.history, self.summary, self.n_summary_calls)
+        return Moment(user_text, history, summary, reply, prompt_tokens, *after, self.take_error())
+
+    def take_error(self) -> str | None:
+        """The latest failure since this was last asked."""
+        error, self._error = self._error, None
+        return error
+
+    def _prompt_frame(self, user_text: str) -> list[str]:
+        """The parts of a prompt other than the entries, whose tokens are already known."""
+        heading = [] if self.summary is None else [SUMMARY_LABEL + self.summary]
+        return [*heading, CHAT.format(history="", input=user_text)]
+
+    def _surplus(self) -> int:
+        if self._policy.budget is None:
+            return 0
+        if not self._policy.counts_tokens:
+            return max(0, len(self.entries) - self._policy.budget)
+        n_evicted, excess = 0, self.n_tokens - self._policy.budget
+        while excess > 0:
+            excess -= self._sizes[n_evicted]
+            n_evicted += 1
+        return n_evicted
+
+    def _summarize(self, n_evicted: int) -> bool:
+        if self._summarizer is None:
+            return True
+        evicted = "\n".join(islice(self.entries, n_evicted))
+        summary, _, error = self._summarizer.ask(RENEW_SUMMARY.format(summary=self.summary or "", evicted=evicted))
+        if error:
+            self._error = f"summary: {error}"
+            return False
+        self.summary = summary
+        self.n_summary_calls += 1
+        return True

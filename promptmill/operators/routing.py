@@ -1,0 +1,135 @@
+"""Routing: a model picks one of several subject prompts for each input, or the default."""
+
+from collections.abc import Sequence
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from promptmill.functions.templates import fill_pieces, template_pieces
+from promptmill.functions.text import join_in_order, strip
+from promptmill.models.chat import ChatModel
+from promptmill.operators.extraction import parse_structured
+from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.inference import generate
+from promptmill.operators.prompts import prompt_column, render_prompts
+
+DEFAULT_ROUTE = "DEFAULT"
+ROUTING_TEMPERATURE = 0.0
+CHOOSE_ROUTE = (
+    "Pick a route or DEFAULT. Reply with a ```json block holding destination and next_inputs; "
+    "you may reword the input.\nRoutes:\n{catalogue}\nInput: {input}"
+)
+
+_DECISION = StructType([StructField("destination", StringType()), StructField("next_inputs", StringType())])
+_MAX_BROADCAST_BYTES = 8 << 20
+
+
+class Routes:
+    """A checked table of ``name``, ``route_no``, ``description`` and ``prompt_template``.
+
+    A template holds the slot ``{input}``. Names must be unique, so that routing never multiplies rows.
+    """
+
+    def __init__(self, frame: DataFrame):
+        n_routes, n_names, n_bytes = frame.agg(
+            F.count("*"), F.count_distinct("name"), F.sum(F.octet_length(F.concat("name", "prompt_template")))
+        ).first()
+        if n_names != n_routes:
+            raise ValueError(f"Route names must be unique, but {n_routes} routes have {n_names} names")
+        self.frame = frame
+        self._is_small = (n_bytes or 0) <= _MAX_BROADCAST_BYTES
+
+    @classmethod
+    def from_list(cls, spark: SparkSession, routes: Sequence[tuple[str, str, str]]) -> Self:
+        """Routes from ``(name, description, prompt_template)`` triples, in catalogue order."""
+        schema = "route_no int, name string, description string, prompt_template string"
+        return cls(spark.createDataFrame([(place, *route) for place, route in enumerate(routes)], schema))
+
+    def join_onto(self, frame: DataFrame, name_col: str) -> DataFrame:
+        """Add ``_route`` and its template's ``_pieces`` to the rows whose ``name_col`` names a route."""
+        pieces = template_pieces(F.col("prompt_template"), "input")
+        routes = self.frame.select(F.col("name").alias("_route"), pieces.alias("_pieces"))
+        side = F.broadcast(routes) if self._is_small else routes
+        return frame.join(side, F.col(name_col) == F.col("_route"), "left")
+
+
+def route_catalog(routes: Routes) -> DataFrame:
+    """One row whose ``catalogue`` has a ``name: description`` line per route, in list order."""
+    lines = routes.frame.select(
+        F.struct("route_no", "name").alias("place"), F.concat("name", F.lit(": "), "description").alias("line")
+    )
+    return lines.agg(F.coalesce(join_in_order("line", "place", "\n"), F.lit("")).alias("catalogue"))
+
+
+def router_prompts(frame: DataFrame, input_col: str, routes: Routes, output_col: str = "prompt") -> DataFrame:
+    """Add the prompt that asks a model to choose a route for each input."""
+    values = {"catalogue": route_catalog(routes).scalar(), "input": F.col(input_col)}
+    return render_prompts(frame, CHOOSE_ROUTE, values, output_col)
+
+
+def parse_routes(frame: DataFrame, reply_col: str, input_col: str, routes: Routes) -> DataFrame:
+    """Read each router reply into ``route_status``, ``route`` and ``input_used``.
+
+    The status is ``matched``, ``default``, ``unknown`` (no such route) or ``invalid`` (unreadable).
+    Only a match leaves the default route, and only the first two may reword the input.
+    """
+    parsed = parse_structured(frame, reply_col, _DECISION).withColumn("destination", strip(F.col("destination")))
+    status = (
+        F.when(F.col("destination").isNull(), "invalid")
+        .when(F.col("destination") == DEFAULT_ROUTE, "default")
+        .when(F.col("_route").isNotNull(), "matched")
+        .otherwise("unknown")
+    )
+    decision = {
+        "route_status": status,
+        "route": F.when(status == "matched", F.col("_route")).otherwise(DEFAULT_ROUTE),
+        "input_used": F.coalesce(F.when(status.isin("matched", "default"), F.col("next_inputs")), input_col),
+    }
+    decided = routes.join_onto(parsed, "destination").withColumns(decision)
+    return decided.drop(*_DECISION.fieldNames(), "parse_error", "_route", "_pieces")
+
+
+def classify_routes(frame: DataFrame, input_col: str, routes: Routes, model: ChatModel) -> DataFrame:
+    """Have ``model`` choose each row's route; adds ``router_reply`` and the columns of ``parse_routes``."""
+    prompts = router_prompts(frame, input_col, routes, "_prompt")
+    replies = generate(prompts, "_prompt", model, "router_reply", temperature=ROUTING_TEMPERATURE)
+    return parse_routes(replies.drop("_prompt"), "router_reply", input_col, routes)
+
+
+def classify_routes_from_log(
+    frame: DataFrame, id_col: str, input_col: str, routes: Routes, log: DataFrame
+) -> DataFrame:
+    """Like ``classify_routes``, but from each id's last ``attempt`` in a ``log`` of earlier replies."""
+    latest = first_per_key(log, [id_col], [F.desc("attempt")])
+    replies = frame.join(latest.select(id_col, F.col("reply").alias("router_reply")), id_col, "left")
+    return parse_routes(replies, "router_reply", input_col, routes)
+
+
+def dispatch_routes(decisions: DataFrame, routes: Routes, default: str = "{input}") -> DataFrame:
+    """Add ``prompt``: the matched route's template, or else ``default``, filled with ``input_used``."""
+    used = F.col("input_used")
+    routed = F.when(F.col("route_status") == "matched", fill_pieces(F.col("_pieces"), used))
+    prompt = routed.otherwise(prompt_column(decisions, default, {"input": used}))
+    return routes.join_onto(decisions, "route").withColumn("prompt", prompt).drop("_route", "_pieces")
+
+
+def answer_routed(decisions: DataFrame, routes: Routes, model: ChatModel, default: str = "{input}") -> DataFrame:
+    """Add each decision's ``prompt`` and ``answer``. One model step serves all routes."""
+    prompts = dispatch_routes(decisions, routes, default)
+    return generate(prompts, "prompt", model, "answer", temperature=ROUTING_TEMPERATURE)
+
+
+def routed_chain(
+    frame: DataFrame,
+    input_col: str,
+    routes: Routes,
+    model: ChatModel,
+    router: ChatModel | None = None,
+    default: str = "{input}",
+) -> DataFrame:
+    """Route and answer every input in one pass. ``model`` also routes unless a ``router`` is given."""
+    if router is None or router == model:
+        router = model = model.shared_by(2)
+    return answer_routed(classify_routes(frame, input_col, routes, router), routes, model, default)

@@ -1,0 +1,19 @@
+"""Repeatable subsets. Each task keeps only its own best rows, so the table is never sorted."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def limit_rows(frame: DataFrame, id_col: str, n: int, offset: int = 0) -> DataFrame:
+    """The ``n`` rows with the smallest ids, after skipping ``offset`` of them."""
+    return frame.orderBy(id_col).offset(offset).limit(n)
+
+
+def sample_rows(frame: DataFrame, id_col: str, n: int = 1, seed: int = 42) -> DataFrame:
+    """Draw ``n`` rows uniformly without replacement, numbered from 1 in ``draw_no``.
+
+    The draw depends only on the seed and the ids, and a smaller sample is a prefix of a larger one.
+    """
+    lot = F.md5(F.concat(F.lit(f"{seed}:"), F.col(id_col).cast("string")))
+    drawn = frame.withColumn("_lot", lot).orderBy("_lot", id_col).limit(n)
+    return drawn.withColumn("draw_no", F.row_number().over(Window.orderBy("_lot", id_col))).drop("_lot")

@@ -1,0 +1,87 @@
+"""What one task does with a bounded set of queries and a bounded set of stored vectors.
+
+Scores come from matrix products and only the chosen pairs ever become rows.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from promptmill.functions.vectors import SCORE_DECIMALS
+from promptmill.operators.matrices import row_dots, row_slices, to_matrix, unit_rows
+
+# Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
+PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+
+# Two scores that are further apart than this cannot tie.
+TIE_WIDTH = 2 * 10.0**-SCORE_DECIMALS
+
+
+def score_pairs(
+    queries: pa.Table, stored: pa.Table, dimension: int, choose: PairChooser
+) -> Iterator[pa.RecordBatch]:
+    """For each chosen pair, both sides' columns other than ``embedding``, and the cosine ``score``."""
+    if not len(queries) or not len(stored):
+        return
+    stored = stored.sort_by([(name, "ascending") for name in stored.column_names if name != "embedding"])
+    left, right = to_matrix(queries["embedding"], dimension), to_matrix(stored["embedding"], dimension)
+    left_keys, right_keys = queries.drop_columns("embedding"), stored.drop_columns("embedding")
+    names = [*left_keys.column_names, *right_keys.column_names, "score"]
+    for left_rows, right_rows in choose(unit_rows(left), unit_rows(right)):
+        for part in row_slices(len(left_rows), dimension):
+            a, b = left[left_rows[part]], right[right_rows[part]]
+            # Computed pair by pair, so that a score never depends on what else is in the task.
+            score = row_dots(a, b) / (np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b)))
+            columns = [*left_keys.take(left_rows[part]).columns, *right_keys.take(right_rows[part]).columns]
+            yield from pa.table([*columns, score], names).to_batches()
+
+
+def best_pairs(k: int) -> PairChooser:
+    """Choose each query's ``k`` best stored vectors; ties go to the earlier row."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+
+    def choose(queries: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if len(stored) <= k:
+            chosen = np.tile(np.arange(len(stored)), (len(queries), 1))
+        else:
+            single = stored.astype(np.float32)
+            parts = row_slices(len(queries), len(stored))
+            chosen = np.concatenate([_best_rows(queries[part], stored, single, k) for part in parts])
+        yield np.repeat(np.arange(len(queries)), chosen.shape[1]), chosen.ravel()
+
+    return choose
+
+
+def close_pairs(min_score: float) -> PairChooser:
+    """Choose every pair that may reach ``min_score``."""
+
+    def choose(queries: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in row_slices(len(queries), len(stored)):
+            query_rows, stored_rows = np.nonzero(queries[part] @ stored.T >= min_score - TIE_WIDTH)
+            yield query_rows + part.start, stored_rows
+
+    return choose
+
+
+def _best_rows(queries: np.ndarray, stored: np.ndarray, stored_single: np.ndarray, k: int) -> np.ndarray:
+    """Decide in single precision, and repeat in double where the runner-up is too close to call."""
+    rows, scores = _take_maxima(queries.astype(np.float32) @ stored_single.T, k + 1)
+    single_error = (stored.shape[1] + 2) * np.finfo(np.float32).eps
+    too_close = scores[:, k - 1] - scores[:, k] <= single_error + TIE_WIDTH
+    if too_close.any():
+        exact = np.floor(queries[too_close] @ stored.T * 10**SCORE_DECIMALS + 0.5)
+        rows[too_close, :k] = _take_maxima(exact, k)[0]
+    return rows[:, :k]
+
+
+def _take_maxima(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``n`` largest scores, leftmost first among equals."""
+    every_row = np.arange(len(scores))
+    columns, values = np.empty((len(scores), n), np.int64), np.empty((len(scores), n))
+    for place in range(n):
+        columns[:, place] = best = scores.argmax(axis=1)
+        values[:, place] = scores[every_row, best]
+        scores[every_row, best] = -np.inf
+    return columns, values

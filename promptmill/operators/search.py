@@ -1,0 +1,109 @@
+"""Exact search by cosine similarity.
+
+Hits rank by their score at six decimals, then by the index's keys. Vectors without a direction
+never match, on either side.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.vectors import comparable
+from promptmill.models.embedders import Embedder
+from promptmill.operators.cells import CellIndex
+from promptmill.operators.centres import MAX_CENTRE_NUMBERS
+from promptmill.operators.chunking import Chunking, chunk_documents
+from promptmill.operators.embedding import Vectors, embed_queries, embed_texts, require_comparable, require_embedder
+from promptmill.operators.scoring import best_pairs, close_pairs
+from promptmill.operators.tiles import TILE_ROWS, rank_hits, scan_in_tiles, scan_with_broadcast
+from promptmill.sources.storage import checkpoint
+
+DEFAULT_K = 4
+
+# Queries are broadcast while they have at most this many vector elements in all: 8 MB of floats.
+MAX_BROADCAST_NUMBERS = 1 << 21
+_MAX_BROADCAST_HITS = 200_000
+
+# With fewer cells than this, ruling cells out costs more than it saves.
+MIN_CELLS_TO_PRUNE = 256
+VECTORS_PER_CELL = TILE_ROWS // 4
+
+
+def similarity_join(queries: Vectors, index: Vectors, k: int = DEFAULT_K, carry: Sequence[str] = ()) -> DataFrame:
+    """Each query's keys with the ``rank``, keys, ``score`` and ``carry`` columns of its ``k`` nearest rows.
+
+    Few queries are broadcast; many are handled by ``partitioned_similarity_join``. The ``carry``
+    columns are fetched for the hits afterwards, so wide texts never travel with the vectors.
+    """
+    require_comparable(queries, index)
+    if _are_few(queries):
+        pairs = scan_with_broadcast(queries.usable().toArrow(), index, best_pairs(k))
+        hits = rank_hits(pairs, queries.keys, index.keys, k)
+    else:
+        hits = partitioned_similarity_join(queries, index, k)
+    if not carry:
+        return hits
+    return fetch_for_hits(hits, queries.n_rows * k, index.frame.select(*index.keys, *carry), index.keys)
+
+
+def fetch_for_hits(hits: DataFrame, most_hits: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``table``'s columns to the hits that it has a row for. It is not shuffled if hits are few."""
+    side = F.broadcast(hits) if most_hits <= _MAX_BROADCAST_HITS else hits
+    return side.join(table, list(keys)).select(*hits.columns, *table.drop(*keys).columns)
+
+
+def partitioned_similarity_join(
+    queries: Vectors, index: Vectors, k: int = DEFAULT_K, within: str | None = None
+) -> DataFrame:
+    """The hits of ``similarity_join`` when neither side fits on one machine.
+
+    With ``within``, a query only meets the rows that have its non-null value in that column.
+    Otherwise a large index is divided into cells, and a query skips those that cannot hold a hit.
+    """
+    require_comparable(queries, index)
+    if within is None:
+        n_cells = min(index.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // index.dimension)
+        if n_cells >= MIN_CELLS_TO_PRUNE:
+            return CellIndex.build(index, n_cells=n_cells, max_k=k).search_exactly(queries, k)
+    return rank_hits(scan_in_tiles(queries, index, best_pairs(k), within), queries.keys, index.keys, k)
+
+
+def threshold_join(queries: Vectors, index: Vectors, min_score: float) -> DataFrame:
+    """The keys and ``score`` of every query and index row whose cosine is at least ``min_score``."""
+    require_comparable(queries, index)
+    if _are_few(queries):
+        pairs = scan_with_broadcast(queries.usable().toArrow(), index, close_pairs(min_score))
+    else:
+        pairs = scan_in_tiles(queries, index, close_pairs(min_score))
+    return pairs.where(comparable(F.col("score")) >= min_score)
+
+
+def similarity_search(
+    index: Vectors, text: str, embedder: Embedder, k: int = DEFAULT_K, carry: Sequence[str] = ("page_content",)
+) -> DataFrame:
+    """The ``k`` index rows closest to one text."""
+    question = index.frame.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("_query"))
+    require_embedder(index, embedder.name, embedder.dimension)
+    query = embed_queries(question.withColumn("text", F.lit(text)), ["_query"], "text", embedder)
+    return similarity_join(query, index, k, carry).drop("_query")
+
+
+def search_documents(
+    queries: Vectors,
+    docs: DataFrame,
+    id_cols: Sequence[str],
+    embedder: Embedder,
+    chunking: Chunking = Chunking(),
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """A one-off search of raw documents. With few queries, it chunks, embeds and scores in a single pass."""
+    keys = [*id_cols, "chunk_no"]
+    embedded = embed_texts(chunk_documents(docs, chunking), "page_content", embedder).select(*keys, "embedding")
+    chunks = embedded if _are_few(queries) else checkpoint(embedded)
+    return similarity_join(queries, Vectors(chunks, keys, embedder.dimension, embedder.name), k)
+
+
+def _are_few(queries: Vectors) -> bool:
+    return queries.n_rows * queries.dimension <= MAX_BROADCAST_NUMBERS

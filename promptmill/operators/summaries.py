@@ -1,0 +1,119 @@
+"""Summaries of more text than one prompt can hold."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.text import join_in_order
+from promptmill.models.chat import ChatModel
+from promptmill.operators.chunking import Chunking, chunk_documents
+from promptmill.operators.hot_keys import range_blocks, totals_before
+from promptmill.operators.inference import CALL_ERROR, prompt_step
+from promptmill.operators.text_tasks import SUMMARIZE, summarize
+from promptmill.sources.storage import checkpoint_and_count
+
+MERGE_SUMMARIES = "Merge into one sentence:\n{summaries}"
+
+# The most text that is gathered into one value. Pass a lower limit to suit a model's context.
+MAX_JOINED_BYTES = 128 << 20
+
+_MAX_BROADCAST_KEYS = 1_000_000
+
+
+def summarize_documents(docs: DataFrame, model: ChatModel, chunking: Chunking = Chunking()) -> DataFrame:
+    """Give each ``doc_id`` its ``n_chunks`` and a ``summary``, which is null without chunks.
+
+    Every chunk is summarised, and one more call merges the summaries if there are several. A
+    document with a failed chunk gets no summary rather than one that leaves a part out.
+    """
+    parts = summarize(chunk_documents(docs, chunking, keep_empty=True), "page_content", model, "chunk_summary")
+    gathered = parts.groupBy("doc_id").agg(
+        F.count("chunk_no").cast("int").alias("n_chunks"),
+        F.when(F.count(CALL_ERROR) == 0, join_in_order("chunk_summary", "chunk_no", "\n")).alias("summaries"),
+        F.min(CALL_ERROR).alias(CALL_ERROR),
+    )
+    several = F.col("n_chunks") > 1
+    to_merge = {"summaries": F.when(several, F.col("summaries"))}
+    merged = prompt_step(gathered, MERGE_SUMMARIES, model, "summary", to_merge)
+    summary = F.when(several, F.col("summary")).otherwise(F.col("summaries"))
+    return merged.select("doc_id", "n_chunks", summary.alias("summary"), CALL_ERROR)
+
+
+def condense(
+    texts: DataFrame, keys: Sequence[str], order: Sequence[str], text_col: str, model: ChatModel, fan_in: int = 8
+) -> DataFrame:
+    """Boil each key's non-null texts down to one ``summary``, through a tree of model calls.
+
+    Each level replaces every ``fan_in`` consecutive texts by their summary, until one is left. No
+    prompt and no group is ever larger than that, so the largest key is shared among all tasks.
+    ``order`` must be unique within a key. Also returns ``n_texts``, ``n_levels`` and ``n_calls``.
+    """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
+    present = texts.where(F.col(text_col).isNotNull()).select(*keys, *order, F.col(text_col).alias("summary"))
+    blocks = range_blocks(present, [*keys, *order], "block")
+    most_texts = blocks.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+    leaves = totals_before(blocks, keys, "block", order, position=F.lit(1)).withColumns(
+        {"n_texts": F.lit(1), "n_levels": F.lit(0), "n_calls": F.lit(0), CALL_ERROR: F.lit(None).cast("string")}
+    )
+    level, covered = _next_level(leaves, keys, model, fan_in), fan_in
+    while covered < most_texts:
+        level, covered = _next_level(level, keys, model, fan_in), covered * fan_in
+    return level.drop("position")
+
+
+def join_or_condense(
+    texts: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    text_col: str,
+    model: ChatModel,
+    max_bytes: int = MAX_JOINED_BYTES,
+    separator: str = "\n\n",
+) -> DataFrame:
+    """One ``text_col`` per key that has any: its texts joined in ``order``, counting repeated rows once.
+
+    Sizes are checked first. A key with more than ``max_bytes`` is never gathered in one place; it
+    gets the summary that ``condense`` makes of all its texts.
+    """
+    keys = list(keys)
+    distinct = texts.select(*keys, *order, text_col).dropna(subset=[text_col]).distinct()
+    sizes = texts.select(*keys, *order, F.octet_length(text_col).alias("n_bytes")).distinct()
+    oversized, n_oversized = checkpoint_and_count(
+        sizes.groupBy(keys).agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > max_bytes)
+    )
+    if n_oversized <= _MAX_BROADCAST_KEYS:
+        oversized = F.broadcast(oversized)
+    fitting = distinct.join(oversized, keys, "left_anti") if n_oversized else distinct
+    joined = fitting.withColumn("place", F.struct(*order)).groupBy(keys).agg(
+        join_in_order(text_col, "place", separator).alias(text_col), F.lit(None).cast("string").alias(CALL_ERROR)
+    )
+    if not n_oversized:
+        return joined
+    condensed = condense(distinct.join(oversized, keys, "left_semi"), keys, order, text_col, model)
+    return joined.unionByName(condensed.select(*keys, F.col("summary").alias(text_col), CALL_ERROR))
+
+
+def _next_level(level: DataFrame, keys: Sequence[str], model: ChatModel, fan_in: int) -> DataFrame:
+    groups = level.groupBy(*keys, F.expr(f"position div {fan_in}").alias("parent")).agg(
+        join_in_order("summary", "position", "\n\n").alias("text"),
+        F.count("*").alias("n_children"),
+        F.sum("n_texts").alias("n_texts"),
+        F.max("n_levels").alias("n_levels"),
+        F.sum("n_calls").alias("n_calls"),
+        F.min(CALL_ERROR).alias(CALL_ERROR),
+    )
+    # Positions have no gaps, so a key is down to one text when its first group is.
+    finished = (F.col("parent") == 0) & (F.col("n_children") == 1) & (F.col("n_levels") > 0)
+    groups = groups.withColumns({"finished": finished, "due": ~finished & F.col(CALL_ERROR).isNull()})
+    called = prompt_step(groups, SUMMARIZE, model, "summary", {"text": F.when(F.col("due"), F.col("text"))})
+    return called.select(
+        *keys,
+        F.col("parent").alias("position"),
+        F.when(F.col("finished"), F.col("text")).otherwise(F.col("summary")).alias("summary"),
+        "n_texts",
+        (F.col("n_levels") + (~F.col("finished")).cast("int")).alias("n_levels"),
+        (F.col("n_calls") + F.col("due").cast("int")).alias("n_calls"),
+        CALL_ERROR,
+    )

@@ -1,0 +1,102 @@
+"""The entries that a bounded policy retains, worked out with windows over segments.
+
+Each entry has a weight: 1, or its tokens. An entry is retained as long as it and everything after
+it weigh no more than the budget. So all that a segment passes on is its total weight and its own
+retained tail, and only those meet per conversation.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from promptmill.operators.retention import MemoryPolicy
+from promptmill.operators.transcripts import SEGMENT, within_segment
+
+_EARLIER = (Window.unboundedPreceding, -1)
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
+
+def final_tails(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    """From ``transcript_rows``: per conversation, the entries ``kept`` at its end and ``n_entries`` in all."""
+    later_segments = Window.partitionBy("conv_id").orderBy(F.desc("segment")).rowsBetween(*_EARLIER)
+    room = policy.budget - F.zeroifnull(F.sum("weight").over(later_segments))
+    segments = _segment_tails(_weigh(rows, policy), policy.budget).withColumn("room", room)
+    kept = F.filter("tail", lambda item: F.col("weight") - item["start"] <= F.col("room"))
+    return segments.groupBy("conv_id").agg(
+        F.sort_array(F.flatten(F.collect_list(F.when(F.col("room") > 0, kept)))).alias("kept"),
+        F.sum("n_entries").alias("n_entries"),
+    )
+
+
+def tails_before(rows: DataFrame, policy: MemoryPolicy, wanted: Column) -> DataFrame:
+    """The ``wanted`` ones of ``transcript_rows``, each with the entries ``kept`` just before it."""
+    weighed = _weigh(rows, policy)
+    in_reach = Window.partitionBy(SEGMENT).orderBy("start").rangeBetween(-policy.budget, 0)
+    own = weighed.withColumn("own", F.collect_list(_item()).over(in_reach)).where(wanted)
+    joined = own.join(_inherited(_segment_tails(weighed, policy.budget), policy.budget), SEGMENT, "left")
+    kept = F.filter(
+        F.concat(F.coalesce("inherited", F.array()), "own"),
+        lambda item: (item["turn"] < F.col("turn")) & (item["start"] >= F.col("start") - policy.budget),
+    )
+    return joined.select(*rows.columns, kept.alias("kept"))
+
+
+def recent_exchanges(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    """Thin ``transcript_rows`` out to exchanges whose replay ends in the same memory as that of all.
+
+    Each segment keeps those that reach into its tail, and the one that puts a stop to it.
+    """
+    if policy.budget is None or policy.summarizer:
+        return rows
+    after_reply = Window.partitionBy(SEGMENT).orderBy(F.desc("turn")).rowsBetween(Window.unboundedPreceding, -2)
+    weighed = _weigh(rows, policy).withColumn("later", F.zeroifnull(F.sum("weight").over(after_reply)))
+    return weighed.where(F.col("reply").isNotNull() & (F.col("later") <= policy.budget)).select(rows.columns)
+
+
+def history_of(kept: str) -> Column:
+    """The kept entries, one per line."""
+    return F.array_join(F.col(kept)["entry"], "\n")
+
+
+def tokens_of(kept: str) -> Column:
+    """The kept entries' tokens."""
+    return F.aggregate(kept, F.lit(0), lambda total, item: total + item["n_tokens"])
+
+
+def _weigh(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    """Add each row's ``weight`` and its ``start``: the weight of the rows before it in its segment."""
+    counted = rows.withColumn("n_tokens", policy.tokenizer.count(F.col("entry")))
+    weight = F.zeroifnull("n_tokens") if policy.counts_tokens else F.col("entry").isNotNull().cast("int")
+    start = F.zeroifnull(F.sum("weight").over(within_segment().rowsBetween(*_EARLIER)))
+    return counted.withColumn("weight", weight).withColumn("start", start)
+
+
+def _item() -> Column:
+    return F.when(F.col("entry").isNotNull(), F.struct("turn", "start", "n_tokens", "entry"))
+
+
+def _segment_tails(weighed: DataFrame, budget: int) -> DataFrame:
+    to_end = F.sum("weight").over(Window.partitionBy(SEGMENT)) - F.col("start")
+    tail = F.collect_list(F.when(F.col("to_end") <= budget, _item()))
+    return weighed.withColumn("to_end", to_end).groupBy(SEGMENT).agg(
+        F.sum("weight").alias("weight"),
+        F.count("entry").alias("n_entries"),
+        F.when(F.size(tail) > 0, F.sort_array(tail)).alias("tail"),
+    )
+
+
+def _inherited(segments: DataFrame, budget: int) -> DataFrame:
+    """Per segment, the earlier entries that may still be retained, with starts relative to its own."""
+    in_order = Window.partitionBy("conv_id").orderBy("segment")
+    in_reach = Window.partitionBy("conv_id").orderBy("end").rangeBetween(-budget, 0)
+    begin = F.col("end") - F.col("weight")
+    return (
+        segments.withColumn("end", F.sum("weight").over(in_order.rowsBetween(*_SO_FAR)))
+        .withColumn("passed_on", F.flatten(F.collect_list(_shift("tail", begin)).over(in_reach)))
+        .withColumn("received", F.lag("passed_on").over(in_order))
+        .where(F.size("received") > 0)
+        .select(*SEGMENT, _shift("received", -begin).alias("inherited"))
+    )
+
+
+def _shift(items: str, distance: Column) -> Column:
+    return F.transform(items, lambda item: item.withField("start", item["start"] + distance))

@@ -1,0 +1,66 @@
+"""Ready-made model steps for everyday work on customer text."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.models.chat import ChatModel
+from promptmill.operators.chains import Step
+from promptmill.operators.inference import prompt_step
+
+RESTYLE = "Rewrite in {style}: ```{text}```"
+TRANSLATE = "Put into {language}: ```{text}```"
+INTO_ENGLISH = "Put into English: {text}"
+SUMMARIZE = "Sum up in one sentence: {text}"
+NAME_LANGUAGE = "Name the language: {text}"
+FOLLOW_UP = "Write a follow-up.\nSummary: {summary}\nLanguage: {language}"
+
+
+def restyle(
+    frame: DataFrame, text_col: str, style: str | Column, model: ChatModel, output_col: str = "restyled"
+) -> DataFrame:
+    """Rewrite each text in a style, which is either fixed or a column."""
+    return prompt_step(frame, RESTYLE, model, output_col, {"text": F.col(text_col), "style": style})
+
+
+def translate(
+    frame: DataFrame, text_col: str, language: str | Column, model: ChatModel, output_col: str = "translation"
+) -> DataFrame:
+    """Translate each text into a language, which is either fixed or a column."""
+    return prompt_step(frame, TRANSLATE, model, output_col, {"text": F.col(text_col), "language": language})
+
+
+def summarize(frame: DataFrame, text_col: str, model: ChatModel, output_col: str = "summary") -> DataFrame:
+    """Sum up each text in one sentence, with one call. Longer texts need ``summarize_documents``."""
+    return prompt_step(frame, SUMMARIZE, model, output_col, {"text": F.col(text_col)})
+
+
+def detect_language(
+    frame: DataFrame, text_col: str, model: ChatModel, output_col: str = "language", known_col: str | None = None
+) -> DataFrame:
+    """Name each text's language. Where ``known_col`` already has it, the model is not asked."""
+    known = F.col(known_col) if known_col else F.lit(None)
+    text = F.when(known.isNull(), F.col(text_col))
+    asked = prompt_step(frame.withColumn("_known", known), NAME_LANGUAGE, model, output_col, {"text": text})
+    return asked.withColumn(output_col, F.coalesce("_known", output_col)).drop("_known")
+
+
+def draft_followup(
+    frame: DataFrame, summary_col: str, language_col: str, model: ChatModel, output_col: str = "followup_message"
+) -> DataFrame:
+    """Write a reply to each summary in the language beside it."""
+    values = {"summary": F.col(summary_col), "language": F.col(language_col)}
+    return prompt_step(frame, FOLLOW_UP, model, output_col, values)
+
+
+def followup_steps(text_col: str, model: ChatModel) -> list[Step]:
+    """The chain that answers a review in its own language::
+
+        text ─┬─> english_review ─> summary ─┬─> followup_message
+              └─> language ──────────────────┘
+    """
+    return [
+        Step(INTO_ENGLISH, model, "english_review", {"text": text_col}),
+        Step(SUMMARIZE, model, "summary", {"text": "english_review"}),
+        Step(NAME_LANGUAGE, model, "language", {"text": text_col}),
+        Step(FOLLOW_UP, model, "followup_message"),
+    ]

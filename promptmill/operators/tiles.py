@@ -1,0 +1,110 @@
+"""The two ways in which queries meet stored vectors: by broadcast if they are few, else in tiles."""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from promptmill.functions.vectors import comparable
+from promptmill.operators.embedding import Vectors
+from promptmill.operators.hot_keys import top_per_key
+from promptmill.operators.scoring import PairChooser, score_pairs
+from promptmill.sources.storage import checkpoint_and_measure
+
+# Rows per side of a tile. Its matrix product then outweighs the cost of shuffling its rows.
+TILE_ROWS = 16_384
+
+_MAX_BROADCAST_GROUPS = 100_000
+_MAX_TASKS = 200_000
+
+
+def scan_with_broadcast(queries: pa.Table, index: Vectors, choose: PairChooser) -> DataFrame:
+    """Send the collected ``queries`` to wherever the index lies. The index is read once, unshuffled."""
+    stored, dimension = index.usable(), index.dimension
+    shared = stored.sparkSession.sparkContext.broadcast(queries)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from score_pairs(shared.value, pa.Table.from_batches([batch]), dimension, choose)
+
+    return stored.mapInArrow(scan, _pair_schema(from_arrow_schema(queries.schema), stored.schema))
+
+
+def scan_in_tiles(
+    queries: Vectors, index: Vectors, choose: PairChooser, within: str | None = None, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Score two tables of any size, optionally only between rows that agree in the column ``within``.
+
+    A group's queries are hashed into blocks and its stored vectors into shards of about
+    ``tile_rows`` each, and one task scores one block against one shard. A group that holds a third
+    of the table thus becomes many tasks, while small groups are not copied at all.
+    """
+    group = [within] if within else []
+    rows = queries.usable(*group).withColumn("_is_query", F.lit(True))
+    rows = rows.unionByName(index.usable(*group).withColumn("_is_query", F.lit(False)), allowMissingColumns=True)
+    if within:
+        rows, n_tiles = _size_groups(rows, queries, index, within, tile_rows)
+    else:
+        n_blocks, n_shards = (max(1, math.ceil(side.n_rows / tile_rows)) for side in (queries, index))
+        rows = rows.withColumns({"_n_blocks": F.lit(n_blocks), "_n_shards": F.lit(n_shards)})
+        n_tiles = n_blocks * n_shards
+    tiled = rows.withColumn("_tile", F.explode(_tiles_of_row(queries.keys, index.keys)))
+
+    query_columns, stored_columns = [*queries.keys, "embedding"], [*index.keys, "embedding"]
+    dimension = index.dimension
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        block = tile.select(query_columns).filter(tile["_is_query"])
+        shard = tile.select(stored_columns).filter(pc.invert(tile["_is_query"]))
+        yield from score_pairs(block, shard, dimension, choose)
+
+    # Tiles are small in bytes but heavy to compute, so Spark must not merge them into fewer tasks.
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(n_tiles, _MAX_TASKS))
+    tiles = tiled.drop("_n_blocks", "_n_shards").repartition(n_tasks, *group, "_tile").groupBy(*group, "_tile")
+    return tiles.applyInArrow(scan, _pair_schema(queries.usable().schema, index.usable().schema))
+
+
+def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[str], k: int) -> DataFrame:
+    """Each query's ``k`` best pairs: its keys, ``rank`` from 1, the index keys and ``score``."""
+    ranked = top_per_key(pairs, query_keys, [comparable(F.col("score")).desc(), *index_keys], k)
+    return ranked.select(*query_keys, "rank", *index_keys, "score")
+
+
+def _size_groups(
+    rows: DataFrame, queries: Vectors, index: Vectors, within: str, tile_rows: int
+) -> tuple[DataFrame, int]:
+    """Tell each row how many blocks and shards its group has, and count the tiles of split groups."""
+    sides = queries.frame.select(within, F.lit(True).alias("_is_query"))
+    sides = sides.unionByName(index.frame.select(within, F.lit(False).alias("_is_query")))
+    sizes = sides.groupBy(within).agg(
+        F.ceil(F.count_if(F.col("_is_query")) / tile_rows).alias("_n_blocks"),
+        F.ceil(F.count_if(~F.col("_is_query")) / tile_rows).alias("_n_shards"),
+    )
+    split, totals = checkpoint_and_measure(
+        sizes.where(F.greatest("_n_blocks", "_n_shards") > 1),
+        n_groups=F.count("*"),
+        n_tiles=F.zeroifnull(F.sum(F.col("_n_blocks") * F.col("_n_shards"))),
+    )
+    side = F.broadcast(split) if totals["n_groups"] <= _MAX_BROADCAST_GROUPS else split
+    sized = rows.where(F.col(within).isNotNull()).join(side, within, "left").fillna(1, ["_n_blocks", "_n_shards"])
+    return sized.where(F.least("_n_blocks", "_n_shards") > 0), totals["n_tiles"]
+
+
+def _tiles_of_row(query_keys: Sequence[str], index_keys: Sequence[str]) -> Column:
+    """Tiles are numbered ``block * n_shards + shard``: a query visits all shards, a stored row all blocks."""
+    n_blocks, n_shards = F.col("_n_blocks").cast("bigint"), F.col("_n_shards").cast("bigint")
+    block, shard = F.pmod(F.xxhash64(*query_keys), n_blocks), F.pmod(F.xxhash64(*index_keys), n_shards)
+    across_shards = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
+    across_blocks = F.sequence(shard, n_blocks * n_shards - 1, n_shards)
+    return F.when(F.col("_is_query"), across_shards).otherwise(across_blocks)
+
+
+def _pair_schema(query_schema: StructType, stored_schema: StructType) -> StructType:
+    keys = [field for field in [*query_schema, *stored_schema] if field.name != "embedding"]
+    return StructType([*(StructField(key.name, key.dataType) for key in keys), StructField("score", DoubleType())])

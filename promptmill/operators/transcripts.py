@@ -1,0 +1,94 @@
+"""From a log of chat messages to exchanges and transcripts.
+
+A message has ``conv_id``, ``turn``, ``role`` and ``text``, and may be delivered more than once. An
+exchange is a ``user`` message and the ``assistant`` message of the next turn, both with text. Only
+exchanges are remembered.
+
+Conversations are worked on in segments of consecutive turns, so that the longest one is shared
+among many tasks like any other data.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from promptmill.functions.columns import require_columns
+from promptmill.functions.text import join_in_order
+from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.retention import AI_LABEL, HUMAN_LABEL
+
+MESSAGE_COLUMNS = ("conv_id", "turn", "role", "text")
+SEGMENT = ["conv_id", "segment"]
+SEGMENT_TURNS = 1024
+
+
+def within_segment() -> WindowSpec:
+    return Window.partitionBy(SEGMENT).orderBy("turn")
+
+
+def transcript_rows(messages: DataFrame) -> DataFrame:
+    """Each message once, partitioned by conversation and ``segment``, in a single shuffle.
+
+    A message in an exchange has its labelled text in ``entry``, and the user's also has the ``reply``.
+    """
+    require_columns(messages, MESSAGE_COLUMNS)
+    turn, text = F.col("turn"), F.col("text")
+    # A reply is filed with the turn before it, so that no exchange is ever cut in two.
+    opening_turn = F.when(F.col("role") == "assistant", turn - 1).otherwise(turn)
+    distinct = (
+        messages.where(F.col("conv_id").isNotNull())
+        .groupBy("conv_id", F.coalesce(F.floor(opening_turn / SEGMENT_TURNS), F.lit(0)).alias("segment"))
+        .agg(F.collect_set(F.struct(turn, "role", text)).alias("messages"))
+        .select(*SEGMENT, F.inline("messages"))
+    )
+    asking_turn = F.when((F.col("role") == "user") & text.isNotNull(), turn)
+    answered_turn = F.when((F.col("role") == "assistant") & text.isNotNull(), turn - 1)
+    opens = asking_turn == F.lead(answered_turn).over(within_segment())
+    closes = answered_turn == F.lag(asking_turn).over(within_segment())
+    return distinct.select(
+        "*",
+        F.concat(F.when(opens, HUMAN_LABEL).when(closes, AI_LABEL), text).alias("entry"),
+        F.when(opens, F.lead(text).over(within_segment())).alias("reply"),
+    )
+
+
+def transcript_pages(messages: DataFrame) -> DataFrame:
+    """Full transcripts in pages of bounded length, for conversations too long to be a single value.
+
+    One row per ``conv_id`` and page with exchanges: ``first_turn``, ``n_exchanges`` and ``history``.
+    """
+    entries = transcript_rows(messages).where(F.col("entry").isNotNull())
+    pages = entries.groupBy(SEGMENT).agg(F.min("turn").alias("first_turn"), *page_contents())
+    return pages.drop("segment")
+
+
+def page_contents() -> list[Column]:
+    """Aggregates over a segment: its ``n_exchanges``, and its entries as ``history`` (null if none)."""
+    return [F.count("reply").alias("n_exchanges"), join_in_order("entry", "turn", "\n").alias("history")]
+
+
+def buffer_memory(messages: DataFrame) -> DataFrame:
+    """Each conversation's whole ``history`` and its ``n_exchanges``.
+
+    Kept apart from these are ``system_text`` (of the first system message), ``last_turn`` and
+    ``pending_input`` (the last message, if it is the user's). Pages are built in parallel and only
+    joined at the end; a transcript beyond Spark's 2 GB per value needs ``transcript_pages``.
+    """
+    pages = transcript_rows(messages).groupBy(SEGMENT).agg(
+        *page_contents(),
+        F.min(F.when(F.col("role") == "system", F.struct("turn", "text"))).alias("system"),
+        F.max(F.struct("turn", F.when(F.col("role") == "user", F.col("text")).alias("pending"))).alias("last"),
+    )
+    return pages.groupBy("conv_id").agg(
+        F.sum("n_exchanges").alias("n_exchanges"),
+        F.coalesce(join_in_order("history", "segment", "\n"), F.lit("")).alias("history"),
+        F.min("system")["text"].alias("system_text"),
+        F.max("last")["pending"].alias("pending_input"),
+        F.max("last")["turn"].alias("last_turn"),
+    )
+
+
+def pending_inputs(messages: DataFrame) -> DataFrame:
+    """The ``turn`` and ``input`` of every conversation that ends on a user message with text."""
+    last = first_per_key(messages, ["conv_id"], [F.desc("turn")])
+    unanswered = last.where((F.col("role") == "user") & F.col("text").isNotNull())
+    return unanswered.select("conv_id", "turn", F.col("text").alias("input"))

@@ -1,0 +1,55 @@
+"""Checking that conversations are complete and take turns properly."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.operators.hot_keys import lookup
+from promptmill.operators.transcripts import SEGMENT_TURNS
+
+_ROLES = ["user", "assistant", "system"]
+_USER, _ASSISTANT, _SYSTEM = 1, 2, 3
+
+
+def check_conversations(messages: DataFrame) -> DataFrame:
+    """Per conversation, ``n_messages`` and its first fault as ``bad_turn`` and ``problem``, if any.
+
+    Turns must count up from 0 (else ``gap``), have a known role (``bad_role``), alternate from the
+    user after an optional opening system message (``out_of_order``), and have text (``null_text``).
+
+    Up to the first gap a turn's number tells whose turn it is. Two aggregations therefore do,
+    and no conversation is ever sorted or gathered.
+    """
+    turn = F.col("turn")
+    role_no = F.zeroifnull(F.array_position(F.lit(_ROLES), F.col("role")))
+    facts = messages.select("conv_id", turn, role_no.alias("role_no"), F.col("text").isNull().alias("no_text"))
+    # Each message also leaves a mark at the next turn, which tells that turn that it follows on.
+    marks = facts.select("*", F.explode(F.lit([0, 1])).alias("ahead"))
+    own = F.col("ahead") == 0
+    turns = marks.groupBy("conv_id", (turn + F.col("ahead")).alias("turn")).agg(
+        F.max(F.when(own, F.col("role_no"))).alias("role_no"),
+        F.bool_or(own & F.col("no_text")).alias("no_text"),
+        F.bool_or(~own).alias("follows_on"),
+    )
+    opens_with_system = F.bool_or((turn == 0) & (F.col("role_no") == _SYSTEM))
+    role_after_system = F.when(turn == 0, _SYSTEM).when(turn % 2 == 1, _USER).otherwise(_ASSISTANT)
+    role_otherwise = F.when(turn % 2 == 0, _USER).otherwise(_ASSISTANT)
+    fault = F.when(opens_with_system, F.min(_fault(role_after_system))).otherwise(F.min(_fault(role_otherwise)))
+    present = turns.where(F.col("role_no").isNotNull())
+    verdicts = present.groupBy("conv_id").agg(F.count("*").alias("n_messages"), fault.alias("fault"))
+    return verdicts.select("conv_id", "n_messages", "fault.*")
+
+
+def label_messages(messages: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each message once, with the ``bad_turn`` and ``problem`` of its conversation."""
+    faults = verdicts.where(F.col("problem").isNotNull()).select("conv_id", "bad_turn", "problem")
+    return lookup(messages.distinct(), faults, ["conv_id"], F.floor(F.col("turn") / SEGMENT_TURNS))
+
+
+def _fault(expected_role: Column) -> Column:
+    problem = (
+        F.when((F.col("turn") != 0) & ~F.col("follows_on"), "gap")
+        .when(F.col("role_no") == 0, "bad_role")
+        .when(F.col("role_no") != expected_role, "out_of_order")
+        .when(F.col("no_text"), "null_text")
+    )
+    return F.when(problem.isNotNull(), F.struct(F.col("turn").alias("bad_turn"), problem.alias("problem")))

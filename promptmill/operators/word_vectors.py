@@ -1,0 +1,100 @@
+"""Learning an embedder from the corpus itself, by latent semantic analysis (Deerwester et al., 1990).
+
+Words that occur in the same texts get similar vectors, so a search also finds texts that share no
+word with the question. The main directions of the text-by-word matrix are found by subspace
+iteration (Halko et al., 2011): a few passes, each of which only sums one matrix of fixed size.
+"""
+
+import hashlib
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.text import distinct_terms
+from promptmill.models.calls import CallLimits
+from promptmill.models.embedders import Embedder
+from promptmill.models.offline import word_occurrences
+from promptmill.operators.matrices import sum_matrices, to_matrix, to_vectors
+
+# Bounds vocabulary size times dimension, and so everything that is collected or broadcast here.
+MAX_MODEL_NUMBERS = 1 << 24
+
+_SPARE_DIRECTIONS = 8
+
+
+class _Sparse(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, dense: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self.rows, self.values * line[self.columns], self.shape[0]) for line in dense.T.copy()]
+        return np.column_stack(sums)
+
+    def transposed(self) -> "_Sparse":
+        return _Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+
+
+def learn_word_vectors(
+    texts: DataFrame, text_col: str, dimension: int = 128, vocabulary_size: int = 8192, n_passes: int = 3
+) -> DataFrame:
+    """The ``weight`` and ``vector`` of each ``word`` among the ``vocabulary_size`` most widely used ones."""
+    if vocabulary_size * dimension > MAX_MODEL_NUMBERS:
+        raise ValueError(f"vocabulary_size times dimension must be at most {MAX_MODEL_NUMBERS}")
+    spark, texts = texts.sparkSession, texts.select(F.col(text_col).alias("text")).dropna()
+    usage = texts.select(F.explode(distinct_terms(F.col("text"))).alias("word")).groupBy("word").count()
+    common = usage.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    words = common["word"].to_pylist()
+    weights = np.log((1 + texts.count()) / common["count"].to_numpy())
+
+    directions = np.random.default_rng(0).standard_normal((len(words), dimension + _SPARE_DIRECTIONS))
+    for _ in range(n_passes if words else 0):
+        directions = np.linalg.svd(_stretch(texts, words, weights, directions), full_matrices=False)[0]
+    vectors = np.zeros((len(words), dimension), np.float32)
+    vectors[:, : directions.shape[1]] = directions[:, :dimension]
+    return spark.createDataFrame(pa.table({"word": common["word"], "weight": weights, "vector": to_vectors(vectors)}))
+
+
+def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
+    """The embedder for a table from ``learn_word_vectors``. Its name changes whenever the table does."""
+    if (word_vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) > MAX_MODEL_NUMBERS:
+        raise ValueError(f"The word vectors hold more than {MAX_MODEL_NUMBERS} numbers")
+    table = word_vectors.toArrow().sort_by("word")
+    dimension = len(table["vector"][0]) if len(table) else 1
+    words, weights = table["word"].to_pylist(), table["weight"].to_numpy()
+    vectors = to_matrix(table["vector"], dimension)
+
+    def embed(texts: Sequence[str]) -> np.ndarray:
+        return _weigh_words(texts, words, weights).times(vectors)
+
+    name = f"latent{dimension}-{hashlib.sha256(vectors.tobytes()).hexdigest()[:8]}"
+    return Embedder(name, dimension, lambda: embed, 10_000, CallLimits(max_attempts=1))
+
+
+def _stretch(texts: DataFrame, words: list[str], weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Multiply ``directions`` by the word-by-word co-occurrence matrix without ever forming it."""
+    shared = texts.sparkSession.sparkContext.broadcast((words, weights, directions))
+
+    def contribution(batch: pa.RecordBatch) -> np.ndarray:
+        *vocabulary, current = shared.value
+        matrix = _weigh_words(batch["text"].to_pylist(), *vocabulary)
+        return matrix.transposed().times(matrix.times(current))
+
+    return sum_matrices(texts, contribution, directions.shape)
+
+
+def _weigh_words(texts: Sequence[str], words: list[str], weights: np.ndarray) -> _Sparse:
+    """The TF-IDF matrix of a batch, with damped counts and rows of length 1."""
+    found, text_of, found_of = word_occurrences(texts)
+    numbers = {word: number for number, word in enumerate(words)}
+    word_of = np.array([numbers.get(word, -1) for word in found], np.int64)[found_of]
+    cells, counts = np.unique((text_of * len(words) + word_of)[word_of >= 0], return_counts=True)
+    rows, columns = np.divmod(cells, max(1, len(words)))
+    values = (1 + np.log(counts)) * weights[columns]
+    lengths = np.sqrt(np.bincount(rows, values**2, len(texts)))
+    return _Sparse(rows, columns, values / lengths[rows], (len(texts), len(words)))

@@ -30,7 +30,7 @@ FROM states
 
 SUMMARY_AFTER_EXCHANGE = f"""
 WITH RECURSIVE {_GAP_FREE_RUNS}, {SUMMARIES}
-SELECT conv_id, turn, summary, history FROM summaries
+SELECT conv_id, turn, summary, history FROM summaries WHERE exchange_no > 0
 """
 
 WINDOW_WITH_IDLE_RESET = f"""

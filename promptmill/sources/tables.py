@@ -58,6 +58,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work; a large one is left as it is."""
+    """Deal a small scan out to all cores, by the id in its first column, ahead of costly per-row work.
+
+    A scan that already has more tasks than there are cores is left as it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() <= cores else scan

@@ -1,48 +1,18 @@
-"""Conversation memory and chat replies over streams whose rows come late, twice or out of order.
+"""Conversation memory and chat replies over streams, with each conversation's memory in Spark's state."""
 
-Only a conversation's gap-free run of positions 0, 1, 2, ... is applied. Rows beyond a gap wait in
-its state and repeats are dropped, so the output never depends on how the input was cut into
-batches. There is no watermark: no row is lost for being late.
-"""
-
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from promptmill.models.chat import ChatModel, ChatSession
 from promptmill.operators.retention import Memory, MemoryPolicy, per_task
 from promptmill.operators.tails import final_tails
 from promptmill.operators.transcripts import MESSAGE_COLUMNS, transcript_rows
-
-_MEMORY_STATE = (
-    "next_turn bigint, waiting array<struct<turn bigint, role string, text string, sent_at bigint>>, "
-    "entries array<string>, summary string, open_input string, asked_at bigint, replied_at bigint"
-)
-_MEMORY_OUTPUT = {
-    "conv_id": "bigint",
-    "turn": "bigint",
-    "was_reset": "boolean",
-    "summary": "string",
-    "history": "string",
-    "n_tokens": "int",
-    "call_error": "string",
-}
-_REPLY_STATE = (
-    "next_seq bigint, waiting array<struct<seq bigint, input string>>, entries array<string>, summary string"
-)
-_REPLY_OUTPUT = {
-    "conv_id": "bigint",
-    "seq": "bigint",
-    "input": "string",
-    "history": "string",
-    "reply": "string",
-    "call_error": "string",
-}
+from promptmill.streaming.ordering import apply_in_order
 
 
 def stream_memory(messages: DataFrame, policy: MemoryPolicy, forget_after: timedelta | None = None) -> DataFrame:
@@ -52,29 +22,12 @@ def stream_memory(messages: DataFrame, policy: MemoryPolicy, forget_after: timed
     the memory empty and is marked ``was_reset``. Only the messages' ``sent_at`` decides, never a clock.
     """
     tools = _TaskTools(policy.per_task(messages.sparkSession))
-    max_pause = float("inf") if forget_after is None else forget_after // timedelta(microseconds=1)
-
-    def update(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        next_turn, waiting, entries, summary, open_input, asked_at, replied_at = (
-            state.get if state.exists else (0, [], [], None, None, None, None)
-        )
-        queue, memory, results = _Queue(next_turn, waiting), tools.new_memory(entries, summary), []
-        for frame in frames:
-            for turn, role, text, sent_at in queue.release(_rows(frame, "turn", "role", "text", "sent_at")):
-                if role == "assistant" and text is not None and open_input is not None:
-                    was_reset = replied_at is not None and asked_at - replied_at > max_pause
-                    memory = tools.new_memory() if was_reset else memory
-                    memory.remember(open_input, text)
-                    replied_at = sent_at
-                    contents = (memory.summary, memory.history, memory.n_tokens, memory.take_error())
-                    results.append((*key, turn, was_reset, *contents))
-                open_input, asked_at = (text, sent_at) if role == "user" else (None, None)
-        state.update((*queue.state(), list(memory.entries), memory.summary, open_input, asked_at, replied_at))
-        yield from _as_frames(results, _MEMORY_OUTPUT)
-
-    sent_at = F.lit(0) if forget_after is None else F.unix_micros("sent_at")
+    if forget_after is None:
+        sent_at, max_pause = F.lit(0).cast("bigint"), math.inf
+    else:
+        sent_at, max_pause = F.unix_micros("sent_at"), forget_after // timedelta(microseconds=1)
     rows = messages.select(*MESSAGE_COLUMNS, sent_at.alias("sent_at"))
-    return _with_state(rows, update, _MEMORY_OUTPUT, _MEMORY_STATE)
+    return apply_in_order(rows, partial(_Listener, tools, max_pause), _Listener.SAVED, _Listener.RESULT)
 
 
 def starting_entries(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
@@ -90,41 +43,12 @@ def stream_replies(
 ) -> DataFrame:
     """Answer each ``input`` once all earlier ``seq`` of its conversation are in, as ``converse`` would."""
     tools = _TaskTools(*per_task(inputs.sparkSession, policy, model))
-
-    def update(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        next_seq, waiting, entries, summary = state.get if state.exists else (0, [], None, None)
-        queue, memory, results = _Queue(next_seq, waiting), None, []
-        for frame in frames:
-            if memory is None:
-                memory = tools.new_memory(list(frame["entries"].iat[0]) if entries is None else entries, summary)
-            for seq, user_text in queue.release(_rows(frame, "seq", "input")):
-                moment = memory.answer(user_text, tools.session)
-                results.append((*key, seq, user_text, moment.history, moment.reply, moment.call_error))
-        state.update((*queue.state(), list(memory.entries), memory.summary))
-        yield from _as_frames(results, _REPLY_OUTPUT)
-
-    rows, entries = inputs.select("conv_id", "seq", "input"), F.array().cast("array<string>")
-    if start is not None:
-        rows, entries = rows.join(start, "conv_id", "left"), F.coalesce("entries", entries)
-    return _with_state(rows.withColumn("entries", entries), update, _REPLY_OUTPUT, _REPLY_STATE)
-
-
-class _Queue:
-    """Puts one conversation's rows in order. A row's first value is its position."""
-
-    def __init__(self, next_position: int, waiting: Iterable[tuple]):
-        self._next_position = next_position
-        self._waiting = {row[0]: tuple(row) for row in waiting}
-
-    def release(self, arrivals: Iterable[tuple]) -> Iterator[tuple]:
-        """Take rows in, and give out those that no gap holds back any more."""
-        self._waiting.update((row[0], row) for row in arrivals if row[0] >= self._next_position)
-        while self._next_position in self._waiting:
-            self._next_position += 1
-            yield self._waiting.pop(self._next_position - 1)
-
-    def state(self) -> tuple[int, list[tuple]]:
-        return self._next_position, list(self._waiting.values())
+    rows = inputs.select("conv_id", "seq", "input")
+    if start is None:
+        rows = rows.withColumn("entries", F.lit(None).cast("array<string>"))
+    else:
+        rows = rows.join(start.withColumn("seq", F.lit(0)), ["conv_id", "seq"], "left")
+    return apply_in_order(rows, partial(_Responder, tools), _Responder.SAVED, _Responder.RESULT)
 
 
 class _TaskTools:
@@ -142,17 +66,54 @@ class _TaskTools:
         return ChatSession(self._model)
 
 
-def _rows(frame: pd.DataFrame, *columns: str) -> Iterator[tuple]:
-    return zip(*(frame[name].tolist() for name in columns))
-
-
-def _as_frames(rows: list[tuple], columns: Iterable[str]) -> Iterator[pd.DataFrame]:
-    if rows:
-        yield pd.DataFrame(rows, columns=list(columns), dtype=object)
-
-
-def _with_state(rows: DataFrame, update: Callable, output: dict[str, str], state_schema: str) -> DataFrame:
-    output_schema = ", ".join(f"{name} {data_type}" for name, data_type in output.items())
-    return rows.groupBy("conv_id").applyInPandasWithState(
-        update, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+class _Listener:
+    """Follows one conversation's messages and reports its memory after each exchange."""
+
+    SAVED = "entries array<string>, summary string, open_input string, asked_at bigint, replied_at bigint"
+    RESULT = "was_reset boolean, summary string, history string, n_tokens int, call_error string"
+
+    def __init__(
+        self,
+        tools: _TaskTools,
+        max_pause: float,
+        entries: Sequence[str] = (),
+        summary: str | None = None,
+        open_input: str | None = None,
+        asked_at: int | None = None,
+        replied_at: int | None = None,
+    ):
+        self._tools, self._max_pause, self._memory = tools, max_pause, tools.new_memory(entries, summary)
+        self._open_input, self._asked_at, self._replied_at = open_input, asked_at, replied_at
+
+    def apply(self, role: str | None, text: str | None, sent_at: int) -> tuple | None:
+        user_text, asked_at = self._open_input, self._asked_at
+        self._open_input, self._asked_at = (text, sent_at) if role == "user" else (None, None)
+        if role != "assistant" or text is None or user_text is None:
+            return None
+        was_reset = self._replied_at is not None and asked_at - self._replied_at > self._max_pause
+        memory = self._memory = self._tools.new_memory() if was_reset else self._memory
+        memory.remember(user_text, text)
+        self._replied_at = sent_at
+        return was_reset, memory.summary, memory.history, memory.n_tokens, memory.take_error()
+
+    def saved(self) -> tuple:
+        return list(self._memory.entries), self._memory.summary, self._open_input, self._asked_at, self._replied_at
+
+
+class _Responder:
+    """Answers one conversation's inputs. The first of them may bring the entries to start from."""
+
+    SAVED = "entries array<string>, summary string"
+    RESULT = "input string, history string, reply string, call_error string"
+
+    def __init__(self, tools: _TaskTools, entries: Sequence[str] = (), summary: str | None = None):
+        self._tools, self._memory = tools, tools.new_memory(entries, summary)
+
+    def apply(self, user_text: str | None, start: Sequence[str] | None) -> tuple:
+        if start is not None:
+            self._memory = self._tools.new_memory(list(start))
+        moment = self._memory.answer(user_text, self._tools.session)
+        return user_text, moment.history, moment.reply, moment.call_error
+
+    def saved(self) -> tuple:
+        return list(self._memory.entries), self._memory.summary

@@ -1,6 +1,4 @@
-"""Expressions over embedding vectors."""
-
-import math
+"""Expressions over similarity scores."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,15 +7,6 @@ from pyspark.sql import functions as F
 SCORE_DECIMALS = 6
 
 
-def is_usable(vector: Column, dimension: int) -> Column:
-    """Whether a vector has a direction: ``dimension`` finite, non-null numbers that are not all zero."""
-    lowest, highest = F.array_min(vector), F.array_max(vector)
-    # array_contains is false only if it finds neither the value nor a null element.
-    only_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
-    finite = (lowest > -math.inf) & (highest < math.inf)
-    return (F.size(vector) == dimension) & only_numbers & finite & ((highest != 0) | (lowest != 0))
-
-
 def comparable(score: Column) -> Column:
     """The score at the precision that rankings and thresholds use."""
     return F.round(score, SCORE_DECIMALS)

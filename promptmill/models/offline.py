@@ -12,7 +12,7 @@ from promptmill.models.calls import CallLimits, ServiceError
 from promptmill.models.chat import ChatModel, ChatRequest
 from promptmill.models.embedders import Embedder
 
-_LETTERS_AND_NUMBERS = re.compile(r"[^\W_]+")
+_BETWEEN_WORDS = re.compile(r"[^\w\n]")
 
 
 def _digest(request: ChatRequest) -> str:
@@ -36,17 +36,19 @@ UNRELIABLE_DIGEST_MODEL = ChatModel(lambda: _unreliable_digest, CallLimits(backo
 def word_occurrences(texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Find the lower-cased runs of letters and numbers in a batch of texts.
 
-    Returns the distinct words, and for every occurrence the position of its text and of its word.
+    Returns a list of the words, and for every occurrence the position of its text and of its word.
     Arrow cuts at white space first, so Python only sees each distinct spelling once.
     """
     cut = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
     spellings = cut.flatten().dictionary_encode()
-    found = [_LETTERS_AND_NUMBERS.findall(spelling.lower()) for spelling in spellings.dictionary.to_pylist()]
-    words_by_spelling = pa.array(found, pa.list_(pa.string()))
+    lines = _BETWEEN_WORDS.sub(" ", "\n".join(spellings.dictionary.to_pylist()).lower().replace("_", " "))
+    words_by_spelling = pc.split_pattern(pa.array(lines.split("\n")), " ")
     words = words_by_spelling.flatten().dictionary_encode()
     occurrences = pa.ListArray.from_arrays(words_by_spelling.offsets, words.indices).take(spellings.indices)
-    text_positions = pc.list_parent_indices(cut).take(pc.list_parent_indices(occurrences))
-    return words.dictionary.to_pylist(), text_positions.to_numpy(), occurrences.flatten().to_numpy()
+    text_of = pc.list_parent_indices(cut).take(pc.list_parent_indices(occurrences)).to_numpy()
+    word_of = occurrences.flatten().to_numpy()
+    real = word_of != words.dictionary.index("").as_py()
+    return words.dictionary.to_pylist(), text_of[real], word_of[real]
 
 
 def hashing_embedder(dimension: int = 256) -> Embedder:

@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.operators.centres import MAX_CENTRE_NUMBERS, placement, sample_centres, settle_centres
+from promptmill.operators.centres import MAX_CENTRE_NUMBERS, place_in_cells, sample_centres, settle_centres
 from promptmill.operators.embedding import Vectors, require_comparable
 from promptmill.operators.hot_keys import top_per_key
-from promptmill.operators.matrices import row_slices, to_matrix, to_vectors, unit_rows
+from promptmill.operators.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
 from promptmill.operators.scoring import TIE_WIDTH, best_pairs
 from promptmill.operators.tiles import rank_hits, scan_in_tiles
 from promptmill.sources.storage import checkpoint
@@ -59,21 +59,16 @@ class CellIndex:
         vector are kept: ties go to the smallest keys, so no search for up to ``max_k`` hits can
         return the others.
         """
-        spark, rows = vectors.frame.sparkSession, vectors.usable()
-        n_usable = rows.count()
-        n_cells = n_cells or max(1, min(math.isqrt(n_usable), MAX_CENTRE_NUMBERS // vectors.dimension))
-        n_shelves = n_shelves or max(1, min(n_cells, n_usable // _VECTORS_PER_SHELF))
-        assigning = centres = sample_centres(vectors, n_cells, n_usable)
+        n_cells = n_cells or max(1, min(math.isqrt(vectors.n_rows), MAX_CENTRE_NUMBERS // vectors.dimension))
+        n_shelves = n_shelves or max(1, min(n_cells, vectors.n_rows // _VECTORS_PER_SHELF))
+        assigning = centres = sample_centres(vectors, n_cells)
         if settle:
             assigning, centres = settle_centres(vectors, centres, n_cells)
-        if max_k:
-            hashed = rows.withColumn("_hash", F.xxhash64("embedding"))
-            rows = top_per_key(hashed, ["_hash", "embedding"], vectors.keys, max_k).drop("_hash", "rank")
-        placed = rows.withColumn("_place", placement(spark, assigning, centres)).select(*rows.columns, "_place.*")
-        placed = placed.withColumn("shelf", F.col("cell") % n_shelves)
+        kept = _without_surplus_copies(vectors, max_k) if max_k else vectors
+        placed = place_in_cells(kept, assigning, centres).withColumn("shelf", F.col("cell") % n_shelves)
         if path:
             by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("shelf", "cell")
-            placed = StoredTable(spark, f"{path}/vectors").replace(by_cell, partition_by=["shelf"])
+            placed = StoredTable(placed.sparkSession, f"{path}/vectors").replace(by_cell, partition_by=["shelf"])
         else:
             placed = checkpoint(placed)
         index = cls(vectors.with_frame(placed), centres, *_summarize_cells(placed, len(centres)), n_shelves, max_k)
@@ -119,7 +114,7 @@ class CellIndex:
             np.put_along_axis(chosen, best, needed, 1)
             return chosen
 
-        return self._search(queries, queries.usable().withColumn("_floor", F.lit(-1.0)), nearest, k)
+        return self._search(queries, queries.rows().withColumn("_floor", F.lit(-1.0)), nearest, k)
 
     def search_exactly(self, queries: Vectors, k: int) -> DataFrame:
         """Each query's true ``k`` best hits.
@@ -135,7 +130,7 @@ class CellIndex:
 
         first_hits = self.search_nearest_cells(queries, k, n_probes=1)
         floors = first_hits.groupBy(*queries.keys).agg(F.min("score").alias("_floor"))
-        return self._search(queries, queries.usable().join(floors, list(queries.keys)), within_reach, k)
+        return self._search(queries, queries.rows().join(floors, list(queries.keys)), within_reach, k)
 
     def _search(
         self, queries: Vectors, rows: DataFrame, pick: Callable[[np.ndarray, np.ndarray], np.ndarray], k: int
@@ -158,9 +153,11 @@ class CellIndex:
 
         @F.arrow_udf("array<int>")
         def cells_to_probe(embeddings: pa.Array, floors: pa.Array) -> pa.Array:
-            units, lists = unit_rows(to_matrix(embeddings, dimension)), []
+            matrix, lists = to_matrix(embeddings, dimension), []
+            usable = has_direction(matrix)[:, None]
+            units = unit_rows(np.where(usable, matrix, 0))
             for part in row_slices(len(units), len(centres.value)):
-                marked = pick(units[part] @ centres.value.T, floors.to_numpy()[part])
+                marked = pick(units[part] @ centres.value.T, floors.to_numpy()[part]) & usable[part]
                 offsets = np.concatenate([[0], marked.sum(axis=1).cumsum()]).astype(np.int32)
                 lists.append(pa.ListArray.from_arrays(offsets, marked.nonzero()[1].astype(np.int32)))
             return pa.concat_arrays(lists)
@@ -186,6 +183,13 @@ class CellIndex:
         )
 
 
+def _without_surplus_copies(vectors: Vectors, n_kept: int) -> Vectors:
+    """Copies are recognised by a 128-bit fingerprint, which sorts far faster than the vectors themselves."""
+    fingerprint = {"_hash1": F.xxhash64("embedding"), "_hash2": F.xxhash64(F.lit(1), "embedding")}
+    first = top_per_key(vectors.rows().withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
+    return vectors.with_frame(first)
+
+
 def _summarize_cells(placed: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
     sizes, lowest_scores = np.zeros(n_cells, np.int64), np.ones(n_cells)
     for cell, size, lowest_score in placed.groupBy("cell").agg(F.count("*"), F.min("centre_score")).collect():

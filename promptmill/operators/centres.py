@@ -1,12 +1,14 @@
 """Finding the centres that divide vectors into cells of like direction (spherical k-means)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from promptmill.operators.embedding import Vectors
-from promptmill.operators.matrices import row_dots, row_slices, sum_matrices, to_matrix, unit_rows
+from promptmill.operators.matrices import row_dots, row_slices, sum_matrices, to_matrix, unit_rows, usable_rows
 
 # Centres are broadcast and their sample is collected; these bound both, counted in vector elements.
 MAX_CENTRE_NUMBERS = 1 << 21
@@ -19,15 +21,15 @@ _MAX_TABLE_PASSES = 200
 _SAME_DIRECTION = 1 - 1e-10
 
 
-def sample_centres(vectors: Vectors, n_cells: int, n_usable: int) -> np.ndarray:
+def sample_centres(vectors: Vectors, n_cells: int) -> np.ndarray:
     """Up to ``n_cells`` unit-length centres, fitted to a sample of bounded size."""
     if not 0 < n_cells * vectors.dimension <= MAX_CENTRE_NUMBERS:
         raise ValueError(f"n_cells must be between 1 and {MAX_CENTRE_NUMBERS // vectors.dimension}")
     n_sampled = min(max(_MIN_SAMPLE, _SAMPLE_PER_CELL * n_cells), _MAX_SAMPLE_NUMBERS // vectors.dimension)
-    drawn = to_matrix(vectors.sample(n_sampled, n_usable)["embedding"], vectors.dimension)
+    drawn = to_matrix(vectors.sample(n_sampled)["embedding"], vectors.dimension)
     # Copies count once here, or a much repeated vector would claim many of the centres.
     sample = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
-    centres = sample[:n_cells]
+    centres = sample[:n_cells] if len(sample) else np.eye(1, vectors.dimension)
     for _ in range(_SAMPLE_PASSES):
         sums = _sum_by_cell(sample, nearest_centre(sample, centres), len(centres))
         centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
@@ -44,6 +46,8 @@ def settle_centres(
     previous = None
     for _ in range(_MAX_TABLE_PASSES):
         means, sizes, n_moved = _measure_cells(vectors, centres, previous)
+        if not sizes.any():
+            return centres, centres
         if previous is not None and n_moved <= max_moving_share * sizes.sum():
             return previous, centres
         in_use = sizes > 0
@@ -62,18 +66,20 @@ def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return cells
 
 
-def placement(spark: SparkSession, assigning: np.ndarray, centres: np.ndarray) -> Column:
-    """A struct of each ``embedding``'s ``cell`` by ``assigning``, and its ``centre_score`` by ``centres``."""
-    shared, dimension = spark.sparkContext.broadcast((assigning, centres)), centres.shape[1]
+def place_in_cells(vectors: Vectors, assigning: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """The usable rows, with their ``cell`` by ``assigning`` and their ``centre_score`` by ``centres``."""
+    rows, dimension = vectors.rows(), vectors.dimension
+    shared = rows.sparkSession.sparkContext.broadcast((assigning, centres))
 
-    @F.arrow_udf("cell int, centre_score double")
-    def place(embeddings: pa.Array) -> pa.Array:
-        units = unit_rows(to_matrix(embeddings, dimension))
-        cells = nearest_centre(units, shared.value[0])
-        scores = row_dots(units, shared.value[1][cells])
-        return pa.StructArray.from_arrays([pa.array(cells), pa.array(scores)], ["cell", "centre_score"])
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable = usable_rows(batch, dimension)
+            units = unit_rows(to_matrix(usable["embedding"], dimension))
+            cells = nearest_centre(units, shared.value[0])
+            scores = row_dots(units, shared.value[1][cells])
+            yield usable.append_column("cell", pa.array(cells)).append_column("centre_score", pa.array(scores))
 
-    return place("embedding")
+    return rows.mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("cell int, centre_score double")]))
 
 
 def _measure_cells(
@@ -84,21 +90,20 @@ def _measure_cells(
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         current, earlier = shared.value
-        units = unit_rows(to_matrix(batch["embedding"], dimension))
+        units = unit_rows(to_matrix(usable_rows(batch, dimension)["embedding"], dimension))
         cells = nearest_centre(units, current)
         moved = cells != (cells if earlier is None else nearest_centre(units, earlier))
         return _sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cells, len(current))
 
-    sums = sum_matrices(vectors.usable().select("embedding"), contribution, (len(centres), dimension + 2))
+    sums = sum_matrices(vectors.rows().select("embedding"), contribution, (len(centres), dimension + 2))
     return unit_rows(sums[:, :dimension]), sums[:, dimension], sums[:, dimension + 1].sum()
 
 
 def _refill(vectors: Vectors, centres: np.ndarray, n_cells: int) -> np.ndarray:
     """Make the worst-served vectors into centres until there are ``n_cells`` or no directions are left."""
-    while 0 < len(centres) < n_cells:
-        fit = placement(vectors.frame.sparkSession, centres, centres)["centre_score"]
-        worst = vectors.usable().withColumn("_fit", fit).orderBy("_fit", *vectors.keys).first()
-        if worst["_fit"] > _SAME_DIRECTION:
+    while len(centres) < n_cells:
+        worst = place_in_cells(vectors, centres, centres).orderBy("centre_score", *vectors.keys).first()
+        if worst["centre_score"] > _SAME_DIRECTION:
             break
         centres = np.vstack([centres, unit_rows(np.array([worst["embedding"]]))])
     return centres

@@ -82,8 +82,9 @@ def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking(), keep_empty
     """
     require_columns(docs, ["page_content"])
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    cut = docs.withColumn("_chunks", chunking.chunks_of(F.col("page_content"))).drop("page_content")
-    return cut.select("*", explode("_chunks").alias("chunk_no", "page_content")).drop("_chunks")
+    # Exploding a named column would make Spark add an emptiness filter that cuts every text a second time.
+    chunks = explode(chunking.chunks_of(F.col("_text"))).alias("chunk_no", "page_content")
+    return docs.withColumnRenamed("page_content", "_text").select("*", chunks).drop("_text")
 
 
 def corpus_counts(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

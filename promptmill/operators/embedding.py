@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.vectors import is_usable
 from promptmill.models.embedders import Embedder, EmbeddingSession
-from promptmill.operators.matrices import row_dots, to_vectors
+from promptmill.operators.matrices import row_dots, to_vectors, usable_rows
 from promptmill.sources.storage import checkpoint
 
 
@@ -38,18 +37,21 @@ class Vectors:
         """The number of rows, usable or not."""
         return self.frame.count()
 
-    def usable(self, *other_columns: str) -> DataFrame:
-        """The keys, ``other_columns`` and ``embedding`` of the rows that can be compared."""
-        rows = self.frame.where(is_usable(F.col("embedding"), self.dimension))
-        return rows.select(*self.keys, *other_columns, "embedding")
+    def rows(self, *other_columns: str) -> DataFrame:
+        """The keys, ``other_columns`` and ``embedding`` of the rows whose vector has the right length.
+
+        The elements are checked later, by the task that has them in a matrix anyway.
+        """
+        return self.frame.where(F.size("embedding") == self.dimension).select(*self.keys, *other_columns, "embedding")
 
     def with_frame(self, frame: DataFrame) -> Self:
         return replace(self, frame=frame)
 
-    def sample(self, n: int, n_usable: int) -> pa.Table:
-        """Collect at most ``n`` of the ``n_usable`` rows, chosen by a hash of their keys."""
-        lots = self.usable().withColumn("_lot", F.pmod(F.xxhash64(*self.keys), max(1, n_usable)))
-        return lots.where(F.col("_lot") < 2 * n).orderBy("_lot", *self.keys).limit(n).drop("_lot").toArrow()
+    def sample(self, n: int) -> pa.Table:
+        """Collect the usable ones among at most ``n`` rows, chosen by a hash of their keys."""
+        lots = self.rows().withColumn("_lot", F.pmod(F.xxhash64(*self.keys), max(1, self.n_rows)))
+        drawn = lots.where(F.col("_lot") < 2 * n).orderBy("_lot", *self.keys).limit(n)
+        return usable_rows(drawn.drop("_lot").toArrow(), self.dimension)
 
 
 def embed_texts(frame: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """One row per vector. All must be non-null and ``dimension`` long."""
+    """One row per vector, with NaN for null elements. All must be non-null and ``dimension`` long."""
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), dimension)
 
 
@@ -20,6 +20,17 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def has_direction(matrix: np.ndarray) -> np.ndarray:
+    """Which rows can be compared: those of finite numbers, without nulls, that are not all zero."""
+    return np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+
+
+def usable_rows(table: pa.Table | pa.RecordBatch, dimension: int) -> pa.Table | pa.RecordBatch:
+    """The rows whose ``embedding`` has a direction."""
+    usable = has_direction(to_matrix(table["embedding"], dimension))
+    return table if usable.all() else table.filter(usable)
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The dot product of each row with its counterpart, in double precision."""
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)

@@ -3,10 +3,9 @@
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.functions.columns import union_by_name
 from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
@@ -17,6 +16,8 @@ from promptmill.operators.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryP
 from promptmill.operators.tails import final_tails, history_of, tails_before, tokens_of
 from promptmill.operators.transcripts import SEGMENT, page_contents, transcript_rows, within_segment
 
+_MIN_BLOCK_ENTRIES = 512
+
 
 def window_memory(messages: DataFrame, *sizes: int) -> DataFrame:
     """Per conversation and size ``k``, the ``history`` of its last ``k`` exchanges and their ``n_exchanges``."""
@@ -81,22 +82,39 @@ def history_at_turn(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
     )
 
 
-def history_costs(messages: DataFrame, policies: Mapping[str, MemoryPolicy]) -> DataFrame:
-    """Per named ``policy`` and exchange, numbered from 1 in ``exchange_no``: the ``n_tokens`` of history sent."""
-    rows, opens = transcript_rows(messages), F.col("reply").isNotNull()
-    costs = []
-    for name, policy in policies.items():
-        if policy.summarizer:
-            raise ValueError("A summary's length depends on its model; measure history_at_turn instead")
-        if policy.budget is None:
-            sizes = policy.tokenizer.count(F.col("entry"))
-            sent = totals_before(rows, ["conv_id"], "segment", ["turn"], n_tokens=sizes).where(opens)
-        else:
-            sent = tails_before(rows, policy, opens).withColumn("n_tokens", tokens_of("kept"))
-        costs.append(sent.select(F.lit(name).alias("policy"), *SEGMENT, "turn", F.col("n_tokens").cast("bigint")))
-    exchanges = union_by_name(costs)
-    numbered = totals_before(exchanges, ["policy", "conv_id"], "segment", ["turn"], n_earlier=F.lit(1))
-    return numbered.select("policy", "conv_id", (F.col("n_earlier") + 1).alias("exchange_no"), "n_tokens")
+def history_costs(
+    messages: DataFrame, policies: Mapping[str, MemoryPolicy], tokenizer: Tokenizer = WORD_TOKENIZER
+) -> DataFrame:
+    """Per named ``policy`` and exchange, numbered from 1 in ``exchange_no``: the ``n_tokens`` of history sent.
+
+    Only running totals are needed, not the texts. Entries are cut into blocks, and those near a
+    block's end are copied into the next one, so that every look back stays within its block.
+    """
+    if any(policy.summarizer for policy in policies.values()):
+        raise ValueError("A summary's length depends on its model; measure history_at_turn instead")
+    entries = transcript_rows(messages).where(F.col("entry").isNotNull())
+    amounts = {"entries_before": F.lit(1), "tokens_before": tokenizer.count(F.col("entry"))}
+    totals = totals_before(entries, ["conv_id"], "segment", ["turn"], **amounts).select("conv_id", *amounts)
+
+    # No entry has fewer than one token, so no policy looks back further than its budget in entries.
+    reach = max(policy.budget or 0 for policy in policies.values())
+    place, block_size = F.col("entries_before"), max(_MIN_BLOCK_ENTRIES, 8 * reach)
+    home = F.floor(place / block_size)
+    blocks = totals.withColumn("block", F.explode(F.sequence(home, F.floor((place + reach) / block_size))))
+    costs = [
+        F.struct(F.lit(name).alias("policy"), (F.col("tokens_before") - _tokens_evicted(policy)).alias("n_tokens"))
+        for name, policy in policies.items()
+    ]
+    exchanges = blocks.withColumn("costs", F.array(costs)).where((F.col("block") == home) & (place % 2 == 0))
+    return exchanges.select("conv_id", (F.floor(place / 2) + 1).alias("exchange_no"), F.inline("costs"))
+
+
+def _tokens_evicted(policy: MemoryPolicy) -> Column:
+    if policy.budget is None:
+        return F.lit(0)
+    distance = "tokens_before" if policy.counts_tokens else "entries_before"
+    retained = Window.partitionBy("conv_id", "block").orderBy(distance).rangeBetween(-policy.budget, 0)
+    return F.min("tokens_before").over(retained)
 
 
 def _transcripts_before(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from promptmill.functions.vectors import SCORE_DECIMALS
-from promptmill.operators.matrices import row_dots, row_slices, to_matrix, unit_rows
+from promptmill.operators.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
 PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -22,6 +22,7 @@ def score_pairs(
     queries: pa.Table, stored: pa.Table, dimension: int, choose: PairChooser
 ) -> Iterator[pa.RecordBatch]:
     """For each chosen pair, both sides' columns other than ``embedding``, and the cosine ``score``."""
+    queries, stored = usable_rows(queries, dimension), usable_rows(stored, dimension)
     if not len(queries) or not len(stored):
         return
     stored = stored.sort_by([(name, "ascending") for name in stored.column_names if name != "embedding"])

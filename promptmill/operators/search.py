@@ -39,7 +39,7 @@ def similarity_join(queries: Vectors, index: Vectors, k: int = DEFAULT_K, carry:
     """
     require_comparable(queries, index)
     if _are_few(queries):
-        pairs = scan_with_broadcast(queries.usable().toArrow(), index, best_pairs(k))
+        pairs = scan_with_broadcast(queries.rows().toArrow(), index, best_pairs(k))
         hits = rank_hits(pairs, queries.keys, index.keys, k)
     else:
         hits = partitioned_similarity_join(queries, index, k)
@@ -74,7 +74,7 @@ def threshold_join(queries: Vectors, index: Vectors, min_score: float) -> DataFr
     """The keys and ``score`` of every query and index row whose cosine is at least ``min_score``."""
     require_comparable(queries, index)
     if _are_few(queries):
-        pairs = scan_with_broadcast(queries.usable().toArrow(), index, close_pairs(min_score))
+        pairs = scan_with_broadcast(queries.rows().toArrow(), index, close_pairs(min_score))
     else:
         pairs = scan_in_tiles(queries, index, close_pairs(min_score))
     return pairs.where(comparable(F.col("score")) >= min_score)

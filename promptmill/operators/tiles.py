@@ -25,7 +25,7 @@ _MAX_TASKS = 200_000
 
 def scan_with_broadcast(queries: pa.Table, index: Vectors, choose: PairChooser) -> DataFrame:
     """Send the collected ``queries`` to wherever the index lies. The index is read once, unshuffled."""
-    stored, dimension = index.usable(), index.dimension
+    stored, dimension = index.rows(), index.dimension
     shared = stored.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,8 +45,8 @@ def scan_in_tiles(
     of the table thus becomes many tasks, while small groups are not copied at all.
     """
     group = [within] if within else []
-    rows = queries.usable(*group).withColumn("_is_query", F.lit(True))
-    rows = rows.unionByName(index.usable(*group).withColumn("_is_query", F.lit(False)), allowMissingColumns=True)
+    rows = queries.rows(*group).withColumn("_is_query", F.lit(True))
+    rows = rows.unionByName(index.rows(*group).withColumn("_is_query", F.lit(False)), allowMissingColumns=True)
     if within:
         rows, n_tiles = _size_groups(rows, queries, index, within, tile_rows)
     else:
@@ -67,7 +67,7 @@ def scan_in_tiles(
     # Tiles are small in bytes but heavy to compute, so Spark must not merge them into fewer tasks.
     n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(n_tiles, _MAX_TASKS))
     tiles = tiled.drop("_n_blocks", "_n_shards").repartition(n_tasks, *group, "_tile").groupBy(*group, "_tile")
-    return tiles.applyInArrow(scan, _pair_schema(queries.usable().schema, index.usable().schema))
+    return tiles.applyInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
 
 
 def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[str], k: int) -> DataFrame:

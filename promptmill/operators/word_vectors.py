@@ -7,6 +7,7 @@ iteration (Halko et al., 2011): a few passes, each of which only sums one matrix
 
 import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +28,23 @@ _SPARE_DIRECTIONS = 8
 
 
 class _Sparse(NamedTuple):
+    """The cells of a matrix that are not zero, sorted by row."""
+
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(self.rows, self.values * line[self.columns], self.shape[0]) for line in dense.T.copy()]
-        return np.column_stack(sums)
+        product = np.zeros((self.shape[0], dense.shape[1]))
+        values, starts = self.values.astype(dense.dtype), np.searchsorted(self.rows, range(self.shape[0] + 1))
+        for row, (start, end) in enumerate(pairwise(starts.tolist())):
+            product[row] = values[start:end] @ dense[self.columns[start:end]]
+        return product
 
     def transposed(self) -> "_Sparse":
-        return _Sparse(self.columns, self.rows, self.values, self.shape[::-1])
+        order = np.argsort(self.columns)
+        return _Sparse(self.columns[order], self.rows[order], self.values[order], self.shape[::-1])
 
 
 def learn_word_vectors(
@@ -78,7 +85,7 @@ def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
 
 def _stretch(texts: DataFrame, words: list[str], weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """Multiply ``directions`` by the word-by-word co-occurrence matrix without ever forming it."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, weights, directions))
+    shared = texts.sparkSession.sparkContext.broadcast((words, weights, directions.astype(np.float32)))
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         *vocabulary, current = shared.value

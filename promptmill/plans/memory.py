@@ -132,11 +132,12 @@ def history_at_turn_summary(
 def memory_policy_cost(spark: SparkSession, data_dir: str, *, tokenizer: Tokenizer = WORD_TOKENIZER) -> DataFrame:
     """How the history sent to the model grows from exchange to exchange under three policies."""
     policies = {
-        "buffer": MemoryPolicy.buffer(tokenizer),
-        "window": MemoryPolicy.window(WINDOW_EXCHANGES, tokenizer),
-        "tokens": MemoryPolicy.tokens(TOKEN_BUDGET, tokenizer),
+        "buffer": MemoryPolicy.buffer(),
+        "window": MemoryPolicy.window(WINDOW_EXCHANGES),
+        "tokens": MemoryPolicy.tokens(TOKEN_BUDGET),
     }
-    return memory.history_costs(read_messages(spark, data_dir), policies).groupBy("policy", "exchange_no").agg(
+    costs = memory.history_costs(read_messages(spark, data_dir), policies, tokenizer)
+    return costs.groupBy("policy", "exchange_no").agg(
         F.count("*").alias("n_conversations"),
         F.sum("n_tokens").alias("total_tokens"),
         F.max("n_tokens").alias("max_tokens"),

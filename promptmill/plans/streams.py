@@ -26,6 +26,7 @@ from promptmill.plans.memory import SUMMARY_TAIL_TOKENS, TOKEN_BUDGET, WINDOW_EX
 from promptmill.plans.routing import read_routes
 from promptmill.plans.text_search import EDIT_COLUMNS, REFRESHED_COLUMNS, review_index
 from promptmill.plans.vector_search import SERVICE_DIMENSION, review_vectors
+from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import stream_table
 from promptmill.streaming.conversations import starting_entries, stream_memory, stream_replies
@@ -193,7 +194,7 @@ def stream_question_answering(
     index = CellIndex.load(spark, output.path("cell_index"), ["review_id"], SERVICE_DIMENSION)
     if index is None:
         vectors = review_vectors(spark, data_dir)
-        with_text = vectors.with_frame(vectors.frame.join(texts, "review_id", "left_semi"))
+        with_text = vectors.with_frame(checkpoint(vectors.frame.join(texts, "review_id", "left_semi")))
         index = CellIndex.build(with_text, output.path("cell_index"), max_k=k)
     searcher, table = ApproximateSearch(index, k, target_recall), output.table("answers", key=["search_id"])
 

@@ -50,6 +50,10 @@ FACT_REPLIES = [
     FACTS[:-1] + ', "gift": 0}',
     FACTS[:-1] + ', "more": {"a": 1, "a": [NaN]}}',
     FACTS[:-1] + ', "more": {"a": 1, "a": [2e999]}}',
+    FACTS.replace("{", '{"cut": "escape \\q, '),
+    FACTS.replace("{", '{"cut": ["escape \\q], '),
+    FACTS.replace("{", '{"cut": [1 2], '),
+    FACTS.replace("{", '{"cut": {"a": True}, '),
     FACTS.replace('"', "'"),
     FACTS.replace("gift", "Gift"),
     FACTS.replace("gift", "\\u0067ift"),

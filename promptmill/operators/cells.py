@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 
 from promptmill.operators.centres import MAX_CENTRE_NUMBERS, place_in_cells, sample_centres, settle_centres
 from promptmill.operators.embedding import Vectors, require_comparable
+from promptmill.operators.hits import fetch_for_hits, rank_hits
 from promptmill.operators.hot_keys import top_per_key
 from promptmill.operators.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
 from promptmill.operators.scoring import TIE_WIDTH, best_pairs
-from promptmill.operators.tiles import rank_hits, scan_in_tiles
-from promptmill.sources.storage import checkpoint
+from promptmill.operators.tiles import scan_in_tiles
+from promptmill.sources.storage import checkpoint, checkpoint_and_count
 from promptmill.sources.stored import StoredTable
 
 # Cells share a folder ("shelf") until it holds about this many vectors, to avoid tiny files.
 _VECTORS_PER_SHELF = 500_000
 
+# Marks the cells to probe, given each query's cosines to all centres and the score that its hits must reach.
+_CellPicker = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -51,13 +55,14 @@ class CellIndex:
         n_shelves: int | None = None,
         max_k: int | None = None,
         settle: bool = False,
+        carry: Sequence[str] = (),
     ) -> Self:
         """Divide the usable vectors into cells and store them at ``path``, or else in a checkpoint.
 
         ``n_cells`` defaults to the square root of their number. ``settle`` refines the centres on
         the whole table instead of on a sample alone. With ``max_k``, only that many copies of one
         vector are kept: ties go to the smallest keys, so no search for up to ``max_k`` hits can
-        return the others.
+        return the others. ``carry`` names further columns to store with the vectors.
         """
         n_cells = n_cells or max(1, min(math.isqrt(vectors.n_rows), MAX_CENTRE_NUMBERS // vectors.dimension))
         n_shelves = n_shelves or max(1, min(n_cells, vectors.n_rows // _VECTORS_PER_SHELF))
@@ -65,7 +70,7 @@ class CellIndex:
         if settle:
             assigning, centres = settle_centres(vectors, centres, n_cells)
         kept = _without_surplus_copies(vectors, max_k) if max_k else vectors
-        placed = place_in_cells(kept, assigning, centres).withColumn("shelf", F.col("cell") % n_shelves)
+        placed = place_in_cells(kept, assigning, centres, *carry).withColumn("shelf", F.col("cell") % n_shelves)
         if path:
             by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("shelf", "cell")
             placed = StoredTable(placed.sparkSession, f"{path}/vectors").replace(by_cell, partition_by=["shelf"])
@@ -100,7 +105,7 @@ class CellIndex:
         shelves = sorted({cell % self.n_shelves for cell in cells})
         return self.vectors.frame.where(F.col("shelf").isin(shelves) & F.col("cell").isin(list(cells)))
 
-    def search_nearest_cells(self, queries: Vectors, k: int, n_probes: int) -> DataFrame:
+    def search_nearest_cells(self, queries: Vectors, k: int, n_probes: int, carry: Sequence[str] = ()) -> DataFrame:
         """Each query's ``k`` best hits in its ``n_probes`` nearest cells, or in as many as hold ``k`` vectors."""
         sizes = self.sizes
 
@@ -114,7 +119,7 @@ class CellIndex:
             np.put_along_axis(chosen, best, needed, 1)
             return chosen
 
-        return self._search(queries, queries.rows().withColumn("_floor", F.lit(-1.0)), nearest, k)
+        return self._search(queries, queries.rows().withColumn("_floor", F.lit(-1.0)), nearest, k, carry)
 
     def search_exactly(self, queries: Vectors, k: int) -> DataFrame:
         """Each query's true ``k`` best hits.
@@ -133,21 +138,21 @@ class CellIndex:
         return self._search(queries, queries.rows().join(floors, list(queries.keys)), within_reach, k)
 
     def _search(
-        self, queries: Vectors, rows: DataFrame, pick: Callable[[np.ndarray, np.ndarray], np.ndarray], k: int
+        self, queries: Vectors, rows: DataFrame, pick: _CellPicker, k: int, carry: Sequence[str] = ()
     ) -> DataFrame:
         require_comparable(queries, self.vectors)
         if self.max_k and k > self.max_k:
             raise ValueError(f"This index was built for at most {self.max_k} hits per query")
-        probed = checkpoint(rows.withColumn("_cells", self._cells_to_probe(pick)))
+        probed, n_queries = checkpoint_and_count(rows.withColumn("_cells", self._cells_to_probe(pick)))
         probes = probed.withColumn("cell", F.explode("_cells"))
         stored = self.vectors.frame
         if self.n_shelves > 1:
             stored = self.read_cells([row.cell for row in probes.select("cell").distinct().collect()])
         pairs = scan_in_tiles(queries.with_frame(probes), self.vectors.with_frame(stored), best_pairs(k), "cell")
-        return rank_hits(pairs, queries.keys, self.vectors.keys, k)
+        hits = rank_hits(pairs, queries.keys, self.vectors.keys, k)
+        return fetch_for_hits(hits, n_queries * k, stored, self.vectors.keys, carry)
 
-    def _cells_to_probe(self, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Column:
-        """The cells that ``pick`` marks, given the queries' cosines to all centres and their ``_floor``."""
+    def _cells_to_probe(self, pick: _CellPicker) -> Column:
         centres = self.vectors.frame.sparkSession.sparkContext.broadcast(self.centres)
         dimension = self.vectors.dimension
 
@@ -186,7 +191,7 @@ class CellIndex:
 def _without_surplus_copies(vectors: Vectors, n_kept: int) -> Vectors:
     """Copies are recognised by a 128-bit fingerprint, which sorts far faster than the vectors themselves."""
     fingerprint = {"_hash1": F.xxhash64("embedding"), "_hash2": F.xxhash64(F.lit(1), "embedding")}
-    first = top_per_key(vectors.rows().withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
+    first = top_per_key(vectors.frame.withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
     return vectors.with_frame(first)
 
 

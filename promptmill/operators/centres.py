@@ -66,9 +66,9 @@ def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return cells
 
 
-def place_in_cells(vectors: Vectors, assigning: np.ndarray, centres: np.ndarray) -> DataFrame:
+def place_in_cells(vectors: Vectors, assigning: np.ndarray, centres: np.ndarray, *carry: str) -> DataFrame:
     """The usable rows, with their ``cell`` by ``assigning`` and their ``centre_score`` by ``centres``."""
-    rows, dimension = vectors.rows(), vectors.dimension
+    rows, dimension = vectors.rows(*carry), vectors.dimension
     shared = rows.sparkSession.sparkContext.broadcast((assigning, centres))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,13 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.operators.hot_keys import lookup, totals_before
 from promptmill.operators.inference import CALL_ERROR, prompt_step
 from promptmill.operators.replay import queued_steps, replay, stored_steps
 from promptmill.operators.retention import CHAT, MemoryPolicy
 from promptmill.operators.tails import recent_exchanges
-from promptmill.operators.transcripts import buffer_memory, transcript_rows
+from promptmill.operators.transcripts import pending_inputs, transcript_pages, transcript_rows
 from promptmill.sources.storage import checkpoint
 
 _SEQS_PER_BLOCK = 4096
@@ -42,9 +43,11 @@ def converse(
 
 def answer_pending(messages: DataFrame, model: ChatModel) -> DataFrame:
     """The ``reply``, and the ``turn`` to store it at, for each conversation that ends on a user message."""
-    waiting = buffer_memory(messages).where(F.col("pending_input").isNotNull())
-    answered = prompt_step(waiting, CHAT, model, "reply", {"input": F.col("pending_input")})
-    return answered.select("conv_id", (F.col("last_turn") + 1).alias("turn"), "reply", CALL_ERROR)
+    pages = pending_inputs(messages).join(transcript_pages(messages), "conv_id", "left")
+    history = F.coalesce(join_in_order("history", "first_turn", "\n"), F.lit(""))
+    waiting = pages.groupBy("conv_id", "turn", "input").agg(history.alias("history"))
+    answered = prompt_step(waiting, CHAT, model, "reply")
+    return answered.select("conv_id", (F.col("turn") + 1).alias("turn"), "reply", CALL_ERROR)
 
 
 class Appended(NamedTuple):

@@ -1,0 +1,25 @@
+"""From the scored pairs that tasks produce to ranked hits."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promptmill.functions.scores import comparable
+from promptmill.operators.hot_keys import broadcast_if_small, top_per_key
+
+
+def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[str], k: int) -> DataFrame:
+    """Each query's ``k`` best pairs: its keys, ``rank`` from 1, the index keys and ``score``."""
+    ranked = top_per_key(pairs, query_keys, [comparable(F.col("score")).desc(), *index_keys], k)
+    return ranked.select(*query_keys, "rank", *index_keys, "score")
+
+
+def fetch_for_hits(
+    hits: DataFrame, most_hits: int, table: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``columns`` to the hits that ``table`` has a row for. The table is not shuffled if hits are few."""
+    if not columns:
+        return hits
+    found = broadcast_if_small(hits, most_hits).join(table.select(*keys, *columns), list(keys))
+    return found.select(*hits.columns, *columns)

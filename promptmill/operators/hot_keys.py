@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from promptmill.sources.storage import checkpoint
 
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(narrow: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a frame of keys and numbers for broadcast if ``most_rows``, a bound on its size, allows it."""
+    return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank_col: str = "rank"

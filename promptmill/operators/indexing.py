@@ -21,6 +21,7 @@ class ChunkIndex:
 
     A row holds its document's columns, the ``revision`` that it was made from (null for the
     original), ``chunk_no``, ``page_content``, ``embedding``, ``norm`` and the ``embedder``'s name.
+    Edited documents are kept beside the originals, which a refresh neither reads nor rewrites.
     """
 
     def __init__(
@@ -31,19 +32,19 @@ class ChunkIndex:
         embedder: Embedder,
         chunking: Chunking = Chunking(),
     ):
+        self._spark, self._path = spark, path
         self._id_cols, self._embedder, self._chunking = list(id_cols), embedder, chunking
-        self._table = StoredTable(spark, path, key=id_cols)
-        self._embedder_checked = False
+        self._built = StoredTable(spark, f"{path}/originals")
+        self._parts: tuple[DataFrame, StoredTable] | None = None
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self._built.exists()
 
     def build(self, docs: DataFrame) -> None:
         """Replace the index by one over ``docs``, which have the ids and ``page_content``. No shuffle."""
         require_columns(docs, self._id_cols)
-        originals = docs.withColumn("revision", F.lit(None).cast("int"))
-        self._table.replace(self._embed(chunk_documents(originals, self._chunking)))
-        self._embedder_checked = True
+        chunks = chunk_documents(docs.withColumn("revision", F.lit(None).cast("int")), self._chunking)
+        self._parts = self._built.replace(self._embed(chunks)), self._edit_table()
 
     def refresh(self, edits: DataFrame) -> int:
         """Merge in edits, each a whole document with its ``revision`` and ``deleted``; return how many applied.
@@ -53,37 +54,42 @@ class ChunkIndex:
         a hidden row with its revision, which keeps an older edit from bringing it back.
         """
         require_columns(edits, [*self._id_cols, "revision", "deleted"])
-        self._check_embedder()
-        # Parquet statistics let this filter skip the files that hold only original documents.
-        edited = self._table.all_versions().where(F.col("revision").isNotNull())
-        applied = edited.groupBy(self._id_cols).agg(F.max("revision").alias("_applied"))
-        newest = first_per_key(edits, self._id_cols, [F.desc("revision")]).join(applied, self._id_cols, "left")
-        due = newest.where(F.col("_applied").isNull() | (F.col("revision") > F.col("_applied")))
+        originals, edited = self._open()
+        due = first_per_key(edits, self._id_cols, [F.desc("revision")])
+        if edited.exists():
+            applied = edited.all_versions().groupBy(self._id_cols).agg(F.max("revision").alias("_applied"))
+            is_news = F.col("_applied").isNull() | (F.col("revision") > F.col("_applied"))
+            due = due.join(applied, self._id_cols, "left").where(is_news)
         due, n_due = checkpoint_and_count(due)
         if n_due:
             docs = due.withColumn("page_content", F.when(~F.col("deleted"), F.col("page_content")))
-            chunks = chunk_documents(docs, self._chunking, keep_empty=True)
-            self._table.add(self._embed(chunks).to(edited.schema))
+            edited.add(self._embed(chunk_documents(docs, self._chunking, keep_empty=True)).to(originals.schema))
         return n_due
 
     def vectors(self) -> Vectors:
         """The current chunks, ready to be searched."""
-        self._check_embedder()
-        chunks = self._table.read().where(F.col("chunk_no").isNotNull())
+        chunks, edited = self._open()
+        if edited.exists():
+            untouched = chunks.join(edited.all_versions(), self._id_cols, "left_anti")
+            chunks = edited.read().where(F.col("chunk_no").isNotNull()).unionByName(untouched)
         return Vectors(chunks, [*self._id_cols, "chunk_no"], self._embedder.dimension, self._embedder.name)
 
     def _embed(self, chunks: DataFrame) -> DataFrame:
         return embed_texts(chunks, "page_content", self._embedder).withColumn("embedder", F.lit(self._embedder.name))
 
-    def _check_embedder(self) -> None:
-        """An index has a single embedder, so any one of its rows can speak for it."""
-        if self._embedder_checked:
-            return
-        chunks = self._table.all_versions().where(F.col("chunk_no").isNotNull())
-        for name, dimension in chunks.select("embedder", F.size("embedding")).take(1):
-            stored = Vectors(chunks, self._id_cols, dimension, name)
-            require_embedder(stored, self._embedder.name, self._embedder.dimension)
-        self._embedder_checked = True
+    def _edit_table(self) -> StoredTable:
+        """Edits belong to one build, so a new build starts without any."""
+        return StoredTable(self._spark, f"{self._path}/edits_to_build_{self._built.version()}", key=self._id_cols)
+
+    def _open(self) -> tuple[DataFrame, StoredTable]:
+        if self._parts is None:
+            originals = self._built.read()
+            # An index has a single embedder, so any one of its rows can speak for it.
+            for name, dimension in originals.select("embedder", F.size("embedding")).take(1):
+                stored = Vectors(originals, self._id_cols, dimension, name)
+                require_embedder(stored, self._embedder.name, self._embedder.dimension)
+            self._parts = originals, self._edit_table()
+        return self._parts
 
 
 def build_index(

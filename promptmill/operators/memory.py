@@ -13,8 +13,9 @@ from promptmill.operators.hot_keys import totals_before
 from promptmill.operators.inference import CALL_ERROR, prompt_step
 from promptmill.operators.replay import queued_steps, replay, stored_steps
 from promptmill.operators.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryPolicy
+from promptmill.operators.summaries import MAX_JOINED_BYTES, join_or_condense
 from promptmill.operators.tails import final_tails, history_of, tails_before, tokens_of
-from promptmill.operators.transcripts import SEGMENT, page_contents, transcript_rows, within_segment
+from promptmill.operators.transcripts import SEGMENT, page_contents, transcript_pages, transcript_rows, within_segment
 
 _MIN_BLOCK_ENTRIES = 512
 
@@ -49,20 +50,22 @@ def summary_memory(
     model: ChatModel,
     tokenizer: Tokenizer = WORD_TOKENIZER,
     mode: Literal["incremental", "once"] = "incremental",
+    max_prompt_bytes: int = MAX_JOINED_BYTES,
 ) -> DataFrame:
-    """Per conversation, a ``summary`` of what ``token_memory`` evicts, the ``history`` with it, and ``n_calls``.
+    """Per conversation, a ``summary`` of what ``token_memory`` evicts, and the ``history`` that it heads.
 
-    ``incremental`` renews the summary after every exchange that evicts, as a live chat does.
-    ``once`` summarises everything evicted in a single call. Both keep the same entries verbatim.
+    ``incremental`` renews the summary after every exchange that evicts, as a live chat does, and
+    counts that in ``n_calls``. ``once`` summarises everything evicted in a single call; only a
+    transcript beyond ``max_prompt_bytes`` is condensed in parts first. Both keep the same entries.
     """
-    rows, policy = transcript_rows(messages), MemoryPolicy.summary(max_tokens, model, tokenizer)
+    policy = MemoryPolicy.summary(max_tokens, model, tokenizer)
     if mode == "once":
-        return _summarize_once(rows, policy)
+        return _summarize_once(messages, policy, max_prompt_bytes)
     if mode != "incremental":
         raise ValueError(f"Unknown mode {mode!r}")
     endings = queued_steps(messages.select("conv_id").distinct(), F.lit(0), F.lit(None))
     wanted = ["summary", "history", "n_summary_calls", CALL_ERROR]
-    memories = replay(stored_steps(rows).unionByName(endings), policy, wanted)
+    memories = replay(stored_steps(transcript_rows(messages)).unionByName(endings), policy, wanted)
     return memories.drop("position").withColumnRenamed("n_summary_calls", "n_calls")
 
 
@@ -138,18 +141,18 @@ def _transcripts_before(rows: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_once(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
-    pages = rows.groupBy(SEGMENT).agg(*page_contents())
-    transcripts = pages.groupBy("conv_id").agg(join_in_order("history", "segment", "\n").alias("transcript"))
+def _summarize_once(messages: DataFrame, policy: MemoryPolicy, max_bytes: int) -> DataFrame:
+    pages = transcript_pages(messages)
+    transcripts = join_or_condense(pages, ["conv_id"], ["first_turn"], "history", policy.summarizer, max_bytes, "\n")
     tail = F.when(F.size("kept") > 0, history_of("kept"))
-    parts = final_tails(rows, policy).withColumn("tail", tail).join(transcripts, "conv_id")
-    # The transcript is the evicted entries, a line break and the tail.
-    evicted = F.left("transcript", F.length("transcript") - F.zeroifnull(F.length("tail") + 1))
+    parts = final_tails(transcript_rows(messages), policy).withColumn("tail", tail).join(transcripts, "conv_id", "left")
+    # A whole transcript is the evicted entries, a line break and the tail.
+    tail_length = F.zeroifnull(F.when(~F.col("condensed"), F.length("tail") + 1))
+    evicted = F.left("history", F.length("history") - tail_length)
     values = {"summary": "", "evicted": F.when(F.col("n_entries") > F.size("kept"), evicted)}
     return prompt_step(parts, RENEW_SUMMARY, policy.summarizer, "summary", values).select(
         "conv_id",
         "summary",
         F.concat_ws("\n", F.concat(F.lit(SUMMARY_LABEL), "summary"), "tail").alias("history"),
-        F.col("summary").isNotNull().cast("bigint").alias("n_calls"),
         CALL_ERROR,
     )

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from promptmill.functions.vectors import SCORE_DECIMALS
+from promptmill.functions.scores import SCORE_DECIMALS
 from promptmill.operators.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.

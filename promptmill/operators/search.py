@@ -10,21 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.vectors import comparable
+from promptmill.functions.scores import comparable
 from promptmill.models.embedders import Embedder
 from promptmill.operators.cells import CellIndex
 from promptmill.operators.centres import MAX_CENTRE_NUMBERS
 from promptmill.operators.chunking import Chunking, chunk_documents
 from promptmill.operators.embedding import Vectors, embed_queries, embed_texts, require_comparable, require_embedder
+from promptmill.operators.hits import fetch_for_hits, rank_hits
 from promptmill.operators.scoring import best_pairs, close_pairs
-from promptmill.operators.tiles import TILE_ROWS, rank_hits, scan_in_tiles, scan_with_broadcast
+from promptmill.operators.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast
 from promptmill.sources.storage import checkpoint
 
 DEFAULT_K = 4
 
 # Queries are broadcast while they have at most this many vector elements in all: 8 MB of floats.
 MAX_BROADCAST_NUMBERS = 1 << 21
-_MAX_BROADCAST_HITS = 200_000
 
 # With fewer cells than this, ruling cells out costs more than it saves.
 MIN_CELLS_TO_PRUNE = 256
@@ -43,15 +43,7 @@ def similarity_join(queries: Vectors, index: Vectors, k: int = DEFAULT_K, carry:
         hits = rank_hits(pairs, queries.keys, index.keys, k)
     else:
         hits = partitioned_similarity_join(queries, index, k)
-    if not carry:
-        return hits
-    return fetch_for_hits(hits, queries.n_rows * k, index.frame.select(*index.keys, *carry), index.keys)
-
-
-def fetch_for_hits(hits: DataFrame, most_hits: int, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``table``'s columns to the hits that it has a row for. It is not shuffled if hits are few."""
-    side = F.broadcast(hits) if most_hits <= _MAX_BROADCAST_HITS else hits
-    return side.join(table, list(keys)).select(*hits.columns, *table.drop(*keys).columns)
+    return fetch_for_hits(hits, queries.n_rows * k, index.frame, index.keys, carry)
 
 
 def partitioned_similarity_join(

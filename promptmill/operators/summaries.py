@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.operators.chunking import Chunking, chunk_documents
-from promptmill.operators.hot_keys import range_blocks, totals_before
+from promptmill.operators.hot_keys import broadcast_if_small, range_blocks, totals_before
 from promptmill.operators.inference import CALL_ERROR, prompt_step
 from promptmill.operators.text_tasks import SUMMARIZE, summarize
-from promptmill.sources.storage import checkpoint_and_count
+from promptmill.sources.storage import checkpoint_and_count, checkpoint_and_measure
 
 MERGE_SUMMARIES = "Merge into one sentence:\n{summaries}"
 
 # The most text that is gathered into one value. Pass a lower limit to suit a model's context.
 MAX_JOINED_BYTES = 128 << 20
 
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 def summarize_documents(docs: DataFrame, model: ChatModel, chunking: Chunking = Chunking()) -> DataFrame:
     """Give each ``doc_id`` its ``n_chunks`` and a ``summary``, which is null without chunks.
@@ -72,27 +70,29 @@ def join_or_condense(
     max_bytes: int = MAX_JOINED_BYTES,
     separator: str = "\n\n",
 ) -> DataFrame:
-    """One ``text_col`` per key that has any: its texts joined in ``order``, counting repeated rows once.
+    """One ``text_col`` per key that has any: its non-null texts joined in ``order``.
 
-    Sizes are checked first. A key with more than ``max_bytes`` is never gathered in one place; it
-    gets the summary that ``condense`` makes of all its texts.
+    Sizes are checked first. A key with more than ``max_bytes`` is never gathered in one place: it
+    gets the summary that ``condense`` makes of all its texts, and is marked ``condensed``.
     """
-    keys = list(keys)
-    distinct = texts.select(*keys, *order, text_col).dropna(subset=[text_col]).distinct()
-    sizes = texts.select(*keys, *order, F.octet_length(text_col).alias("n_bytes")).distinct()
-    oversized, n_oversized = checkpoint_and_count(
-        sizes.groupBy(keys).agg(F.sum("n_bytes").alias("n_bytes")).where(F.col("n_bytes") > max_bytes)
-    )
-    if n_oversized <= _MAX_BROADCAST_KEYS:
-        oversized = F.broadcast(oversized)
-    fitting = distinct.join(oversized, keys, "left_anti") if n_oversized else distinct
-    joined = fitting.withColumn("place", F.struct(*order)).groupBy(keys).agg(
-        join_in_order(text_col, "place", separator).alias(text_col), F.lit(None).cast("string").alias(CALL_ERROR)
-    )
+    keys, n_bytes = list(keys), F.zeroifnull(F.sum(F.octet_length(text_col)))
+    texts, table = checkpoint_and_measure(texts.select(*keys, *order, text_col).dropna(subset=text_col), size=n_bytes)
+
+    def join(fitting: DataFrame) -> DataFrame:
+        joined = join_in_order(text_col, "place", separator).alias(text_col)
+        marks = {CALL_ERROR: F.lit(None).cast("string"), "condensed": F.lit(False)}
+        return fitting.withColumn("place", F.struct(*order)).groupBy(keys).agg(joined).withColumns(marks)
+
+    if table["size"] <= max_bytes:
+        return join(texts)
+    sizes = texts.groupBy(keys).agg(n_bytes.alias("size"))
+    oversized, n_oversized = checkpoint_and_count(sizes.where(F.col("size") > max_bytes))
     if not n_oversized:
-        return joined
-    condensed = condense(distinct.join(oversized, keys, "left_semi"), keys, order, text_col, model)
-    return joined.unionByName(condensed.select(*keys, F.col("summary").alias(text_col), CALL_ERROR))
+        return join(texts)
+    oversized = broadcast_if_small(oversized, n_oversized)
+    summaries = condense(texts.join(oversized, keys, "left_semi"), keys, order, text_col, model)
+    condensed = summaries.select(*keys, F.col("summary").alias(text_col), CALL_ERROR, F.lit(True).alias("condensed"))
+    return join(texts.join(oversized, keys, "left_anti")).unionByName(condensed)
 
 
 def _next_level(level: DataFrame, keys: Sequence[str], model: ChatModel, fan_in: int) -> DataFrame:

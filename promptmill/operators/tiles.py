@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from promptmill.functions.vectors import comparable
 from promptmill.operators.embedding import Vectors
-from promptmill.operators.hot_keys import top_per_key
+from promptmill.operators.hot_keys import broadcast_if_small
 from promptmill.operators.scoring import PairChooser, score_pairs
 from promptmill.sources.storage import checkpoint_and_measure
 
 # Rows per side of a tile. Its matrix product then outweighs the cost of shuffling its rows.
 TILE_ROWS = 16_384
 
-_MAX_BROADCAST_GROUPS = 100_000
 _MAX_TASKS = 200_000
 
 
@@ -65,17 +63,12 @@ def scan_in_tiles(
         yield from score_pairs(block, shard, dimension, choose)
 
     # Tiles are small in bytes but heavy to compute, so Spark must not merge them into fewer tasks.
-    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(n_tiles, _MAX_TASKS))
+    # Spare tasks keep hashing from putting several full tiles into the same one.
+    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(4 * n_tiles, _MAX_TASKS))
     tiles = tiled.drop("_n_blocks", "_n_shards").repartition(n_tasks, *group, "_tile").groupBy(*group, "_tile")
     return tiles.applyInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
 
 
-def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[str], k: int) -> DataFrame:
-    """Each query's ``k`` best pairs: its keys, ``rank`` from 1, the index keys and ``score``."""
-    ranked = top_per_key(pairs, query_keys, [comparable(F.col("score")).desc(), *index_keys], k)
-    return ranked.select(*query_keys, "rank", *index_keys, "score")
-
-
 def _size_groups(
     rows: DataFrame, queries: Vectors, index: Vectors, within: str, tile_rows: int
 ) -> tuple[DataFrame, int]:
@@ -91,8 +84,8 @@ def _size_groups(
         n_groups=F.count("*"),
         n_tiles=F.zeroifnull(F.sum(F.col("_n_blocks") * F.col("_n_shards"))),
     )
-    side = F.broadcast(split) if totals["n_groups"] <= _MAX_BROADCAST_GROUPS else split
-    sized = rows.where(F.col(within).isNotNull()).join(side, within, "left").fillna(1, ["_n_blocks", "_n_shards"])
+    split = broadcast_if_small(split, totals["n_groups"])
+    sized = rows.where(F.col(within).isNotNull()).join(split, within, "left").fillna(1, ["_n_blocks", "_n_shards"])
     return sized.where(F.least("_n_blocks", "_n_shards") > 0), totals["n_tiles"]
 
 

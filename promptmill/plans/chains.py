@@ -134,13 +134,13 @@ def ticket_followups(
     messages, order = read_table(spark, data_dir, "support_messages", *columns), ["sent_at", "message_id"]
     stated = F.when(F.col("wanted_language").isNotNull(), F.struct(*order, "wanted_language"))
     tickets = messages.groupBy("ticket_id").agg(F.max(stated)["wanted_language"].alias("recorded"))
-    threads = join_or_condense(messages, ["ticket_id"], order, "text", model, max_thread_bytes)
+    threads = join_or_condense(messages.distinct(), ["ticket_id"], order, "text", model, max_thread_bytes)
 
     step_model = model.shared_by(3)
     summed_up = summarize(tickets.join(threads, "ticket_id", "left"), "text", step_model)
     with_language = detect_language(summed_up, "text", step_model, known_col="recorded")
-    followups = draft_followup(with_language, "summary", "language", step_model).drop("text", "recorded")
-    return store_replies(followups, JobOutput(spark, output_dir).table("followups"))
+    followups = draft_followup(with_language, "summary", "language", step_model)
+    return store_replies(followups.drop("text", "recorded", "condensed"), JobOutput(spark, output_dir).table("followups"))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Prompts, requests and single model steps."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,11 +64,13 @@ def generate_with_retries(
     model: ChatModel = UNRELIABLE_DIGEST_MODEL,
     temperature: float = DEFAULT_TEMPERATURE,
     max_tokens: int | None = None,
+    stop_on_failure: bool = False,
 ) -> DataFrame:
     """Put every question to an unreliable model, and record each row's tries and lasting failure.
 
-    A model with ``stop_on_failure`` ends the job at the first lasting failure instead.
+    With ``stop_on_failure``, the first lasting failure ends the job instead.
     """
+    model = replace(model, stop_on_failure=True) if stop_on_failure else model
     questions = spread(read_table(spark, data_dir, "tutor_questions", "question_id", "question"))
     options = {"temperature": temperature, "max_tokens": max_tokens, "attempts_col": "attempts"}
     replies = generate(questions, "question", model, "content", **options).drop("question")

@@ -17,7 +17,7 @@ from promptmill.operators.chains import named_chain
 from promptmill.operators.embedding import Vectors
 from promptmill.operators.inference import CALL_ERROR, store_replies
 from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.search import DEFAULT_K, fetch_for_hits
+from promptmill.operators.search import DEFAULT_K
 from promptmill.operators.text_tasks import followup_steps
 from promptmill.operators.transcripts import MESSAGE_COLUMNS
 from promptmill.plans.corpus import review_texts
@@ -190,17 +190,15 @@ def stream_question_answering(
 ) -> DataFrame:
     """Answer shopper searches as they arrive, from near-best reviews in an index that is built once."""
     output = JobOutput(spark, output_dir)
-    texts = review_texts(spark, data_dir).dropna(subset=["page_content"])
     index = CellIndex.load(spark, output.path("cell_index"), ["review_id"], SERVICE_DIMENSION)
     if index is None:
-        vectors = review_vectors(spark, data_dir)
-        with_text = vectors.with_frame(checkpoint(vectors.frame.join(texts, "review_id", "left_semi")))
-        index = CellIndex.build(with_text, output.path("cell_index"), max_k=k)
+        vectors, texts = review_vectors(spark, data_dir), review_texts(spark, data_dir).dropna(subset=["page_content"])
+        with_text = vectors.with_frame(checkpoint(vectors.frame.join(texts, "review_id")))
+        index = CellIndex.build(with_text, output.path("cell_index"), max_k=k, carry=["page_content"])
     searcher, table = ApproximateSearch(index, k, target_recall), output.table("answers", key=["search_id"])
 
     def answer(batch: DataFrame) -> None:
-        searches = Vectors(batch, ["search_id"], SERVICE_DIMENSION)
-        hits = fetch_for_hits(searcher.join(searches), searches.n_rows * k, texts, ["review_id"])
+        hits = searcher.join(Vectors(batch, ["search_id"], SERVICE_DIMENSION), carry=["page_content"])
         answers = answer_from_context(assemble_context(batch, hits, ["search_id"], ["review_id"]), model).select(
             "search_id",
             F.size("sources").alias("n_sources"),

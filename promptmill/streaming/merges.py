@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from promptmill.functions.text import join_in_order
 from promptmill.operators.extraction import parse_structured
-from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.hot_keys import broadcast_if_small, first_per_key
 from promptmill.operators.retention import MemoryPolicy
 from promptmill.operators.transcripts import SEGMENT_TURNS
-from promptmill.sources.storage import checkpoint
+from promptmill.sources.storage import checkpoint, checkpoint_and_measure
 from promptmill.sources.stored import StoredTable
 from promptmill.streaming.conversations import stream_memory
 
@@ -29,11 +29,14 @@ class TranscriptTable:
         return stream_memory(messages, MemoryPolicy.window(1)).select("conv_id", "turn", "history")
 
     def merge(self, exchanges: DataFrame) -> None:
+        """Extend the transcripts by those of a batch's exchanges that they do not hold yet."""
         segment = F.floor(F.col("turn") / SEGMENT_TURNS).alias("segment")
         pieces = _joined(exchanges.groupBy("conv_id", segment)).drop("segment")
         if self._table.exists():
-            pieces = checkpoint(pieces)
-            stored = self._table.read().join(pieces, "conv_id", "left_semi")
+            pieces, batch = checkpoint_and_measure(pieces, n=F.count("*"), low=F.min("conv_id"), high=F.max("conv_id"))
+            # The range lets Parquet skip the files of conversations that are long over.
+            in_range = self._table.read().where(F.col("conv_id").between(batch["low"], batch["high"]))
+            stored = in_range.join(broadcast_if_small(pieces.select("conv_id"), batch["n"]), "conv_id", "left_semi")
             ends = stored.select("conv_id", F.col("turn").alias("stored_turn"))
             unseen = F.col("stored_turn").isNull() | (F.col("turn") > F.col("stored_turn"))
             pieces = pieces.join(ends, "conv_id", "left").where(unseen).drop("stored_turn").unionByName(stored)
@@ -56,6 +59,7 @@ class FactTable:
         self._quarantine = StoredTable(spark, quarantine_path, key=[id_col, "attempt"])
 
     def merge(self, replies: DataFrame) -> None:
+        """Parse a batch of replies once, and write it to both tables."""
         distinct = replies.select(self._id_col, "attempt", "reply").distinct()
         parsed = checkpoint(parse_structured(distinct, "reply", self._schema))
         failed = F.col("parse_error").isNotNull()

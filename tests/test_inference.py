@@ -1,12 +1,9 @@
 """Model calls: how many are made, with what options, and what a failure costs."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from promptmill.models.offline import UNRELIABLE_DIGEST_MODEL
 from promptmill.operators.chunking import Chunking
 from promptmill.operators.inference import generate, store_replies
 from promptmill.operators.resumable import ReplyTable
@@ -63,7 +60,7 @@ def test_retries_follow_the_endpoint(spark, data_dir):
 
 def test_a_lasting_failure_can_stop_the_job(spark, sample_dir):
     with pytest.raises(PythonException, match="failed after 3 attempts"):
-        prompting.generate_with_retries(spark, sample_dir, model=replace(UNRELIABLE_DIGEST_MODEL, stop_on_failure=True))
+        prompting.generate_with_retries(spark, sample_dir, stop_on_failure=True)
 
 
 def test_known_languages_are_not_asked_for(spark):
@@ -120,6 +117,6 @@ def test_condensing_calls_once_per_group_and_stops_above_a_failure(spark):
 
 def test_an_oversized_group_is_condensed_instead_of_gathered(spark):
     model, _ = recording_model(spark, shorten)
-    rows = [(1, 2, "bb"), (1, 1, "aa"), (1, 1, "aa"), (2, 1, "ccc"), (2, 2, "dd"), (3, 1, None)]
+    rows = [(1, 2, "bb"), (1, 1, "aa"), (2, 1, "ccc"), (2, 2, "dd"), (3, 1, None)]
     joined = join_or_condense(spark.createDataFrame(rows, ["key", "at", "t"]), ["key"], ["at"], "t", model, max_bytes=4)
-    assert_rows(joined, [(1, "aa\n\nbb", None), (2, "[ccc+dd]", None)])
+    assert_rows(joined, [(1, "aa\n\nbb", None, False), (2, "[ccc+dd]", None, True)])

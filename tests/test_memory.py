@@ -51,11 +51,19 @@ def test_an_empty_window_shows_nothing_before_any_turn(messages):
 )
 def test_summaries_are_asked_for_only_on_eviction(spark, messages, mode, budget, prompts):
     model, requests = recording_model(spark, lambda _prompt: "gist")
-    memories = summary_memory(messages, budget, model, mode=mode).select("history", "n_calls")
-    assert_rows(memories, [(f"System: gist\n{lines(3)}" if prompts else lines(0), len(prompts))])
+    memories = summary_memory(messages, budget, model, mode=mode).select("history")
+    assert_rows(memories, [(f"System: gist\n{lines(3)}" if prompts else lines(0),)])
     assert [request["prompt"] for request in requests.value] == prompts
 
 
+def test_a_transcript_too_long_for_one_prompt_is_condensed_first(spark, messages):
+    model, requests = recording_model(spark, lambda _prompt: "gist")
+    memories = summary_memory(messages, 8, model, mode="once", max_prompt_bytes=20)
+    assert_rows(memories.select("history"), [(f"System: gist\n{lines(3)}",)])
+    prompts = [f"Sum up in one sentence: {lines(0)}", "Summary: \nNew: gist"]
+    assert sorted(request["prompt"] for request in requests.value) == prompts
+
+
 def test_a_failed_summary_loses_no_entries(spark, messages):
     model, _ = recording_model(spark, lambda prompt: bracket(prompt if "AI: a" in prompt else "FAIL"))
     memories = summary_memory(messages, 8, model).select("summary", "n_calls", "call_error")

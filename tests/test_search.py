@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promptmill.operators import search
+from promptmill.operators import hot_keys, search
 from promptmill.operators.approximate import ApproximateSearch, related_rows
 from promptmill.operators.cells import CellIndex
 from promptmill.operators.embedding import Vectors
+from promptmill.operators.hits import rank_hits
 from promptmill.operators.scoring import best_pairs
-from promptmill.operators.tiles import rank_hits, scan_in_tiles
+from promptmill.operators.tiles import scan_in_tiles
 from promptmill.plans import text_search, vector_search, vector_search_sql
 from promptmill.plans.vector_search import review_vectors, service_vectors
 from promptmill.sources.stored import StoredTable
@@ -78,7 +79,7 @@ def test_skipping_cells_loses_no_hit(spark, data_dir, monkeypatch):
 
 def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_NUMBERS", 0)
-    monkeypatch.setattr(search, "_MAX_BROADCAST_HITS", 0)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 0)
     matching = run_sql(awkward_dir, vector_search_sql.MATCHING_PRODUCTS)[1]
     assert_rows(vector_search.products_matching_questions(spark, awkward_dir), matching)
     assert_rows(text_search.passage_search(spark, awkward_dir), expected.passage_search(awkward_dir))

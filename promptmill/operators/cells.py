@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -148,8 +148,10 @@ class CellIndex:
         stored = self.vectors.frame
         if self.n_shelves > 1:
             stored = self.read_cells([row.cell for row in probes.select("cell").distinct().collect()])
-        pairs = scan_in_tiles(queries.with_frame(probes), self.vectors.with_frame(stored), best_pairs(k), "cell")
-        hits = rank_hits(pairs, queries.keys, self.vectors.keys, k)
+        with_floors = replace(queries, frame=probes, keys=[*queries.keys, "_floor"])
+        pairs = scan_in_tiles(with_floors, self.vectors.with_frame(stored), best_pairs(k), "cell")
+        contenders = pairs.where(F.col("score") >= F.col("_floor") - TIE_WIDTH)
+        hits = rank_hits(contenders, queries.keys, self.vectors.keys, k)
         return fetch_for_hits(hits, n_queries * k, stored, self.vectors.keys, carry)
 
     def _cells_to_probe(self, pick: _CellPicker) -> Column:

@@ -1,6 +1,7 @@
 """Text classifiers learned from labelled rows, which save one language-model call per row."""
 
 import uuid
+from statistics import fmean
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -18,16 +19,18 @@ _N_FEATURES = 1 << 16
 class TextClassifier:
     """Naive Bayes over the hashed words that a text contains, stored at ``path``.
 
-    Labels are weighted to the same number of words. A rare label then has the same chance as a
-    common one, and words that were never seen favour none.
+    Labels are weighted to the same number of words, so that words which were never seen favour none.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
         self._current = StoredTable(spark, f"{path}/current")
 
-    def train(self, examples: DataFrame, text_col: str, label_col: str) -> None:
-        """Learn from the rows that have a text and a label. The new model is used once it is complete."""
+    def train(self, examples: DataFrame, text_col: str, label_col: str, balanced: bool = False) -> None:
+        """Learn from the rows that have a text and a label. The new model is used once it is complete.
+
+        In doubt the more common label wins, unless ``balanced`` asks to find rare labels just as well.
+        """
         labelled = examples.select(F.col(text_col).alias("text"), F.col(label_col).alias("name")).dropna()
         terms = labelled.select("name", distinct_terms(F.col("text")).alias("_terms"))
         volumes = dict(terms.groupBy("name").agg(F.sum(F.size("_terms")) + 1).take(MAX_LABELS + 1))
@@ -35,11 +38,13 @@ class TextClassifier:
             raise ValueError(f"{label_col} has more than {MAX_LABELS} different labels")
         labels, folder = sorted(volumes), None
         if len(labels) > 1:
-            mean_volume = sum(volumes.values()) / len(labels)
+            weights = [fmean(volumes.values()) / volumes[label] for label in labels]
             number = F.array_position(F.lit(labels), F.col("name")).cast("int") - 1
-            weight = F.get(F.lit([mean_volume / volumes[label] for label in labels]), number)
-            weighted = _hash_terms(terms).withColumns({"label": number, "weight": weight})
+            weighted = _hash_terms(terms).withColumns({"label": number, "weight": F.get(F.lit(weights), number)})
             learner = NaiveBayes(featuresCol="_features", weightCol="weight", predictionCol="_number")
+            if not balanced:
+                # Each label's probability is divided by its threshold, which undoes the weights' effect on priors.
+                learner.setThresholds(weights)
             folder = f"model-{uuid.uuid4().hex}"
             learner.fit(weighted).setRawPredictionCol("").setProbabilityCol("").save(f"{self._path}/{folder}")
         label_list = F.lit(labels).cast(f"array<{labelled.schema['name'].dataType.simpleString()}>")

@@ -26,9 +26,11 @@ DEFAULT_K = 4
 # Queries are broadcast while they have at most this many vector elements in all: 8 MB of floats.
 MAX_BROADCAST_NUMBERS = 1 << 21
 
-# With fewer cells than this, ruling cells out costs more than it saves.
+# A query is shuffled to every cell that it cannot rule out, so cells must be as large as tiles.
+# Building them only pays if there are many to rule out, and many queries that do so.
+VECTORS_PER_CELL = TILE_ROWS
 MIN_CELLS_TO_PRUNE = 256
-VECTORS_PER_CELL = TILE_ROWS // 4
+MIN_QUERIES_TO_PRUNE = 3 * TILE_ROWS
 
 
 def similarity_join(queries: Vectors, index: Vectors, k: int = DEFAULT_K, carry: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +57,7 @@ def partitioned_similarity_join(
     Otherwise a large index is divided into cells, and a query skips those that cannot hold a hit.
     """
     require_comparable(queries, index)
-    if within is None:
+    if within is None and queries.n_rows >= MIN_QUERIES_TO_PRUNE:
         n_cells = min(index.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // index.dimension)
         if n_cells >= MIN_CELLS_TO_PRUNE:
             return CellIndex.build(index, n_cells=n_cells, max_k=k).search_exactly(queries, k)

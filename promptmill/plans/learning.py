@@ -45,7 +45,8 @@ def learned_bad_reviews(
     reviews = read_table(spark, data_dir, "reviews", "review_id", "product_id", "review", "rating", "posted_at")
     is_bad = F.when(F.col("rating").isin(1, 2), True).when(F.col("rating").isin(4, 5), False)
     in_period = F.col("posted_at") < F.to_timestamp(F.lit(train_before))
-    judged = _learn_and_predict(reviews.dropna(subset=["review"]), "review", is_bad, in_period, output_dir)
+    with_text = reviews.dropna(subset=["review"])
+    judged = _learn_and_predict(with_text, "review", is_bad, in_period, output_dir, balanced=True)
     verdict = F.coalesce("prediction", F.lit(False))
     return judged.select("review_id", "product_id", "in_training", verdict.alias("is_bad"))
 
@@ -62,11 +63,11 @@ def learned_text_embedder(
 
 
 def _learn_and_predict(
-    rows: DataFrame, text_col: str, label: Column, in_period: Column, output_dir: str | None
+    rows: DataFrame, text_col: str, label: Column, in_period: Column, output_dir: str | None, balanced: bool = False
 ) -> DataFrame:
     """Store a classifier trained on the period's labelled texts; add ``in_training`` and its ``prediction``."""
     in_training = (in_period & label.isNotNull() & F.col(text_col).isNotNull()).eqNullSafe(True)
-    marked = rows.withColumn("in_training", in_training)
+    marked = spread(rows).withColumn("in_training", in_training)
     classifier = TextClassifier(rows.sparkSession, JobOutput(rows.sparkSession, output_dir).path("classifier"))
-    classifier.train(marked.where("in_training").withColumn("label", label), text_col, "label")
+    classifier.train(marked.where("in_training").withColumn("label", label), text_col, "label", balanced)
     return classifier.predict(marked, text_col, "prediction")

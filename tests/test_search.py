@@ -73,6 +73,7 @@ def test_hot_groups_are_split_into_bounded_tiles(spark, awkward_dir):
 def test_skipping_cells_loses_no_hit(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "VECTORS_PER_CELL", 10)
     monkeypatch.setattr(search, "MIN_CELLS_TO_PRUNE", 2)
+    monkeypatch.setattr(search, "MIN_QUERIES_TO_PRUNE", 0)
     exact = run_sql(data_dir, vector_search_sql.NEAREST_TO_SEARCHES)[1]
     assert_rows(vector_search.similarity_join_large(spark, data_dir), exact)
 

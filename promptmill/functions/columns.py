@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
@@ -24,6 +24,11 @@ def require_new_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Columns {taken} are named twice")
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """One row of named literals, in one partition."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.operators.centres import MAX_CENTRE_NUMBERS, place_in_cells, sample_centres, settle_centres
+from promptmill.operators.centres import MAX_CENTRE_NUMBERS, fit_centres, place_in_cells, settle_centres
 from promptmill.operators.embedding import Vectors, require_comparable
 from promptmill.operators.hits import fetch_for_hits, rank_hits
 from promptmill.operators.hot_keys import top_per_key
@@ -66,10 +66,10 @@ class CellIndex:
         """
         n_cells = n_cells or max(1, min(math.isqrt(vectors.n_rows), MAX_CENTRE_NUMBERS // vectors.dimension))
         n_shelves = n_shelves or max(1, min(n_cells, vectors.n_rows // _VECTORS_PER_SHELF))
-        assigning = centres = sample_centres(vectors, n_cells)
+        assigning = centres = fit_centres(vectors, n_cells)
         if settle:
             assigning, centres = settle_centres(vectors, centres, n_cells)
-        kept = _without_surplus_copies(vectors, max_k) if max_k else vectors
+        kept = _without_surplus_copies(vectors, max_k, carry) if max_k else vectors
         placed = place_in_cells(kept, assigning, centres, *carry).withColumn("shelf", F.col("cell") % n_shelves)
         if path:
             by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("shelf", "cell")
@@ -190,10 +190,10 @@ class CellIndex:
         )
 
 
-def _without_surplus_copies(vectors: Vectors, n_kept: int) -> Vectors:
+def _without_surplus_copies(vectors: Vectors, n_kept: int, carry: Sequence[str]) -> Vectors:
     """Copies are recognised by a 128-bit fingerprint, which sorts far faster than the vectors themselves."""
     fingerprint = {"_hash1": F.xxhash64("embedding"), "_hash2": F.xxhash64(F.lit(1), "embedding")}
-    first = top_per_key(vectors.frame.withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
+    first = top_per_key(vectors.rows(*carry).withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
     return vectors.with_frame(first)
 
 

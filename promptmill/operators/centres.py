@@ -9,30 +9,38 @@ from pyspark.sql.types import StructType
 
 from promptmill.operators.embedding import Vectors
 from promptmill.operators.matrices import row_dots, row_slices, sum_matrices, to_matrix, unit_rows, usable_rows
+from promptmill.sources.storage import checkpoint
 
-# Centres are broadcast and their sample is collected; these bound both, counted in vector elements.
+# Centres are collected and broadcast, so all of them together have at most this many elements: 16 MB.
 MAX_CENTRE_NUMBERS = 1 << 21
-_MAX_SAMPLE_NUMBERS = 1 << 24
 
-_MIN_SAMPLE = 8192
-_SAMPLE_PER_CELL = 32
-_SAMPLE_PASSES = 10
+_SEED_SAMPLE = 8192
+_SAMPLE_PER_CELL = 16
+_SAMPLE_PASSES = 8
 _MAX_TABLE_PASSES = 200
 _SAME_DIRECTION = 1 - 1e-10
 
 
-def sample_centres(vectors: Vectors, n_cells: int) -> np.ndarray:
-    """Up to ``n_cells`` unit-length centres, fitted to a sample of bounded size."""
+def fit_centres(vectors: Vectors, n_cells: int) -> np.ndarray:
+    """Up to ``n_cells`` unit-length centres, fitted to a sample.
+
+    A few hundred centres are fitted on the small sample that seeds them; more are fitted by Spark.
+    """
     if not 0 < n_cells * vectors.dimension <= MAX_CENTRE_NUMBERS:
         raise ValueError(f"n_cells must be between 1 and {MAX_CENTRE_NUMBERS // vectors.dimension}")
-    n_sampled = min(max(_MIN_SAMPLE, _SAMPLE_PER_CELL * n_cells), _MAX_SAMPLE_NUMBERS // vectors.dimension)
-    drawn = to_matrix(vectors.sample(n_sampled)["embedding"], vectors.dimension)
+    drawn = to_matrix(vectors.collect_sample(max(_SEED_SAMPLE, 2 * n_cells))["embedding"], vectors.dimension)
     # Copies count once here, or a much repeated vector would claim many of the centres.
-    sample = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
-    centres = sample[:n_cells] if len(sample) else np.eye(1, vectors.dimension)
+    seeds = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
+    centres = seeds[:n_cells] if len(seeds) else np.eye(1, vectors.dimension)
+    larger_sample = None
+    if n_cells * _SAMPLE_PER_CELL > _SEED_SAMPLE:
+        larger_sample = vectors.with_frame(checkpoint(vectors.sample(2 * _SAMPLE_PER_CELL * n_cells)))
     for _ in range(_SAMPLE_PASSES):
-        sums = _sum_by_cell(sample, nearest_centre(sample, centres), len(centres))
-        centres = np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centres)
+        if larger_sample is None:
+            means = unit_rows(_sum_by_cell(seeds, nearest_centre(seeds, centres), len(centres)))
+        else:
+            means = _measure_cells(larger_sample, centres, None)[0]
+        centres = np.where(means.any(axis=1, keepdims=True), means, centres)
     return centres
 
 

@@ -7,7 +7,9 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from promptmill.functions.columns import single_row
 from promptmill.functions.text import distinct_terms
 from promptmill.sources.stored import StoredTable
 
@@ -47,9 +49,8 @@ class TextClassifier:
                 learner.setThresholds(weights)
             folder = f"model-{uuid.uuid4().hex}"
             learner.fit(weighted).setRawPredictionCol("").setProbabilityCol("").save(f"{self._path}/{folder}")
-        label_list = F.lit(labels).cast(f"array<{labelled.schema['name'].dataType.simpleString()}>")
-        pointer = {"labels": label_list, "folder": F.lit(folder).cast("string")}
-        self._current.replace(self._spark.range(1, numPartitions=1).withColumns(pointer).drop("id"))
+        label_list = F.lit(labels).cast(ArrayType(labelled.schema["name"].dataType))
+        self._current.replace(single_row(self._spark, labels=label_list, folder=F.lit(folder).cast("string")))
 
     def predict(self, frame: DataFrame, text_col: str, output_col: str) -> DataFrame:
         """Add each text's label by the stored model; null for a null text or if nothing was learned."""

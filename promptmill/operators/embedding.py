@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.models.embedders import Embedder, EmbeddingSession
@@ -47,11 +47,16 @@ class Vectors:
     def with_frame(self, frame: DataFrame) -> Self:
         return replace(self, frame=frame)
 
-    def sample(self, n: int) -> pa.Table:
-        """Collect the usable ones among at most ``n`` rows, chosen by a hash of their keys."""
-        lots = self.rows().withColumn("_lot", F.pmod(F.xxhash64(*self.keys), max(1, self.n_rows)))
-        drawn = lots.where(F.col("_lot") < 2 * n).orderBy("_lot", *self.keys).limit(n)
-        return usable_rows(drawn.drop("_lot").toArrow(), self.dimension)
+    def sample(self, n: int) -> DataFrame:
+        """About ``n`` of the ``rows``, chosen by a hash of their keys."""
+        return self.rows().where(self._lot() < n)
+
+    def collect_sample(self, n: int) -> pa.Table:
+        """The usable ones among at most ``n`` sampled rows."""
+        return usable_rows(self.sample(2 * n).orderBy(self._lot(), *self.keys).limit(n).toArrow(), self.dimension)
+
+    def _lot(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), max(1, self.n_rows))
 
 
 def embed_texts(frame: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:

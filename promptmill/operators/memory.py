@@ -6,7 +6,6 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
 from promptmill.operators.hot_keys import totals_before
@@ -132,7 +131,9 @@ def _transcripts_before(rows: DataFrame) -> DataFrame:
     own = rows.withColumns(
         {"n_own": F.count("reply").over(earlier_rows), "entries": F.collect_list("entry").over(earlier_rows)}
     )
-    turns = own.where(F.col("role") == "user").join(inherited.where(F.col("n_inherited") > 0), SEGMENT, "left")
+    # Spark cannot foresee how the collected pages grow, so it must not choose to broadcast them.
+    later_segments = inherited.where(F.col("n_inherited") > 0).hint("merge")
+    turns = own.where(F.col("role") == "user").join(later_segments, SEGMENT, "left")
     return turns.select(
         "conv_id",
         "turn",

@@ -6,10 +6,10 @@ never match, on either side.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.columns import single_row
 from promptmill.functions.scores import comparable
 from promptmill.models.embedders import Embedder
 from promptmill.operators.cells import CellIndex
@@ -78,9 +78,9 @@ def similarity_search(
     index: Vectors, text: str, embedder: Embedder, k: int = DEFAULT_K, carry: Sequence[str] = ("page_content",)
 ) -> DataFrame:
     """The ``k`` index rows closest to one text."""
-    question = index.frame.sparkSession.range(1, numPartitions=1).select(F.col("id").alias("_query"))
     require_embedder(index, embedder.name, embedder.dimension)
-    query = embed_queries(question.withColumn("text", F.lit(text)), ["_query"], "text", embedder)
+    question = single_row(index.frame.sparkSession, _query=F.lit(0), text=F.lit(text).cast("string"))
+    query = embed_queries(question, ["_query"], "text", embedder)
     return similarity_join(query, index, k, carry).drop("_query")
 
 

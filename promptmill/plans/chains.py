@@ -140,7 +140,8 @@ def ticket_followups(
     summed_up = summarize(tickets.join(threads, "ticket_id", "left"), "text", step_model)
     with_language = detect_language(summed_up, "text", step_model, known_col="recorded")
     followups = draft_followup(with_language, "summary", "language", step_model)
-    return store_replies(followups.drop("text", "recorded", "condensed"), JobOutput(spark, output_dir).table("followups"))
+    drafts = followups.select("ticket_id", "summary", "language", "followup_message", CALL_ERROR)
+    return store_replies(drafts, JobOutput(spark, output_dir).table("followups"))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
 from promptmill.operators.answering import retrieval_qa
 from promptmill.operators.chunking import Chunking
 from promptmill.operators.containment import count_containing
-from promptmill.operators.embedding import Vectors, embed_queries, embed_texts
+from promptmill.operators.embedding import embed_queries, embed_texts
 from promptmill.operators.indexing import ChunkIndex, Source, index_tables
 from promptmill.operators.inference import CALL_ERROR, store_replies
 from promptmill.operators.search import DEFAULT_K, search_documents, similarity_join, similarity_search

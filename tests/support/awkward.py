@@ -66,7 +66,10 @@ FACT_REPLIES = [
         FACTS.replace('["dear"]', value)
         for value in ['""', '"[\\"a\\"]"', "[]", '[""]', "[null]", '["a", null]', '["a", 1]', '[["a"]]', "5", "null"]
     ),
-    *(FACTS.replace('"dear"', value) for value in ['"raw\nbreak\t"', '"bad \\q"', '{"a": 1, "a": 2}', '"\\ud83d\\ude42"']),
+    *(
+        FACTS.replace('"dear"', value)
+        for value in ['"raw\nbreak\t"', '"bad \\q"', '{"a": 1, "a": 2}', '"\\ud83d\\ude42"']
+    ),
 ]
 ROUTES = [
     ("soil", 1, "Plants {input}", "{{{input}}} {other} { } {{input}} }}} $1 \\ {input}"),

@@ -39,7 +39,8 @@ def test_hashed_vectors_follow_the_plain_rule(texts):
 def test_null_texts_and_repeats_are_not_sent(spark):
     embedder, seen = recording_embedder(spark)
     embedded = embed_texts(docs_of(spark, "abc", None, "abc", "?").coalesce(1), "page_content", embedder)
-    assert_rows(embedded.selectExpr("id", "embedding[152]", "norm"), [(0, -1.0, 1.0), (1, None, None), (2, -1.0, 1.0), (3, 0.0, 0.0)])
+    wanted = [(0, -1.0, 1.0), (1, None, None), (2, -1.0, 1.0), (3, 0.0, 0.0)]
+    assert_rows(embedded.selectExpr("id", "embedding[152]", "norm"), wanted)
     assert seen.value == ["abc", "?"]
 
 

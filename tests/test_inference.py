@@ -93,7 +93,8 @@ def test_long_documents_are_summarised_through_their_chunks(spark):
     summaries = summarize_documents(texts_of(spark, "one", "one two one", "one FAIL", None), model, Chunking(5))
     error = "chunk_summary: OSError: refused"
     assert_rows(
-        summaries, [(0, 1, "[one]", None), (1, 3, "[[one]\n[two]\n[one]]", None), (2, 2, None, error), (3, 0, None, None)]
+        summaries,
+        [(0, 1, "[one]", None), (1, 3, "[[one]\n[two]\n[one]]", None), (2, 2, None, error), (3, 0, None, None)],
     )
     assert len(requests.value) == 7
 

@@ -45,7 +45,9 @@ def held_out_outcomes(spark, data_dir, job) -> list[tuple]:
     return outcomes
 
 
-@pytest.mark.parametrize(("job", "floor"), [(learning.learned_router, 0.70), (learning.learned_language_detector, 0.93)])
+@pytest.mark.parametrize(
+    ("job", "floor"), [(learning.learned_router, 0.70), (learning.learned_language_detector, 0.93)]
+)
 def test_held_out_accuracy(spark, sample_dir, job, floor):
     assert fmean(label == guess for label, guess in held_out_outcomes(spark, sample_dir, job)) >= floor
 

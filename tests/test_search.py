@@ -47,7 +47,7 @@ def recall_of(hits: list[tuple], ranking: dict, k: int = 4) -> float:
 def test_ties_go_to_the_smaller_key_and_zero_never_matches(spark):
     index = vectors_of(spark, "doc", [[0, 0], [2, 0.0001], [1, 0], [3, 4], [0, 1], [-1, 0]])
     hits = search.similarity_join(vectors_of(spark, "query", [[1, 0], [0, 0]]), index)
-    assert_rows(hits.withColumn("score", F.round("score", 6)), [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 0.6), (0, 4, 4, 0.0)])
+    assert_rows(hits.select("rank", "doc", F.round("score", 6)), [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 0.6), (4, 4, 0.0)])
 
 
 def test_small_tiles_give_the_exact_hits(spark, awkward_dir):
@@ -99,7 +99,8 @@ def test_approximate_hits_are_near_best_and_their_recall_is_reported(spark, data
 
 def test_related_reviews_are_near_best_and_never_the_review_itself(spark, data_dir):
     vectors = embeddings(data_dir, "review_vectors")
-    ranking = {key: [hit for hit in hits if hit[0] != key] for key, hits in plain.nearest(vectors, vectors, 64, None).items()}
+    with_self = plain.nearest(vectors, vectors, 64, None)
+    ranking = {key: [hit for hit in hits if hit[0] != key] for key, hits in with_self.items()}
     assert recall_of(rows_of(vector_search.approx_related_reviews(spark, data_dir)), ranking) >= 0.9
 
 
@@ -112,6 +113,15 @@ def test_tuning_holds_the_recall_on_vectors_without_clusters(spark):
     assert recall_of(hits, ranking) >= 0.95
 
 
+def test_many_centres_are_fitted_by_spark_as_well_as_few_are_locally(spark, sample_dir, monkeypatch):
+    def mean_fit() -> float:
+        return CellIndex.build(review_vectors(spark, sample_dir)).vectors.frame.agg(F.avg("centre_score")).first()[0]
+
+    fitted_locally = mean_fit()
+    monkeypatch.setattr("promptmill.operators.centres._SEED_SAMPLE", 10)
+    assert mean_fit() == pytest.approx(fitted_locally, abs=0.03)
+
+
 def test_a_tiny_table_relates_every_row_to_all_others(spark):
     related = related_rows(vectors_of(spark, "id", [[1, 0], [1, 0], [-1, 0], [0, 1]]), "other")
     assert_rows(related.select("id", "other"), [(a, b) for a in range(4) for b in range(4) if a != b])
@@ -121,7 +131,8 @@ def test_cells_are_all_used_and_settled(spark, data_dir, tmp_path):
     vectors = {key: v for key, v in embeddings(data_dir, "review_vectors").items() if plain.is_usable(v, 64)}
     keys, cells, scores = zip(*rows_of(vector_search.vector_index_cells(spark, data_dir, str(tmp_path))))
     assert sorted(keys) == sorted(vectors) and set(cells) == set(range(32))
-    assert len({(tuple(vectors[key]), cell) for key, cell in zip(keys, cells)}) == len(set(map(tuple, vectors.values())))
+    placements = {(tuple(vectors[key]), cell) for key, cell in zip(keys, cells)}
+    assert len(placements) == len(dict(placements)), "equal vectors must share a cell"
 
     units = np.array([np.divide(vectors[key], plain.norm(vectors[key])) for key in keys])
     means = np.array([units[np.equal(cells, cell)].mean(axis=0) for cell in range(32)])

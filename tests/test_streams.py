@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from promptmill.plans import streams, streams_sql
-from promptmill.sources.stored import StoredTable
+from promptmill.plans.extraction import REVIEW_FACTS
 from promptmill.sources.tables import BATCH_BYTES_SETTING
+from promptmill.streaming.merges import FactTable
 from tests.support import expected, plain
 from tests.support.helpers import assert_rows, recording_model, records, rows_of, run_sql
 
@@ -75,9 +76,9 @@ def test_result_survives_disorder_restart_and_replay(spark, awkward_dir, tmp_pat
 
 def test_each_unreadable_reply_is_quarantined_once(spark, awkward_dir, tmp_path):
     run_in_instalments(spark, streams.stream_fact_extraction, awkward_dir, ["extraction_replies"], tmp_path)
-    quarantine = StoredTable(spark, f"{tmp_path}/output/quarantine", key=["review_id", "attempt"]).read()
+    table = FactTable(spark, f"{tmp_path}/output/facts", f"{tmp_path}/output/quarantine", "review_id", REVIEW_FACTS)
     log = {(row["review_id"], row["attempt"], row["reply"]) for row in records(awkward_dir, "extraction_replies")}
-    assert_rows(quarantine, [(*row, error) for row in log if (error := plain.facts(row[2])[-1])])
+    assert_rows(table.quarantined(), [(*row, error) for row in log if (error := plain.facts(row[2])[-1])])
 
 
 def test_written_drafts_are_not_paid_for_again(spark, awkward_dir, tmp_path):

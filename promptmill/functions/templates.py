@@ -27,9 +27,10 @@ def render(template: str, values: Mapping[str, object] | None = None) -> Column:
     """Fill each slot from ``values`` (a column or a constant), or else from the column of its name."""
     values = values or {}
     filling = {name: F.lit(values[name]) if name in values else F.col(name) for name in slots(template)}
-    pieces = [F.lit("")]
+    pieces = []
     for literal, name, _, _ in Formatter().parse(template):
-        pieces.append(F.lit(literal))
+        if literal:
+            pieces.append(F.lit(literal))
         if name is not None:
             pieces.append(filling[name].cast("string"))
     return F.concat(*pieces)

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.operators.hot_keys import broadcast_if_small
+from promptmill.sources.storage import checkpoint_and_count
+
 # The lengths at which documents may be cut into pieces. Longer pieces give fewer false candidates.
 _PIECE_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
 
@@ -18,19 +21,23 @@ def count_containing(passages: DataFrame, passage_col: str, docs: DataFrame) ->
     fitting = F.filter(F.lit(list(_PIECE_LENGTHS)), lambda length: 2 * length - 1 <= F.length(passage))
     sought = passages.select(passage).dropna().distinct()
     sought = sought.withColumns({"_width": F.array_max(fitting), "_sought": F.unhex(F.sha2(passage, 256))})
-    widths = [row[0] for row in sought.select(width).distinct().collect()]
+    passages_by_width = dict(sought.groupBy(width).count().collect())
 
     starts = F.sequence(F.lit(1), F.greatest(width, F.lit(1)))
-    anchors = F.transform(starts, lambda start: F.xxhash64(passage.substr(start, width)))
-    patterns = F.lit([f"(?s).{{{length}}}" if length else r"\A" for length in widths]).cast("array<string>")
-    cut = docs.select("doc_id", "page_content", F.explode(patterns).alias("_pattern"))
-    pieces = cut.select("doc_id", F.explode(F.regexp_extract_all("page_content", "_pattern", 0)).alias("_text"))
-    candidates = (
-        pieces.select("doc_id", F.xxhash64("_text").alias("_piece"))
-        .join(sought.select("_sought", F.explode(F.array_distinct(anchors)).alias("_piece")), "_piece")
-        .select("doc_id", "_sought")
-        .distinct()
-    )
-    checked = candidates.join(sought, "_sought").join(docs.select("doc_id", "page_content"), "doc_id")
+    openings = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(passage.substr(start, width))))
+    n_anchors = sum(max(length, 1) * n_passages for length, n_passages in passages_by_width.items())
+    anchors = broadcast_if_small(sought.select("_sought", F.explode(openings).alias("_piece")), n_anchors)
+
+    pieces = _pieces(docs, list(passages_by_width))
+    candidates = broadcast_if_small(*checkpoint_and_count(pieces.join(anchors, "_piece").drop("_piece").distinct()))
+    checked = candidates.join(docs.select("doc_id", "page_content"), "doc_id").join(sought, "_sought")
     counts = checked.groupBy(passage).agg(F.count_if(F.contains("page_content", passage)).alias("n_containing"))
     return passages.join(counts, passage_col, "left").fillna(0, ["n_containing"])
+
+
+def _pieces(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """The hashes of each document's consecutive pieces; the empty piece occurs once in every text."""
+    patterns = F.lit([f"(?s).{{{length}}}" if length else r"\A" for length in lengths]).cast("array<string>")
+    cut = docs.select("doc_id", "page_content", F.explode(patterns).alias("_pattern"))
+    texts = cut.select("doc_id", F.explode(F.regexp_extract_all("page_content", "_pattern", 0)).alias("_text"))
+    return texts.select("doc_id", F.xxhash64("_text").alias("_piece"))

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promptmill.functions.columns import require_columns, union_by_name
 from promptmill.models.embedders import Embedder
@@ -13,7 +14,23 @@ from promptmill.operators.documents import load_documents
 from promptmill.operators.embedding import Vectors, embed_texts, require_embedder
 from promptmill.operators.hot_keys import first_per_key
 from promptmill.sources.storage import checkpoint_and_count, new_folder
-from promptmill.sources.stored import StoredTable
+from promptmill.sources.stored import JobOutput, StoredTable
+
+
+class _Updates(NamedTuple):
+    """What has happened to one build of an index; a new build starts without any of it.
+
+    Attributes:
+        edited: The chunks of the documents that changed since the build or the last compaction.
+        compacted: All chunks as of the last compaction.
+        revisions: The revisions that had been applied by then.
+        schema: That of the build's chunks.
+    """
+
+    edited: StoredTable
+    compacted: StoredTable
+    revisions: StoredTable
+    schema: StructType
 
 
 class ChunkIndex:
@@ -34,17 +51,18 @@ class ChunkIndex:
     ):
         self._spark, self._path = spark, path
         self._id_cols, self._embedder, self._chunking = list(id_cols), embedder, chunking
-        self._built = StoredTable(spark, f"{path}/originals")
-        self._parts: tuple[DataFrame, StoredTable] | None = None
+        self._originals = StoredTable(spark, f"{path}/originals")
+        self._opened: _Updates | None = None
 
     def exists(self) -> bool:
-        return self._built.exists()
+        return self._originals.exists()
 
     def build(self, docs: DataFrame) -> None:
         """Replace the index by one over ``docs``, which have the ids and ``page_content``. No shuffle."""
         require_columns(docs, self._id_cols)
         chunks = chunk_documents(docs.withColumn("revision", F.lit(None).cast("int")), self._chunking)
-        self._parts = self._built.replace(self._embed(chunks)), self._edit_table()
+        self._originals.replace(self._embed(chunks))
+        self._opened = self._updates_of_build()
 
     def refresh(self, edits: DataFrame) -> int:
         """Merge in edits, each a whole document with its ``revision`` and ``deleted``; return how many applied.
@@ -54,42 +72,57 @@ class ChunkIndex:
         a hidden row with its revision, which keeps an older edit from bringing it back.
         """
         require_columns(edits, [*self._id_cols, "revision", "deleted"])
-        originals, edited = self._open()
+        edited = self._open().edited
         due = first_per_key(edits, self._id_cols, [F.desc("revision")])
         if edited.exists():
-            applied = edited.all_versions().groupBy(self._id_cols).agg(F.max("revision").alias("_applied"))
+            applied = self._applied_revisions().withColumnRenamed("revision", "_applied")
             is_news = F.col("_applied").isNull() | (F.col("revision") > F.col("_applied"))
             due = due.join(applied, self._id_cols, "left").where(is_news)
         due, n_due = checkpoint_and_count(due)
         if n_due:
             docs = due.withColumn("page_content", F.when(~F.col("deleted"), F.col("page_content")))
-            edited.add(self._embed(chunk_documents(docs, self._chunking, keep_empty=True)).to(originals.schema))
+            edited.add(self._embed(chunk_documents(docs, self._chunking, keep_empty=True)).to(self._open().schema))
         return n_due
 
+    def compact(self) -> None:
+        """Fold the edits into the rest, so that reading needs no join. A stop at any step loses nothing."""
+        updates = self._open()
+        if updates.edited.exists():
+            updates.compacted.replace(self.vectors().frame)
+            updates.revisions.replace(self._applied_revisions())
+            updates.edited.replace(updates.edited.read().limit(0))
+
     def vectors(self) -> Vectors:
         """The current chunks, ready to be searched."""
-        chunks, edited = self._open()
-        if edited.exists():
-            untouched = chunks.join(edited.all_versions(), self._id_cols, "left_anti")
-            chunks = edited.read().where(F.col("chunk_no").isNotNull()).unionByName(untouched)
+        updates = self._open()
+        chunks = (updates.compacted if updates.compacted.exists() else self._originals).read()
+        if updates.edited.exists():
+            untouched = chunks.join(updates.edited.all_versions(), self._id_cols, "left_anti")
+            chunks = updates.edited.read().where(F.col("chunk_no").isNotNull()).unionByName(untouched)
         return Vectors(chunks, [*self._id_cols, "chunk_no"], self._embedder.dimension, self._embedder.name)
 
     def _embed(self, chunks: DataFrame) -> DataFrame:
         return embed_texts(chunks, "page_content", self._embedder).withColumn("embedder", F.lit(self._embedder.name))
 
-    def _edit_table(self) -> StoredTable:
-        """Edits belong to one build, so a new build starts without any."""
-        return StoredTable(self._spark, f"{self._path}/edits_to_build_{self._built.version()}", key=self._id_cols)
+    def _applied_revisions(self) -> DataFrame:
+        tables = [table for table in (self._open().edited, self._open().revisions) if table.exists()]
+        seen = union_by_name(table.all_versions().select(*self._id_cols, "revision") for table in tables)
+        return seen.groupBy(self._id_cols).agg(F.max("revision").alias("revision"))
+
+    def _updates_of_build(self) -> _Updates:
+        folder = JobOutput(self._spark, f"{self._path}/updates_to_build_{self._originals.version()}")
+        tables = folder.table("edited", key=self._id_cols), folder.table("compacted"), folder.table("revisions")
+        return _Updates(*tables, self._originals.read().schema)
 
-    def _open(self) -> tuple[DataFrame, StoredTable]:
-        if self._parts is None:
-            originals = self._built.read()
+    def _open(self) -> _Updates:
+        if self._opened is None:
+            originals = self._originals.read()
             # An index has a single embedder, so any one of its rows can speak for it.
             for name, dimension in originals.select("embedder", F.size("embedding")).take(1):
                 stored = Vectors(originals, self._id_cols, dimension, name)
                 require_embedder(stored, self._embedder.name, self._embedder.dimension)
-            self._parts = originals, self._edit_table()
-        return self._parts
+            self._opened = self._updates_of_build()
+        return self._opened
 
 
 def build_index(

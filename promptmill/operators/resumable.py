@@ -26,9 +26,10 @@ class ReplyTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def import_log(self, log: DataFrame) -> None:
-        """Take over the attempts that another run has logged."""
-        best = first_per_key(log, self._keys, self._best_first)
+    def import_log(self, log: DataFrame, wanted: DataFrame) -> None:
+        """Take over what another run has logged for the ``wanted`` rows, which have one row per key."""
+        # A semi-join would be pushed below the ranking and shuffle all of a much repeated key's rows.
+        best = first_per_key(log, self._keys, self._best_first).join(wanted.select(self._keys), self._keys)
         self._table.add_missing(self._rows(best, resumed=False), [*self._keys, "attempt"])
 
     def resume(self, prompts: DataFrame, model: ChatModel, n_instalments: int = 1) -> None:

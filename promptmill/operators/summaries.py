@@ -1,15 +1,16 @@
 """Summaries of more text than one prompt can hold."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.templates import render
 from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.operators.chunking import Chunking, chunk_documents
 from promptmill.operators.hot_keys import broadcast_if_small, range_blocks, totals_before
-from promptmill.operators.inference import CALL_ERROR, prompt_step
+from promptmill.operators.inference import CALL_ERROR, generate, prompt_step
 from promptmill.operators.text_tasks import SUMMARIZE, summarize
 from promptmill.sources.storage import checkpoint_and_count, checkpoint_and_measure
 
@@ -55,9 +56,10 @@ def condense(
     leaves = totals_before(blocks, keys, "block", order, position=F.lit(1)).withColumns(
         {"n_texts": F.lit(1), "n_levels": F.lit(0), "n_calls": F.lit(0), CALL_ERROR: F.lit(None).cast("string")}
     )
-    level, covered = _next_level(leaves, keys, model, fan_in), fan_in
+    step = _level_above(keys, model, fan_in)
+    level, covered = step(leaves), fan_in
     while covered < most_texts:
-        level, covered = _next_level(level, keys, model, fan_in), covered * fan_in
+        level, covered = step(level), covered * fan_in
     return level.drop("position")
 
 
@@ -95,25 +97,30 @@ def join_or_condense(
     return join(texts.join(oversized, keys, "left_anti")).unionByName(condensed)
 
 
-def _next_level(level: DataFrame, keys: Sequence[str], model: ChatModel, fan_in: int) -> DataFrame:
-    groups = level.groupBy(*keys, F.expr(f"position div {fan_in}").alias("parent")).agg(
+def _level_above(keys: Sequence[str], model: ChatModel, fan_in: int) -> Callable[[DataFrame], DataFrame]:
+    """The step from one level of the tree to the next. Finished keys pass through without a call."""
+    parent = F.expr(f"position div {fan_in}").alias("parent")
+    totals = [
         join_in_order("summary", "position", "\n\n").alias("text"),
         F.count("*").alias("n_children"),
         F.sum("n_texts").alias("n_texts"),
         F.max("n_levels").alias("n_levels"),
         F.sum("n_calls").alias("n_calls"),
         F.min(CALL_ERROR).alias(CALL_ERROR),
-    )
+    ]
     # Positions have no gaps, so a key is down to one text when its first group is.
     finished = (F.col("parent") == 0) & (F.col("n_children") == 1) & (F.col("n_levels") > 0)
-    groups = groups.withColumns({"finished": finished, "due": ~finished & F.col(CALL_ERROR).isNull()})
-    called = prompt_step(groups, SUMMARIZE, model, "summary", {"text": F.when(F.col("due"), F.col("text"))})
-    return called.select(
-        *keys,
+    prompt = F.when(~finished & F.isnull(CALL_ERROR), render(SUMMARIZE))
+    node = [
         F.col("parent").alias("position"),
-        F.when(F.col("finished"), F.col("text")).otherwise(F.col("summary")).alias("summary"),
+        F.when(finished, F.col("text")).otherwise(F.col("summary")).alias("summary"),
         "n_texts",
-        (F.col("n_levels") + (~F.col("finished")).cast("int")).alias("n_levels"),
-        (F.col("n_calls") + F.col("due").cast("int")).alias("n_calls"),
-        CALL_ERROR,
-    )
+        (F.col("n_levels") + (~finished).cast("int")).alias("n_levels"),
+        (F.col("n_calls") + F.isnotnull("prompt").cast("int")).alias("n_calls"),
+    ]
+
+    def step(level: DataFrame) -> DataFrame:
+        groups = level.groupBy(*keys, parent).agg(*totals).withColumn("prompt", prompt)
+        return generate(groups, "prompt", model, "summary").select(*keys, *node, CALL_ERROR)
+
+    return step

@@ -28,8 +28,8 @@ def read_routes(spark: SparkSession, data_dir: str) -> Routes:
 
 def router_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every question, the prompt that lists the routes and asks a model to choose one."""
-    questions, routes = _questions(spark, data_dir), read_routes(spark, data_dir)
-    return routing.router_prompts(questions, "question", routes).drop("question")
+    questions = read_table(spark, data_dir, "tutor_questions", "question_id", "question")
+    return routing.router_prompts(questions, "question", read_routes(spark, data_dir)).drop("question")
 
 
 def parse_router_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def routed_question_answering(
     if router is None:
         answered = routing.answer_routed(_logged_decisions(spark, data_dir, routes), routes, model)
     else:
-        answered = routing.routed_chain(spread(_questions(spark, data_dir)), "question", routes, model, router)
+        answered = routing.routed_chain(_questions(spark, data_dir), "question", routes, model, router)
     answers = answered.select("question_id", "route_status", "route", "input_used", "prompt", "answer", CALL_ERROR)
     return store_replies(answers, JobOutput(spark, output_dir).table("answers"))
 
@@ -84,7 +84,7 @@ def router_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _questions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "tutor_questions", "question_id", "question", *columns)
+    return spread(read_table(spark, data_dir, "tutor_questions", "question_id", "question", *columns))
 
 
 def _reply_log(spark: SparkSession, data_dir: str) -> DataFrame:

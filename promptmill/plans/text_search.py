@@ -13,6 +13,7 @@ from promptmill.operators.answering import retrieval_qa
 from promptmill.operators.chunking import Chunking
 from promptmill.operators.containment import count_containing
 from promptmill.operators.embedding import embed_queries, embed_texts
+from promptmill.operators.hits import fetch_for_hits
 from promptmill.operators.indexing import ChunkIndex, Source, index_tables
 from promptmill.operators.inference import CALL_ERROR, store_replies
 from promptmill.operators.search import DEFAULT_K, search_documents, similarity_join, similarity_search
@@ -71,12 +72,22 @@ def review_index_build(
 
 
 def review_index_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, embedder: Embedder = HASHING_EMBEDDER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    embedder: Embedder = HASHING_EMBEDDER,
+    compact: bool = False,
 ) -> DataFrame:
-    """Bring the review index up to date with edits, deletions and new reviews, embedding only those."""
+    """Bring the review index up to date with edits, deletions and new reviews, embedding only those.
+
+    ``compact`` also rewrites the index, which speeds up searches once many reviews have changed.
+    """
     index = review_index(spark, data_dir, JobOutput(spark, output_dir), embedder)
     edits = read_table(spark, data_dir, "review_edits", *EDIT_COLUMNS)
     index.refresh(edits.withColumnRenamed("review", "page_content"))
+    if compact:
+        index.compact()
     return index.vectors().frame.select(*REFRESHED_COLUMNS)
 
 
@@ -168,7 +179,8 @@ def chunk_size_recall(
         search_documents(passages, docs, ["doc_id"], embedder, Chunking(size), k).withColumn("chunk_size", F.lit(size))
         for size in chunk_sizes
     ]
-    hits = union_by_name(searches).join(items, "item_id").join(docs, "doc_id")
+    most_hits = passages.n_rows * k * len(chunk_sizes)
+    hits = fetch_for_hits(union_by_name(searches), most_hits, docs, ["doc_id"], ["page_content"]).join(items, "item_id")
     found = hits.where(F.contains("page_content", "text")).groupBy("chunk_size", "item_id").agg(
         F.size(F.collect_set("doc_id")).alias("n_found"), F.min("rank").alias("first_rank")
     )

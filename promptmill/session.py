@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams checkpoint in every batch; Spark drops the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams run the same plans in every batch; with the default of 100 their code is compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

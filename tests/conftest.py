@@ -20,9 +20,10 @@ def spark(tmp_path_factory):
         # Small batches and an odd time zone show up code that depends on either.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("local[3]", settings) as session:
+    with build_session("local[3,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

@@ -68,6 +68,17 @@ def test_a_refresh_embeds_only_changes_and_can_be_repeated(spark, tmp_path):
     assert_rows(contents(index), [(0, None, "stays"), (1, 2, "second"), (3, 1, "new")])
 
 
+def test_compaction_remembers_revisions_and_a_rebuild_forgets_them(spark, tmp_path):
+    index = ChunkIndex(spark, str(tmp_path), ["id"], HASHING_EMBEDDER)
+    index.build(docs_of(spark, "first", "edited", "withdrawn"))
+    index.refresh(edits_of(spark, (1, 2, False, "second"), (2, 2, True, None)))
+    index.compact()
+    assert index.refresh(edits_of(spark, (0, 1, False, "newer"), (1, 1, False, "older"), (2, 1, False, "older"))) == 1
+    assert_rows(contents(index), [(0, 1, "newer"), (1, 2, "second")])
+    index.build(docs_of(spark, "afresh"))
+    assert_rows(contents(index), [(0, None, "afresh")])
+
+
 @pytest.mark.parametrize("other", [hashing_embedder(8), replace(HASHING_EMBEDDER, name="other")])
 def test_another_embedder_is_rejected(spark, tmp_path, other):
     index = build_index(docs_of(spark, "text"), ["id"], HASHING_EMBEDDER, str(tmp_path))

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("local[3,2]", settings) as session:
+    with build_session("local[4,2]", settings) as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 

@@ -1,7 +1,9 @@
 """Comparing results, reading plans and counting model calls."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,21 @@ def files_under(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def running_ahead(run: Callable, jobs: Iterable, width: int = 4) -> Iterator[Callable]:
+    """Give a function like ``run`` that also starts the next few jobs; on small tables they mostly wait."""
+    jobs, started = list(jobs), {}
+
+    def result_of(job):
+        for upcoming in jobs[jobs.index(job) :][:width]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(run, upcoming)
+        return started[job].result()
+
+    with ThreadPoolExecutor(width) as pool:
+        yield result_of
+
+
 class _ListParam(AccumulatorParam):
     def zero(self, value):
         return []

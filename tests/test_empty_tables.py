@@ -6,19 +6,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from promptmill.cli import find_jobs
-from tests.support.helpers import rows_of
+from promptmill.plans.corpus import corpus_counts
+from tests.support.helpers import rows_of, running_ahead
 
-JOBS = find_jobs()
+JOBS = list(find_jobs().values())
 
 
 @pytest.fixture(scope="module")
-def empty_dir(awkward_dir, tmp_path_factory) -> str:
+def result_of(spark, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for path in Path(awkward_dir).glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+    with running_ahead(lambda job: rows_of(job(spark, str(folder))), JOBS) as results:
+        yield results
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert rows_of(JOBS[name](spark, empty_dir)) == ([(0, 0, 0)] if name == "corpus_counts" else [])
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_tables_give_an_empty_result(result_of, job):
+    assert result_of(job) == ([(0, 0, 0)] if job is corpus_counts else [])

@@ -22,7 +22,7 @@ from promptmill.plans import (
     vector_search_sql,
 )
 from tests.support import expected
-from tests.support.helpers import assert_rows, run_sql
+from tests.support.helpers import assert_rows, rows_of, run_sql, running_ahead
 
 SQL_OF = {
     corpus.load_review_documents: corpus_sql.REVIEW_DOCUMENTS,
@@ -95,17 +95,26 @@ BRUTE_FORCED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    def run(job) -> tuple[list[str], list[tuple]]:
+        result = job(spark, data_dir)
+        return result.columns, rows_of(result)
+
+    with running_ahead(run, [*SQL_OF, *BRUTE_FORCED]) as results:
+        yield results
+
+
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job_matches_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
-    columns, rows = run_sql(data_dir, SQL_OF[job])
-    assert rows
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_job_matches_its_sql(result_of, data_dir, job):
+    columns, rows = result_of(job)
+    sql_columns, sql_rows = run_sql(data_dir, SQL_OF[job])
+    assert rows and columns == sql_columns
+    assert_rows(rows, sql_rows)
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCED)
-def test_job_matches_brute_force(spark, data_dir, job):
-    rows = list(getattr(expected, job.__name__)(data_dir))
+def test_job_matches_brute_force(result_of, data_dir, job):
+    _, rows = result_of(job)
     assert rows
-    assert_rows(job(spark, data_dir), rows)
+    assert_rows(rows, getattr(expected, job.__name__)(data_dir))

@@ -11,7 +11,7 @@ from promptmill.plans.extraction import REVIEW_FACTS
 from promptmill.sources.tables import BATCH_BYTES_SETTING
 from promptmill.streaming.merges import FactTable
 from tests.support import expected, plain
-from tests.support.helpers import assert_rows, recording_model, records, rows_of, run_sql
+from tests.support.helpers import assert_rows, recording_model, records, rows_of, run_sql, running_ahead
 
 
 def by_sql(sql: str):
@@ -48,30 +48,42 @@ def run_in_instalments(spark, job, source_dir: str, streamed: list[str], folder:
             table = pq.read_table(f"{source_dir}/{name}.parquet")
             pq.write_table(table[part::3], data / f"{name}.parquet" / f"part-{part}.parquet")
 
-    spark.conf.set(BATCH_BYTES_SETTING, "1")
-    try:
-        deliver(0)
-        job(spark, str(data), str(output))
-        for acknowledgement in (output / "progress" / "commits").iterdir():
-            acknowledgement.unlink()
-        deliver(1)
-        deliver(2)
-        result = job(spark, str(data), str(output))
-    finally:
-        spark.conf.unset(BATCH_BYTES_SETTING)
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    deliver(0)
+    job(session, str(data), str(output))
+    for acknowledgement in (output / "progress" / "commits").iterdir():
+        acknowledgement.unlink()
+    deliver(1)
+    deliver(2)
+    result = job(session, str(data), str(output))
     assert (output / "progress" / "commits" / "2").exists()
     return result
 
 
+@pytest.fixture(scope="module")
+def at_once(spark, sample_dir):
+    with running_ahead(lambda job: rows_of(job(spark, sample_dir)), JOBS) as results:
+        yield results
+
+
+@pytest.fixture(scope="module")
+def in_instalments(spark, awkward_dir, tmp_path_factory):
+    def run(job) -> list[tuple]:
+        return rows_of(run_in_instalments(spark, job, awkward_dir, JOBS[job][0], tmp_path_factory.mktemp(job.__name__)))
+
+    with running_ahead(run, JOBS) as results:
+        yield results
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_result_of_a_single_batch(spark, sample_dir, job):
-    assert_rows(job(spark, sample_dir), JOBS[job][1](sample_dir))
+def test_result_of_a_single_batch(at_once, sample_dir, job):
+    assert_rows(at_once(job), JOBS[job][1](sample_dir))
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_result_survives_disorder_restart_and_replay(spark, awkward_dir, tmp_path, job):
-    streamed, result_of = JOBS[job]
-    assert_rows(run_in_instalments(spark, job, awkward_dir, streamed, tmp_path), result_of(awkward_dir))
+def test_result_survives_disorder_restart_and_replay(in_instalments, awkward_dir, job):
+    assert_rows(in_instalments(job), JOBS[job][1](awkward_dir))
 
 
 def test_each_unreadable_reply_is_quarantined_once(spark, awkward_dir, tmp_path):

@@ -5,6 +5,7 @@ import ast
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -68,8 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     arguments = parse_arguments(argv, jobs)
     if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        sys.stdout.write("".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()))
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("promptmill").setLevel(logging.INFO)

@@ -13,9 +13,10 @@ from promptmill.functions.columns import single_row
 from promptmill.functions.text import distinct_terms
 from promptmill.sources.stored import StoredTable
 
-# Together these bound the model, whatever the size of the training set.
-MAX_LABELS = 256
-_N_FEATURES = 1 << 16
+# A model has one weight per label and feature. Many labels get fewer features, so its size stays bounded.
+MAX_LABELS = 4096
+_MAX_FEATURES = 1 << 16
+_MAX_WEIGHTS = 1 << 22
 
 
 class TextClassifier:
@@ -42,7 +43,8 @@ class TextClassifier:
         if len(labels) > 1:
             weights = [fmean(volumes.values()) / volumes[label] for label in labels]
             number = F.array_position(F.lit(labels), F.col("name")).cast("int") - 1
-            weighted = _hash_terms(terms).withColumns({"label": number, "weight": F.get(F.lit(weights), number)})
+            hashed = _hash_terms(terms, min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels)))
+            weighted = hashed.withColumns({"label": number, "weight": F.get(F.lit(weights), number)})
             learner = NaiveBayes(featuresCol="_features", weightCol="weight", predictionCol="_number")
             if not balanced:
                 # Each label's probability is divided by its threshold, which undoes the weights' effect on priors.
@@ -61,10 +63,11 @@ class TextClassifier:
             numbered = frame.withColumn("_number", F.lit(0))
         else:
             terms = frame.withColumn("_terms", distinct_terms(F.coalesce(text, F.lit(""))))
-            numbered = NaiveBayesModel.load(f"{self._path}/{folder}").transform(_hash_terms(terms))
+            model = NaiveBayesModel.load(f"{self._path}/{folder}")
+            numbered = model.transform(_hash_terms(terms, model.numFeatures))
         label = F.get(F.lit(labels).cast(current.schema["labels"].dataType), F.col("_number").cast("int"))
         return numbered.withColumn(output_col, F.when(text.isNotNull(), label)).drop("_terms", "_features", "_number")
 
 
-def _hash_terms(frame: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="_terms", outputCol="_features").transform(frame)
+def _hash_terms(frame: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(numFeatures=n_features, binary=True, inputCol="_terms", outputCol="_features").transform(frame)

@@ -77,10 +77,19 @@ def store_replies(replies: DataFrame, table: StoredTable, *, add: bool = False)
     ``call_error``; the stored table keeps that column.
     """
     counts = Observation()
-    observed = replies.observe(counts, F.count("*").alias("rows"), F.count(CALL_ERROR).alias("failed"))
+    observed = replies.observe(counts, *failure_counts())
     stored = table.add(observed) if add else table.replace(observed)
-    seen = counts.get
-    if seen["failed"]:
-        message = "Model calls failed for %d of %d rows; see the %s column in %s"
-        log.warning(message, seen["failed"], seen["rows"], CALL_ERROR, table.path)
+    log_failures(counts.get, table.path)
     return stored.drop(CALL_ERROR)
+
+
+def failure_counts() -> list[Column]:
+    """Aggregates of all ``rows`` and of those whose model call ``failed``."""
+    return [F.count("*").alias("rows"), F.count(CALL_ERROR).alias("failed")]
+
+
+def log_failures(counts: Mapping[str, int], path: str) -> None:
+    """Warn if ``failure_counts`` found any, and say where the rows are."""
+    if counts["failed"]:
+        message = "Model calls failed for %d of %d rows; see the %s column in %s"
+        log.warning(message, counts["failed"], counts["rows"], CALL_ERROR, path)

@@ -20,16 +20,16 @@ class ReplyTable:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._keys = list(keys)
-        self._best_first = [F.col("reply").isNull(), F.desc("attempt")]
-        self._table = StoredTable(spark, path, keys, self._best_first)
+        self._table = StoredTable(spark, path, keys, prefer=["isnull(reply) ASC", "attempt DESC"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def import_log(self, log: DataFrame, wanted: DataFrame) -> None:
         """Take over what another run has logged for the ``wanted`` rows, which have one row per key."""
+        best = first_per_key(log, self._keys, [F.isnull("reply"), F.desc("attempt")])
         # A semi-join would be pushed below the ranking and shuffle all of a much repeated key's rows.
-        best = first_per_key(log, self._keys, self._best_first).join(wanted.select(self._keys), self._keys)
+        best = best.join(wanted.select(self._keys), self._keys)
         self._table.add_missing(self._rows(best, resumed=False), [*self._keys, "attempt"])
 
     def resume(self, prompts: DataFrame, model: ChatModel, n_instalments: int = 1) -> None:

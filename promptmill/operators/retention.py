@@ -1,9 +1,9 @@
 """What a conversation remembers: the four policies, and one conversation's memory inside a task."""
 
 from collections import deque
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple, Self
 
@@ -59,23 +59,6 @@ class MemoryPolicy:
         """Like ``tokens``, plus a summary that ``model`` renews after each exchange that evicts."""
         return cls(max_tokens, True, tokenizer, model)
 
-    def per_task(self, spark: SparkSession) -> Self:
-        """The policy with the part of its model's request rate that a single task may use."""
-        return replace(self, summarizer=self.summarizer.per_task(spark)) if self.summarizer else self
-
-    def connect(self) -> Callable[..., "Memory"]:
-        """Inside a task: a function that makes a memory from optional ``entries`` and ``summary``."""
-        summarizer = ChatSession(self.summarizer) if self.summarizer else None
-        return partial(Memory, self, self.tokenizer.connect(), summarizer)
-
-
-def per_task(spark: SparkSession, policy: MemoryPolicy, model: ChatModel) -> tuple[MemoryPolicy, ChatModel]:
-    """The policy and the answering model for one task. A model that does both jobs splits its rate."""
-    if policy.summarizer == model:
-        model = model.shared_by(2)
-        policy = replace(policy, summarizer=model)
-    return policy.per_task(spark), model.per_task(spark)
-
 
 class Moment(NamedTuple):
     """A memory before and after an input was answered. Without an input, nothing changes."""
@@ -98,19 +81,24 @@ class Memory:
         self,
         policy: MemoryPolicy,
         count_tokens: TokenCounter,
+        answerer: ChatSession | None,
         summarizer: ChatSession | None,
         entries: Sequence[str] = (),
         summary: str | None = None,
     ):
-        self._policy, self._count_tokens, self._summarizer = policy, count_tokens, summarizer
+        self._policy, self._count_tokens = policy, count_tokens
+        self._answerer, self._summarizer = answerer, summarizer
         self.entries, self._sizes = deque(entries), deque(count_tokens(entries))
         self.summary, self.n_tokens, self.n_summary_calls = summary, sum(self._sizes), 0
-        self._error = None
+        self._history: str | None = None
+        self._error: str | None = None
 
     @property
     def history(self) -> str:
-        heading = [] if self.summary is None else [SUMMARY_LABEL + self.summary]
-        return "\n".join([*heading, *self.entries])
+        """The summary and the entries, one per line. It is only joined anew after an eviction."""
+        if self._history is None:
+            self._history = "\n".join([*self._heading(), *self.entries])
+        return self._history
 
     def remember(self, user_text: str, reply: str) -> None:
         """Add an exchange and evict what no longer fits."""
@@ -119,24 +107,27 @@ class Memory:
         self.entries.extend(added)
         self._sizes.extend(sizes)
         self.n_tokens += sum(sizes)
+        self._history = "\n".join([self._history, *added]) if self._history else None
         n_evicted = self._surplus()
         # Entries that could not be summarised stay verbatim and are tried again with the next exchange.
         if n_evicted and self._summarize(n_evicted):
+            self._history = None
             for _ in range(n_evicted):
                 self.entries.popleft()
                 self.n_tokens -= self._sizes.popleft()
 
-    def answer(self, user_text: str | None, session: ChatSession | None) -> Moment:
+    def answer(self, user_text: str | None) -> Moment:
         """Reply to an input and remember the exchange. A null input or a failed call changes nothing."""
         history, summary, reply, prompt_tokens = self.history, self.summary, None, None
         if user_text is not None:
-            prompt_tokens = self.n_tokens + sum(self._count_tokens(self._prompt_frame(user_text)))
-            reply, _, error = session.ask(CHAT.format(history=history, input=user_text))
+            uncounted = [*self._heading(), CHAT.format(history="", input=user_text)]
+            prompt_tokens = self.n_tokens + sum(self._count_tokens(uncounted))
+            reply, _, error = self._answerer.ask(CHAT.format(history=history, input=user_text))
             if error:
                 self._error = f"reply: {error}"
             else:
                 self.remember(user_text, reply)
-        after = (history if reply is None else self.history, self.summary, self.n_summary_calls)
+        after = (self.history, self.summary, self.n_summary_calls)
         return Moment(user_text, history, summary, reply, prompt_tokens, *after, self.take_error())
 
     def take_error(self) -> str | None:
@@ -144,10 +135,8 @@ class Memory:
         error, self._error = self._error, None
         return error
 
-    def _prompt_frame(self, user_text: str) -> list[str]:
-        """The parts of a prompt other than the entries, whose tokens are already known."""
-        heading = [] if self.summary is None else [SUMMARY_LABEL + self.summary]
-        return [*heading, CHAT.format(history="", input=user_text)]
+    def _heading(self) -> list[str]:
+        return [] if self.summary is None else [SUMMARY_LABEL + self.summary]
 
     def _surplus(self) -> int:
         if self._policy.budget is None:
@@ -171,3 +160,22 @@ class Memory:
         self.summary = summary
         self.n_summary_calls += 1
         return True
+
+
+class ChatTools:
+    """What a task needs to carry conversations on. Connections open on first use and serve the whole task."""
+
+    def __init__(self, spark: SparkSession, policy: MemoryPolicy, model: ChatModel | None = None):
+        given = {job: each for job, each in {"answer": model, "summarize": policy.summarizer}.items() if each}
+        n_jobs_per_model = 2 if model == policy.summarizer else 1
+        self._policy = policy
+        self._models = {job: each.shared_by(n_jobs_per_model).per_task(spark) for job, each in given.items()}
+        self.concurrency = min((each.limits.concurrency for each in given.values()), default=1)
+
+    def new_memory(self, entries: Sequence[str] = (), summary: str | None = None) -> Memory:
+        return Memory(self._policy, *self._connections, entries, summary)
+
+    @cached_property
+    def _connections(self) -> tuple[TokenCounter, ChatSession | None, ChatSession | None]:
+        sessions = {job: ChatSession(model) for job, model in self._models.items()}
+        return self._policy.tokenizer.connect(), sessions.get("answer"), sessions.get("summarize")

@@ -77,11 +77,11 @@ def threshold_join(queries: Vectors, index: Vectors, min_score: float) -> DataFr
 def similarity_search(
     index: Vectors, text: str, embedder: Embedder, k: int = DEFAULT_K, carry: Sequence[str] = ("page_content",)
 ) -> DataFrame:
-    """The ``k`` index rows closest to one text."""
+    """The ``k`` index rows closest to one text, best first."""
     require_embedder(index, embedder.name, embedder.dimension)
     question = single_row(index.frame.sparkSession, _query=F.lit(0), text=F.lit(text).cast("string"))
     query = embed_queries(question, ["_query"], "text", embedder)
-    return similarity_join(query, index, k, carry).drop("_query")
+    return similarity_join(query, index, k, carry).drop("_query").orderBy("rank").limit(k)
 
 
 def search_documents(

@@ -1,5 +1,6 @@
 """Prompts, requests and single model steps."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from uuid import uuid4
@@ -24,6 +25,8 @@ __all__ = [
     "detect_review_languages",
 ]
 
+log = logging.getLogger(__name__)
+
 THANK_BUYER = (
     'In {style}, thank the buyer of {title} for {rating} stars as {{"reply": "..."}}.\n'
     "Review of {title}: {review}"
@@ -52,7 +55,9 @@ def build_chat_requests(
     """Wrap every question as a chat request, and write them as JSON lines to a new folder in ``requests``."""
     questions = read_table(spark, data_dir, "tutor_questions", "question_id", "question")
     requests = prompts.build_requests(questions, "question", max_tokens, reshape=reshape).drop("question")
-    prompts.write_requests(requests, "question_id", JobOutput(spark, output_dir).path(f"requests/{uuid4().hex}"))
+    folder = JobOutput(spark, output_dir).path(f"requests/{uuid4().hex}")
+    prompts.write_requests(requests, "question_id", folder)
+    log.info("Wrote the requests to %s", folder)
     return requests
 
 

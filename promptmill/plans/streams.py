@@ -91,7 +91,7 @@ def stream_summary_memory(
     """Emit a conversation's running summary and tail every time an exchange completes."""
     memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.summary(max_tokens, model, tokenizer))
     columns = ["conv_id", "turn", "summary", "history", CALL_ERROR]
-    return append_to_files(memories.select(columns), JobOutput(spark, output_dir), "memories").drop(CALL_ERROR)
+    return append_to_files(memories.select(columns), JobOutput(spark, output_dir), "memories")
 
 
 def stream_memory_idle_reset(
@@ -135,7 +135,7 @@ def stream_review_followups(
     reviews = reviews.repartition(spark.sparkContext.defaultParallelism, "review_id")
     outputs = ["english_review", "summary", "followup_message"]
     drafts = named_chain(reviews, followup_steps("review", model), ["review"], outputs).drop("review")
-    return append_to_files(drafts, JobOutput(spark, output_dir), "followups").drop(CALL_ERROR)
+    return append_to_files(drafts, JobOutput(spark, output_dir), "followups")
 
 
 def stream_fact_extraction(

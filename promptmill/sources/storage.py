@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
 
 
 class Folder:
-    """Read-only questions about a folder on any file system that Spark can reach."""
+    """A folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
@@ -67,5 +68,18 @@ class Folder:
     def bytes_in(self, name: str) -> int:
         return self._files.getContentSummary(self._locate(name)).getLength()
 
+    def read_note(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._locate(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small text file that does not exist yet. It appears whole or not at all."""
+        draft = self._locate(f".{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._locate(name)):
+            raise OSError(f"Could not create {self.path}/{name}")
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

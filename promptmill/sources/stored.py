@@ -1,14 +1,16 @@
 """Parquet tables that jobs replace, extend and merge into without ever exposing half a write."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from promptmill.sources.storage import Folder, checkpoint_and_count, new_folder
 
 _COMMIT = "commit_no"
+_RULE_FILE = "merge_rule.json"
 _MIN_CHANGES_TO_COMPACT = 16
 
 
@@ -17,16 +19,21 @@ class StoredTable:
 
     Every write goes to a new numbered folder and counts only once Spark has marked it complete.
     A stopped job therefore leaves the table as it was, and a small change to a large table costs
-    only its own size. Nothing is deleted: folders numbered below the latest snapshot are no longer
-    read and are left to the storage's retention rules. A table has one writer at a time.
+    only its own size. Nothing is deleted; ``obsolete_paths`` tells what may be. A table has one
+    writer at a time.
 
     Without ``key``, added rows simply join the table. With it, they replace all stored rows of
-    their key, unless the stored ones sort first by ``prefer``.
+    their key, unless the stored ones sort first by ``prefer``, a list of SQL sort orders. This rule
+    is stored with the table, so a reader needs only the path.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), prefer: Sequence[Column] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), prefer: Sequence[str] = ()):
         self.spark, self.path = spark, path
-        self._key, self._prefer = list(key), list(prefer)
+        self._folder = Folder(spark, path)
+        given = {"key": list(key), "prefer": list(prefer)}
+        self._rule = json.loads(self._folder.read_note(_RULE_FILE)) if self._folder.has(_RULE_FILE) else given
+        if key and given != self._rule:
+            raise ValueError(f"The table at {path} is merged by {self._rule}, not by {given}")
         self._snapshots = Folder(spark, f"{path}/snapshots")
         self._changes = Folder(spark, f"{path}/changes")
         self._schema: StructType | None = None
@@ -66,22 +73,30 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only keys that changed since the snapshot are ranked."""
-        snapshot, changes = self._load_live()
-        if changes is None or not self._key:
+        (snapshot, changes), key, prefer = self._load_live(), self._rule["key"], self._rule["prefer"]
+        if changes is None or not key:
             return _union(snapshot, changes).drop(_COMMIT)
-        changed_keys = changes.select(self._key)
-        if self._prefer:
-            changes = changes.unionByName(snapshot.join(changed_keys, self._key, "left_semi"))
-        best_first = Window.partitionBy(self._key).orderBy(*self._prefer, F.desc(_COMMIT))
-        winners = changes.withColumn("_place", F.rank().over(best_first)).where("_place = 1").drop("_place")
-        untouched = snapshot.join(changed_keys, self._key, "left_anti")
+        changed_keys = changes.select(key)
+        if prefer:
+            changes = changes.unionByName(snapshot.join(changed_keys, key, "left_semi"))
+        best_first = ", ".join([*prefer, f"{_COMMIT} DESC"])
+        place = F.expr(f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {best_first})")
+        winners = changes.withColumn("_place", place).where("_place = 1").drop("_place")
+        untouched = snapshot.join(changed_keys, key, "left_anti")
         return untouched.unionByName(winners).select(snapshot.columns).drop(_COMMIT)
 
     def all_versions(self) -> DataFrame:
         """The current rows and those replaced since the snapshot: a plain scan, without a shuffle."""
         return _union(*self._load_live()).drop(_COMMIT)
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders from before the latest snapshot, which no new reader will open."""
+        latest, folders = self.version() or 0, (self._snapshots, self._changes)
+        return [f"{folder.path}/{_name(n)}" for folder in folders for n in _numbers(folder) if n < latest]
+
     def _commit(self, folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        if self._rule["key"] and not self._folder.has(_RULE_FILE):
+            self._folder.write_note(_RULE_FILE, json.dumps(self._rule))
         number = max(_numbers(self._snapshots) + _numbers(self._changes), default=0) + 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{folder.path}/{_name(number)}", partitionBy=list(partition_by) or None)
@@ -128,7 +143,7 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self._root}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), prefer: Sequence[Column] = ()) -> StoredTable:
+    def table(self, name: str, key: Sequence[str] = (), prefer: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self._spark, self.path(name), key, prefer)
 
 

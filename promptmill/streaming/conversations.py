@@ -1,15 +1,15 @@
 """Conversation memory and chat replies over streams, with each conversation's memory in Spark's state."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.models.chat import ChatModel, ChatSession
-from promptmill.operators.retention import Memory, MemoryPolicy, per_task
+from promptmill.models.chat import ChatModel
+from promptmill.operators.retention import ChatTools, MemoryPolicy
 from promptmill.operators.tails import final_tails
 from promptmill.operators.transcripts import MESSAGE_COLUMNS, transcript_rows
 from promptmill.streaming.ordering import apply_in_order
@@ -21,13 +21,14 @@ def stream_memory(messages: DataFrame, policy: MemoryPolicy, forget_after: timed
     With ``forget_after``, an exchange that starts more than that after the previous one ended finds
     the memory empty and is marked ``was_reset``. Only the messages' ``sent_at`` decides, never a clock.
     """
-    tools = _TaskTools(policy.per_task(messages.sparkSession))
+    tools = ChatTools(messages.sparkSession, policy)
     if forget_after is None:
         sent_at, max_pause = F.lit(0).cast("bigint"), math.inf
     else:
         sent_at, max_pause = F.unix_micros("sent_at"), forget_after // timedelta(microseconds=1)
     rows = messages.select(*MESSAGE_COLUMNS, sent_at.alias("sent_at"))
-    return apply_in_order(rows, partial(_Listener, tools, max_pause), _Listener.SAVED, _Listener.RESULT)
+    resume = partial(_Listener, tools, max_pause)
+    return apply_in_order(rows, resume, _Listener.SAVED, _Listener.RESULT, tools.concurrency)
 
 
 def starting_entries(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
@@ -42,28 +43,13 @@ def stream_replies(
     inputs: DataFrame, model: ChatModel, policy: MemoryPolicy, start: DataFrame | None = None
 ) -> DataFrame:
     """Answer each ``input`` once all earlier ``seq`` of its conversation are in, as ``converse`` would."""
-    tools = _TaskTools(*per_task(inputs.sparkSession, policy, model))
+    tools = ChatTools(inputs.sparkSession, policy, model)
     rows = inputs.select("conv_id", "seq", "input")
     if start is None:
         rows = rows.withColumn("entries", F.lit(None).cast("array<string>"))
     else:
         rows = rows.join(start.withColumn("seq", F.lit(0)), ["conv_id", "seq"], "left")
-    return apply_in_order(rows, partial(_Responder, tools), _Responder.SAVED, _Responder.RESULT)
-
-
-class _TaskTools:
-    """Connections that open on first use and then serve all conversations of a task."""
-
-    def __init__(self, policy: MemoryPolicy, model: ChatModel | None = None):
-        self._policy, self._model = policy, model
-
-    @cached_property
-    def new_memory(self) -> Callable[..., Memory]:
-        return self._policy.connect()
-
-    @cached_property
-    def session(self) -> ChatSession:
-        return ChatSession(self._model)
+    return apply_in_order(rows, partial(_Responder, tools), _Responder.SAVED, _Responder.RESULT, tools.concurrency)
 
 
 class _Listener:
@@ -74,7 +60,7 @@ class _Listener:
 
     def __init__(
         self,
-        tools: _TaskTools,
+        tools: ChatTools,
         max_pause: float,
         entries: Sequence[str] = (),
         summary: str | None = None,
@@ -106,13 +92,13 @@ class _Responder:
     SAVED = "entries array<string>, summary string"
     RESULT = "input string, history string, reply string, call_error string"
 
-    def __init__(self, tools: _TaskTools, entries: Sequence[str] = (), summary: str | None = None):
+    def __init__(self, tools: ChatTools, entries: Sequence[str] = (), summary: str | None = None):
         self._tools, self._memory = tools, tools.new_memory(entries, summary)
 
     def apply(self, user_text: str | None, start: Sequence[str] | None) -> tuple:
         if start is not None:
             self._memory = self._tools.new_memory(list(start))
-        moment = self._memory.answer(user_text, self._tools.session)
+        moment = self._memory.answer(user_text)
         return user_text, moment.history, moment.reply, moment.call_error
 
     def saved(self) -> tuple:

@@ -55,7 +55,7 @@ class FactTable:
 
     def __init__(self, spark: SparkSession, path: str, quarantine_path: str, id_col: str, schema: StructType):
         self._id_col, self._schema = id_col, schema
-        self._facts = StoredTable(spark, path, key=[id_col], prefer=[F.asc("attempt")])
+        self._facts = StoredTable(spark, path, key=[id_col], prefer=["attempt ASC"])
         self._quarantine = StoredTable(spark, quarantine_path, key=[id_col, "attempt"])
 
     def merge(self, replies: DataFrame) -> None:

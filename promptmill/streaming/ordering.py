@@ -6,6 +6,7 @@ batches. There is no watermark: no row is lost for being late.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import Protocol
 
 import pandas as pd
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from promptmill.models.calls import map_concurrently
+
 # Spark spends milliseconds on each state key that it hands to Python, far more than a conversation's
 # update takes. So ids that differ only in this many low bits share a key: at most 128 conversations.
 _SHARED_ID_BITS = 7
@@ -30,12 +33,13 @@ class Conversation(Protocol):
 
 
 def apply_in_order(
-    rows: DataFrame, resume: Callable[..., Conversation], saved_schema: str, result_schema: str
+    rows: DataFrame, resume: Callable[..., Conversation], saved_schema: str, result_schema: str, concurrency: int = 1
 ) -> DataFrame:
     """Run a stream of ``conv_id``, a position and other values through each conversation's state.
 
     ``resume`` is called without arguments for a new conversation, and later with its saved values.
-    Results start with the ``conv_id`` and position of the row that gave them.
+    Results start with the ``conv_id`` and position of the row that gave them. A task works on up to
+    ``concurrency`` conversations at once.
     """
     columns, output = rows.columns, StructType([*rows.schema[:2], *StructType.fromDDL(result_schema)])
     state_schema = (
@@ -47,15 +51,15 @@ def apply_in_order(
         resting = {stored[0]: stored for stored in state.get[0]} if state.exists else {}
         active = {}
         for frame in frames:
-            results = []
             for conv_id, *row in zip(*(frame[name].tolist() for name in columns)):
                 if conv_id not in active:
                     _, next_position, waiting, saved = resting.pop(conv_id, (conv_id, 0, (), ()))
-                    active[conv_id] = _Sequencer(next_position, waiting, resume(*saved))
-                results.extend((conv_id, *result) for result in active[conv_id].receive(tuple(row)))
+                    active[conv_id] = _Sequencer(conv_id, next_position, waiting, resume(*saved))
+                active[conv_id].receive(tuple(row))
+            results = list(chain(*map_concurrently(_Sequencer.advance, list(active.values()), concurrency)))
             if results:
                 yield pd.DataFrame(results, columns=output.fieldNames(), dtype=object)
-        state.update(([*resting.values(), *((conv_id, *each.saved()) for conv_id, each in active.items())],))
+        state.update(([*resting.values(), *(each.saved() for each in active.values())],))
 
     neighbours = rows.withColumn("_state_key", F.shiftright("conv_id", _SHARED_ID_BITS)).groupBy("_state_key")
     return neighbours.applyInPandasWithState(update, output, state_schema, "append", GroupStateTimeout.NoTimeout)
@@ -64,19 +68,24 @@ def apply_in_order(
 class _Sequencer:
     """Holds a conversation's rows back until it is their turn. A row starts with its position."""
 
-    def __init__(self, next_position: int, waiting: Iterable[tuple], conversation: Conversation):
-        self._next_position, self._conversation = next_position, conversation
+    def __init__(self, conv_id: int, next_position: int, waiting: Iterable[tuple], conversation: Conversation):
+        self._conv_id, self._next_position, self._conversation = conv_id, next_position, conversation
         self._waiting = {row[0]: row for row in waiting}
 
-    def receive(self, row: tuple) -> Iterator[tuple]:
+    def receive(self, row: tuple) -> None:
         if row[0] >= self._next_position:
             self._waiting[row[0]] = row
+
+    def advance(self) -> list[tuple]:
+        """Apply the rows that no gap holds back, and return their results."""
+        results = []
         while self._next_position in self._waiting:
             position, *values = self._waiting.pop(self._next_position)
             self._next_position += 1
             result = self._conversation.apply(*values)
             if result is not None:
-                yield position, *result
+                results.append((self._conv_id, position, *result))
+        return results
 
     def saved(self) -> tuple:
-        return self._next_position, list(self._waiting.values()), self._conversation.saved()
+        return self._conv_id, self._next_position, list(self._waiting.values()), self._conversation.saved()

@@ -37,12 +37,12 @@ class DecisionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, routes: Routes):
-        self._routes, self._best_first = routes, [F.asc_nulls_last("attempt")]
-        self._table = StoredTable(spark, path, key=["question_id"], prefer=self._best_first)
+        self._routes = routes
+        self._table = StoredTable(spark, path, key=["question_id"], prefer=["attempt ASC NULLS LAST"])
 
     def merge(self, candidates: DataFrame) -> None:
         """Store the best of a batch of ``timely_replies``."""
-        best = first_per_key(candidates, ["question_id"], self._best_first)
+        best = first_per_key(candidates, ["question_id"], [F.asc_nulls_last("attempt")])
         status = F.when(F.col("attempt").isNull(), "timeout").otherwise(F.col("route_status"))
         decided = parse_routes(best, "reply", "question", self._routes).withColumn("route_status", status)
         self._table.add(decided.select("question_id", "attempt", "route_status", "route", "input_used"))

@@ -8,17 +8,27 @@ it to keep polling.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from promptmill.operators.inference import CALL_ERROR, failure_counts, log_failures
 from promptmill.sources.stored import JobOutput
 
 INTERVAL_SETTING = "spark.promptmill.stream.interval"
 
 
 def append_to_files(stream: DataFrame, output: JobOutput, name: str) -> DataFrame:
-    """Write every row exactly once to the Parquet folder ``name``, and return all that it holds."""
-    _run(stream.sparkSession, stream.writeStream.format("parquet").option("path", output.path(name)), output)
-    return stream.sparkSession.read.schema(stream.schema).parquet(output.path(name))
+    """Write every row exactly once to the Parquet folder ``name``, and return all that it holds.
+
+    Failed model calls are counted in the query's progress and logged; ``call_error`` is only stored.
+    """
+    spark, path = stream.sparkSession, output.path(name)
+    if CALL_ERROR in stream.columns:
+        stream = stream.observe("model_calls", *failure_counts())
+    query = _run(spark, stream.writeStream.format("parquet").option("path", path), output)
+    for progress in query.recentProgress:
+        if "model_calls" in progress.observedMetrics:
+            log_failures(progress.observedMetrics["model_calls"], path)
+    return spark.read.schema(stream.schema).parquet(path).drop(CALL_ERROR)
 
 
 def for_each_batch(stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame], object]) -> None:
@@ -26,7 +36,7 @@ def for_each_batch(stream: DataFrame, output: JobOutput, handle: Callable[[DataF
     _run(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch)), output)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, output: JobOutput) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, output: JobOutput) -> StreamingQuery:
     interval = spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = writer.option("checkpointLocation", output.path("progress")).trigger(**trigger).start()
@@ -34,3 +44,4 @@ def _run(spark: SparkSession, writer: DataStreamWriter, output: JobOutput) -> No
         query.awaitTermination()
     finally:
         query.stop()
+    return query

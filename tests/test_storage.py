@@ -33,11 +33,13 @@ def test_later_rows_replace_all_rows_of_their_key(spark, tmp_path):
 
 def test_preferred_rows_win_in_any_order_and_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "_MIN_CHANGES_TO_COMPACT", 2)
-    table = StoredTable(spark, str(tmp_path), key=["key"], prefer=[F.desc("level")])
+    table = StoredTable(spark, str(tmp_path), key=["key"], prefer=["level DESC"])
     for level in (2, 1, 3, 0):
         table.add(frame(spark, (1, level, "rising"), (2, -level, "falling")))
-    assert table.version() > 1
-    assert_rows(table.read(), [(1, 3, "rising"), (2, 0, "falling")])
+    assert [Path(path).name for path in table.obsolete_paths()] == [f"commit_no={n}" for n in (1, 2, 3)]
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(1, 3, "rising"), (2, 0, "falling")])
+    with pytest.raises(ValueError, match="is merged by"):
+        StoredTable(spark, str(tmp_path), key=["value"])
 
 
 def test_unfinished_writes_are_invisible_and_nothing_is_deleted(spark, tmp_path):

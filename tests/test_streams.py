@@ -11,7 +11,7 @@ from promptmill.plans.extraction import REVIEW_FACTS
 from promptmill.sources.tables import BATCH_BYTES_SETTING
 from promptmill.streaming.merges import FactTable
 from tests.support import expected, plain
-from tests.support.helpers import assert_rows, recording_model, records, rows_of, run_sql, running_ahead
+from tests.support.helpers import assert_rows, bracket, recording_model, records, rows_of, run_sql, running_ahead
 
 
 def by_sql(sql: str):
@@ -99,6 +99,14 @@ def test_written_drafts_are_not_paid_for_again(spark, awkward_dir, tmp_path):
     assert len(requests.value) == 4 * sum(row["review"] is not None for row in records(awkward_dir, "reviews"))
 
 
+def test_failed_calls_are_stored_and_logged_while_conversations_run_side_by_side(spark, sample_dir, tmp_path, caplog):
+    model, _ = recording_model(spark, lambda prompt: bracket("FAIL" if "?" in prompt else ""), concurrency=4)
+    replies = streams.stream_chat_replies(spark, sample_dir, str(tmp_path), model=model)
+    assert_rows(replies.select("conv_id", "seq"), [row[:2] for row in expected.stream_chat_replies(sample_dir)])
+    n_failed = spark.read.parquet(f"{tmp_path}/exchanges").where("call_error is not null and reply is null").count()
+    assert f"failed for {n_failed} of {replies.count()} rows" in caplog.text
+
+
 def test_streamed_searches_are_answered_from_near_best_reviews(spark, data_dir, tmp_path):
     job = streams.stream_question_answering
     answers = rows_of(run_in_instalments(spark, job, data_dir, ["shopper_searches"], tmp_path))

@@ -6,7 +6,7 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
-from promptmill.models.calls import Caller, CallLimits, Outcome, map_concurrently
+from promptmill.models.calls import CallLimits, Caller, Outcome, map_concurrently
 
 DEFAULT_TEMPERATURE = 0.1
 
@@ -58,7 +58,9 @@ class ChatSession:
     def __init__(
         self, model: ChatModel, temperature: float = DEFAULT_TEMPERATURE, max_tokens: int | None = None
     ):
-        self._model, self._temperature, self._max_tokens = model, temperature, max_tokens
+        self._model = model
+        self._temperature = temperature
+        self._max_tokens = max_tokens
         self._client = model.connect()
         self._caller = Caller(model.limits)
 

@@ -8,7 +8,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 
-from promptmill.models.calls import Caller, CallLimits, map_concurrently
+from promptmill.models.calls import CallLimits, Caller, map_concurrently
 
 EmbeddingClient = Callable[[Sequence[str]], ArrayLike]
 

@@ -104,7 +104,8 @@ def configured_embedder(spark: SparkSession) -> Embedder:
     if not settings.get("url"):
         log.warning("%s is not set; this is a dry run that embeds by hashing", settings.key("url"))
         return HASHING_EMBEDDER
-    dimension, batch_size = int(settings.require("dimension")), int(settings.get("batchSize", "64"))
+    dimension = int(settings.require("dimension"))
+    batch_size = int(settings.get("batchSize", "64"))
     return hosted_embedder(
         settings.endpoint(), settings.require("model"), dimension, batch_size, settings.limits()
     )
@@ -131,7 +132,8 @@ class _ServiceSettings:
         return HttpEndpoint(self.require("url"), self.get("keyVariable"), float(self.get("timeoutSeconds", "60")))
 
     def limits(self) -> CallLimits:
-        rate, slots = self.get("requestsPerSecond"), self.get("taskSlots")
+        rate = self.get("requestsPerSecond")
+        slots = self.get("taskSlots")
         return CallLimits(
             max_attempts=int(self.get("maxAttempts", "5")),
             concurrency=int(self.get("concurrency", "8")),

@@ -61,7 +61,8 @@ def hashing_embedder(dimension: int = 256) -> Embedder:
     def embed(texts: Sequence[str]) -> np.ndarray:
         words, text_of, word_of = word_occurrences(texts)
         hashes = np.frombuffer(b"".join([hashlib.md5(word.encode()).digest()[:4] for word in words]), ">u4")
-        positions, signs = hashes % dimension, np.where(hashes < 2**31, 1.0, -1.0)
+        positions = hashes % dimension
+        signs = np.where(hashes < 2**31, 1.0, -1.0)
         sums = np.bincount(text_of * dimension + positions[word_of], signs[word_of], len(texts) * dimension)
         return sums.reshape(len(texts), dimension)
 

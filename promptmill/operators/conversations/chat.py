@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
+from promptmill.operators.conversations.replay import queued_steps, replay, stored_steps
+from promptmill.operators.conversations.retention import CHAT, MemoryPolicy
+from promptmill.operators.conversations.tails import recent_exchanges
+from promptmill.operators.conversations.transcripts import pending_inputs, transcript_pages, transcript_rows
+from promptmill.operators.generation.inference import CALL_ERROR, prompt_step
 from promptmill.operators.hot_keys import lookup, totals_before
-from promptmill.operators.inference import CALL_ERROR, prompt_step
-from promptmill.operators.replay import queued_steps, replay, stored_steps
-from promptmill.operators.retention import CHAT, MemoryPolicy
-from promptmill.operators.tails import recent_exchanges
-from promptmill.operators.transcripts import pending_inputs, transcript_pages, transcript_rows
 from promptmill.sources.storage import checkpoint
 
 _SEQS_PER_BLOCK = 4096

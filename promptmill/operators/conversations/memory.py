@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
+from promptmill.operators.conversations.replay import queued_steps, replay, stored_steps
+from promptmill.operators.conversations.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryPolicy
+from promptmill.operators.conversations.tails import final_tails, history_of, tails_before, tokens_of
+from promptmill.operators.conversations.transcripts import (
+    SEGMENT,
+    page_contents,
+    transcript_pages,
+    transcript_rows,
+    within_segment,
+)
+from promptmill.operators.generation.inference import CALL_ERROR, prompt_step
+from promptmill.operators.generation.summaries import MAX_JOINED_BYTES, join_or_condense
 from promptmill.operators.hot_keys import totals_before
-from promptmill.operators.inference import CALL_ERROR, prompt_step
-from promptmill.operators.replay import queued_steps, replay, stored_steps
-from promptmill.operators.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryPolicy
-from promptmill.operators.summaries import MAX_JOINED_BYTES, join_or_condense
-from promptmill.operators.tails import final_tails, history_of, tails_before, tokens_of
-from promptmill.operators.transcripts import SEGMENT, page_contents, transcript_pages, transcript_rows, within_segment
 
 _MIN_BLOCK_ENTRIES = 512
 
@@ -100,7 +106,8 @@ def history_costs(
 
     # No entry has fewer than one token, so no policy looks back further than its budget in entries.
     reach = max(policy.budget or 0 for policy in policies.values())
-    place, block_size = F.col("entries_before"), max(_MIN_BLOCK_ENTRIES, 8 * reach)
+    place = F.col("entries_before")
+    block_size = max(_MIN_BLOCK_ENTRIES, 8 * reach)
     home = F.floor(place / block_size)
     blocks = totals.withColumn("block", F.explode(F.sequence(home, F.floor((place + reach) / block_size))))
     costs = [

@@ -88,8 +88,11 @@ class Memory:
     ):
         self._policy, self._count_tokens = policy, count_tokens
         self._answerer, self._summarizer = answerer, summarizer
-        self.entries, self._sizes = deque(entries), deque(count_tokens(entries))
-        self.summary, self.n_tokens, self.n_summary_calls = summary, sum(self._sizes), 0
+        self.entries = deque(entries)
+        self._sizes = deque(count_tokens(entries))
+        self.summary = summary
+        self.n_tokens = sum(self._sizes)
+        self.n_summary_calls = 0
         self._history: str | None = None
         self._error: str | None = None
 
@@ -118,7 +121,10 @@ class Memory:
 
     def answer(self, user_text: str | None) -> Moment:
         """Reply to an input and remember the exchange. A null input or a failed call changes nothing."""
-        history, summary, reply, prompt_tokens = self.history, self.summary, None, None
+        history = self.history
+        summary = self.summary
+        reply = None
+        prompt_tokens = None
         if user_text is not None:
             uncounted = [*self._heading(), CHAT.format(history="", input=user_text)]
             prompt_tokens = self.n_tokens + sum(self._count_tokens(uncounted))

@@ -8,8 +8,8 @@ retained tail, and only those meet per conversation.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.transcripts import SEGMENT, within_segment
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.conversations.transcripts import SEGMENT, within_segment
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)

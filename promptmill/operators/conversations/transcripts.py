@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from promptmill.functions.columns import require_columns
 from promptmill.functions.text import join_in_order
+from promptmill.operators.conversations.retention import AI_LABEL, HUMAN_LABEL
 from promptmill.operators.hot_keys import first_per_key
-from promptmill.operators.retention import AI_LABEL, HUMAN_LABEL
 
 MESSAGE_COLUMNS = ("conv_id", "turn", "role", "text")
 SEGMENT = ["conv_id", "segment"]

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.operators.conversations.transcripts import SEGMENT_TURNS
 from promptmill.operators.hot_keys import lookup
-from promptmill.operators.transcripts import SEGMENT_TURNS
 
 _ROLES = ["user", "assistant", "system"]
 _USER, _ASSISTANT, _SYSTEM = 1, 2, 3

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from promptmill.functions.columns import require_columns, require_new_columns
 from promptmill.functions.templates import render, slots
 from promptmill.models.chat import DEFAULT_TEMPERATURE, ChatModel
-from promptmill.operators.inference import generate
+from promptmill.operators.generation.inference import generate
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from promptmill.models.chat import DEFAULT_TEMPERATURE, ChatModel, ChatSession
-from promptmill.operators.prompts import prompt_column
+from promptmill.operators.generation.prompts import prompt_column
 from promptmill.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)

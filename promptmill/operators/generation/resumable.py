@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
+from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
 from promptmill.operators.hot_keys import first_per_key
-from promptmill.operators.inference import CALL_ERROR, generate, store_replies
 from promptmill.sources.storage import checkpoint_and_count
 from promptmill.sources.stored import StoredTable
 

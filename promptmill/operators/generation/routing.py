@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from promptmill.functions.templates import fill_pieces, template_pieces
 from promptmill.functions.text import join_in_order, strip
 from promptmill.models.chat import ChatModel
-from promptmill.operators.extraction import parse_structured
+from promptmill.operators.generation.extraction import parse_structured
+from promptmill.operators.generation.inference import generate
+from promptmill.operators.generation.prompts import prompt_column, render_prompts
 from promptmill.operators.hot_keys import first_per_key
-from promptmill.operators.inference import generate
-from promptmill.operators.prompts import prompt_column, render_prompts
 
 DEFAULT_ROUTE = "DEFAULT"
 ROUTING_TEMPERATURE = 0.0

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from promptmill.functions.templates import render
 from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
-from promptmill.operators.chunking import Chunking, chunk_documents
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.generation.inference import CALL_ERROR, generate, prompt_step
+from promptmill.operators.generation.text_tasks import SUMMARIZE, summarize
 from promptmill.operators.hot_keys import broadcast_if_small, range_blocks, totals_before
-from promptmill.operators.inference import CALL_ERROR, generate, prompt_step
-from promptmill.operators.text_tasks import SUMMARIZE, summarize
 from promptmill.sources.storage import checkpoint_and_count, checkpoint_and_measure
 
 MERGE_SUMMARIES = "Merge into one sentence:\n{summaries}"
@@ -77,7 +77,8 @@ def join_or_condense(
     Sizes are checked first. A key with more than ``max_bytes`` is never gathered in one place: it
     gets the summary that ``condense`` makes of all its texts, and is marked ``condensed``.
     """
-    keys, n_bytes = list(keys), F.zeroifnull(F.sum(F.octet_length(text_col)))
+    keys = list(keys)
+    n_bytes = F.zeroifnull(F.sum(F.octet_length(text_col)))
     texts, table = checkpoint_and_measure(texts.select(*keys, *order, text_col).dropna(subset=text_col), size=n_bytes)
 
     def join(fitting: DataFrame) -> DataFrame:

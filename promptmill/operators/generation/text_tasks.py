@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
-from promptmill.operators.chains import Step
-from promptmill.operators.inference import prompt_step
+from promptmill.operators.generation.chains import Step
+from promptmill.operators.generation.inference import prompt_step
 
 RESTYLE = "Rewrite in {style}: ```{text}```"
 TRANSLATE = "Put into {language}: ```{text}```"

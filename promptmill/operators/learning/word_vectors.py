@@ -19,7 +19,7 @@ from promptmill.functions.text import distinct_terms
 from promptmill.models.calls import CallLimits
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import word_occurrences
-from promptmill.operators.matrices import sum_matrices, to_matrix, to_vectors
+from promptmill.operators.retrieval.matrices import sum_matrices, to_matrix, to_vectors
 
 # Bounds vocabulary size times dimension, and so everything that is collected or broadcast here.
 MAX_MODEL_NUMBERS = 1 << 24
@@ -37,7 +37,8 @@ class _Sparse(NamedTuple):
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         product = np.zeros((self.shape[0], dense.shape[1]))
-        values, starts = self.values.astype(dense.dtype), np.searchsorted(self.rows, range(self.shape[0] + 1))
+        values = self.values.astype(dense.dtype)
+        starts = np.searchsorted(self.rows, range(self.shape[0] + 1))
         for row, (start, end) in enumerate(pairwise(starts.tolist())):
             product[row] = values[start:end] @ dense[self.columns[start:end]]
         return product
@@ -53,7 +54,8 @@ def learn_word_vectors(
     """The ``weight`` and ``vector`` of each ``word`` among the ``vocabulary_size`` most widely used ones."""
     if vocabulary_size * dimension > MAX_MODEL_NUMBERS:
         raise ValueError(f"vocabulary_size times dimension must be at most {MAX_MODEL_NUMBERS}")
-    spark, texts = texts.sparkSession, texts.select(F.col(text_col).alias("text")).dropna()
+    spark = texts.sparkSession
+    texts = texts.select(F.col(text_col).alias("text")).dropna()
     usage = texts.select(F.explode(distinct_terms(F.col("text"))).alias("word")).groupBy("word").count()
     common = usage.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
     words = common["word"].to_pylist()
@@ -73,7 +75,8 @@ def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
         raise ValueError(f"The word vectors hold more than {MAX_MODEL_NUMBERS} numbers")
     table = word_vectors.toArrow().sort_by("word")
     dimension = len(table["vector"][0]) if len(table) else 1
-    words, weights = table["word"].to_pylist(), table["weight"].to_numpy()
+    words = table["word"].to_pylist()
+    weights = table["weight"].to_numpy()
     vectors = to_matrix(table["vector"], dimension)
 
     def embed(texts: Sequence[str]) -> np.ndarray:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
-from promptmill.operators.embedding import Vectors, embed_queries, require_embedder
-from promptmill.operators.inference import prompt_step
-from promptmill.operators.search import DEFAULT_K, similarity_join
+from promptmill.operators.generation.inference import prompt_step
+from promptmill.operators.retrieval.embedding import Vectors, embed_queries, require_embedder
+from promptmill.operators.retrieval.search import DEFAULT_K, similarity_join
 
 ANSWER = "Answer from these passages:\n{context}\nQuestion: {question}"
 ANSWER_MAX_TOKENS = 128
@@ -32,11 +32,13 @@ def assemble_context(
     left out; a question with nothing kept has an empty context.
     """
     hits = hits.where(F.col("page_content").isNotNull())
-    totals, defaults = [], {"sources": F.array(), "context": F.lit("")}
+    totals = []
+    defaults = {"sources": F.array(), "context": F.lit("")}
     if max_tokens is not None:
         so_far = F.sum(tokenizer.count(F.col("page_content"))).over(Window.partitionBy(*keys).orderBy("rank"))
         hits = hits.withColumn("n_tokens", so_far).where(F.col("n_tokens") <= max_tokens)
-        totals, defaults = [F.max("n_tokens").cast("int").alias("n_tokens")], {**defaults, "n_tokens": F.lit(0)}
+        totals = [F.max("n_tokens").cast("int").alias("n_tokens")]
+        defaults = {**defaults, "n_tokens": F.lit(0)}
     ranked = F.sort_array(F.collect_list(F.struct("rank", F.struct(*source_cols).alias("source"), "page_content")))
     contexts = hits.groupBy(*keys).agg(
         ranked["source"].alias("sources"), F.array_join(ranked["page_content"], separator).alias("context"), *totals

@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.operators.centres import MAX_CENTRE_NUMBERS, fit_centres, place_in_cells, settle_centres
-from promptmill.operators.embedding import Vectors, require_comparable
-from promptmill.operators.hits import fetch_for_hits, rank_hits
 from promptmill.operators.hot_keys import top_per_key
-from promptmill.operators.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
-from promptmill.operators.scoring import TIE_WIDTH, best_pairs
-from promptmill.operators.tiles import scan_in_tiles
+from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS, fit_centres, place_in_cells, settle_centres
+from promptmill.operators.retrieval.embedding import Vectors, require_comparable
+from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
+from promptmill.operators.retrieval.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
+from promptmill.operators.retrieval.scoring import TIE_WIDTH, best_pairs
+from promptmill.operators.retrieval.tiles import scan_in_tiles
 from promptmill.sources.storage import checkpoint, checkpoint_and_count
 from promptmill.sources.stored import StoredTable
 
@@ -198,7 +198,8 @@ def _without_surplus_copies(vectors: Vectors, n_kept: int, carry: Sequence[str])
 
 
 def _summarize_cells(placed: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    sizes, lowest_scores = np.zeros(n_cells, np.int64), np.ones(n_cells)
+    sizes = np.zeros(n_cells, np.int64)
+    lowest_scores = np.ones(n_cells)
     for cell, size, lowest_score in placed.groupBy("cell").agg(F.count("*"), F.min("centre_score")).collect():
         sizes[cell], lowest_scores[cell] = size, lowest_score
     return sizes, lowest_scores

@@ -7,8 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from promptmill.operators.embedding import Vectors
-from promptmill.operators.matrices import row_dots, row_slices, sum_matrices, to_matrix, unit_rows, usable_rows
+from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.matrices import (
+    row_dots,
+    row_slices,
+    sum_matrices,
+    to_matrix,
+    unit_rows,
+    usable_rows,
+)
 from promptmill.sources.storage import checkpoint
 
 # Centres are collected and broadcast, so all of them together have at most this many elements: 16 MB.
@@ -94,7 +101,8 @@ def _measure_cells(
     vectors: Vectors, centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """In one pass: each cell's mean direction and size, and how many vectors left their previous cell."""
-    shared, dimension = vectors.frame.sparkSession.sparkContext.broadcast((centres, previous)), vectors.dimension
+    shared = vectors.frame.sparkSession.sparkContext.broadcast((centres, previous))
+    dimension = vectors.dimension
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         current, earlier = shared.value

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.models.embedders import Embedder, EmbeddingSession
-from promptmill.operators.matrices import row_dots, to_vectors, usable_rows
+from promptmill.operators.retrieval.matrices import row_dots, to_vectors, usable_rows
 from promptmill.sources.storage import checkpoint
 
 

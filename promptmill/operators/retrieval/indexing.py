@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from promptmill.functions.columns import require_columns, union_by_name
 from promptmill.models.embedders import Embedder
-from promptmill.operators.chunking import Chunking, chunk_documents
-from promptmill.operators.documents import load_documents
-from promptmill.operators.embedding import Vectors, embed_texts, require_embedder
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.corpus.documents import load_documents
 from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.retrieval.embedding import Vectors, embed_texts, require_embedder
 from promptmill.sources.storage import checkpoint_and_count, new_folder
 from promptmill.sources.stored import JobOutput, StoredTable
 
@@ -50,7 +50,9 @@ class ChunkIndex:
         chunking: Chunking = Chunking(),
     ):
         self._spark, self._path = spark, path
-        self._id_cols, self._embedder, self._chunking = list(id_cols), embedder, chunking
+        self._id_cols = list(id_cols)
+        self._embedder = embedder
+        self._chunking = chunking
         self._originals = StoredTable(spark, f"{path}/originals")
         self._opened: _Updates | None = None
 

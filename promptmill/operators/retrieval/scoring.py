@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from promptmill.functions.scores import SCORE_DECIMALS
-from promptmill.operators.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
+from promptmill.operators.retrieval.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
 PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -22,12 +22,15 @@ def score_pairs(
     queries: pa.Table, stored: pa.Table, dimension: int, choose: PairChooser
 ) -> Iterator[pa.RecordBatch]:
     """For each chosen pair, both sides' columns other than ``embedding``, and the cosine ``score``."""
-    queries, stored = usable_rows(queries, dimension), usable_rows(stored, dimension)
+    queries = usable_rows(queries, dimension)
+    stored = usable_rows(stored, dimension)
     if not len(queries) or not len(stored):
         return
     stored = stored.sort_by([(name, "ascending") for name in stored.column_names if name != "embedding"])
-    left, right = to_matrix(queries["embedding"], dimension), to_matrix(stored["embedding"], dimension)
-    left_keys, right_keys = queries.drop_columns("embedding"), stored.drop_columns("embedding")
+    left = to_matrix(queries["embedding"], dimension)
+    right = to_matrix(stored["embedding"], dimension)
+    left_keys = queries.drop_columns("embedding")
+    right_keys = stored.drop_columns("embedding")
     names = [*left_keys.column_names, *right_keys.column_names, "score"]
     for left_rows, right_rows in choose(unit_rows(left), unit_rows(right)):
         for part in row_slices(len(left_rows), dimension):
@@ -80,7 +83,8 @@ def _best_rows(queries: np.ndarray, stored: np.ndarray, stored_single: np.ndarra
 def _take_maxima(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's ``n`` largest scores, leftmost first among equals."""
     every_row = np.arange(len(scores))
-    columns, values = np.empty((len(scores), n), np.int64), np.empty((len(scores), n))
+    columns = np.empty((len(scores), n), np.int64)
+    values = np.empty((len(scores), n))
     for place in range(n):
         columns[:, place] = best = scores.argmax(axis=1)
         values[:, place] = scores[every_row, best]

@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from promptmill.functions.columns import single_row
 from promptmill.functions.scores import comparable
 from promptmill.models.embedders import Embedder
-from promptmill.operators.cells import CellIndex
-from promptmill.operators.centres import MAX_CENTRE_NUMBERS
-from promptmill.operators.chunking import Chunking, chunk_documents
-from promptmill.operators.embedding import Vectors, embed_queries, embed_texts, require_comparable, require_embedder
-from promptmill.operators.hits import fetch_for_hits, rank_hits
-from promptmill.operators.scoring import best_pairs, close_pairs
-from promptmill.operators.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.retrieval.cells import CellIndex
+from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS
+from promptmill.operators.retrieval.embedding import (
+    Vectors,
+    embed_queries,
+    embed_texts,
+    require_comparable,
+    require_embedder,
+)
+from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
+from promptmill.operators.retrieval.scoring import best_pairs, close_pairs
+from promptmill.operators.retrieval.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast
 from promptmill.sources.storage import checkpoint
 
 DEFAULT_K = 4

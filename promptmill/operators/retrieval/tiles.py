@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from promptmill.operators.embedding import Vectors
 from promptmill.operators.hot_keys import broadcast_if_small
-from promptmill.operators.scoring import PairChooser, score_pairs
+from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.scoring import PairChooser, score_pairs
 from promptmill.sources.storage import checkpoint_and_measure
 
 # Rows per side of a tile. Its matrix product then outweighs the cost of shuffling its rows.
@@ -53,7 +53,8 @@ def scan_in_tiles(
         n_tiles = n_blocks * n_shards
     tiled = rows.withColumn("_tile", F.explode(_tiles_of_row(queries.keys, index.keys)))
 
-    query_columns, stored_columns = [*queries.keys, "embedding"], [*index.keys, "embedding"]
+    query_columns = [*queries.keys, "embedding"]
+    stored_columns = [*index.keys, "embedding"]
     dimension = index.dimension
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +92,10 @@ def _size_groups(
 
 def _tiles_of_row(query_keys: Sequence[str], index_keys: Sequence[str]) -> Column:
     """Tiles are numbered ``block * n_shards + shard``: a query visits all shards, a stored row all blocks."""
-    n_blocks, n_shards = F.col("_n_blocks").cast("bigint"), F.col("_n_shards").cast("bigint")
-    block, shard = F.pmod(F.xxhash64(*query_keys), n_blocks), F.pmod(F.xxhash64(*index_keys), n_shards)
+    n_blocks = F.col("_n_blocks").cast("bigint")
+    n_shards = F.col("_n_shards").cast("bigint")
+    block = F.pmod(F.xxhash64(*query_keys), n_blocks)
+    shard = F.pmod(F.xxhash64(*index_keys), n_shards)
     across_shards = F.sequence(block * n_shards, (block + 1) * n_shards - 1)
     across_blocks = F.sequence(shard, n_blocks * n_shards - 1, n_shards)
     return F.when(F.col("_is_query"), across_shards).otherwise(across_blocks)

@@ -5,14 +5,20 @@ from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
 from promptmill.models.offline import DIGEST_MODEL
-from promptmill.operators.chains import Step, linear_chain, named_chain, trace_chain
-from promptmill.operators.chunking import Chunking, chunk_documents
-from promptmill.operators.documents import load_documents
-from promptmill.operators.inference import CALL_ERROR, generate, store_replies
-from promptmill.operators.prompts import render_prompts
-from promptmill.operators.sampling import sample_rows
-from promptmill.operators.summaries import MAX_JOINED_BYTES, condense, join_or_condense, summarize_documents
-from promptmill.operators.text_tasks import TRANSLATE, detect_language, draft_followup, followup_steps, summarize
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.corpus.documents import load_documents
+from promptmill.operators.corpus.sampling import sample_rows
+from promptmill.operators.generation.chains import Step, linear_chain, named_chain, trace_chain
+from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
+from promptmill.operators.generation.prompts import render_prompts
+from promptmill.operators.generation.summaries import MAX_JOINED_BYTES, condense, join_or_condense, summarize_documents
+from promptmill.operators.generation.text_tasks import (
+    TRANSLATE,
+    detect_language,
+    draft_followup,
+    followup_steps,
+    summarize,
+)
 from promptmill.plans.corpus import review_texts
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
@@ -131,7 +137,8 @@ def ticket_followups(
     ``max_thread_bytes`` is first condensed in parts, so no ticket is too large to be answered.
     """
     columns = ["ticket_id", "sent_at", "message_id", "wanted_language", "text"]
-    messages, order = read_table(spark, data_dir, "support_messages", *columns), ["sent_at", "message_id"]
+    messages = read_table(spark, data_dir, "support_messages", *columns)
+    order = ["sent_at", "message_id"]
     stated = F.when(F.col("wanted_language").isNotNull(), F.struct(*order, "wanted_language"))
     tickets = messages.groupBy("ticket_id").agg(F.max(stated)["wanted_language"].alias("recorded"))
     threads = join_or_condense(messages.distinct(), ["ticket_id"], order, "text", model, max_thread_bytes)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from promptmill.functions.columns import union_by_name
 from promptmill.functions.text import word_count
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer, installed_subword_tokenizer
-from promptmill.operators import chunking as chunk_ops
-from promptmill.operators import documents
-from promptmill.operators.chunking import Chunking, chunk_documents
-from promptmill.operators.sampling import limit_rows, sample_rows
+from promptmill.operators.corpus import chunking as chunk_ops, documents
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.corpus.sampling import limit_rows, sample_rows
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
@@ -47,7 +46,8 @@ def load_and_chunk_reviews(
     """Cut every review into chunks of at most 3000 characters, and store them as ``chunks``."""
     reviews = review_texts(spark, data_dir, "title").withColumnRenamed("title", "product")
     chunks = chunk_documents(reviews, chunking).select("review_id", "chunk_no", "product", "page_content")
-    written, table = Observation(), JobOutput(spark, output_dir).table("chunks")
+    written = Observation()
+    table = JobOutput(spark, output_dir).table("chunks")
     stored = table.replace(chunks.observe(written, F.count("*").alias("n_chunks")))
     log.info("Stored %d chunks in %s", written.get["n_chunks"], table.path)
     return stored

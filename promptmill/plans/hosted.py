@@ -12,9 +12,9 @@ from promptmill.functions.templates import render
 from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.hosted import configured_chat_model, configured_embedder
-from promptmill.operators.resumable import ReplyTable
-from promptmill.operators.search import DEFAULT_K
-from promptmill.operators.text_tasks import RESTYLE, SUMMARIZE, TRANSLATE
+from promptmill.operators.generation.resumable import ReplyTable
+from promptmill.operators.generation.text_tasks import RESTYLE, SUMMARIZE, TRANSLATE
+from promptmill.operators.retrieval.search import DEFAULT_K
 from promptmill.plans.prompting import CUSTOMER_STYLE
 from promptmill.plans.text_search import search_standing_questions
 from promptmill.sources.stored import JobOutput

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.operators.classifier import TextClassifier
-from promptmill.operators.routing import DEFAULT_ROUTE
-from promptmill.operators.search import DEFAULT_K
-from promptmill.operators.word_vectors import learn_word_vectors, word_vector_embedder
+from promptmill.operators.generation.routing import DEFAULT_ROUTE
+from promptmill.operators.learning.classifier import TextClassifier
+from promptmill.operators.learning.word_vectors import learn_word_vectors, word_vector_embedder
+from promptmill.operators.retrieval.search import DEFAULT_K
 from promptmill.plans.text_search import search_standing_questions
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from promptmill.models.chat import ChatModel
 from promptmill.models.offline import DIGEST_MODEL
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer, installed_subword_tokenizer
-from promptmill.operators import memory, transcripts
-from promptmill.operators.inference import store_replies
-from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.validation import check_conversations, label_messages
+from promptmill.operators.conversations import memory, transcripts
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.conversations.validation import check_conversations, label_messages
+from promptmill.operators.generation.inference import store_replies
 from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table
@@ -146,7 +146,8 @@ def memory_policy_cost(spark: SparkSession, data_dir: str, *, tokenizer: Tokeniz
 
 def validate_conversations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find each conversation's first fault, and store the ``valid`` and the ``broken`` ones apart."""
-    messages, output = read_table(spark, data_dir, "chat_messages"), JobOutput(spark, output_dir)
+    messages = read_table(spark, data_dir, "chat_messages")
+    output = JobOutput(spark, output_dir)
     verdicts = output.table("verdicts").replace(check_conversations(messages))
     labelled = checkpoint(label_messages(messages, verdicts))
     output.table("valid").replace(labelled.where(F.col("problem").isNull()).select(messages.columns))

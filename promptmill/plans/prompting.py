@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from promptmill.models.chat import DEFAULT_TEMPERATURE, ChatModel
 from promptmill.models.offline import DIGEST_MODEL, UNRELIABLE_DIGEST_MODEL
-from promptmill.operators import prompts
-from promptmill.operators.inference import CALL_ERROR, generate, store_replies
-from promptmill.operators.text_tasks import detect_language, restyle, translate
+from promptmill.operators.generation import prompts
+from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
+from promptmill.operators.generation.text_tasks import detect_language, restyle, translate
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from promptmill.models.chat import ChatModel
 from promptmill.models.offline import DIGEST_MODEL
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
-from promptmill.operators import routing
-from promptmill.operators.inference import CALL_ERROR, store_replies
-from promptmill.operators.routing import Routes
+from promptmill.operators.generation import routing
+from promptmill.operators.generation.inference import CALL_ERROR, store_replies
+from promptmill.operators.generation.routing import Routes
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
@@ -92,5 +92,6 @@ def _reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_decisions(spark: SparkSession, data_dir: str, routes: Routes, *columns: str) -> DataFrame:
-    questions, log = _questions(spark, data_dir, *columns), _reply_log(spark, data_dir)
+    questions = _questions(spark, data_dir, *columns)
+    log = _reply_log(spark, data_dir)
     return routing.classify_routes_from_log(questions, "question_id", "question", routes, log)

@@ -10,16 +10,16 @@ from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
-from promptmill.operators.answering import answer_from_context, assemble_context
-from promptmill.operators.approximate import DEFAULT_RECALL, ApproximateSearch
-from promptmill.operators.cells import CellIndex
-from promptmill.operators.chains import named_chain
-from promptmill.operators.embedding import Vectors
-from promptmill.operators.inference import CALL_ERROR, store_replies
-from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.search import DEFAULT_K
-from promptmill.operators.text_tasks import followup_steps
-from promptmill.operators.transcripts import MESSAGE_COLUMNS
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.conversations.transcripts import MESSAGE_COLUMNS
+from promptmill.operators.generation.chains import named_chain
+from promptmill.operators.generation.inference import CALL_ERROR, store_replies
+from promptmill.operators.generation.text_tasks import followup_steps
+from promptmill.operators.retrieval.answering import answer_from_context, assemble_context
+from promptmill.operators.retrieval.approximate import DEFAULT_RECALL, ApproximateSearch
+from promptmill.operators.retrieval.cells import CellIndex
+from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.search import DEFAULT_K
 from promptmill.plans.corpus import review_texts
 from promptmill.plans.extraction import REVIEW_FACTS
 from promptmill.plans.memory import SUMMARY_TAIL_TOKENS, TOKEN_BUDGET, WINDOW_EXCHANGES, read_messages
@@ -117,7 +117,8 @@ def stream_chat_replies(
     k: int = WINDOW_EXCHANGES,
 ) -> DataFrame:
     """Answer chat inputs as they arrive, each from the last exchanges, starting from the stored history."""
-    output, policy = JobOutput(spark, output_dir), MemoryPolicy.window(k)
+    output = JobOutput(spark, output_dir)
+    policy = MemoryPolicy.window(k)
     start = output.table("starting_memories")
     if not start.exists():
         start.replace(starting_entries(read_messages(spark, data_dir), policy))
@@ -192,10 +193,12 @@ def stream_question_answering(
     output = JobOutput(spark, output_dir)
     index = CellIndex.load(spark, output.path("cell_index"), ["review_id"], SERVICE_DIMENSION)
     if index is None:
-        vectors, texts = review_vectors(spark, data_dir), review_texts(spark, data_dir).dropna(subset=["page_content"])
+        vectors = review_vectors(spark, data_dir)
+        texts = review_texts(spark, data_dir).dropna(subset=["page_content"])
         with_text = vectors.with_frame(checkpoint(vectors.frame.join(texts, "review_id")))
         index = CellIndex.build(with_text, output.path("cell_index"), max_k=k, carry=["page_content"])
-    searcher, table = ApproximateSearch(index, k, target_recall), output.table("answers", key=["search_id"])
+    searcher = ApproximateSearch(index, k, target_recall)
+    table = output.table("answers", key=["search_id"])
 
     def answer(batch: DataFrame) -> None:
         hits = searcher.join(Vectors(batch, ["search_id"], SERVICE_DIMENSION), carry=["page_content"])

@@ -9,14 +9,14 @@ from promptmill.functions.columns import union_by_name
 from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
-from promptmill.operators.answering import retrieval_qa
-from promptmill.operators.chunking import Chunking
-from promptmill.operators.containment import count_containing
-from promptmill.operators.embedding import embed_queries, embed_texts
-from promptmill.operators.hits import fetch_for_hits
-from promptmill.operators.indexing import ChunkIndex, Source, index_tables
-from promptmill.operators.inference import CALL_ERROR, store_replies
-from promptmill.operators.search import DEFAULT_K, search_documents, similarity_join, similarity_search
+from promptmill.operators.corpus.chunking import Chunking
+from promptmill.operators.generation.inference import CALL_ERROR, store_replies
+from promptmill.operators.retrieval.answering import retrieval_qa
+from promptmill.operators.retrieval.containment import count_containing
+from promptmill.operators.retrieval.embedding import embed_queries, embed_texts
+from promptmill.operators.retrieval.hits import fetch_for_hits
+from promptmill.operators.retrieval.indexing import ChunkIndex, Source, index_tables
+from promptmill.operators.retrieval.search import DEFAULT_K, search_documents, similarity_join, similarity_search
 from promptmill.plans.corpus import review_texts
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
@@ -173,7 +173,8 @@ def chunk_size_recall(
     k: int = DEFAULT_K,
 ) -> DataFrame:
     """Compare chunk sizes by how often search finds the documents that really contain a passage."""
-    docs, items = _documents(spark, data_dir), _passages(spark, data_dir)
+    docs = _documents(spark, data_dir)
+    items = _passages(spark, data_dir)
     passages = embed_queries(items, ["item_id"], "text", embedder)
     searches = [
         search_documents(passages, docs, ["doc_id"], embedder, Chunking(size), k).withColumn("chunk_size", F.lit(size))

@@ -73,7 +73,9 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only keys that changed since the snapshot are ranked."""
-        (snapshot, changes), key, prefer = self._load_live(), self._rule["key"], self._rule["prefer"]
+        snapshot, changes = self._load_live()
+        key = self._rule["key"]
+        prefer = self._rule["prefer"]
         if changes is None or not key:
             return _union(snapshot, changes).drop(_COMMIT)
         changed_keys = changes.select(key)
@@ -91,7 +93,8 @@ class StoredTable:
 
     def obsolete_paths(self) -> list[str]:
         """The folders from before the latest snapshot, which no new reader will open."""
-        latest, folders = self.version() or 0, (self._snapshots, self._changes)
+        latest = self.version() or 0
+        folders = (self._snapshots, self._changes)
         return [f"{folder.path}/{_name(n)}" for folder in folders for n in _numbers(folder) if n < latest]
 
     def _commit(self, folder: Folder, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

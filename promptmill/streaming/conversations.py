@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
-from promptmill.operators.retention import ChatTools, MemoryPolicy
-from promptmill.operators.tails import final_tails
-from promptmill.operators.transcripts import MESSAGE_COLUMNS, transcript_rows
+from promptmill.operators.conversations.retention import ChatTools, MemoryPolicy
+from promptmill.operators.conversations.tails import final_tails
+from promptmill.operators.conversations.transcripts import MESSAGE_COLUMNS, transcript_rows
 from promptmill.streaming.ordering import apply_in_order
 
 
@@ -25,7 +25,8 @@ def stream_memory(messages: DataFrame, policy: MemoryPolicy, forget_after: timed
     if forget_after is None:
         sent_at, max_pause = F.lit(0).cast("bigint"), math.inf
     else:
-        sent_at, max_pause = F.unix_micros("sent_at"), forget_after // timedelta(microseconds=1)
+        sent_at = F.unix_micros("sent_at")
+        max_pause = forget_after // timedelta(microseconds=1)
     rows = messages.select(*MESSAGE_COLUMNS, sent_at.alias("sent_at"))
     resume = partial(_Listener, tools, max_pause)
     return apply_in_order(rows, resume, _Listener.SAVED, _Listener.RESULT, tools.concurrency)
@@ -68,8 +69,12 @@ class _Listener:
         asked_at: int | None = None,
         replied_at: int | None = None,
     ):
-        self._tools, self._max_pause, self._memory = tools, max_pause, tools.new_memory(entries, summary)
-        self._open_input, self._asked_at, self._replied_at = open_input, asked_at, replied_at
+        self._tools = tools
+        self._max_pause = max_pause
+        self._memory = tools.new_memory(entries, summary)
+        self._open_input = open_input
+        self._asked_at = asked_at
+        self._replied_at = replied_at
 
     def apply(self, role: str | None, text: str | None, sent_at: int) -> tuple | None:
         user_text, asked_at = self._open_input, self._asked_at
@@ -93,7 +98,8 @@ class _Responder:
     RESULT = "input string, history string, reply string, call_error string"
 
     def __init__(self, tools: ChatTools, entries: Sequence[str] = (), summary: str | None = None):
-        self._tools, self._memory = tools, tools.new_memory(entries, summary)
+        self._tools = tools
+        self._memory = tools.new_memory(entries, summary)
 
     def apply(self, user_text: str | None, start: Sequence[str] | None) -> tuple:
         if start is not None:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promptmill.functions.text import join_in_order
-from promptmill.operators.extraction import parse_structured
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.conversations.transcripts import SEGMENT_TURNS
+from promptmill.operators.generation.extraction import parse_structured
 from promptmill.operators.hot_keys import broadcast_if_small, first_per_key
-from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.transcripts import SEGMENT_TURNS
 from promptmill.sources.storage import checkpoint, checkpoint_and_measure
 from promptmill.sources.stored import StoredTable
 from promptmill.streaming.conversations import stream_memory

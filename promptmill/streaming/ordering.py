@@ -41,7 +41,8 @@ def apply_in_order(
     Results start with the ``conv_id`` and position of the row that gave them. A task works on up to
     ``concurrency`` conversations at once.
     """
-    columns, output = rows.columns, StructType([*rows.schema[:2], *StructType.fromDDL(result_schema)])
+    columns = rows.columns
+    output = StructType([*rows.schema[:2], *StructType.fromDDL(result_schema)])
     state_schema = (
         "conversations array<struct<conv_id bigint, next_position bigint, "
         f"waiting array<{rows.schema[1:].simpleString()}>, saved struct<{saved_schema}>>>"
@@ -69,7 +70,9 @@ class _Sequencer:
     """Holds a conversation's rows back until it is their turn. A row starts with its position."""
 
     def __init__(self, conv_id: int, next_position: int, waiting: Iterable[tuple], conversation: Conversation):
-        self._conv_id, self._next_position, self._conversation = conv_id, next_position, conversation
+        self._conv_id = conv_id
+        self._next_position = next_position
+        self._conversation = conversation
         self._waiting = {row[0]: row for row in waiting}
 
     def receive(self, row: tuple) -> None:

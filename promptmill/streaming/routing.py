@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.operators.generation.routing import Routes, parse_routes
 from promptmill.operators.hot_keys import first_per_key
-from promptmill.operators.routing import Routes, parse_routes
 from promptmill.sources.stored import StoredTable
 
 
@@ -22,7 +22,8 @@ def timely_replies(
     replies = replies.where(F.col("reply").isNotNull()).withColumnRenamed("question_id", "answers")
     if max_lateness is not None:
         delay = f"{int(max_lateness.total_seconds())} seconds"
-        questions, replies = questions.withWatermark("asked_at", delay), replies.withWatermark("received_at", delay)
+        questions = questions.withWatermark("asked_at", delay)
+        replies = replies.withWatermark("received_at", delay)
     deadline = F.col("asked_at") + F.lit(timeout)
     timely = (F.col("answers") == F.col("question_id")) & F.col("received_at").between(F.col("asked_at"), deadline)
     matched = questions.join(replies, timely).select("question_id", "question", "attempt", "reply")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from promptmill.operators.inference import CALL_ERROR, failure_counts, log_failures
+from promptmill.operators.generation.inference import CALL_ERROR, failure_counts, log_failures
 from promptmill.sources.stored import JobOutput
 
 INTERVAL_SETTING = "spark.promptmill.stream.interval"

@@ -3,7 +3,7 @@
 import pytest
 
 from promptmill.models.offline import DIGEST_MODEL
-from promptmill.operators.chains import Step, linear_chain, named_chain
+from promptmill.operators.generation.chains import Step, linear_chain, named_chain
 from promptmill.plans import chains
 from tests.support.helpers import assert_rows, recording_model
 

@@ -20,7 +20,7 @@ from promptmill.models.hosted import (
     hosted_chat_model,
     hosted_embedder,
 )
-from promptmill.operators.chains import Step, named_chain
+from promptmill.operators.generation.chains import Step, named_chain
 from promptmill.plans import hosted, hosted_sql
 from tests.support import expected, plain
 from tests.support.helpers import assert_rows, recording_model, rows_of, run_sql

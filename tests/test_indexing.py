@@ -8,9 +8,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from promptmill.models.offline import HASHING_EMBEDDER, hashing_embedder
-from promptmill.operators.embedding import embed_texts
-from promptmill.operators.indexing import ChunkIndex, Source, build_index, index_tables
-from promptmill.operators.search import similarity_search
+from promptmill.operators.retrieval.embedding import embed_texts
+from promptmill.operators.retrieval.indexing import ChunkIndex, Source, build_index, index_tables
+from promptmill.operators.retrieval.search import similarity_search
 from promptmill.plans import text_search
 from tests.support import plain
 from tests.support.helpers import assert_rows, bracket, files_under, recording_embedder, recording_model

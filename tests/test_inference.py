@@ -4,11 +4,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from promptmill.operators.chunking import Chunking
-from promptmill.operators.inference import generate, store_replies
-from promptmill.operators.resumable import ReplyTable
-from promptmill.operators.summaries import condense, join_or_condense, summarize_documents
-from promptmill.operators.text_tasks import detect_language
+from promptmill.operators.corpus.chunking import Chunking
+from promptmill.operators.generation.inference import generate, store_replies
+from promptmill.operators.generation.resumable import ReplyTable
+from promptmill.operators.generation.summaries import condense, join_or_condense, summarize_documents
+from promptmill.operators.generation.text_tasks import detect_language
 from promptmill.plans import extraction, prompting
 from promptmill.sources.stored import StoredTable
 from tests.support import plain

@@ -7,9 +7,9 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from promptmill.operators import classifier
-from promptmill.operators.classifier import TextClassifier
-from promptmill.operators.word_vectors import learn_word_vectors, word_vector_embedder
+from promptmill.operators.learning import classifier
+from promptmill.operators.learning.classifier import TextClassifier
+from promptmill.operators.learning.word_vectors import learn_word_vectors, word_vector_embedder
 from promptmill.plans import learning
 from tests.support import plain
 from tests.support.helpers import assert_rows, records, rows_of

@@ -2,10 +2,10 @@
 
 import pytest
 
-from promptmill.operators import transcripts
-from promptmill.operators.conversation import converse
-from promptmill.operators.memory import history_at_turn, summary_memory, token_memory, window_memory
-from promptmill.operators.retention import MemoryPolicy
+from promptmill.operators.conversations import transcripts
+from promptmill.operators.conversations.chat import converse
+from promptmill.operators.conversations.memory import history_at_turn, summary_memory, token_memory, window_memory
+from promptmill.operators.conversations.retention import MemoryPolicy
 from promptmill.plans import chat, chat_sql, memory, memory_sql
 from promptmill.sources.stored import JobOutput
 from tests.support import expected

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
-from promptmill.operators.chains import named_chain
-from promptmill.operators.chunking import chunk_documents
-from promptmill.operators.conversation import converse
-from promptmill.operators.embedding import embed_texts
+from promptmill.operators.conversations.chat import converse
+from promptmill.operators.conversations.memory import history_at_turn
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.corpus.chunking import chunk_documents
+from promptmill.operators.generation.chains import named_chain
+from promptmill.operators.generation.text_tasks import followup_steps
 from promptmill.operators.hot_keys import lookup, range_blocks, totals_before
-from promptmill.operators.memory import history_at_turn
-from promptmill.operators.retention import MemoryPolicy
-from promptmill.operators.text_tasks import followup_steps
+from promptmill.operators.retrieval.embedding import embed_texts
 from promptmill.plans import corpus, extraction, memory, prompting, routing, text_search, vector_search
 from promptmill.sources.tables import read_table
 from tests.support.helpers import plan_of

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmill.functions.templates import slots
-from promptmill.operators.prompts import build_requests, render_prompts
+from promptmill.operators.generation.prompts import build_requests, render_prompts
 from promptmill.plans import prompting
 from tests.support.helpers import assert_rows, records
 

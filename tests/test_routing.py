@@ -2,8 +2,8 @@
 
 import pytest
 
-from promptmill.operators import routing
-from promptmill.operators.routing import Routes, route_catalog, routed_chain
+from promptmill.operators.generation import routing
+from promptmill.operators.generation.routing import Routes, route_catalog, routed_chain
 from tests.support.helpers import assert_rows, recording_model
 
 SUBJECTS = [("physics", "Forces", "P {input}"), ("History", "The past", "H {{{input}}}")]

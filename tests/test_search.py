@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from promptmill.operators import hot_keys, search
-from promptmill.operators.approximate import ApproximateSearch, related_rows
-from promptmill.operators.cells import CellIndex
-from promptmill.operators.embedding import Vectors
-from promptmill.operators.hits import rank_hits
-from promptmill.operators.scoring import best_pairs
-from promptmill.operators.tiles import scan_in_tiles
+from promptmill.operators import hot_keys
+from promptmill.operators.retrieval import search
+from promptmill.operators.retrieval.approximate import ApproximateSearch, related_rows
+from promptmill.operators.retrieval.cells import CellIndex
+from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.hits import rank_hits
+from promptmill.operators.retrieval.scoring import best_pairs
+from promptmill.operators.retrieval.tiles import scan_in_tiles
 from promptmill.plans import text_search, vector_search, vector_search_sql
 from promptmill.plans.vector_search import review_vectors, service_vectors
 from promptmill.sources.stored import StoredTable
@@ -118,7 +119,7 @@ def test_many_centres_are_fitted_by_spark_as_well_as_few_are_locally(spark, samp
         return CellIndex.build(review_vectors(spark, sample_dir)).vectors.frame.agg(F.avg("centre_score")).first()[0]
 
     fitted_locally = mean_fit()
-    monkeypatch.setattr("promptmill.operators.centres._SEED_SAMPLE", 10)
+    monkeypatch.setattr("promptmill.operators.retrieval.centres._SEED_SAMPLE", 10)
     assert mean_fit() == pytest.approx(fitted_locally, abs=0.03)
 
 

@@ -35,13 +35,14 @@ def fit_centres(vectors: Vectors, n_cells: int) -> np.ndarray:
     """
     if not 0 < n_cells * vectors.dimension <= MAX_CENTRE_NUMBERS:
         raise ValueError(f"n_cells must be between 1 and {MAX_CENTRE_NUMBERS // vectors.dimension}")
-    drawn = to_matrix(vectors.collect_sample(max(_SEED_SAMPLE, 2 * n_cells))["embedding"], vectors.dimension)
+    sample = vectors.collect_sample(max(_SEED_SAMPLE, 2 * n_cells), "centres")
+    drawn = to_matrix(sample["embedding"], vectors.dimension)
     # Copies count once here, or a much repeated vector would claim many of the centres.
     seeds = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
     centres = seeds[:n_cells] if len(seeds) else np.eye(1, vectors.dimension)
     larger_sample = None
     if n_cells * _SAMPLE_PER_CELL > _SEED_SAMPLE:
-        larger_sample = vectors.with_frame(checkpoint(vectors.sample(2 * _SAMPLE_PER_CELL * n_cells)))
+        larger_sample = vectors.with_frame(checkpoint(vectors.sample(2 * _SAMPLE_PER_CELL * n_cells, "centres")))
     for _ in range(_SAMPLE_PASSES):
         if larger_sample is None:
             means = unit_rows(_sum_by_cell(seeds, nearest_centre(seeds, centres), len(centres)))

@@ -47,16 +47,17 @@ class Vectors:
     def with_frame(self, frame: DataFrame) -> Self:
         return replace(self, frame=frame)
 
-    def sample(self, n: int) -> DataFrame:
-        """About ``n`` of the ``rows``, chosen by a hash of their keys."""
-        return self.rows().where(self._lot() < n)
+    def sample(self, n: int, purpose: str) -> DataFrame:
+        """About ``n`` of the ``rows``, chosen by a hash. Samples for different purposes are independent."""
+        return self.rows().where(self._lot(purpose) < n)
 
-    def collect_sample(self, n: int) -> pa.Table:
+    def collect_sample(self, n: int, purpose: str) -> pa.Table:
         """The usable ones among at most ``n`` sampled rows."""
-        return usable_rows(self.sample(2 * n).orderBy(self._lot(), *self.keys).limit(n).toArrow(), self.dimension)
+        drawn = self.sample(2 * n, purpose).orderBy(self._lot(purpose), *self.keys).limit(n)
+        return usable_rows(drawn.toArrow(), self.dimension)
 
-    def _lot(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), max(1, self.n_rows))
+    def _lot(self, purpose: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(purpose), *self.keys), max(1, self.n_rows))
 
 
 def embed_texts(frame: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:

@@ -105,15 +105,27 @@ def test_related_reviews_are_near_best_and_never_the_review_itself(spark, data_d
     assert recall_of(rows_of(vector_search.approx_related_reviews(spark, data_dir)), ranking) >= 0.9
 
 
-def test_tuning_holds_the_recall_on_vectors_without_clusters(spark):
+def test_tuning_holds_the_recall_without_clusters_and_after_a_batch_of_easy_copies(spark):
     queries, stored = np.split(np.random.default_rng(1).standard_normal((4000, 32), np.float32), 2)
+    stored[:4] = stored[0]
     searcher = ApproximateSearch(CellIndex.build(vectors_of(spark, "doc", stored)))
+    searcher.join(vectors_of(spark, "query", [stored[0]] * 1100))
     hits = rows_of(searcher.join(vectors_of(spark, "query", queries)))
     ranking = plain.nearest(dict(enumerate(queries.tolist())), dict(enumerate(stored.tolist())), 32, None)
-    assert searcher.n_sampled < len(queries)
+    assert searcher.n_sampled == 2 * 1024
     assert recall_of(hits, ranking) >= 0.95
 
 
+def test_a_table_that_searches_itself_is_not_tuned_on_its_centres(spark, monkeypatch):
+    monkeypatch.setattr("promptmill.operators.retrieval.approximate._TUNING_QUERIES", 300)
+    matrix = np.random.default_rng(4).standard_normal((1500, 32), np.float32)
+    others = vectors_of(spark, "other", matrix)
+    searcher = ApproximateSearch(CellIndex.build(others, n_cells=300), target_recall=0.6)
+    hits = rows_of(searcher.join(vectors_of(spark, "id", matrix)))
+    by_id = dict(enumerate(matrix.tolist()))
+    assert recall_of(hits, plain.nearest(by_id, by_id, 32, None)) == pytest.approx(searcher.estimated_recall, abs=0.03)
+
+
 def test_many_centres_are_fitted_by_spark_as_well_as_few_are_locally(spark, sample_dir, monkeypatch):
     def mean_fit() -> float:
         return CellIndex.build(review_vectors(spark, sample_dir)).vectors.frame.agg(F.avg("centre_score")).first()[0]

@@ -22,6 +22,7 @@ SEGMENT_TURNS = 1024
 
 
 def within_segment() -> WindowSpec:
+    """The turns of one conversation's segment, in order."""
     return Window.partitionBy(SEGMENT).orderBy("turn")
 
 

@@ -36,6 +36,7 @@ SUMMARY_TAIL_TOKENS = 25
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message log, without its timestamps."""
     return read_table(spark, data_dir, "chat_messages", *transcripts.MESSAGE_COLUMNS)
 
 

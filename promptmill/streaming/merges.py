@@ -71,6 +71,7 @@ class FactTable:
         return self._facts.read()
 
     def quarantined(self) -> DataFrame:
+        """Each unreadable ``reply`` once, with its ``parse_error``."""
         return self._quarantine.read()
 
 

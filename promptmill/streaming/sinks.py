@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promptmill.operators.generation.inference import CALL_ERROR, failure_counts, log_failures
+from promptmill.sources.storage import Folder
 from promptmill.sources.stored import JobOutput
 
 INTERVAL_SETTING = "spark.promptmill.stream.interval"
@@ -32,8 +33,14 @@ def append_to_files(stream: DataFrame, output: JobOutput, name: str) -> DataFram
 
 
 def for_each_batch(stream: DataFrame, output: JobOutput, handle: Callable[[DataFrame], object]) -> None:
-    """Pass every batch to ``handle``. A batch can come again after a stop, and must then change nothing."""
-    _run(stream.sparkSession, stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch)), output)
+    """Pass every batch to ``handle``. A batch can come again after a stop, and must then change nothing.
+
+    If no file has arrived yet, ``handle`` gets an empty batch, so that its tables exist afterwards.
+    """
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch)), output)
+    if not Folder(spark, output.path("progress/commits")).names():
+        handle(spark.createDataFrame([], stream.schema))
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: JobOutput) -> StreamingQuery:

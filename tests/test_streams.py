@@ -6,10 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.hot_keys import first_per_key
 from promptmill.plans import streams, streams_sql
 from promptmill.plans.extraction import REVIEW_FACTS
-from promptmill.sources.tables import BATCH_BYTES_SETTING
+from promptmill.sources.stored import JobOutput
+from promptmill.sources.tables import BATCH_BYTES_SETTING, stream_table
+from promptmill.streaming.conversations import stream_memory
 from promptmill.streaming.merges import FactTable
+from promptmill.streaming.sinks import append_to_files
 from tests.support import expected, plain
 from tests.support.helpers import assert_rows, bracket, recording_model, records, rows_of, run_sql, running_ahead
 
@@ -33,15 +38,20 @@ JOBS = {
 }
 
 
-def run_in_instalments(spark, job, source_dir: str, streamed: list[str], folder: Path):
-    """Deliver a third of the rows, stop before that batch is acknowledged, then deliver the rest file by file."""
-    data, output = folder / "data", folder / "output"
+def inbox(source_dir: str, streamed: list[str], data: Path) -> Path:
+    """The tables of ``source_dir``, except that the ``streamed`` ones are still empty folders."""
     data.mkdir()
     for path in Path(source_dir).glob("*.parquet"):
         if path.stem in streamed:
             (data / path.name).mkdir()
         else:
             (data / path.name).symlink_to(path)
+    return data
+
+
+def run_in_instalments(spark, job, source_dir: str, streamed: list[str], folder: Path):
+    """Deliver a third of the rows, stop before that batch is acknowledged, then deliver the rest file by file."""
+    data, output = inbox(source_dir, streamed, folder / "data"), folder / "output"
 
     def deliver(part: int) -> None:
         for name in streamed:
@@ -86,6 +96,20 @@ def test_result_survives_disorder_restart_and_replay(in_instalments, awkward_dir
     assert_rows(in_instalments(job), JOBS[job][1](awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job", [streams.stream_buffer_memory, streams.stream_window_memory, streams.stream_route_dispatch]
+)
+def test_a_stream_can_start_before_its_first_file(spark, awkward_dir, tmp_path, job):
+    assert job(spark, str(inbox(awkward_dir, JOBS[job][0], tmp_path / "data"))).isEmpty()
+
+
+def test_the_whole_transcript_can_also_be_kept_in_state(spark, sample_dir):
+    messages = stream_table(spark, sample_dir, "chat_messages", "conv_id", "turn", "role", "text")
+    emitted = append_to_files(stream_memory(messages, MemoryPolicy.buffer()), JobOutput(spark), "memories")
+    latest = first_per_key(emitted, ["conv_id"], [emitted.turn.desc()]).select("conv_id", "turn", "history")
+    assert_rows(latest, run_sql(sample_dir, streams_sql.CURRENT_TRANSCRIPTS)[1])
+
+
 def test_each_unreadable_reply_is_quarantined_once(spark, awkward_dir, tmp_path):
     run_in_instalments(spark, streams.stream_fact_extraction, awkward_dir, ["extraction_replies"], tmp_path)
     table = FactTable(spark, f"{tmp_path}/output/facts", f"{tmp_path}/output/quarantine", "review_id", REVIEW_FACTS)

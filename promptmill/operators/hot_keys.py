@@ -19,6 +19,16 @@ def broadcast_if_small(narrow: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(narrow) if most_rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def partition_for_heavy_work(frame: DataFrame, keys: Sequence[Column | str], min_tasks: int = 1) -> DataFrame:
+    """Shuffle by ``keys`` into a fixed number of tasks, at least one per core.
+
+    Spark otherwise merges partitions by their bytes, which leaves cores idle if rows are costly to work on.
+    """
+    spark = frame.sparkSession
+    n_tasks = max(min_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return frame.repartition(n_tasks, *keys)
+
+
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank_col: str = "rank"
 ) -> DataFrame:

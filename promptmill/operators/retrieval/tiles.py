@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from promptmill.operators.hot_keys import broadcast_if_small
+from promptmill.operators.hot_keys import broadcast_if_small, partition_for_heavy_work
 from promptmill.operators.retrieval.embedding import Vectors
 from promptmill.operators.retrieval.scoring import PairChooser, score_pairs
 from promptmill.sources.storage import checkpoint_and_measure
@@ -63,10 +63,9 @@ def scan_in_tiles(
         shard = tile.select(stored_columns).filter(pc.invert(tile["_is_query"]))
         yield from score_pairs(block, shard, dimension, choose)
 
-    # Tiles are small in bytes but heavy to compute, so Spark must not merge them into fewer tasks.
     # Spare tasks keep hashing from putting several full tiles into the same one.
-    n_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(4 * n_tiles, _MAX_TASKS))
-    tiles = tiled.drop("_n_blocks", "_n_shards").repartition(n_tasks, *group, "_tile").groupBy(*group, "_tile")
+    tile_key, n_tasks = [*group, "_tile"], min(4 * n_tiles, _MAX_TASKS)
+    tiles = partition_for_heavy_work(tiled.drop("_n_blocks", "_n_shards"), tile_key, n_tasks).groupBy(tile_key)
     return tiles.applyInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
 
 

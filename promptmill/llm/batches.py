@@ -6,6 +6,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 
+CHUNK_SIZE = 2 << 20
 T = TypeVar("T")
 
 
@@ -22,6 +23,12 @@ def chunks_by_weight(items: Iterable[T], weight: Callable[[T], int], limit: int)
         yield chunk
 
 
+def value_chunks(batches: Iterable[pa.Array]) -> Iterator[list]:
+    """The strings or bytes of Spark's batches, in lists with a total length of about ``CHUNK_SIZE``."""
+    for batch in batches:
+        yield from chunks_by_weight((value.as_py() for value in batch), len, CHUNK_SIZE)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Re-cut batches that are sorted by an integer ``key`` so that no key spans two of them."""
     waiting: list[pa.RecordBatch] = []

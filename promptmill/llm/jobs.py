@@ -1,23 +1,45 @@
 """Each corpus operator applied to its whole input table, with digests in place of bulky outputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.llm.chat.formatting import format_conversations
+from promptmill.llm.chat.layouts import as_record
 from promptmill.llm.dedup.simhash import near_duplicate_groups
+from promptmill.llm.filtering.licenses import scan_licenses
 from promptmill.llm.filtering.quality import assess_quality
+from promptmill.llm.neighbours.search import nearest_neighbours
+from promptmill.llm.sensitive import personal_patterns, secrets
+from promptmill.llm.sensitive.detection import scan
+from promptmill.llm.sensitive.personal_data import default_personal_data_detector
 from promptmill.llm.tokens.bpe import encode_and_decode, id_count
 from promptmill.llm.tokens.packing import pack_documents
 from promptmill.llm.tokens.vocabulary import load_vocabulary
+from promptmill.llm.webpages.extraction import extract_main_text
 from promptmill.sources.tables import read_table, spread
 
 __all__ = [
+    "page_texts",
     "quality_verdicts",
     "near_duplicates",
+    "document_licenses",
+    "secret_findings",
+    "personal_data_findings",
+    "embedding_neighbours",
+    "formatted_conversations",
     "token_round_trips",
     "packed_pieces",
 ]
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    pages = spread(read_table(spark, data_dir, "pages", "page_id", "url", "html"))
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, count its boilerplate lines and say whether it is worth keeping."""
     documents = _documents(spark, data_dir, "source")
@@ -30,6 +52,34 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document states, the best supported first."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.select("doc_id", "license", "dice", F.array_join("matches.license", ",").alias("licenses"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document holds passwords, tokens or keys, without repeating them."""
+    return _span_report(scan(_documents(spark, data_dir), secrets.default_secret_detector()), secrets.RULE_KINDS)
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document holds personal data, without repeating it."""
+    scanned = scan(_documents(spark, data_dir), default_personal_data_detector())
+    return _span_report(scanned, personal_patterns.RULE_KINDS)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_step: int = 20) -> DataFrame:
+    """Search all embeddings for the neighbours of those whose id is a multiple of ``query_step``."""
+    embeddings = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % query_step == 0), embeddings, k)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every conversation in the chat template, with the spans that training should learn from."""
+    return format_conversations(conversation_records(spark, data_dir))
+
+
 def token_round_trips(spark: SparkSession, data_dir: str, *, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both results let another tokenizer be checked against them."""
     return encode_and_decode(_documents(spark, data_dir), load_vocabulary(vocabulary_path)).select(
@@ -46,5 +96,26 @@ def packed_pieces(spark: SparkSession, data_dir: str, *, vocabulary_path: str |
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def conversation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the conversations table as the JSON records that ``format_conversations`` takes."""
+    rows = read_table(spark, data_dir, "conversations")
+    return rows.select("conv_id", "turn", as_record("role", "text").alias("record"))
+
+
 def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents", "doc_id", "text", *more_columns))
+
+
+def _span_report(scanned: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of what the fixed rules found, which no retraining changes, and the spans of all findings."""
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("findings", lambda found: found["by_rule"])
+    digest = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return scanned.select("doc_id", *map(count, rule_kinds), digest, listed(F.col("findings")).alias("spans"))

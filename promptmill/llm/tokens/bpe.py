@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.llm.batches import binary_array, bounds_of, chunks_by_weight, flat_values, take_slices
+from promptmill.llm.batches import binary_array, bounds_of, flat_values, take_slices, value_chunks
 from promptmill.llm.frames import whole_text, with_fields
 from promptmill.llm.tokens.merges import merge_words
 from promptmill.llm.tokens.vocabulary import Vocabulary
 from promptmill.llm.tokens.words import WordSplitter
 
 ID_TYPE = np.dtype("<u4")
-CHUNK_SIZE = 2 << 20
 
 
 class Encoder:
@@ -81,7 +80,7 @@ def encode_texts(frame: DataFrame, vocabulary: Vocabulary, text_col: str = "text
     @F.arrow_udf("binary")
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        return (binary_array(*encoder.encode(texts)) for texts in _chunks(batches))
+        return (binary_array(*encoder.encode(texts)) for texts in value_chunks(batches))
 
     return frame.withColumn("ids", bpe_encode(whole_text(text_col)))
 
@@ -91,7 +90,7 @@ def decode_ids(frame: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -
 
     @F.arrow_udf("string")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (decode(vocabulary, *flat_values(pa.array(values), ID_TYPE)) for values in _chunks(batches))
+        return (decode(vocabulary, *flat_values(pa.array(values), ID_TYPE)) for values in value_chunks(batches))
 
     return frame.withColumn("decoded", bpe_decode(F.coalesce(ids_col, F.lit(b""))))
 
@@ -101,7 +100,7 @@ def encode_and_decode(frame: DataFrame, vocabulary: Vocabulary, text_col: str =
 
     @F.arrow_udf("ids binary, decoded string")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for encoded in map(Encoder(vocabulary).encode, _chunks(batches)):
+        for encoded in map(Encoder(vocabulary).encode, value_chunks(batches)):
             yield pa.StructArray.from_arrays([binary_array(*encoded), decode(vocabulary, *encoded)], ["ids", "decoded"])
 
     return with_fields(frame, bpe_round_trip(whole_text(text_col)))
@@ -121,9 +120,3 @@ def id_list(ids: Column | str) -> Column:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(numbers, pa.int32()))
 
     return unpack_ids(F.coalesce(ids, F.lit(b"")))
-
-
-def _chunks(batches: Iterator[pa.Array]) -> Iterator[list]:
-    """Working memory is a few dozen bytes per character, so Spark's batches are taken in smaller parts."""
-    for batch in batches:
-        yield from chunks_by_weight((value.as_py() for value in batch), len, CHUNK_SIZE)

@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.llm.batches import binary_array, chunks_by_weight, take_slices
+from promptmill.llm.batches import CHUNK_SIZE, binary_array, chunks_by_weight, take_slices
 from promptmill.llm.frames import whole_text
-from promptmill.llm.tokens.bpe import CHUNK_SIZE, ID_TYPE, Encoder
+from promptmill.llm.tokens.bpe import ID_TYPE, Encoder
 from promptmill.llm.tokens.differencing import balance, fill_windows
 from promptmill.llm.tokens.vocabulary import Vocabulary
 from promptmill.operators.hot_keys import partition_for_heavy_work

@@ -8,6 +8,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,10 @@ from promptmill.sources.stored import JobOutput
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """All jobs by name."""
-    modules = [import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """The jobs of ``modules`` by name; by default, those of all modules in ``promptmill.plans``."""
+    if not modules:
+        modules = [import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {name: getattr(module, name) for module in modules for name in getattr(module, "__all__", ())}
 
 
@@ -65,8 +67,8 @@ def parse_arguments(argv: Sequence[str] | None, jobs: dict[str, Job]) -> argpars
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    jobs = find_jobs(modules)
     arguments = parse_arguments(argv, jobs)
     if arguments.command == "list":
         sys.stdout.write("".join(f"{name:28} {inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()))

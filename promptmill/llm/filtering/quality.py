@@ -1,17 +1,20 @@
 """Quality rules: measures of a text on its own, and the removal of lines that a host repeats across documents."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.llm.frames import attach, bind, unused_name, whole_text, with_fields
+from promptmill.llm.frames import attach, bind, unused_name, whole_text
 from promptmill.sources.storage import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
+_Verdict = dict[str, Column]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -47,8 +50,7 @@ def assess_quality(
     stay. Exact copies and repeated rows count as one text, so copying does not make a document boilerplate;
     each gets its own row. Null hosts form one host, ids may be null or repeated, and a null text fails as empty.
     """
-    name = unused_name(documents, "_verdict")
-    return with_fields(_judged(documents, id_col, text_col, host_col, rules, name), F.col(name)).drop(name)
+    return _judged(documents, id_col, text_col, host_col, rules, lambda rows, verdict: rows.withColumns(verdict))
 
 
 def filter_by_quality(
@@ -59,9 +61,11 @@ def filter_by_quality(
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, without boilerplate in their text and with no other column changed."""
-    name = unused_name(documents, "_verdict")
-    judged = _judged(documents, id_col, text_col, host_col, rules, name)
-    return judged.where(F.col(name)["kept"]).withColumn(text_col, F.col(name)["clean_text"]).drop(name)
+
+    def keep_cleaned(rows: DataFrame, verdict: _Verdict) -> DataFrame:
+        return rows.where(verdict["kept"]).withColumn(text_col, verdict["clean_text"])
+
+    return _judged(documents, id_col, text_col, host_col, rules, keep_cleaned)
 
 
 def text_measures(text: Column) -> Column:
@@ -103,9 +107,14 @@ def _words_in_repeats(words: Column) -> Column:
 
 
 def _judged(
-    documents: DataFrame, id_col: str, text_col: str, host_col: str, rules: QualityRules, verdict_col: str
+    documents: DataFrame,
+    id_col: str,
+    text_col: str,
+    host_col: str,
+    rules: QualityRules,
+    apply: Callable[[DataFrame, _Verdict], DataFrame],
 ) -> DataFrame:
-    """``documents`` with all results in one struct, so that none of them can hide one of its columns."""
+    """Join the evidence to ``documents``, let ``apply`` use the verdict's expressions, and drop the evidence."""
     text = whole_text(text_col)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(host_col).alias("host"), F.xxhash64(text).alias("text"))
     removals = _removals(documents.select(key.alias("document"), _hashed_lines(text).alias("lines")), rules)
@@ -115,7 +124,7 @@ def _judged(
     removals = removals.select(F.struct("*").alias(found))
     joined = measured.join(removals, F.col(own)["document"] == F.col(found)["document"], "left")
     removed = F.coalesce(F.col(found)["lines"], F.array())
-    return joined.withColumn(verdict_col, _verdict(text, F.col(own)["measures"], removed, rules)).drop(own, found)
+    return apply(joined, _verdict(text, F.col(own)["measures"], removed, rules)).drop(own, found)
 
 
 def _hashed_lines(text: Column) -> Column:
@@ -145,7 +154,7 @@ def _removals(hashed: DataFrame, rules: QualityRules) -> DataFrame:
     return removed.groupBy("document").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
 
 
-def _verdict(text: Column, measures: Column, removed: Column, rules: QualityRules) -> Column:
+def _verdict(text: Column, measures: Column, removed: Column, rules: QualityRules) -> _Verdict:
     def without_removed(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
@@ -156,12 +165,12 @@ def _verdict(text: Column, measures: Column, removed: Column, rules: QualityRule
     failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
     depleted = (n_left < rules.min_words_left) | (100 * n_left < rules.min_percent_left * n_words)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return F.struct(
-        *(measures[name].alias(name) for name in names),
-        failed.alias("base_failed"),
+    return {
+        **{name: measures[name] for name in names},
+        "base_failed": failed,
         # Spark would split a conjunction and push one half below the join, measuring every text again.
-        (~F.greatest(failed, depleted)).alias("kept"),
-        F.size(removed).cast("long").alias("n_removed_lines"),
-        n_removed_words.alias("n_removed_words"),
-        F.when(F.size(removed) == 0, text).otherwise(bind(F.split(text, "\n"), without_removed)).alias("clean_text"),
-    )
+        "kept": ~F.greatest(failed, depleted),
+        "n_removed_lines": F.size(removed).cast("long"),
+        "n_removed_words": n_removed_words,
+        "clean_text": F.when(F.size(removed) == 0, text).otherwise(bind(F.split(text, "\n"), without_removed)),
+    }

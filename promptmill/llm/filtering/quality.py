@@ -82,7 +82,7 @@ def text_measures(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
             "n_dup_lines": bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-            "n_repeat_words": F.when(F.size(words) > 3, _words_in_repeats(words)).otherwise(0),
+            "n_repeat_words": _words_in_repeats(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -93,8 +93,7 @@ def _words_in_repeats(words: Column) -> Column:
     """Sorting brings equal windows together, so the cost is n log n however long the text is."""
 
     def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(joined.alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("words"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
@@ -103,7 +102,22 @@ def _words_in_repeats(words: Column) -> Column:
         positions = F.transform(F.filter(windows, has_twin), lambda own: F.sequence(own["start"], own["start"] + 2))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    return bind(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), covered)
+    return bind(F.sort_array(F.transform(_suspected_repeats(words), window)), covered)
+
+
+def _suspected_repeats(words: Column) -> Column:
+    """The starts of the windows that share a 32-bit hash. Hash and start share a long, which is cheap to sort."""
+
+    def suspects(keys: Column) -> Column:
+        def has_twin(key: Column, place: Column) -> Column:
+            before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, place + step)), 32) for step in (-1, 1))
+            return (before == 0) | (after == 0)
+
+        return F.transform(F.filter(keys, has_twin), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+
+    windows = F.arrays_zip(*(F.slice(words, first, F.size(words)) for first in (1, 2, 3)))
+    keys = F.transform(windows, lambda window, start: F.shiftleft(F.xxhash64(window), 32).bitwiseOR(start))
+    return bind(F.sort_array(keys), suspects)
 
 
 def _judged(

@@ -58,12 +58,14 @@ class ChatTemplate:
     def parse(self, formatted: Column) -> Column:
         """The ``(role, text)`` turns of a formatted text."""
 
+        def halve(turn: Column) -> Column:
+            return F.split(F.substr(turn, F.lit(len(self.opening) + 1)), re.escape(self.divider), 2)
+
         def read(halves: Column) -> Column:
-            role = F.substr(halves[0], F.lit(len(self.opening) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(halves[1]).alias("text"))
+            return F.struct(self.unescape(halves[0]).alias("role"), self.unescape(halves[1]).alias("text"))
 
         turns = F.filter(F.split(formatted, re.escape(self.closing)), lambda turn: turn != "")
-        return F.transform(F.transform(turns, lambda turn: F.split(turn, re.escape(self.divider), 2)), read)
+        return F.transform(F.transform(turns, halve), read)
 
     def loss_text(self, formatted: Column, spans: Column) -> Column:
         """All text under the loss mask, unescaped and with nothing between its parts."""

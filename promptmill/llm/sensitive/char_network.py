@@ -20,7 +20,10 @@ _BATCH = 64
 
 @dataclass(frozen=True)
 class CharNetwork:
-    """Embedding, convolution, maximum and mean per zone, one hidden layer, and a logit."""
+    """Embedding, convolution, maximum and mean per zone, one hidden layer, and a logit.
+
+    All products are stacks of small matrices, which BLAS keeps on one thread instead of competing with Spark.
+    """
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -32,13 +35,13 @@ class CharNetwork:
     @classmethod
     def untrained(cls, chance: np.random.Generator) -> "CharNetwork":
         def weights(*shape: int) -> np.ndarray:
-            return chance.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
+            return chance.normal(0, np.prod(shape[:-1] or shape) ** -0.5, shape).astype(np.float32)
 
         return cls(
             chance.normal(0, 0.3, (_ALPHABET, _EMBEDDING)).astype(np.float32),
             weights(_WIDTH * _EMBEDDING, _FILTERS),
             np.zeros(_FILTERS, np.float32),
-            weights(2 * len(_ZONES) * _FILTERS, _HIDDEN),
+            weights(2 * len(_ZONES), _FILTERS, _HIDDEN),
             np.zeros(_HIDDEN, np.float32),
             weights(_HIDDEN),
         )
@@ -68,11 +71,10 @@ class CharNetwork:
     def layers(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The values of all layers for a batch of windows, ending with the logits."""
         embedded = self.embedding[codes].reshape(len(codes), -1)
-        patches = sliding_window_view(embedded, _WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING]
-        patches = patches.transpose(1, 0, 2).reshape(-1, _WIDTH * _EMBEDDING)
-        responses = np.maximum(patches @ self.filters + self.filter_bias, 0).reshape(-1, len(codes), _FILTERS)
-        pooled = np.hstack([pool(responses[zone], axis=0) for zone in _ZONES for pool in (np.max, np.mean)])
-        hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
+        patches = sliding_window_view(embedded, _WIDTH * _EMBEDDING, axis=1)[:, ::_EMBEDDING].transpose(1, 0, 2)
+        responses = np.maximum(patches @ self.filters + self.filter_bias, 0)
+        pooled = np.stack([pool(responses[zone], axis=0) for zone in _ZONES for pool in (np.max, np.mean)])
+        hidden = np.maximum((pooled @ self.hidden).sum(axis=0) + self.hidden_bias, 0)
         return patches, responses, pooled, hidden, hidden @ self.output
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
@@ -80,20 +82,25 @@ class CharNetwork:
         patches, responses, pooled, hidden, logits = self.layers(codes)
         d_logits = (sigmoid(logits) - labels) / len(codes)
         d_hidden = np.outer(d_logits, self.output) * (hidden > 0)
-        d_pooled = (d_hidden @ self.hidden.T).reshape(len(codes), len(_ZONES), 2, _FILTERS).transpose(1, 2, 0, 3)
+        d_pooled = (d_hidden @ self.hidden.mT).reshape(len(_ZONES), 2, len(codes), _FILTERS)
         d_responses = np.empty_like(responses)
         for zone, (d_max, d_mean) in zip(_ZONES, d_pooled):
             is_peak = responses[zone] == responses[zone].max(axis=0)
             d_responses[zone] = is_peak * (d_max / is_peak.sum(axis=0, dtype=d_max.dtype)) + d_mean / len(is_peak)
-        d_responses = (d_responses * (responses > 0)).reshape(-1, _FILTERS)
+        d_responses *= responses > 0
 
-        d_embedded = np.zeros((codes.size, _EMBEDDING), self.embedding.dtype)
+        d_embedded = np.zeros((*codes.T.shape, _EMBEDDING), self.embedding.dtype)
         for shift, tap in enumerate(np.split(self.filters, _WIDTH)):
-            d_embedded[shift * len(codes) :][: len(d_responses)] += d_responses @ tap.T
-        characters = codes.T.ravel().astype(np.intp)
-        d_embedding = np.stack([np.bincount(characters, column, _ALPHABET) for column in d_embedded.T], axis=1)
-        d_filters = [patches.T @ d_responses, d_responses.sum(axis=0)]
-        return [d_embedding, *d_filters, pooled.T @ d_hidden, d_hidden.sum(axis=0), d_logits @ hidden]
+            d_embedded[shift : shift + len(d_responses)] += d_responses @ tap.T
+        cells = codes.T[..., None].astype(np.intp) * _EMBEDDING + np.arange(_EMBEDDING)
+        return [
+            np.bincount(cells.ravel(), d_embedded.ravel(), self.embedding.size).reshape(self.embedding.shape),
+            (patches.mT @ d_responses).sum(axis=0),
+            d_responses.sum(axis=(0, 1)),
+            pooled.mT @ d_hidden,
+            d_hidden.sum(axis=0),
+            d_logits @ hidden,
+        ]
 
 
 def _windows(text: str, span: Span) -> list[str]:

@@ -70,13 +70,14 @@ def _format(text: str, span: Span) -> list[int]:
 
 
 def _context(text: str, span: Span) -> list[int]:
-    """The classes of two characters on each side, and for each topic how many words away its nearest cue is."""
+    """The classes of two characters on each side, and under its topic, how many words away the nearest cue is."""
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].lower()
     after = text[span.end : span.end + _CONTEXT_CHARS].lower()
     features = [_character_class(character) for character in (before[-2:-1], before[-1:], after[:1], after[1:2])]
     for words in (_WORD.findall(before)[::-1], _WORD.findall(after)[:1]):
         topics = list(map(_TOPIC_OF_WORD.get, words))
-        features += [topics.index(topic) if topic in topics else N_LEVELS for topic in range(len(_CUES))]
+        distances = [topics.index(topic) if topic in topics else N_LEVELS for topic in range(len(_CUES))]
+        features += [distance if distance == min(distances) else N_LEVELS for distance in distances]
     return features
 
 

@@ -9,15 +9,15 @@ Window = tuple[int, list[int]]
 _load = itemgetter(0)
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+def fill_windows(sizes: Sequence[int], capacity: int, min_windows: int = 1) -> list[list[int]]:
     """Deal items, by their positions in ``sizes``, into near-equal windows that hold at most ``capacity``.
 
-    The window count starts at its lower bound and rises whenever the fullest window exceeds the capacity:
-    in growing steps until all fit, and then back by bisection.
+    The window count starts at its lower bound, or ``min_windows``, and rises whenever the fullest window
+    exceeds the capacity: in growing steps until all fit, and then back by bisection.
     """
     if max(sizes, default=0) > capacity:
         raise ValueError("An item is larger than a window")
-    too_few, step = max(sum(sizes) - 1, 0) // capacity, 1
+    too_few, step = max((sum(sizes) - 1) // capacity, min_windows - 1), 1
     while not _fits(fitting := balance(sizes, too_few + step), capacity):
         too_few, step = too_few + step, 2 * step
     while step := step // 2:

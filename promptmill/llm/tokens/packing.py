@@ -108,7 +108,8 @@ def plan_sequences(doc_tokens: Sequence[int], rules: PackingRules) -> list[dict[
                 sizes[longest] -= chip
                 sizes.append(chip)
                 owners.append(owners[longest])
-    return full + [_shares((sizes[item], owners[item]) for item in window) for window in fill_windows(sizes, capacity)]
+    windows = fill_windows(sizes, capacity, n_wanted)
+    return full + [_shares((sizes[item], owners[item]) for item in window) for window in windows]
 
 
 def _shares(items: Iterator[tuple[int, int]]) -> dict[int, int]:

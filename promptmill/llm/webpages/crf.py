@@ -37,9 +37,8 @@ class ChainModel:
             raise ValueError("There is nothing to learn from")
         names = sorted({name for step in steps for name in step.features})
         columns = {name: column for column, name in enumerate(names)}
-        features = np.zeros((len(steps), len(names)))
-        for row, step in zip(features, steps):
-            row[[columns[name] for name in step.features]] = 1
+        step_of = np.repeat(np.arange(len(steps)), [len(step.features) for step in steps])
+        feature_of = np.array([columns[name] for step in steps for name in step.features])
         joined = np.array([step.joined for step in steps], int)
         places = np.concatenate([np.arange(len(chain)) for chain in chains])
         truth = np.eye(2)[[int(label) for chain in labels for label in chain]]
@@ -49,8 +48,9 @@ class ChainModel:
         weights, transitions = np.zeros(len(names)), np.zeros((2, 2, 2))
         optimiser = Adam([weights, transitions], rate=0.15)
         for _ in range(n_passes):
-            singles, pairs = marginals(features @ weights, transitions[joined], places)
-            weight_errors = (singles - truth)[:, 1] @ features
+            scores = np.bincount(step_of, weights[feature_of], len(steps))
+            singles, pairs = marginals(scores, transitions[joined], places)
+            weight_errors = np.bincount(feature_of, (singles - truth)[step_of, 1])
             transition_errors = np.tensordot(uses_table, pairs - true_pairs, (0, 0))
             optimiser.step([weight_errors + penalty * weights, transition_errors + penalty * transitions])
         return cls(dict(zip(names, weights.tolist())), transitions.tolist())

@@ -91,7 +91,7 @@ class _Page:
         if self._style == "semantic" and kind in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
         name = ascii_word(chance) if self._style == "bare" else chance.choice(NAME_CUES[kind].split())
-        tag = chance.choice(["div", "div", "section"])
+        tag = chance.choice(["div", "div", "section", "td"])
         return f'<{tag} {chance.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 
     def _keep(self, text: str) -> str:

@@ -50,7 +50,7 @@ def describe(page: Page) -> list[Step]:
         zone = "plain" if own.isdisjoint(_FRINGE_MARKS) else "fringe"
         where = [zone, f"{zone}:{place}", f"tag:{element.tag}", f"{place}:{element.tag}"]
         where += [f"{zone}:{mark}" for mark in own & _ARTICLE_MARKS] + [f"not:{mark}" for mark in core_marks - own]
-        steps.append(Step([*own, *where, *_text_features(block)], containers[element] is previous))
+        steps.append(Step(sorted([*own, *where, *_text_features(block)]), containers[element] is previous))
         previous = containers[element]
     return steps
 

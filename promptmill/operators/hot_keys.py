@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmill.sources.storage import checkpoint
+from promptmill.sources.storage import checkpoint, checkpoint_and_count
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -80,3 +80,21 @@ def lookup(frame: DataFrame, facts: DataFrame, keys: Sequence[str], salt: Column
     salted = frame.withColumn("_salt", salt)
     copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
+def attach(frame: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join narrow ``facts``, a row or a few per key, without sending the rows of a hot key to one task.
+
+    The facts are counted. Few are broadcast; otherwise the join is salted with the ``spread_by`` columns.
+    """
+    return attach_counted(frame, *checkpoint_and_count(facts), keys, spread_by)
+
+
+def attach_counted(
+    frame: DataFrame, facts: DataFrame, n_facts: int, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Like ``attach``, for facts that are already stored and counted."""
+    if n_facts <= MAX_BROADCAST_ROWS:
+        return frame.join(F.broadcast(facts), list(keys), "left")
+    n_salts = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lookup(frame, facts, keys, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))

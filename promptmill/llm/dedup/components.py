@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.llm.frames import attach
+from promptmill.operators.hot_keys import attach
 from promptmill.sources.storage import checkpoint
 
 

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from promptmill.llm.batches import run_bounds, whole_groups
 from promptmill.llm.dedup.components import spanning_stars
-from promptmill.llm.frames import attach
-from promptmill.operators.hot_keys import partition_for_heavy_work
+from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
 BITS = 64
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from promptmill.llm.dedup.components import connected_components
 from promptmill.llm.dedup.popcount_grid import BITS, PopcountGrid
-from promptmill.llm.frames import attach, unused_name, whole_text
-from promptmill.operators.hot_keys import first_per_key
+from promptmill.llm.frames import unused_name, whole_text
+from promptmill.operators.hot_keys import attach, first_per_key
 from promptmill.sources.storage import checkpoint
 
 HASH_SEED = 42

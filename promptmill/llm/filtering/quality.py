@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.llm.frames import attach, bind, unused_name, whole_text
+from promptmill.llm.frames import bind, unused_name, whole_text
+from promptmill.operators.hot_keys import attach
 from promptmill.sources.storage import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.batches import run_bounds, whole_groups
-from promptmill.llm.frames import attach
 from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, Vectors, rerank
-from promptmill.operators.hot_keys import partition_for_heavy_work
+from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
 
 def rank_in_tiles(rows: DataFrame, queries: DataFrame, k: int, leaves_per_branch: int, tile_rows: int) -> DataFrame:

@@ -1,13 +1,10 @@
-"""Regrouping inside tasks, and the join that spreads hot keys."""
+"""Regrouping inside tasks."""
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from promptmill.llm import frames
 from promptmill.llm.batches import whole_groups
-from tests.support.helpers import plan_of
 
 
 @settings(deadline=None)
@@ -17,16 +14,3 @@ def test_no_group_spans_two_batches(keys, batch_rows):
     regrouped = [batch["key"].to_pylist() for batch in whole_groups(table.to_batches(batch_rows), "key")]
     assert [key for batch in regrouped for key in batch] == keys
     assert all(earlier[-1] < later[0] for earlier, later in zip(regrouped, regrouped[1:]))
-
-
-def test_facts_too_many_to_broadcast_reach_a_hot_key_in_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows, facts = session.range(4000).withColumn("key", F.lit(0)), session.range(1).selectExpr("0 AS key", "7 AS fact")
-    joined = frames.attach(rows, facts, ["key"], ["id"])
-    tasks = joined.where("fact = 7").groupBy(F.spark_partition_id()).count().collect()
-    assert "Broadcast" not in plan_of(joined)
-    assert sum(task["count"] for task in tasks) == 4000 and max(task["count"] for task in tasks) < 1400

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from promptmill.operators.hot_keys import top_per_key
 from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS, fit_centres, place_in_cells, settle_centres
+from promptmill.operators.retrieval.clustering import best_possible
 from promptmill.operators.retrieval.embedding import Vectors, require_comparable
 from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
 from promptmill.operators.retrieval.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
@@ -36,6 +37,7 @@ class CellIndex:
         sizes: The number of vectors in each cell.
         lowest_scores: The cosine between each centre and its furthest member.
         max_k: The most hits per query that the index can give, if surplus copies were left out.
+        within: The column in which a query and its hits must agree, if any.
     """
 
     vectors: Vectors
@@ -44,6 +46,7 @@ class CellIndex:
     lowest_scores: np.ndarray
     n_shelves: int
     max_k: int | None
+    within: str | None = None
 
     @classmethod
     def build(
@@ -56,27 +59,32 @@ class CellIndex:
         max_k: int | None = None,
         settle: bool = False,
         carry: Sequence[str] = (),
+        within: str | None = None,
     ) -> Self:
         """Divide the usable vectors into cells and store them at ``path``, or else in a checkpoint.
 
         ``n_cells`` defaults to the square root of their number. ``settle`` refines the centres on
         the whole table instead of on a sample alone. With ``max_k``, only that many copies of one
         vector are kept: ties go to the smallest keys, so no search for up to ``max_k`` hits can
-        return the others. ``carry`` names further columns to store with the vectors.
+        return the others. ``carry`` names further columns to store with the vectors. An index that is
+        built ``within`` a column lets a query meet only the rows that have its non-null value there.
         """
+        groups = [within] if within else []
         n_cells = n_cells or max(1, min(math.isqrt(vectors.n_rows), MAX_CENTRE_NUMBERS // vectors.dimension))
         n_shelves = n_shelves or max(1, min(n_cells, vectors.n_rows // _VECTORS_PER_SHELF))
         assigning = centres = fit_centres(vectors, n_cells)
         if settle:
             assigning, centres = settle_centres(vectors, centres, n_cells)
-        kept = _without_surplus_copies(vectors, max_k, carry) if max_k else vectors
-        placed = place_in_cells(kept, assigning, centres, *carry).withColumn("shelf", F.col("cell") % n_shelves)
+        kept = _without_surplus_copies(vectors, max_k, groups, carry) if max_k else vectors
+        placed = place_in_cells(kept, assigning, centres, *groups, *carry)
+        placed = placed.withColumn("shelf", F.col("cell") % n_shelves)
         if path:
             by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("shelf", "cell")
             placed = StoredTable(placed.sparkSession, f"{path}/vectors").replace(by_cell, partition_by=["shelf"])
         else:
             placed = checkpoint(placed)
-        index = cls(vectors.with_frame(placed), centres, *_summarize_cells(placed, len(centres)), n_shelves, max_k)
+        summary = _summarize_cells(placed, len(centres))
+        index = cls(vectors.with_frame(placed), centres, *summary, n_shelves, max_k, within)
         if path:
             index._write_centres(path)
         return index
@@ -98,6 +106,7 @@ class CellIndex:
             cells["lowest_score"].to_numpy(),
             about["n_shelves"],
             about["max_k"],
+            about.get("within"),
         )
 
     def read_cells(self, cells: Sequence[int]) -> DataFrame:
@@ -119,7 +128,7 @@ class CellIndex:
             np.put_along_axis(chosen, best, needed, 1)
             return chosen
 
-        return self._search(queries, queries.rows().withColumn("_floor", F.lit(-1.0)), nearest, k, carry)
+        return self._search(queries, self._rows_of(queries).withColumn("_floor", F.lit(-1.0)), nearest, k, carry)
 
     def search_exactly(self, queries: Vectors, k: int) -> DataFrame:
         """Each query's true ``k`` best hits.
@@ -127,15 +136,18 @@ class CellIndex:
         The nearest cell gives a score that the hits must reach. By the triangle inequality for
         angles, a cell cannot reach it if its centre is further away than that plus the cell's radius.
         """
-        radii = np.arccos(np.clip(self.lowest_scores, -1, 1))
 
         def within_reach(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            reach = np.arccos(np.clip(floors - TIE_WIDTH, -1, 1))
-            return np.arccos(np.clip(scores, -1, 1)) <= reach[:, None] + radii
+            return best_possible(scores, lowest_scores) >= floors[:, None] - TIE_WIDTH
 
-        first_hits = self.search_nearest_cells(queries, k, n_probes=1)
-        floors = first_hits.groupBy(*queries.keys).agg(F.min("score").alias("_floor"))
-        return self._search(queries, queries.rows().join(floors, list(queries.keys)), within_reach, k)
+        lowest_scores = self.lowest_scores
+        last_hits = self.search_nearest_cells(queries, k, n_probes=1).where(F.col("rank") == k)
+        floors = last_hits.select(*queries.keys, F.col("score").alias("_floor"))
+        rows = self._rows_of(queries).join(floors, list(queries.keys), "left").fillna(-1.0, ["_floor"])
+        return self._search(queries, rows, within_reach, k)
+
+    def _rows_of(self, queries: Vectors) -> DataFrame:
+        return queries.rows(self.within).dropna(subset=self.within) if self.within else queries.rows()
 
     def _search(
         self, queries: Vectors, rows: DataFrame, pick: _CellPicker, k: int, carry: Sequence[str] = ()
@@ -148,8 +160,10 @@ class CellIndex:
         stored = self.vectors.frame
         if self.n_shelves > 1:
             stored = self.read_cells([row.cell for row in probes.select("cell").distinct().collect()])
-        with_floors = replace(queries, frame=probes, keys=[*queries.keys, "_floor"])
-        pairs = scan_in_tiles(with_floors, self.vectors.with_frame(stored), best_pairs(k), "cell")
+        meeting = {"_meeting": F.struct("cell", self.within) if self.within else F.col("cell")}
+        with_floors = replace(queries, frame=probes.withColumns(meeting), keys=[*queries.keys, "_floor"])
+        candidates = self.vectors.with_frame(stored.withColumns(meeting))
+        pairs = scan_in_tiles(with_floors, candidates, best_pairs(k), "_meeting")
         contenders = pairs.where(F.col("score") >= F.col("_floor") - TIE_WIDTH)
         hits = rank_hits(contenders, queries.keys, self.vectors.keys, k)
         return fetch_for_hits(hits, n_queries * k, stored, self.vectors.keys, carry)
@@ -183,6 +197,7 @@ class CellIndex:
             "embedder": F.lit(self.vectors.embedder).cast("string"),
             "n_shelves": F.lit(self.n_shelves),
             "max_k": F.lit(self.max_k).cast("int"),
+            "within": F.lit(self.within).cast("string"),
             "vectors_version": F.lit(StoredTable(spark, f"{path}/vectors").version()),
         }
         StoredTable(spark, f"{path}/centres").replace(
@@ -190,11 +205,11 @@ class CellIndex:
         )
 
 
-def _without_surplus_copies(vectors: Vectors, n_kept: int, carry: Sequence[str]) -> Vectors:
+def _without_surplus_copies(vectors: Vectors, n_kept: int, groups: Sequence[str], carry: Sequence[str]) -> Vectors:
     """Copies are recognised by a 128-bit fingerprint, which sorts far faster than the vectors themselves."""
     fingerprint = {"_hash1": F.xxhash64("embedding"), "_hash2": F.xxhash64(F.lit(1), "embedding")}
-    first = top_per_key(vectors.rows(*carry).withColumns(fingerprint), list(fingerprint), vectors.keys, n_kept, "_copy")
-    return vectors.with_frame(first)
+    rows = vectors.rows(*groups, *carry).withColumns(fingerprint)
+    return vectors.with_frame(top_per_key(rows, [*fingerprint, *groups], vectors.keys, n_kept, "_copy"))
 
 
 def _summarize_cells(placed: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:

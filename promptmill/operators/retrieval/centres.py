@@ -1,29 +1,34 @@
 """Finding the centres that divide vectors into cells of like direction (spherical k-means)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from promptmill.operators.hot_keys import partition_for_heavy_work
+from promptmill.operators.retrieval.clustering import cluster, nearest_centre, sum_by_cell
 from promptmill.operators.retrieval.embedding import Vectors
 from promptmill.operators.retrieval.matrices import (
     row_dots,
-    row_slices,
     sum_matrices,
     to_matrix,
+    to_vectors,
     unit_rows,
     usable_rows,
 )
-from promptmill.sources.storage import checkpoint
+from promptmill.sources.storage import checkpoint_and_count
 
 # Centres are collected and broadcast, so all of them together have at most this many elements: 16 MB.
 MAX_CENTRE_NUMBERS = 1 << 21
 
-_SEED_SAMPLE = 8192
-_SAMPLE_PER_CELL = 16
+_BASE_SAMPLE = 8192
+_SAMPLE_PER_CELL = 32
 _SAMPLE_PASSES = 8
+_CELLS_PER_PART = 64
 _MAX_TABLE_PASSES = 200
 _SAME_DIRECTION = 1 - 1e-10
 
@@ -31,25 +36,22 @@ _SAME_DIRECTION = 1 - 1e-10
 def fit_centres(vectors: Vectors, n_cells: int) -> np.ndarray:
     """Up to ``n_cells`` unit-length centres, fitted to a sample.
 
-    A few hundred centres are fitted on the small sample that seeds them; more are fitted by Spark.
+    There are two levels: a few coarse centres divide the sample into parts, and each part is clustered
+    by one task into its share of the centres.
     """
     if not 0 < n_cells * vectors.dimension <= MAX_CENTRE_NUMBERS:
         raise ValueError(f"n_cells must be between 1 and {MAX_CENTRE_NUMBERS // vectors.dimension}")
-    sample = vectors.collect_sample(max(_SEED_SAMPLE, 2 * n_cells), "centres")
-    drawn = to_matrix(sample["embedding"], vectors.dimension)
+    dimension = vectors.dimension
     # Copies count once here, or a much repeated vector would claim many of the centres.
-    seeds = unit_rows(drawn[list({row.tobytes(): place for place, row in enumerate(drawn)}.values())])
-    centres = seeds[:n_cells] if len(seeds) else np.eye(1, vectors.dimension)
-    larger_sample = None
-    if n_cells * _SAMPLE_PER_CELL > _SEED_SAMPLE:
-        larger_sample = vectors.with_frame(checkpoint(vectors.sample(2 * _SAMPLE_PER_CELL * n_cells, "centres")))
-    for _ in range(_SAMPLE_PASSES):
-        if larger_sample is None:
-            means = unit_rows(_sum_by_cell(seeds, nearest_centre(seeds, centres), len(centres)))
-        else:
-            means = _measure_cells(larger_sample, centres, None)[0]
-        centres = np.where(means.any(axis=1, keepdims=True), means, centres)
-    return centres
+    drawn = vectors.sample(_BASE_SAMPLE + _SAMPLE_PER_CELL * n_cells, "centres").select("embedding").distinct()
+    usable = F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0)
+    sample, n_sampled = checkpoint_and_count(drawn.where(usable).withColumn("lot", F.xxhash64("embedding")))
+    if not n_sampled:
+        return np.eye(1, dimension)
+    base = sample.orderBy("lot").limit(_BASE_SAMPLE).withColumn("cell", F.lit(0))
+    coarse = _fit_parts(base, dimension, min(n_sampled, _BASE_SAMPLE), math.ceil(n_cells / _CELLS_PER_PART))
+    parts = partition_for_heavy_work(place_in_cells(Vectors(sample, ["lot"], dimension), coarse, coarse), ["cell"])
+    return _fit_parts(parts, dimension, n_sampled, n_cells)
 
 
 def settle_centres(
@@ -73,15 +75,6 @@ def settle_centres(
     raise RuntimeError(f"The cells did not settle in {_MAX_TABLE_PASSES} passes")
 
 
-def nearest_centre(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The cell of each unit vector. The last digits are ignored, so equal vectors always share a cell."""
-    cells = np.empty(len(units), np.int32)
-    for part in row_slices(len(units), len(centres)):
-        scores = units[part] @ centres.T
-        cells[part] = (scores >= scores.max(axis=1, keepdims=True) - 1e-12).argmax(axis=1)
-    return cells
-
-
 def place_in_cells(vectors: Vectors, assigning: np.ndarray, centres: np.ndarray, *carry: str) -> DataFrame:
     """The usable rows, with their ``cell`` by ``assigning`` and their ``centre_score`` by ``centres``."""
     rows, dimension = vectors.rows(*carry), vectors.dimension
@@ -98,6 +91,19 @@ def place_in_cells(vectors: Vectors, assigning: np.ndarray, centres: np.ndarray,
     return rows.mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("cell int, centre_score double")]))
 
 
+def _fit_parts(sample: DataFrame, dimension: int, n_rows: int, n_cells: int) -> np.ndarray:
+    """Cluster each ``cell`` of the sample. Shares are rounded up, so the smallest surplus clusters are left out."""
+
+    def fit_part(part: pa.Table) -> pa.Table:
+        units = unit_rows(to_matrix(part.sort_by("lot")["embedding"], dimension))
+        centres = cluster(units, math.ceil(n_cells * len(units) / n_rows), _SAMPLE_PASSES)
+        sizes = np.bincount(nearest_centre(units, centres), minlength=len(centres))
+        return pa.table({"centre": to_vectors(centres), "size": sizes})
+
+    fitted = sample.groupBy("cell").applyInArrow(fit_part, "centre array<double>, size bigint")
+    return to_matrix(fitted.orderBy(F.desc("size"), "centre").limit(n_cells).toArrow()["centre"], dimension)
+
+
 def _measure_cells(
     vectors: Vectors, centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray, float]:
@@ -110,7 +116,7 @@ def _measure_cells(
         units = unit_rows(to_matrix(usable_rows(batch, dimension)["embedding"], dimension))
         cells = nearest_centre(units, current)
         moved = cells != (cells if earlier is None else nearest_centre(units, earlier))
-        return _sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cells, len(current))
+        return sum_by_cell(np.column_stack([units, np.ones(len(units)), moved]), cells, len(current))
 
     sums = sum_matrices(vectors.rows().select("embedding"), contribution, (len(centres), dimension + 2))
     return unit_rows(sums[:, :dimension]), sums[:, dimension], sums[:, dimension + 1].sum()
@@ -124,7 +130,3 @@ def _refill(vectors: Vectors, centres: np.ndarray, n_cells: int) -> np.ndarray:
             break
         centres = np.vstack([centres, unit_rows(np.array([worst["embedding"]]))])
     return centres
-
-
-def _sum_by_cell(rows: np.ndarray, cells: np.ndarray, n_cells: int) -> np.ndarray:
-    return np.column_stack([np.bincount(cells, column, n_cells) for column in rows.T])

@@ -39,6 +39,7 @@ class ChunkIndex:
     A row holds its document's columns, the ``revision`` that it was made from (null for the
     original), ``chunk_no``, ``page_content``, ``embedding``, ``norm`` and the ``embedder``'s name.
     Edited documents are kept beside the originals, which a refresh neither reads nor rewrites.
+    An index that was built with a ``source``, such as its table's path, refuses to serve for another.
     """
 
     def __init__(
@@ -48,8 +49,9 @@ class ChunkIndex:
         id_cols: Sequence[str],
         embedder: Embedder,
         chunking: Chunking = Chunking(),
+        source: str | None = None,
     ):
-        self._spark, self._path = spark, path
+        self._spark, self._path, self._source = spark, path, source
         self._id_cols = list(id_cols)
         self._embedder = embedder
         self._chunking = chunking
@@ -63,7 +65,7 @@ class ChunkIndex:
         """Replace the index by one over ``docs``, which have the ids and ``page_content``. No shuffle."""
         require_columns(docs, self._id_cols)
         chunks = chunk_documents(docs.withColumn("revision", F.lit(None).cast("int")), self._chunking)
-        self._originals.replace(self._embed(chunks))
+        self._originals.replace(self._embed(chunks).withMetadata("page_content", {"source": self._source or ""}))
         self._opened = self._updates_of_build()
 
     def refresh(self, edits: DataFrame) -> int:
@@ -119,6 +121,9 @@ class ChunkIndex:
     def _open(self) -> _Updates:
         if self._opened is None:
             originals = self._originals.read()
+            built_from = originals.schema["page_content"].metadata.get("source")
+            if self._source and built_from and built_from != self._source:
+                raise ValueError(f"The index at {self._path} was built from {built_from}, not from {self._source}")
             # An index has a single embedder, so any one of its rows can speak for it.
             for name, dimension in originals.select("embedder", F.size("embedding")).take(1):
                 stored = Vectors(originals, self._id_cols, dimension, name)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from promptmill.functions.scores import SCORE_DECIMALS
+from promptmill.operators.retrieval.clustering import best_possible, cluster, nearest_centre
 from promptmill.operators.retrieval.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
@@ -17,6 +18,10 @@ PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.n
 # Two scores that are further apart than this cannot tie.
 TIE_WIDTH = 2 * 10.0**-SCORE_DECIMALS
 
+# A task forms one cluster for this many stored vectors and queries, which keeps clustering cheaper than scoring.
+_STORED_PER_CLUSTER = 128
+_QUERIES_PER_CLUSTER = 32
+
 
 def score_pairs(
     queries: pa.Table, stored: pa.Table, dimension: int, choose: PairChooser
@@ -42,18 +47,27 @@ def score_pairs(
 
 
 def best_pairs(k: int) -> PairChooser:
-    """Choose each query's ``k`` best stored vectors; ties go to the earlier row."""
+    """Choose each query's ``k`` best stored vectors; ties go to the earlier row.
+
+    The vectors are clustered. A query searches its nearest cluster first, and then only those that can beat it.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
 
     def choose(queries: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        if len(stored) <= k:
-            chosen = np.tile(np.arange(len(stored)), (len(queries), 1))
-        else:
-            single = stored.astype(np.float32)
-            parts = row_slices(len(queries), len(stored))
-            chosen = np.concatenate([_best_rows(queries[part], stored, single, k) for part in parts])
-        yield np.repeat(np.arange(len(queries)), chosen.shape[1]), chosen.ravel()
+        n_clusters = max(1, min(len(stored) // _STORED_PER_CLUSTER, len(queries) // _QUERIES_PER_CLUSTER))
+        centres = cluster(stored[:: max(1, len(stored) // (16 * n_clusters))], n_clusters, n_passes=3)
+        cells = nearest_centre(stored, centres)
+        used = np.unique(cells)
+        members, centres = [np.flatnonzero(cells == cell) for cell in used], centres[used]
+        closeness = queries @ centres.T
+        bounds = best_possible(closeness, [(stored[rows] @ centre).min() for rows, centre in zip(members, centres)])
+        at_home = closeness.argmax(axis=1)[:, None] == np.arange(len(used))
+        best = _BestRows(queries, stored, k)
+        for visits in (at_home, ~at_home):
+            for cell, rows in enumerate(members):
+                best.offer(np.flatnonzero(visits[:, cell] & (bounds[:, cell] >= best.floors)), rows)
+        yield best.pairs()
 
     return choose
 
@@ -69,15 +83,37 @@ def close_pairs(min_score: float) -> PairChooser:
     return choose
 
 
-def _best_rows(queries: np.ndarray, stored: np.ndarray, stored_single: np.ndarray, k: int) -> np.ndarray:
-    """Decide in single precision, and repeat in double where the runner-up is too close to call."""
-    rows, scores = _take_maxima(queries.astype(np.float32) @ stored_single.T, k + 1)
+class _BestRows:
+    """Each query's best ``k`` stored rows so far, and the ``floors`` below which no score can join them."""
+
+    def __init__(self, queries: np.ndarray, stored: np.ndarray, k: int):
+        self._queries, self._stored, self._k = queries, stored, k
+        self._rows = np.zeros((len(queries), k), np.int64)
+        self._scores = np.full((len(queries), k), -np.inf)
+        self.floors = np.full(len(queries), -np.inf)
+
+    def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
+        """Score in single precision, and again in double for the queries that may have found a hit."""
+        stored, scale = self._stored[rows], 10**SCORE_DECIMALS
+        for part in row_slices(len(asking), len(rows)):
+            hopeful = asking[part][_highest_scores(self._queries[asking[part]], stored) >= self.floors[asking[part]]]
+            exact = np.floor(self._queries[hopeful] @ stored.T * scale + 0.5)
+            columns, values = _take_maxima(exact, min(self._k, len(rows)))
+            found, scores = np.hstack([self._rows[hopeful], rows[columns]]), np.hstack([self._scores[hopeful], values])
+            order = np.lexsort((found, -scores))[:, : self._k]
+            self._rows[hopeful] = np.take_along_axis(found, order, 1)
+            self._scores[hopeful] = np.take_along_axis(scores, order, 1)
+            self.floors[hopeful] = self._scores[hopeful, -1] / scale - TIE_WIDTH
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        filled = np.isfinite(self._scores)
+        return filled.nonzero()[0], self._rows[filled]
+
+
+def _highest_scores(queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
+    """For each query, a bound just above its best score."""
     single_error = (stored.shape[1] + 2) * np.finfo(np.float32).eps
-    too_close = scores[:, k - 1] - scores[:, k] <= single_error + TIE_WIDTH
-    if too_close.any():
-        exact = np.floor(queries[too_close] @ stored.T * 10**SCORE_DECIMALS + 0.5)
-        rows[too_close, :k] = _take_maxima(exact, k)[0]
-    return rows[:, :k]
+    return (stored.astype(np.float32) @ queries.astype(np.float32).T).max(axis=0) + single_error
 
 
 def _take_maxima(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from promptmill.functions.columns import single_row
 from promptmill.functions.scores import comparable
 from promptmill.models.embedders import Embedder
 from promptmill.operators.corpus.chunking import Chunking, chunk_documents
+from promptmill.operators.hot_keys import broadcast_if_small
 from promptmill.operators.retrieval.cells import CellIndex
 from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS
 from promptmill.operators.retrieval.embedding import (
@@ -35,8 +36,8 @@ MAX_BROADCAST_NUMBERS = 1 << 21
 # A query is shuffled to every cell that it cannot rule out, so cells must be as large as tiles.
 # Building them only pays if there are many to rule out, and many queries that do so.
 VECTORS_PER_CELL = TILE_ROWS
-MIN_CELLS_TO_PRUNE = 256
-MIN_QUERIES_TO_PRUNE = 3 * TILE_ROWS
+MIN_CELLS_TO_PRUNE = 16
+MIN_QUERIES_TO_PRUNE = TILE_ROWS
 
 
 def similarity_join(queries: Vectors, index: Vectors, k: int = DEFAULT_K, carry: Sequence[str] = ()) -> DataFrame:
@@ -60,14 +61,30 @@ def partitioned_similarity_join(
     """The hits of ``similarity_join`` when neither side fits on one machine.
 
     With ``within``, a query only meets the rows that have its non-null value in that column.
-    Otherwise a large index is divided into cells, and a query skips those that cannot hold a hit.
+    Every task skips the clusters of its tile that cannot hold a hit. An index or group of many tiles
+    is also divided into cells beforehand, so that a query is not even sent to most of them.
     """
     require_comparable(queries, index)
-    if within is None and queries.n_rows >= MIN_QUERIES_TO_PRUNE:
-        n_cells = min(index.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // index.dimension)
-        if n_cells >= MIN_CELLS_TO_PRUNE:
-            return CellIndex.build(index, n_cells=n_cells, max_k=k).search_exactly(queries, k)
-    return rank_hits(scan_in_tiles(queries, index, best_pairs(k), within), queries.keys, index.keys, k)
+
+    def in_tiles(asking: Vectors, stored: Vectors) -> DataFrame:
+        return rank_hits(scan_in_tiles(asking, stored, best_pairs(k), within), asking.keys, stored.keys, k)
+
+    def by_cells(asking: Vectors, stored: Vectors) -> DataFrame:
+        n_cells = min(stored.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // stored.dimension)
+        return CellIndex.build(stored, n_cells=n_cells, max_k=k, within=within).search_exactly(asking, k)
+
+    min_rows = MIN_CELLS_TO_PRUNE * VECTORS_PER_CELL
+    if queries.n_rows < MIN_QUERIES_TO_PRUNE or index.n_rows < min_rows:
+        return in_tiles(queries, index)
+    if within is None:
+        return by_cells(queries, index)
+    large = checkpoint(index.frame.groupBy(within).count().where(F.col("count") >= min_rows))
+    large = broadcast_if_small(large, index.n_rows // min_rows)
+
+    def sides(join_type: str) -> list[Vectors]:
+        return [side.with_frame(side.frame.join(large, within, join_type)) for side in (queries, index)]
+
+    return by_cells(*sides("left_semi")).unionByName(in_tiles(*sides("left_anti")))
 
 
 def threshold_join(queries: Vectors, index: Vectors, min_score: float) -> DataFrame:

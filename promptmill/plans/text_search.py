@@ -40,7 +40,7 @@ def review_index(
     spark: SparkSession, data_dir: str, output: JobOutput, embedder: Embedder, rebuild: bool = False
 ) -> ChunkIndex:
     """The index of review chunks in ``output``, built first if it is not there yet."""
-    index = ChunkIndex(spark, output.path("review_index"), ["review_id"], embedder)
+    index = ChunkIndex(spark, output.path("review_index"), ["review_id"], embedder, source=data_dir.rstrip("/"))
     if rebuild or not index.exists():
         index.build(spread(review_texts(spark, data_dir, "title", "brand")))
     return index

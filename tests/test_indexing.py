@@ -100,3 +100,9 @@ def test_answering_reuses_a_stored_index_and_caps_its_replies(spark, awkward_dir
     answers = text_search.review_question_answering(spark, awkward_dir, str(tmp_path), model=model)
     assert files_under(tmp_path / "review_index") == files
     assert [request["max_tokens"] for request in requests.value] == [128] * answers.dropna(subset=["answer"]).count()
+
+
+def test_an_index_of_another_corpus_is_rejected(spark, awkward_dir, sample_dir, tmp_path):
+    text_search.review_index_build(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="was built from"):
+        text_search.review_similarity_search(spark, sample_dir, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmill.operators import hot_keys
-from promptmill.operators.retrieval import search
+from promptmill.operators.retrieval import scoring, search
 from promptmill.operators.retrieval.approximate import ApproximateSearch, related_rows
 from promptmill.operators.retrieval.cells import CellIndex
 from promptmill.operators.retrieval.embedding import Vectors
@@ -79,6 +79,32 @@ def test_skipping_cells_loses_no_hit(spark, data_dir, monkeypatch):
     assert_rows(vector_search.similarity_join_large(spark, data_dir), exact)
 
 
+def test_skipping_cells_within_large_brands_loses_no_hit(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(search, "VECTORS_PER_CELL", 5)
+    monkeypatch.setattr(search, "MIN_CELLS_TO_PRUNE", 4)
+    monkeypatch.setattr(search, "MIN_QUERIES_TO_PRUNE", 0)
+    exact = run_sql(awkward_dir, vector_search_sql.NEAREST_WITHIN_BRAND)[1]
+    assert_rows(vector_search.brand_filtered_search(spark, awkward_dir), exact)
+
+
+@pytest.mark.parametrize("within", [None, "group"])
+def test_clustered_vectors_are_searched_exactly_by_scoring_few_pairs(spark, monkeypatch, within):
+    def counting(queries, stored):
+        n_scored.add(len(queries) * len(stored))
+        return (queries @ stored.T).max(axis=1)
+
+    n_scored, chance = spark.sparkContext.accumulator(0), np.random.default_rng(0)
+    monkeypatch.setattr(scoring, "_highest_scores", counting)
+    points = chance.normal(size=(12, 16))[chance.integers(12, size=9500)] + chance.normal(0, 0.05, (9500, 16))
+    sides = dict(zip(["query", "doc"], np.split(points.astype(np.float32), [1500])))
+    tables = [vectors_of(spark, key, matrix) for key, matrix in sides.items()]
+    tables = [table.with_frame(table.frame.withColumn("group", F.lit("all"))) for table in tables]
+    hits = rows_of(search.partitioned_similarity_join(*tables, within=within))
+    exact = plain.nearest(*(dict(enumerate(matrix.tolist())) for matrix in sides.values()), 16)
+    assert_rows(hits, [(query, rank, *hit) for query, best in exact.items() for rank, hit in enumerate(best, 1)])
+    assert 0 < n_scored.value < 0.2 * 1500 * 8000
+
+
 def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 0)
@@ -112,7 +138,7 @@ def test_tuning_holds_the_recall_without_clusters_and_after_a_batch_of_easy_copi
     searcher.join(vectors_of(spark, "query", [stored[0]] * 1100))
     hits = rows_of(searcher.join(vectors_of(spark, "query", queries)))
     ranking = plain.nearest(dict(enumerate(queries.tolist())), dict(enumerate(stored.tolist())), 32, None)
-    assert searcher.n_sampled == 2 * 1024
+    assert searcher.n_sampled == 1024
     assert recall_of(hits, ranking) >= 0.95
 
 
@@ -126,13 +152,24 @@ def test_a_table_that_searches_itself_is_not_tuned_on_its_centres(spark, monkeyp
     assert recall_of(hits, plain.nearest(by_id, by_id, 32, None)) == pytest.approx(searcher.estimated_recall, abs=0.03)
 
 
-def test_many_centres_are_fitted_by_spark_as_well_as_few_are_locally(spark, sample_dir, monkeypatch):
+def test_recall_holds_in_every_batch_whichever_comes_first(spark):
+    chance = np.random.default_rng(1)
+    stored, hard, easy = (chance.standard_normal((n_rows, 32), np.float32) for n_rows in (6000, 300, 600))
+    stored[:600], easy = stored[0] + stored[:600] / 100, stored[0] + easy / 100
+    searcher = ApproximateSearch(CellIndex.build(vectors_of(spark, "doc", stored)))
+    for queries in (easy, hard, easy[:100]):
+        hits = rows_of(searcher.join(vectors_of(spark, "query", queries)))
+        exact = plain.nearest(dict(enumerate(queries.tolist())), dict(enumerate(stored.tolist())), 32)
+        assert np.mean([score >= exact[query][-1][1] - 1e-6 for query, *_, score in hits]) >= 0.9
+
+
+def test_centres_fitted_in_many_parts_fit_as_well_as_those_of_one(spark, sample_dir, monkeypatch):
     def mean_fit() -> float:
         return CellIndex.build(review_vectors(spark, sample_dir)).vectors.frame.agg(F.avg("centre_score")).first()[0]
 
-    fitted_locally = mean_fit()
-    monkeypatch.setattr("promptmill.operators.retrieval.centres._SEED_SAMPLE", 10)
-    assert mean_fit() == pytest.approx(fitted_locally, abs=0.03)
+    in_one_part = mean_fit()
+    monkeypatch.setattr("promptmill.operators.retrieval.centres._CELLS_PER_PART", 12)
+    assert mean_fit() == pytest.approx(in_one_part, abs=0.03)
 
 
 def test_a_tiny_table_relates_every_row_to_all_others(spark):

@@ -10,3 +10,14 @@ SCORE_DECIMALS = 6
 def comparable(score: Column) -> Column:
     """The score at the precision that rankings and thresholds use."""
     return F.round(score, SCORE_DECIMALS)
+
+
+def cosine(left: str, right: str, dimension: int) -> Column:
+    """The cosine of two vectors in double precision; null if one has another length, a broken number or only zeros."""
+
+    def dot(first: str, second: str) -> Column:
+        products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    score = F.nanvl(F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right))), F.lit(None))
+    return F.when((F.size(left) == dimension) & (F.size(right) == dimension), score)

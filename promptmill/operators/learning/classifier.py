@@ -1,73 +1,57 @@
 """Text classifiers learned from labelled rows, which save one language-model call per row."""
 
-import uuid
-from statistics import fmean
-
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from promptmill.functions.columns import single_row
 from promptmill.functions.text import distinct_terms
+from promptmill.operators.hot_keys import attach, partition_for_heavy_work
+from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import StoredTable
 
-# A model has one weight per label and feature. Many labels get fewer features, so its size stays bounded.
-MAX_LABELS = 4096
-_MAX_FEATURES = 1 << 16
-_MAX_WEIGHTS = 1 << 22
+# No word is empty, so this term, which every text is given, can carry a label's prior.
+_EVERY_TEXT = ""
+# Weights are whole millionths, whose sum does not depend on the order of adding.
+_WEIGHT_SCALE = 1e6
 
 
 class TextClassifier:
-    """Naive Bayes over the hashed words that a text contains, stored at ``path``.
+    """Naive Bayes over the words that a text contains, stored at ``path`` as a ``weight`` per ``term`` and ``label``.
 
-    Labels are weighted to the same number of words, so that words which were never seen favour none.
+    Labels are weighted to the same number of words, so that words which were never seen favour none. The model
+    is a table, so there is no limit on its words or labels.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._current = StoredTable(spark, f"{path}/current")
+        self._weights = StoredTable(spark, f"{path}/weights")
 
     def train(self, examples: DataFrame, text_col: str, label_col: str, balanced: bool = False) -> None:
         """Learn from the rows that have a text and a label. The new model is used once it is complete.
 
         In doubt the more common label wins, unless ``balanced`` asks to find rare labels just as well.
         """
-        labelled = examples.select(F.col(text_col).alias("text"), F.col(label_col).alias("name")).dropna()
-        terms = labelled.select("name", distinct_terms(F.col("text")).alias("_terms"))
-        volumes = dict(terms.groupBy("name").agg(F.sum(F.size("_terms")) + 1).take(MAX_LABELS + 1))
-        if len(volumes) > MAX_LABELS:
-            raise ValueError(f"{label_col} has more than {MAX_LABELS} different labels")
-        labels, folder = sorted(volumes), None
-        if len(labels) > 1:
-            weights = [fmean(volumes.values()) / volumes[label] for label in labels]
-            number = F.array_position(F.lit(labels), F.col("name")).cast("int") - 1
-            hashed = _hash_terms(terms, min(_MAX_FEATURES, _MAX_WEIGHTS // len(labels)))
-            weighted = hashed.withColumns({"label": number, "weight": F.get(F.lit(weights), number)})
-            learner = NaiveBayes(featuresCol="_features", weightCol="weight", predictionCol="_number")
-            if not balanced:
-                # Each label's probability is divided by its threshold, which undoes the weights' effect on priors.
-                learner.setThresholds(weights)
-            folder = f"model-{uuid.uuid4().hex}"
-            learner.fit(weighted).setRawPredictionCol("").setProbabilityCol("").save(f"{self._path}/{folder}")
-        label_list = F.lit(labels).cast(ArrayType(labelled.schema["name"].dataType))
-        self._current.replace(single_row(self._spark, labels=label_list, folder=F.lit(folder).cast("string")))
+        labelled = examples.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
+        counts = checkpoint(labelled.select("label", _terms("text")).groupBy("label", "term").count())
+        is_word = F.col("term") != _EVERY_TEXT
+        volumes = counts.groupBy("label").agg((F.sum(F.col("count") * is_word.cast("int")) + 1).alias("volume"))
+        evened = F.col("count") * F.lit(volumes.agg(F.avg("volume")).first()[0]) / F.col("volume")
+        weight = F.log1p(F.when(is_word | F.lit(balanced), evened).otherwise(F.col("count"))) * _WEIGHT_SCALE
+        weighed = attach(counts, volumes, ["label"], ["term"])
+        self._weights.replace(weighed.select("term", "label", weight.cast("bigint").alias("weight")))
 
     def predict(self, frame: DataFrame, text_col: str, output_col: str) -> DataFrame:
-        """Add each text's label by the stored model; null for a null text or if nothing was learned."""
-        current = self._current.read()
-        labels, folder = current.select("labels", "folder").first()
-        text = F.col(text_col)
-        if folder is None:
-            numbered = frame.withColumn("_number", F.lit(0))
-        else:
-            terms = frame.withColumn("_terms", distinct_terms(F.coalesce(text, F.lit(""))))
-            model = NaiveBayesModel.load(f"{self._path}/{folder}")
-            numbered = model.transform(_hash_terms(terms, model.numFeatures))
-        label = F.get(F.lit(labels).cast(current.schema["labels"].dataType), F.col("_number").cast("int"))
-        return numbered.withColumn(output_col, F.when(text.isNotNull(), label)).drop("_terms", "_features", "_number")
-
+        """Add each text's label by the stored model; null for a null text or if nothing was learned.
 
-def _hash_terms(frame: DataFrame, n_features: int) -> DataFrame:
-    return HashingTF(numFeatures=n_features, binary=True, inputCol="_terms", outputCol="_features").transform(frame)
+        Equal texts are scored once, and a tie goes to the first label.
+        """
+        keyed = frame.withColumn("_text", F.unhex(F.md5(text_col)))
+        texts = keyed.select("_text", F.col(text_col).alias("text")).dropna().distinct()
+        terms = partition_for_heavy_work(texts, ["_text"]).select("_text", _terms("text"))
+        evidence = attach(terms, self._weights.read(), ["term"], ["_text"]).where(F.col("weight").isNotNull())
+        scores = evidence.groupBy("_text", "label").agg((-F.sum("weight")).alias("cost"))
+        best = scores.groupBy("_text").agg(F.min(F.struct("cost", "label"))["label"].alias("_label"))
+        labelled = attach(keyed, best, ["_text"], frame.columns)
+        return labelled.withColumn(output_col, F.col("_label")).drop("_text", "_label")
+
+
+def _terms(text_col: str) -> Column:
+    return F.explode(F.array_append(distinct_terms(F.col(text_col)), _EVERY_TEXT)).alias("term")

@@ -3,6 +3,10 @@
 Words that occur in the same texts get similar vectors, so a search also finds texts that share no
 word with the question. The main directions of the text-by-word matrix are found by subspace
 iteration (Halko et al., 2011): a few passes, each of which only sums one matrix of fixed size.
+
+There is no vocabulary: every word is hashed into one of the model's buckets. Rare words, such as
+product names, have little weight in the main directions, so an embedding also has a second part,
+in which every word has a fixed random direction of its own.
 """
 
 import hashlib
@@ -15,16 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.text import distinct_terms
 from promptmill.models.calls import CallLimits
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import word_occurrences
 from promptmill.operators.retrieval.matrices import sum_matrices, to_matrix, to_vectors
 
-# Bounds vocabulary size times dimension, and so everything that is collected or broadcast here.
+# Bounds buckets times dimension, and so everything that is collected or broadcast here.
 MAX_MODEL_NUMBERS = 1 << 24
 
+SPELLING_DIMENSION = 256
 _SPARE_DIRECTIONS = 8
+# Length of the spelling part, relative to that of a text that lies wholly in the main directions.
+_SPELLING_WEIGHT = 0.7
 
 
 class _Sparse(NamedTuple):
@@ -49,62 +55,78 @@ class _Sparse(NamedTuple):
 
 
 def learn_word_vectors(
-    texts: DataFrame, text_col: str, dimension: int = 128, vocabulary_size: int = 8192, n_passes: int = 3
+    texts: DataFrame, text_col: str, dimension: int = 128, n_buckets: int = 16_384, n_passes: int = 3
 ) -> DataFrame:
-    """The ``weight`` and ``vector`` of each ``word`` among the ``vocabulary_size`` most widely used ones."""
-    if vocabulary_size * dimension > MAX_MODEL_NUMBERS:
-        raise ValueError(f"vocabulary_size times dimension must be at most {MAX_MODEL_NUMBERS}")
-    spark = texts.sparkSession
+    """The ``weight`` and ``vector`` of each ``bucket`` of words. With more buckets, fewer words share one."""
+    if n_buckets * dimension > MAX_MODEL_NUMBERS:
+        raise ValueError(f"n_buckets times dimension must be at most {MAX_MODEL_NUMBERS}")
     texts = texts.select(F.col(text_col).alias("text")).dropna()
-    usage = texts.select(F.explode(distinct_terms(F.col("text"))).alias("word")).groupBy("word").count()
-    common = usage.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
-    words = common["word"].to_pylist()
-    weights = np.log((1 + texts.count()) / common["count"].to_numpy())
 
-    directions = np.random.default_rng(0).standard_normal((len(words), dimension + _SPARE_DIRECTIONS))
-    for _ in range(n_passes if words else 0):
-        directions = np.linalg.svd(_stretch(texts, words, weights, directions), full_matrices=False)[0]
-    vectors = np.zeros((len(words), dimension), np.float32)
-    vectors[:, : directions.shape[1]] = directions[:, :dimension]
-    return spark.createDataFrame(pa.table({"word": common["word"], "weight": weights, "vector": to_vectors(vectors)}))
+    def count_texts(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = _Batch(batch["text"].to_pylist(), np.ones(n_buckets)).by_bucket
+        cells = np.unique(matrix.rows * n_buckets + matrix.columns)
+        return np.bincount(cells % n_buckets, minlength=n_buckets)[:, None]
+
+    weights = np.log((2 + texts.count()) / (1 + sum_matrices(texts, count_texts, (n_buckets, 1))[:, 0]))
+    directions = np.random.default_rng(0).standard_normal((n_buckets, dimension + _SPARE_DIRECTIONS))
+    for _ in range(n_passes):
+        directions = _main_directions(_stretch(texts, weights, directions))
+    vectors = to_vectors(directions[:, :dimension].astype(np.float32))
+    table = pa.table({"bucket": np.arange(n_buckets), "weight": weights, "vector": vectors})
+    return texts.sparkSession.createDataFrame(table)
 
 
 def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
     """The embedder for a table from ``learn_word_vectors``. Its name changes whenever the table does."""
-    if (word_vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) > MAX_MODEL_NUMBERS:
+    if word_vectors.agg(F.sum(F.size("vector"))).first()[0] > MAX_MODEL_NUMBERS:
         raise ValueError(f"The word vectors hold more than {MAX_MODEL_NUMBERS} numbers")
-    table = word_vectors.toArrow().sort_by("word")
-    dimension = len(table["vector"][0]) if len(table) else 1
-    words = table["word"].to_pylist()
+    table = word_vectors.toArrow().sort_by("bucket")
+    dimension = len(table["vector"][0])
     weights = table["weight"].to_numpy()
     vectors = to_matrix(table["vector"], dimension)
 
     def embed(texts: Sequence[str]) -> np.ndarray:
-        return _weigh_words(texts, words, weights).times(vectors)
+        batch = _Batch(texts, weights)
+        return np.hstack([batch.by_bucket.times(vectors), _SPELLING_WEIGHT * batch.spellings()])
 
     name = f"latent{dimension}-{hashlib.sha256(vectors.tobytes()).hexdigest()[:8]}"
-    return Embedder(name, dimension, lambda: embed, 10_000, CallLimits(max_attempts=1))
+    return Embedder(name, dimension + SPELLING_DIMENSION, lambda: embed, 10_000, CallLimits(max_attempts=1))
+
+
+class _Batch:
+    """The TF-IDF matrix of some texts, with damped counts and rows of length 1, by word and ``by_bucket``."""
+
+    def __init__(self, texts: Sequence[str], weights: np.ndarray):
+        words, text_of, word_of = word_occurrences(texts)
+        n_bytes = 4 + SPELLING_DIMENSION // 8
+        digests = b"".join([hashlib.blake2b(word.encode(), digest_size=n_bytes).digest() for word in words])
+        self._hashes = np.frombuffer(digests, np.uint8).reshape(len(words), n_bytes)
+        cells, counts = np.unique(text_of * len(words) + word_of, return_counts=True)
+        rows, columns = np.divmod(cells, max(1, len(words)))
+        buckets = self._hashes.view("<u4")[columns, 0].astype(np.int64) % len(weights)
+        values = (1 + np.log(counts)) * weights[buckets]
+        values /= np.sqrt(np.bincount(rows, values**2, len(texts)))[rows]
+        self._by_word = _Sparse(rows, columns, values, (len(texts), len(words)))
+        self.by_bucket = _Sparse(rows, buckets, values, (len(texts), len(weights)))
+
+    def spellings(self) -> np.ndarray:
+        signs = np.unpackbits(self._hashes[:, 4:], axis=1) * np.float32(2) - 1
+        return self._by_word.times(signs) / np.sqrt(SPELLING_DIMENSION)
 
 
-def _stretch(texts: DataFrame, words: list[str], weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Multiply ``directions`` by the word-by-word co-occurrence matrix without ever forming it."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, weights, directions.astype(np.float32)))
+def _stretch(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Multiply ``directions`` by the bucket-by-bucket co-occurrence matrix without ever forming it."""
+    shared = texts.sparkSession.sparkContext.broadcast(directions.astype(np.float32))
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        *vocabulary, current = shared.value
-        matrix = _weigh_words(batch["text"].to_pylist(), *vocabulary)
-        return matrix.transposed().times(matrix.times(current))
+        matrix = _Batch(batch["text"].to_pylist(), weights).by_bucket
+        return matrix.transposed().times(matrix.times(shared.value))
 
     return sum_matrices(texts, contribution, directions.shape)
 
 
-def _weigh_words(texts: Sequence[str], words: list[str], weights: np.ndarray) -> _Sparse:
-    """The TF-IDF matrix of a batch, with damped counts and rows of length 1."""
-    found, text_of, found_of = word_occurrences(texts)
-    numbers = {word: number for number, word in enumerate(words)}
-    word_of = np.array([numbers.get(word, -1) for word in found], np.int64)[found_of]
-    cells, counts = np.unique((text_of * len(words) + word_of)[word_of >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, max(1, len(words)))
-    values = (1 + np.log(counts)) * weights[columns]
-    lengths = np.sqrt(np.bincount(rows, values**2, len(texts)))
-    return _Sparse(rows, columns, values / lengths[rows], (len(texts), len(words)))
+def _main_directions(stretched: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for the same space, strongest first. Those that the texts do not fill are zero."""
+    strengths, rotation = np.linalg.eigh(stretched.T @ stretched)
+    lengths = np.sqrt(np.where(strengths > 1e-12 * strengths[-1], strengths, np.inf))
+    return (stretched @ (rotation / lengths))[:, ::-1]

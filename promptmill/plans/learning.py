@@ -3,15 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.functions.scores import cosine
+from promptmill.models.offline import HASHING_EMBEDDER
 from promptmill.operators.generation.routing import DEFAULT_ROUTE
 from promptmill.operators.learning.classifier import TextClassifier
 from promptmill.operators.learning.word_vectors import learn_word_vectors, word_vector_embedder
+from promptmill.operators.retrieval.hits import fetch_for_hits
 from promptmill.operators.retrieval.search import DEFAULT_K
 from promptmill.plans.text_search import search_standing_questions
+from promptmill.plans.vector_search import review_vectors, service_vectors
+from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
-__all__ = ["learned_router", "learned_language_detector", "learned_bad_reviews", "learned_text_embedder"]
+__all__ = [
+    "learned_router",
+    "learned_language_detector",
+    "learned_bad_reviews",
+    "learned_text_embedder",
+    "compare_embedders",
+]
 
 # Later rows are held out, so that their labels show how well a model does on new text.
 TRAIN_BEFORE = "2024-10-01T00:00:00Z"
@@ -52,16 +63,48 @@ def learned_bad_reviews(
 
 
 def learned_text_embedder(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, dimension: int = 128, k: int = DEFAULT_K
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    dimension: int = 128,
+    n_buckets: int = 16_384,
+    k: int = DEFAULT_K,
 ) -> DataFrame:
     """Learn ``word_vectors`` from the reviews, index them with it, and search for the standing questions."""
     output = JobOutput(spark, output_dir)
     reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "review"))
-    learned = learn_word_vectors(reviews, "review", dimension)
+    learned = learn_word_vectors(reviews, "review", dimension, n_buckets)
     embedder = word_vector_embedder(output.table("word_vectors").replace(learned))
     return search_standing_questions(spark, data_dir, output, embedder, k, rebuild=True)
 
 
+def compare_embedders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = DEFAULT_K
+) -> DataFrame:
+    """List each standing question's hits under the hashing and the learned embedder, and how relevant they are.
+
+    Relevance is the mean cosine between question and hit under the outside service's vectors, where both are usable.
+    """
+    output = JobOutput(spark, output_dir)
+    searches = {
+        "hash": search_standing_questions(spark, data_dir, output, HASHING_EMBEDDER, k),
+        "learned": learned_text_embedder(spark, data_dir, output.path("learned"), k=k),
+    }
+    questions = service_vectors(spark, data_dir, "review_questions", "query_id")
+    judge = review_vectors(spark, data_dir).frame.withColumnRenamed("embedding", "found")
+    report = questions.frame.select("query_id")
+    for name, search in searches.items():
+        hits = checkpoint(search.select("query_id", "rank", "review_id"))
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "review_id")))["review_id"]
+        lists = hits.groupBy("query_id").agg(ranked.alias(f"{name}_review_ids"))
+        pairs = fetch_for_hits(hits, questions.n_rows * k, judge, ["review_id"], ["found"])
+        relevance = F.avg(cosine("embedding", "found", questions.dimension)).alias(f"{name}_relevance")
+        scores = pairs.join(questions.frame, "query_id").groupBy("query_id").agg(relevance)
+        report = report.join(lists, "query_id", "left").join(scores, "query_id", "left")
+    return report.withColumns({f"{name}_review_ids": F.coalesce(f"{name}_review_ids", F.array()) for name in searches})
+
+
 def _learn_and_predict(
     rows: DataFrame, text_col: str, label: Column, in_period: Column, output_dir: str | None, balanced: bool = False
 ) -> DataFrame:

@@ -7,11 +7,10 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from promptmill.operators.learning import classifier
 from promptmill.operators.learning.classifier import TextClassifier
 from promptmill.operators.learning.word_vectors import learn_word_vectors, word_vector_embedder
 from promptmill.plans import learning
-from tests.support import plain
+from tests.support import expected, plain
 from tests.support.helpers import assert_rows, records, rows_of
 
 CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
@@ -75,10 +74,41 @@ def test_too_few_labels_to_choose_from(spark, tmp_path, labels):
     assert_rows(predicted, [("b", labels[0] if labels else None), (None, None)])
 
 
-def test_the_number_of_labels_is_bounded(spark, tmp_path):
-    examples = spark.range(classifier.MAX_LABELS + 1).withColumn("text", F.lit("a"))
-    with pytest.raises(ValueError, match="different labels"):
-        TextClassifier(spark, str(tmp_path)).train(examples, "text", "id")
+def test_thousands_of_labels_are_all_learned(spark, tmp_path):
+    examples = spark.range(5000).withColumn("text", F.concat(F.lit("item"), "id"))
+    classifier = TextClassifier(spark, str(tmp_path))
+    classifier.train(examples, "text", "id")
+    predicted = classifier.predict(examples.where("id % 100 = 99"), "text", "guess")
+    assert_rows(predicted.select("id", "guess"), [(label, label) for label in range(99, 5000, 100)])
+
+
+def test_a_review_is_found_by_any_of_its_rare_words(spark, tmp_path):
+    chance = random.Random(3)
+    common = "the a it is was good bad cheap solid works broke fast slow kettle tent lamp".split()
+    texts = [" ".join([*chance.sample(common, 8), *(f"x{n}y{m}" for m in range(4))]) for n in range(3000)]
+    reviews = spark.createDataFrame(list(enumerate(texts)), ["review_id", "review"])
+    reviews.selectExpr("*", "'' AS title", "'' AS brand").write.parquet(f"{tmp_path}/reviews.parquet")
+    questions = [(n, f"is the X{n}Y{n % 4} good?") for n in range(0, 3000, 61)]
+    spark.createDataFrame(questions, ["query_id", "question"]).write.parquet(f"{tmp_path}/review_questions.parquet")
+    hits = learning.learned_text_embedder(spark, str(tmp_path)).where("query_id = review_id")
+    assert_rows(hits.select("query_id"), [question[:1] for question in questions])
+
+
+def test_embedders_are_compared_by_the_outside_vectors(spark, data_dir):
+    def relevance(question: int, hits: list[int]) -> float | None:
+        judged = plain.nearest({0: asked[question]}, dict(enumerate(map(stored.get, hits))), 64)[0]
+        return fmean(score for _, score in judged) if judged else None
+
+    asked = {row["query_id"]: row["embedding"] for row in records(data_dir, "review_questions")}
+    stored = {row["review_id"]: row["embedding"] for row in records(data_dir, "review_vectors")}
+    rows = rows_of(learning.compare_embedders(spark, data_dir))
+    learned = {row[0]: row[3] for row in rows}
+    hashed = {key: ids for key, ids, *_ in expected.review_question_answering(data_dir)}
+    assert_rows(rows, [(n, hashed[n], relevance(n, hashed[n]), learned[n], relevance(n, learned[n])) for n in asked])
+    assert all(len(learned[key]) == len(hashed[key]) for key in asked)
+    if len(stored) >= 2000:
+        hash_mean, learned_mean = (fmean(row[at] for row in rows if row[at] is not None) for at in (2, 4))
+        assert learned_mean >= hash_mean
 
 
 def test_the_learned_embedder_matches_texts_that_share_no_word(spark):
@@ -88,5 +118,5 @@ def test_the_learned_embedder_matches_texts_that_share_no_word(spark):
     embedder = word_vector_embedder(learn_word_vectors(spark.createDataFrame(corpus, ["text"]), "text", dimension=3))
     embed = embedder.connect()
     questions, texts = embed(["Kettle?", "tent", "the lamp", "unheard"]), embed(["tea water", "the peg", "bulb glow"])
-    hits = plain.nearest(dict(enumerate(questions.tolist())), dict(enumerate(texts.tolist())), 3, k=1)
-    assert [[key for key, _ in best] for best in hits.values()] == [[0], [1], [2], []]
+    hits = plain.nearest(dict(enumerate(questions.tolist())), dict(enumerate(texts.tolist())), embedder.dimension, k=1)
+    assert [[key for key, score in best if score > 0.25] for best in hits.values()] == [[0], [1], [2], []]

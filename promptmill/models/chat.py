@@ -37,11 +37,13 @@ class ChatModel:
             The client reports a failure by raising.
         limits: Retries, concurrency and request rate.
         stop_on_failure: Fail the job when a request fails for good, instead of recording the error.
+        name: Stored with resumable replies, so that those of another model are not taken for its own.
     """
 
     connect: Callable[[], ChatClient]
     limits: CallLimits = CallLimits()
     stop_on_failure: bool = False
+    name: str = "unnamed"
 
     def shared_by(self, n_steps: int) -> Self:
         """The model for one of ``n_steps`` that run side by side in the same task."""
@@ -53,14 +55,19 @@ class ChatModel:
 
 
 class ChatSession:
-    """One task's connection to a chat model."""
+    """One task's connection to a chat model. Tries are numbered on from ``n_earlier_asks`` for the same prompt."""
 
     def __init__(
-        self, model: ChatModel, temperature: float = DEFAULT_TEMPERATURE, max_tokens: int | None = None
+        self,
+        model: ChatModel,
+        temperature: float = DEFAULT_TEMPERATURE,
+        max_tokens: int | None = None,
+        n_earlier_asks: int = 0,
     ):
         self._model = model
         self._temperature = temperature
         self._max_tokens = max_tokens
+        self._n_earlier_asks = n_earlier_asks
         self._client = model.connect()
         self._caller = Caller(model.limits)
 
@@ -78,7 +85,7 @@ class ChatSession:
         return map_concurrently(self.ask, prompts, self._model.limits.concurrency)
 
     def _send(self, prompt: str, attempt: int) -> str:
-        reply = self._client(ChatRequest(prompt, self._temperature, self._max_tokens, attempt))
+        reply = self._client(ChatRequest(prompt, self._temperature, self._max_tokens, self._n_earlier_asks + attempt))
         if not isinstance(reply, str):
             raise TypeError(f"the client returned {type(reply).__name__} instead of text")
         # A reply cut off inside a surrogate pair is not valid UTF-8 and would fail its whole batch.

@@ -18,6 +18,7 @@ from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
 log = logging.getLogger(__name__)
 
 Transport = Callable[[dict], dict]
+RequestHook = Callable[[dict], dict]
 
 # Client errors that pass with time: request timeout and too many requests.
 _TRANSIENT_STATUSES = (408, 429)
@@ -61,7 +62,7 @@ def hosted_chat_model(
     transport: Transport,
     name: str,
     limits: CallLimits = CallLimits(),
-    reshape: Callable[[dict], dict] | None = None,
+    reshape: RequestHook | None = None,
 ) -> ChatModel:
     """The chat model ``name`` behind ``transport``. ``reshape`` adapts each body to an unusual service."""
 
@@ -69,7 +70,7 @@ def hosted_chat_model(
         body = {"model": name, **request.body()}
         return transport(reshape(body) if reshape else body)["choices"][0]["message"]["content"]
 
-    return ChatModel(lambda: send, limits)
+    return ChatModel(lambda: send, limits, name=name)
 
 
 def hosted_embedder(
@@ -89,13 +90,18 @@ def is_configured(spark: SparkSession, service: str) -> bool:
     return bool(_ServiceSettings(spark, service).get("url"))
 
 
-def configured_chat_model(spark: SparkSession) -> ChatModel:
-    """The service named by the ``spark.promptmill.chat.*`` settings; without a URL, a dry run."""
+def configured_chat_model(
+    spark: SparkSession, reshape: RequestHook | None = None, stand_in: Transport | None = None
+) -> ChatModel:
+    """The service named by the ``spark.promptmill.chat.*`` settings, with ``reshape`` applied to every request.
+
+    Without a URL it is a dry run: against ``stand_in``, which replaces only the endpoint, or else with digests.
+    """
     settings = _ServiceSettings(spark, "chat")
-    if not settings.get("url"):
-        log.warning("%s is not set; this is a dry run that answers with digests", settings.key("url"))
-        return DIGEST_MODEL
-    return hosted_chat_model(settings.endpoint(), settings.require("model"), settings.limits())
+    if settings.get("url"):
+        return hosted_chat_model(settings.endpoint(), settings.require("model"), settings.limits(), reshape)
+    log.warning("%s is not set; this is a dry run that answers with digests", settings.key("url"))
+    return hosted_chat_model(stand_in, "stand-in", settings.limits(), reshape) if stand_in else DIGEST_MODEL
 
 
 def configured_embedder(spark: SparkSession) -> Embedder:

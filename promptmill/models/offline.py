@@ -1,6 +1,7 @@
 """Models that need no service, for dry runs and for search by shared words."""
 
 import hashlib
+import json
 import re
 from collections.abc import Sequence
 
@@ -27,10 +28,48 @@ def _unreliable_digest(request: ChatRequest) -> str:
 
 
 # Replies with the MD5 of its prompt: a free dry run that proves exactly what every row was asked.
-DIGEST_MODEL = ChatModel(lambda: _digest)
+DIGEST_MODEL = ChatModel(lambda: _digest, name="digest")
 
 # The same, but one prompt in 16 always fails and two in 16 fail once: a rehearsal of an outage.
-UNRELIABLE_DIGEST_MODEL = ChatModel(lambda: _unreliable_digest, CallLimits(backoff_seconds=0))
+UNRELIABLE_DIGEST_MODEL = ChatModel(lambda: _unreliable_digest, CallLimits(backoff_seconds=0), name="digest")
+
+
+def _digest_facts(request: ChatRequest) -> str:
+    digest = _digest(request._replace(prompt=f"{request.attempt}:{request.prompt}"))
+    facts = {
+        "Gift" if digest[0] == "1" else "gift": digest[1] < "4",
+        "delivery_days": 2.5 if digest[0] == "2" else int(digest[2], 16) - 1,
+        "price_value": [digest],
+    }
+    return digest if digest[0] == "0" else _fenced(facts)
+
+
+# Draws review facts from the MD5 of attempt and prompt. Three replies in 16 are unreadable, to rehearse asking again.
+DIGEST_FACTS_MODEL = ChatModel(lambda: _digest_facts, name="digest-facts")
+
+
+def digest_router(destinations: Sequence[str]) -> ChatModel:
+    """A dry-run router that picks by its prompt's MD5. Of 16 replies, four reword the input and two are unusable."""
+
+    def route(request: ChatRequest) -> str:
+        digest = _digest(request)
+        choice = {
+            "destination": digest if digest[-1] == "1" else destinations[int(digest[:8], 16) % len(destinations)],
+            "next_inputs": f"Reworded: {digest}" if digest[-1] in "2345" else None,
+        }
+        return digest if digest[-1] == "0" else _fenced(choice)
+
+    return ChatModel(lambda: route, name="digest-router")
+
+
+def echo_endpoint(body: dict) -> dict:
+    """A dry-run chat service that tells what it received: the body's keys, its token cap and its message's MD5."""
+    digest = hashlib.md5(body["messages"][0]["content"].encode()).hexdigest()
+    return {"choices": [{"message": {"content": f"{','.join(sorted(body))}|{body.get('max_tokens')}|{digest}"}}]}
+
+
+def _fenced(reply: dict) -> str:
+    return f"```json\n{json.dumps(reply, separators=(',', ':'))}\n```"
 
 
 def word_occurrences(texts: Sequence[str]) -> tuple[list[str], np.ndarray, np.ndarray]:

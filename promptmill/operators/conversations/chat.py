@@ -13,7 +13,7 @@ from promptmill.operators.conversations.retention import CHAT, MemoryPolicy
 from promptmill.operators.conversations.tails import recent_exchanges
 from promptmill.operators.conversations.transcripts import pending_inputs, transcript_pages, transcript_rows
 from promptmill.operators.generation.inference import CALL_ERROR, prompt_step
-from promptmill.operators.hot_keys import lookup, totals_before
+from promptmill.operators.hot_keys import attach, lookup, partition_for_heavy_work, totals_before
 from promptmill.sources.storage import checkpoint
 
 _SEQS_PER_BLOCK = 4096
@@ -31,8 +31,7 @@ def converse(
     Memory starts from the exchanges in ``messages``. A null input keeps its row and changes nothing.
     ``details`` may name ``history``, ``summary``, ``prompt_tokens``, ``history_after`` and ``summary_after``.
     """
-    distinct = inputs.select("conv_id", "seq", "input").distinct()
-    steps = queued_steps(distinct, F.col("seq"), F.col("input"))
+    steps = queued_steps(inputs.select("conv_id", "seq", "input").distinct())
     if messages is not None:
         seeds = stored_steps(recent_exchanges(transcript_rows(messages), policy))
         # A semi-join would be pushed below the segments and gather whole conversations there.
@@ -43,13 +42,30 @@ def converse(
 
 def answer_pending(messages: DataFrame, model: ChatModel) -> DataFrame:
     """The ``reply``, and the ``turn`` to store it at, for each conversation that ends on a user message."""
-    pages = pending_inputs(messages).join(transcript_pages(messages), "conv_id", "left")
+    pending = checkpoint(pending_inputs(messages))
+    marked = attach(messages, pending.select("conv_id", F.lit(True).alias("_pending")), ["conv_id"], ["turn"])
+    pages = pending.join(transcript_pages(marked.where("_pending")), "conv_id", "left")
     history = F.coalesce(join_in_order("history", "first_turn", "\n"), F.lit(""))
-    waiting = pages.groupBy("conv_id", "turn", "input").agg(history.alias("history"))
+    key = ["conv_id", "turn"]
+    waiting = partition_for_heavy_work(pages, key).groupBy(*key, "input").agg(history.alias("history"))
     answered = prompt_step(waiting, CHAT, model, "reply")
     return answered.select("conv_id", (F.col("turn") + 1).alias("turn"), "reply", CALL_ERROR)
 
 
+def admit_late_messages(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """The ``stored`` messages together with ``late`` ones from the log, which always keep their turns.
+
+    ``appended`` messages move behind them, from a conversation's first pair (those with a ``seq``) on.
+    A reply that was appended to the log itself gives way if the log now has that turn.
+    """
+    log_ends = late.groupBy("conv_id").agg((F.max("turn") + 1).alias("log_end"))
+    first_pairs = stored.dropna(subset=["seq"]).groupBy("conv_id").agg(F.min("turn").alias("first_pair"))
+    overtaken = log_ends.join(first_pairs, "conv_id").where("log_end > first_pair")
+    shift = F.when(F.col("appended") & (F.col("turn") >= F.col("first_pair")), F.col("log_end") - F.col("first_pair"))
+    moved = attach(stored, overtaken, ["conv_id"], ["turn"]).withColumn("turn", F.col("turn") + F.zeroifnull(shift))
+    return moved.select(stored.columns).join(late, ["conv_id", "turn"], "left_anti").unionByName(late)
+
+
 class Appended(NamedTuple):
     """The ``messages`` to add to a log, and the ``rejected`` exchanges with their ``reason``."""
 

@@ -6,9 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
-from promptmill.operators.conversations.replay import queued_steps, replay, stored_steps
+from promptmill.operators.conversations.replay import closing_steps, replay, stored_steps
 from promptmill.operators.conversations.retention import RENEW_SUMMARY, SUMMARY_LABEL, MemoryPolicy
 from promptmill.operators.conversations.tails import final_tails, history_of, tails_before, tokens_of
 from promptmill.operators.conversations.transcripts import (
@@ -19,8 +20,7 @@ from promptmill.operators.conversations.transcripts import (
     within_segment,
 )
 from promptmill.operators.generation.inference import CALL_ERROR, prompt_step
-from promptmill.operators.generation.summaries import MAX_JOINED_BYTES, join_or_condense
-from promptmill.operators.hot_keys import totals_before
+from promptmill.operators.hot_keys import partition_for_heavy_work, totals_before
 
 _MIN_BLOCK_ENTRIES = 512
 
@@ -55,22 +55,20 @@ def summary_memory(
     model: ChatModel,
     tokenizer: Tokenizer = WORD_TOKENIZER,
     mode: Literal["incremental", "once"] = "incremental",
-    max_prompt_bytes: int = MAX_JOINED_BYTES,
 ) -> DataFrame:
     """Per conversation, a ``summary`` of what ``token_memory`` evicts, and the ``history`` that it heads.
 
     ``incremental`` renews the summary after every exchange that evicts, as a live chat does, and
-    counts that in ``n_calls``. ``once`` summarises everything evicted in a single call; only a
-    transcript beyond ``max_prompt_bytes`` is condensed in parts first. Both keep the same entries.
+    counts that in ``n_calls``. ``once`` summarises everything evicted in a single call, whose prompt
+    is joined from pages that are built in parallel. Both keep the same entries.
     """
     policy = MemoryPolicy.summary(max_tokens, model, tokenizer)
     if mode == "once":
-        return _summarize_once(messages, policy, max_prompt_bytes)
+        return _summarize_once(messages, policy)
     if mode != "incremental":
         raise ValueError(f"Unknown mode {mode!r}")
-    endings = queued_steps(messages.select("conv_id").distinct(), F.lit(0), F.lit(None))
     wanted = ["summary", "history", "n_summary_calls", CALL_ERROR]
-    memories = replay(stored_steps(transcript_rows(messages)).unionByName(endings), policy, wanted)
+    memories = replay(stored_steps(transcript_rows(messages)).unionByName(closing_steps(messages)), policy, wanted)
     return memories.drop("position").withColumnRenamed("n_summary_calls", "n_calls")
 
 
@@ -81,7 +79,7 @@ def history_at_turn(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
     """
     rows = transcript_rows(messages)
     if policy.summarizer:
-        moments = replay(stored_steps(rows, report=True), policy, ["summary", "history", CALL_ERROR])
+        moments = replay(stored_steps(rows, "before"), policy, ["summary", "history", CALL_ERROR])
         return moments.withColumnRenamed("position", "turn")
     if policy.budget is None:
         return _transcripts_before(rows)
@@ -130,17 +128,18 @@ def _transcripts_before(rows: DataFrame) -> DataFrame:
     before = (Window.unboundedPreceding, -1)
     earlier_pages = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(*before)
     earlier_rows = within_segment().rowsBetween(*before)
-    inherited = rows.groupBy(SEGMENT).agg(*page_contents()).select(
-        *SEGMENT,
-        F.sum("n_exchanges").over(earlier_pages).alias("n_inherited"),
-        F.collect_list("history").over(earlier_pages).alias("pages"),
+    # Only page numbers meet per conversation. Each segment then fetches its earlier pages by a join.
+    numbers = rows.select(SEGMENT).distinct().withColumn("page", F.collect_list("segment").over(earlier_pages))
+    needs = partition_for_heavy_work(numbers, SEGMENT).withColumn("page", F.explode("page"))
+    pages = rows.groupBy(SEGMENT).agg(*page_contents()).withColumnRenamed("segment", "page")
+    inherited = needs.join(pages.hint("merge"), ["conv_id", "page"]).groupBy(SEGMENT).agg(
+        F.sum("n_exchanges").alias("n_inherited"), join_in_order("history", "page", "\n").alias("pages")
     )
     own = rows.withColumns(
         {"n_own": F.count("reply").over(earlier_rows), "entries": F.collect_list("entry").over(earlier_rows)}
     )
     # Spark cannot foresee how the collected pages grow, so it must not choose to broadcast them.
-    later_segments = inherited.where(F.col("n_inherited") > 0).hint("merge")
-    turns = own.where(F.col("role") == "user").join(later_segments, SEGMENT, "left")
+    turns = own.where(F.col("role") == "user").join(inherited.hint("merge"), SEGMENT, "left")
     return turns.select(
         "conv_id",
         "turn",
@@ -149,14 +148,14 @@ def _transcripts_before(rows: DataFrame) -> DataFrame:
     )
 
 
-def _summarize_once(messages: DataFrame, policy: MemoryPolicy, max_bytes: int) -> DataFrame:
-    pages = transcript_pages(messages)
-    transcripts = join_or_condense(pages, ["conv_id"], ["first_turn"], "history", policy.summarizer, max_bytes, "\n")
+def _summarize_once(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
+    pages = partition_for_heavy_work(transcript_pages(messages), ["conv_id"])
+    transcripts = pages.groupBy("conv_id").agg(join_in_order("history", "first_turn", "\n").alias("history"))
+    tails = partition_for_heavy_work(final_tails(transcript_rows(messages), policy), ["conv_id"])
     tail = F.when(F.size("kept") > 0, history_of("kept"))
-    parts = final_tails(transcript_rows(messages), policy).withColumn("tail", tail).join(transcripts, "conv_id", "left")
+    parts = tails.withColumn("tail", tail).join(transcripts.hint("merge"), "conv_id", "left")
     # A whole transcript is the evicted entries, a line break and the tail.
-    tail_length = F.zeroifnull(F.when(~F.col("condensed"), F.length("tail") + 1))
-    evicted = F.left("history", F.length("history") - tail_length)
+    evicted = F.left("history", F.length("history") - F.zeroifnull(F.length("tail") + 1))
     values = {"summary": "", "evicted": F.when(F.col("n_entries") > F.size("kept"), evicted)}
     return prompt_step(parts, RENEW_SUMMARY, policy.summarizer, "summary", values).select(
         "conv_id",

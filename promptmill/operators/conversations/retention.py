@@ -71,7 +71,9 @@ class Moment(NamedTuple):
     history_after: str
     summary_after: str | None
     n_summary_calls: int
+    renewed: bool
     call_error: str | None
+    kept: list[str] | None = None
 
 
 class Memory:
@@ -83,18 +85,20 @@ class Memory:
         count_tokens: TokenCounter,
         answerer: ChatSession | None,
         summarizer: ChatSession | None,
-        entries: Sequence[str] = (),
-        summary: str | None = None,
     ):
         self._policy, self._count_tokens = policy, count_tokens
         self._answerer, self._summarizer = answerer, summarizer
+        self.n_summary_calls = 0
+        self._error: str | None = None
+        self.restore([], None)
+
+    def restore(self, entries: Sequence[str], summary: str | None) -> None:
+        """Become the memory that was stored earlier."""
         self.entries = deque(entries)
-        self._sizes = deque(count_tokens(entries))
+        self._sizes = deque(self._count_tokens(entries))
         self.summary = summary
         self.n_tokens = sum(self._sizes)
-        self.n_summary_calls = 0
         self._history: str | None = None
-        self._error: str | None = None
 
     @property
     def history(self) -> str:
@@ -123,6 +127,7 @@ class Memory:
         """Reply to an input and remember the exchange. A null input or a failed call changes nothing."""
         history = self.history
         summary = self.summary
+        n_calls = self.n_summary_calls
         reply = None
         prompt_tokens = None
         if user_text is not None:
@@ -133,7 +138,7 @@ class Memory:
                 self._error = f"reply: {error}"
             else:
                 self.remember(user_text, reply)
-        after = (self.history, self.summary, self.n_summary_calls)
+        after = (self.history, self.summary, self.n_summary_calls, self.n_summary_calls > n_calls)
         return Moment(user_text, history, summary, reply, prompt_tokens, *after, self.take_error())
 
     def take_error(self) -> str | None:
@@ -178,8 +183,8 @@ class ChatTools:
         self._models = {job: each.shared_by(n_jobs_per_model).per_task(spark) for job, each in given.items()}
         self.concurrency = min((each.limits.concurrency for each in given.values()), default=1)
 
-    def new_memory(self, entries: Sequence[str] = (), summary: str | None = None) -> Memory:
-        return Memory(self._policy, *self._connections, entries, summary)
+    def new_memory(self) -> Memory:
+        return Memory(self._policy, *self._connections)
 
     @cached_property
     def _connections(self) -> tuple[TokenCounter, ChatSession | None, ChatSession | None]:

@@ -5,6 +5,8 @@ it weigh no more than the budget. So all that a segment passes on is its total w
 retained tail, and only those meet per conversation.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,15 +31,12 @@ def final_tails(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
 
 def tails_before(rows: DataFrame, policy: MemoryPolicy, wanted: Column) -> DataFrame:
     """The ``wanted`` ones of ``transcript_rows``, each with the entries ``kept`` just before it."""
-    weighed = _weigh(rows, policy)
-    in_reach = Window.partitionBy(SEGMENT).orderBy("start").rangeBetween(-policy.budget, 0)
-    own = weighed.withColumn("own", F.collect_list(_item()).over(in_reach)).where(wanted)
-    joined = own.join(_inherited(_segment_tails(weighed, policy.budget), policy.budget), SEGMENT, "left")
-    kept = F.filter(
-        F.concat(F.coalesce("inherited", F.array()), "own"),
-        lambda item: (item["turn"] < F.col("turn")) & (item["start"] >= F.col("start") - policy.budget),
-    )
-    return joined.select(*rows.columns, kept.alias("kept"))
+    return _tails_up_to(rows, policy, wanted, F.col("turn") - 1, F.col("start"))
+
+
+def tails_after(rows: DataFrame, policy: MemoryPolicy, wanted: Column, details: Sequence[str] = ()) -> DataFrame:
+    """Like ``tails_before``, but with the row's own entry added. Entries also have the columns in ``details``."""
+    return _tails_up_to(rows, policy, wanted, F.col("turn"), F.col("start") + F.col("weight"), details)
 
 
 def recent_exchanges(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
@@ -62,21 +61,33 @@ def tokens_of(kept: str) -> Column:
     return F.aggregate(kept, F.lit(0), lambda total, item: total + item["n_tokens"])
 
 
-def _weigh(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
-    """Add each row's ``weight`` and its ``start``: the weight of the rows before it in its segment."""
-    counted = rows.withColumn("n_tokens", policy.tokenizer.count(F.col("entry")))
-    weight = F.zeroifnull("n_tokens") if policy.counts_tokens else F.col("entry").isNotNull().cast("int")
-    start = F.zeroifnull(F.sum("weight").over(within_segment().rowsBetween(*_EARLIER)))
-    return counted.withColumn("weight", weight).withColumn("start", start)
+def _tails_up_to(
+    rows: DataFrame, policy: MemoryPolicy, wanted: Column, last_turn: Column, end: Column, details: Sequence[str] = ()
+) -> DataFrame:
+    weighed = _weigh(rows, policy, details, count_tokens=True)
+    in_reach = Window.partitionBy(SEGMENT).orderBy("start").rangeBetween(-policy.budget, 0)
+    own = weighed.withColumn("own", F.collect_list("item").over(in_reach)).where(wanted)
+    joined = own.join(_inherited(_segment_tails(weighed, policy.budget), policy.budget), SEGMENT, "left")
+    kept = F.filter(
+        F.concat(F.coalesce("inherited", F.array()), "own"),
+        lambda item: (item["turn"] <= last_turn) & (item["start"] >= end - policy.budget),
+    )
+    return joined.select(*rows.columns, kept.alias("kept"))
 
 
-def _item() -> Column:
-    return F.when(F.col("entry").isNotNull(), F.struct("turn", "start", "n_tokens", "entry"))
+def _weigh(rows: DataFrame, policy: MemoryPolicy, details: Sequence[str] = (), count_tokens: bool = False) -> DataFrame:
+    """Add each row's ``weight``, its ``start`` (the weight of the rows before it in its segment) and its ``item``."""
+    n_tokens = policy.tokenizer.count(F.col("entry")) if count_tokens or policy.counts_tokens else F.lit(0)
+    counted = rows.withColumn("n_tokens", n_tokens)
+    weight = F.zeroifnull("n_tokens") if policy.counts_tokens else F.col("entry").isNotNull().cast("int")
+    start = F.zeroifnull(F.sum("weight").over(within_segment().rowsBetween(*_EARLIER)))
+    item = F.when(F.col("entry").isNotNull(), F.struct("turn", "start", "n_tokens", "entry", *details))
+    return counted.withColumn("weight", weight).withColumn("start", start).withColumn("item", item)
 
 
 def _segment_tails(weighed: DataFrame, budget: int) -> DataFrame:
     to_end = F.sum("weight").over(Window.partitionBy(SEGMENT)) - F.col("start")
-    tail = F.collect_list(F.when(F.col("to_end") <= budget, _item()))
+    tail = F.collect_list(F.when(F.col("to_end") <= budget, F.col("item")))
     return weighed.withColumn("to_end", to_end).groupBy(SEGMENT).agg(
         F.sum("weight").alias("weight"),
         F.count("entry").alias("n_entries"),

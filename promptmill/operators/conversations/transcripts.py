@@ -26,10 +26,11 @@ def within_segment() -> WindowSpec:
     return Window.partitionBy(SEGMENT).orderBy("turn")
 
 
-def transcript_rows(messages: DataFrame) -> DataFrame:
+def transcript_rows(messages: DataFrame, *carry: str) -> DataFrame:
     """Each message once, partitioned by conversation and ``segment``, in a single shuffle.
 
     A message in an exchange has its labelled text in ``entry``, and the user's also has the ``reply``.
+    ``carry`` names further columns to keep, which must be equal in repeated rows.
     """
     require_columns(messages, MESSAGE_COLUMNS)
     turn, text = F.col("turn"), F.col("text")
@@ -38,7 +39,7 @@ def transcript_rows(messages: DataFrame) -> DataFrame:
     distinct = (
         messages.where(F.col("conv_id").isNotNull())
         .groupBy("conv_id", F.coalesce(F.floor(opening_turn / SEGMENT_TURNS), F.lit(0)).alias("segment"))
-        .agg(F.collect_set(F.struct(turn, "role", text)).alias("messages"))
+        .agg(F.collect_set(F.struct(turn, "role", text, *carry)).alias("messages"))
         .select(*SEGMENT, F.inline("messages"))
     )
     asking_turn = F.when((F.col("role") == "user") & text.isNotNull(), turn)

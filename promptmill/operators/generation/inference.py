@@ -34,13 +34,14 @@ def generate(
     temperature: float = DEFAULT_TEMPERATURE,
     max_tokens: int | None = None,
     attempts_col: str | None = None,
+    n_earlier_asks: int = 0,
 ) -> DataFrame:
     """Add the model's reply to each row's prompt, and optionally the number of tries that it took."""
     task_model = model.per_task(frame.sparkSession)
 
     @F.arrow_udf("content string, attempts int, error string")
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        session = ChatSession(task_model, temperature, max_tokens)
+        session = ChatSession(task_model, temperature, max_tokens, n_earlier_asks)
         for prompts in batches:
             yield pa.array(session.ask_all(prompts.to_pylist()), _OUTCOME)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
 from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
-from promptmill.operators.hot_keys import first_per_key
+from promptmill.operators.hot_keys import first_per_key, partition_for_heavy_work
 from promptmill.sources.storage import checkpoint_and_count
 from promptmill.sources.stored import StoredTable
 
@@ -15,41 +15,55 @@ from promptmill.sources.stored import StoredTable
 class ReplyTable:
     """The stored state of a run: per key its ``attempt``, ``reply``, ``call_error`` and ``resumed``.
 
-    A reply always beats a failure, and among equals the highest attempt counts.
+    A row also names its ``model`` and holds a ``prompt_hash``; a change in either starts a new ``edition``.
+    Within the latest edition a reply always beats a failure, and among equals the highest attempt counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table = StoredTable(spark, path, keys, prefer=["isnull(reply) ASC", "attempt DESC"])
+        self._table = StoredTable(spark, path, keys, prefer=["edition DESC", "isnull(reply) ASC", "attempt DESC"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def import_log(self, log: DataFrame, wanted: DataFrame) -> None:
-        """Take over what another run has logged for the ``wanted`` rows, which have one row per key."""
+        """Take over what another run has logged for the ``wanted`` rows, which have one row per key.
+
+        A log names neither model nor prompt, so its replies are trusted for any.
+        """
         best = first_per_key(log, self._keys, [F.isnull("reply"), F.desc("attempt")])
         # A semi-join would be pushed below the ranking and shuffle all of a much repeated key's rows.
         best = best.join(wanted.select(self._keys), self._keys)
-        self._table.add_missing(self._rows(best, resumed=False), [*self._keys, "attempt"])
+        imported = best.withColumns({"edition": F.lit(0), "prompt_hash": F.lit(None).cast("bigint")})
+        self._table.add_missing(self._rows(imported, None), [*self._keys, "attempt"])
 
-    def resume(self, prompts: DataFrame, model: ChatModel, n_instalments: int = 1) -> None:
-        """Call the model for each ``prompt`` that has no reply yet.
+    def resume(self, prompts: DataFrame, model: ChatModel, n_instalments: int | None = None) -> None:
+        """Call the model for each ``prompt`` that it has not answered yet.
 
         The replies are stored in ``n_instalments`` parts, so a stop loses the calls of one part at most.
+        By default there is one more part for every fourfold number of calls.
         """
         first_run = not self._table.exists()
-        pending = prompts.select(*self._keys, "prompt").where(F.col("prompt").isNotNull())
-        if first_run:
-            pending = pending.withColumn("attempt", F.lit(0))
-        else:
-            known = self.read().select(*self._keys, "attempt", F.col("reply").isNotNull().alias("answered"))
-            pending = pending.join(known, self._keys, "left").where(~F.col("answered").eqNullSafe(True))
-        pending, n_pending = checkpoint_and_count(pending.withColumn("attempt", F.zeroifnull("attempt") + 1))
+        pending, n_pending = checkpoint_and_count(self._pending(prompts, model))
         if not n_pending and not first_run:
             return
+        n_instalments = n_instalments or max(1, n_pending.bit_length() // 2)
         for instalment in range(n_instalments):
             due = pending.where(F.pmod(F.xxhash64(*self._keys), n_instalments) == instalment)
-            store_replies(self._rows(generate(due, "prompt", model), resumed=True), self._table, add=True)
+            store_replies(self._rows(generate(due, "prompt", model), model.name), self._table, add=True)
+
+    def _pending(self, prompts: DataFrame, model: ChatModel) -> DataFrame:
+        asked = prompts.dropna(subset=["prompt"]).select(*self._keys, "prompt", F.xxhash64("prompt").alias("hash"))
+        numbers = {"attempt": F.lit(1), "edition": F.lit(0)}
+        if self._table.exists():
+            outdated = ((F.col("model") != model.name) | (F.col("prompt_hash") != F.col("hash"))).eqNullSafe(True)
+            known = self.read().withColumn("reply", F.when(F.col("reply").isNotNull(), True))
+            asked = asked.join(known, self._keys, "left").where(F.col("reply").isNull() | outdated)
+            edition = F.zeroifnull("edition") + outdated.cast("int")
+            numbers = {"attempt": F.zeroifnull("attempt") + 1, "edition": edition}
+        numbered = asked.withColumns(numbers).select(*self._keys, "prompt", "hash", *numbers)
+        return partition_for_heavy_work(numbered, ["hash", *self._keys]).withColumnRenamed("hash", "prompt_hash")
 
-    def _rows(self, replies: DataFrame, resumed: bool) -> DataFrame:
-        return replies.select(*self._keys, "attempt", "reply", CALL_ERROR, F.lit(resumed).alias("resumed"))
+    def _rows(self, replies: DataFrame, model_name: str | None) -> DataFrame:
+        origin = [F.lit(model_name is not None).alias("resumed"), F.lit(model_name).cast("string").alias("model")]
+        return replies.select(*self._keys, "attempt", "reply", CALL_ERROR, *origin, "prompt_hash", "edition")

@@ -16,6 +16,7 @@ from promptmill.operators.generation.prompts import prompt_column, render_prompt
 from promptmill.operators.hot_keys import first_per_key
 
 DEFAULT_ROUTE = "DEFAULT"
+BARE_INPUT = "{input}"
 ROUTING_TEMPERATURE = 0.0
 CHOOSE_ROUTE = (
     "Pick a route or DEFAULT. Reply with a ```json block holding destination and next_inputs; "
@@ -24,6 +25,7 @@ CHOOSE_ROUTE = (
 
 _DECISION = StructType([StructField("destination", StringType()), StructField("next_inputs", StringType())])
 _MAX_BROADCAST_BYTES = 8 << 20
+_MAX_CATALOGUE_BYTES = 8 << 20
 
 
 class Routes:
@@ -33,13 +35,13 @@ class Routes:
     """
 
     def __init__(self, frame: DataFrame):
-        n_routes, n_names, n_bytes = frame.agg(
-            F.count("*"), F.count_distinct("name"), F.sum(F.octet_length(F.concat("name", "prompt_template")))
-        ).first()
+        sizes = [F.sum(F.octet_length(F.concat("name", text))) for text in ("prompt_template", "description")]
+        n_routes, n_names, n_bytes, catalogue_bytes = frame.agg(F.count("*"), F.count_distinct("name"), *sizes).first()
         if n_names != n_routes:
             raise ValueError(f"Route names must be unique, but {n_routes} routes have {n_names} names")
         self.frame = frame
         self._is_small = (n_bytes or 0) <= _MAX_BROADCAST_BYTES
+        self._catalogue_bytes = catalogue_bytes or 0
 
     @classmethod
     def from_list(cls, spark: SparkSession, routes: Sequence[tuple[str, str, str]]) -> Self:
@@ -47,6 +49,16 @@ class Routes:
         schema = "route_no int, name string, description string, prompt_template string"
         return cls(spark.createDataFrame([(place, *route) for place, route in enumerate(routes)], schema))
 
+    def listed(self) -> DataFrame:
+        """The routes, for a list that every prompt or task gets. Fails if that would be too large."""
+        if self._catalogue_bytes > _MAX_CATALOGUE_BYTES:
+            raise ValueError(f"A catalogue of {self._catalogue_bytes} bytes is too large to go into every prompt")
+        return self.frame
+
+    def destinations(self) -> list[str]:
+        """What a router can choose: the names in catalogue order, and then the default."""
+        return [*(name for _, name in sorted(self.listed().select("route_no", "name").collect())), DEFAULT_ROUTE]
+
     def join_onto(self, frame: DataFrame, name_col: str) -> DataFrame:
         """Add ``_route`` and its template's ``_pieces`` to the rows whose ``name_col`` names a route."""
         pieces = template_pieces(F.col("prompt_template"), "input")
@@ -57,7 +69,7 @@ class Routes:
 
 def route_catalog(routes: Routes) -> DataFrame:
     """One row whose ``catalogue`` has a ``name: description`` line per route, in list order."""
-    lines = routes.frame.select(
+    lines = routes.listed().select(
         F.struct("route_no", "name").alias("place"), F.concat("name", F.lit(": "), "description").alias("line")
     )
     return lines.agg(F.coalesce(join_in_order("line", "place", "\n"), F.lit("")).alias("catalogue"))
@@ -69,11 +81,14 @@ def router_prompts(frame: DataFrame, input_col: str, routes: Routes, output_col:
     return render_prompts(frame, CHOOSE_ROUTE, values, output_col)
 
 
-def parse_routes(frame: DataFrame, reply_col: str, input_col: str, routes: Routes) -> DataFrame:
+def parse_routes(
+    frame: DataFrame, reply_col: str, input_col: str, routes: Routes, default: str | None = None
+) -> DataFrame:
     """Read each router reply into ``route_status``, ``route`` and ``input_used``.
 
     The status is ``matched``, ``default``, ``unknown`` (no such route) or ``invalid`` (unreadable).
-    Only a match leaves the default route, and only the first two may reword the input.
+    Only a match leaves the default route, and only the first two may reword the input. Given the
+    ``default`` template, the same join also yields the ``prompt`` of ``dispatch_routes``.
     """
     parsed = parse_structured(frame, reply_col, _DECISION).withColumn("destination", strip(F.col("destination")))
     status = (
@@ -88,36 +103,36 @@ def parse_routes(frame: DataFrame, reply_col: str, input_col: str, routes: Route
         "input_used": F.coalesce(F.when(status.isin("matched", "default"), F.col("next_inputs")), input_col),
     }
     decided = routes.join_onto(parsed, "destination").withColumns(decision)
+    if default is not None:
+        decided = _with_prompt(decided, default)
     return decided.drop(*_DECISION.fieldNames(), "parse_error", "_route", "_pieces")
 
 
-def classify_routes(frame: DataFrame, input_col: str, routes: Routes, model: ChatModel) -> DataFrame:
+def classify_routes(
+    frame: DataFrame, input_col: str, routes: Routes, model: ChatModel, default: str | None = None
+) -> DataFrame:
     """Have ``model`` choose each row's route; adds ``router_reply`` and the columns of ``parse_routes``."""
     prompts = router_prompts(frame, input_col, routes, "_prompt")
     replies = generate(prompts, "_prompt", model, "router_reply", temperature=ROUTING_TEMPERATURE)
-    return parse_routes(replies.drop("_prompt"), "router_reply", input_col, routes)
+    return parse_routes(replies.drop("_prompt"), "router_reply", input_col, routes, default)
 
 
 def classify_routes_from_log(
-    frame: DataFrame, id_col: str, input_col: str, routes: Routes, log: DataFrame
+    frame: DataFrame, id_col: str, input_col: str, routes: Routes, log: DataFrame, default: str | None = None
 ) -> DataFrame:
     """Like ``classify_routes``, but from each id's last ``attempt`` in a ``log`` of earlier replies."""
     latest = first_per_key(log, [id_col], [F.desc("attempt")])
     replies = frame.join(latest.select(id_col, F.col("reply").alias("router_reply")), id_col, "left")
-    return parse_routes(replies, "router_reply", input_col, routes)
+    return parse_routes(replies, "router_reply", input_col, routes, default)
 
 
-def dispatch_routes(decisions: DataFrame, routes: Routes, default: str = "{input}") -> DataFrame:
+def dispatch_routes(decisions: DataFrame, routes: Routes, default: str = BARE_INPUT) -> DataFrame:
     """Add ``prompt``: the matched route's template, or else ``default``, filled with ``input_used``."""
-    used = F.col("input_used")
-    routed = F.when(F.col("route_status") == "matched", fill_pieces(F.col("_pieces"), used))
-    prompt = routed.otherwise(prompt_column(decisions, default, {"input": used}))
-    return routes.join_onto(decisions, "route").withColumn("prompt", prompt).drop("_route", "_pieces")
+    return _with_prompt(routes.join_onto(decisions, "route"), default).drop("_route", "_pieces")
 
 
-def answer_routed(decisions: DataFrame, routes: Routes, model: ChatModel, default: str = "{input}") -> DataFrame:
-    """Add each decision's ``prompt`` and ``answer``. One model step serves all routes."""
-    prompts = dispatch_routes(decisions, routes, default)
+def answer_routed(prompts: DataFrame, model: ChatModel) -> DataFrame:
+    """Add the ``answer`` to each decision's ``prompt``. One model step serves all routes."""
     return generate(prompts, "prompt", model, "answer", temperature=ROUTING_TEMPERATURE)
 
 
@@ -127,9 +142,15 @@ def routed_chain(
     routes: Routes,
     model: ChatModel,
     router: ChatModel | None = None,
-    default: str = "{input}",
+    default: str = BARE_INPUT,
 ) -> DataFrame:
     """Route and answer every input in one pass. ``model`` also routes unless a ``router`` is given."""
     if router is None or router == model:
         router = model = model.shared_by(2)
-    return answer_routed(classify_routes(frame, input_col, routes, router), routes, model, default)
+    return answer_routed(classify_routes(frame, input_col, routes, router, default), model)
+
+
+def _with_prompt(joined: DataFrame, default: str) -> DataFrame:
+    used = F.col("input_used")
+    routed = F.when(F.col("route_status") == "matched", fill_pieces(F.col("_pieces"), used))
+    return joined.withColumn("prompt", routed.otherwise(prompt_column(joined, default, {"input": used})))

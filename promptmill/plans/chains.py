@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
 from promptmill.models.offline import DIGEST_MODEL
 from promptmill.operators.corpus.chunking import Chunking, chunk_documents
@@ -11,7 +12,7 @@ from promptmill.operators.corpus.sampling import sample_rows
 from promptmill.operators.generation.chains import Step, linear_chain, named_chain, trace_chain
 from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
 from promptmill.operators.generation.prompts import render_prompts
-from promptmill.operators.generation.summaries import MAX_JOINED_BYTES, condense, join_or_condense, summarize_documents
+from promptmill.operators.generation.summaries import condense, summarize_documents
 from promptmill.operators.generation.text_tasks import (
     TRANSLATE,
     detect_language,
@@ -19,6 +20,7 @@ from promptmill.operators.generation.text_tasks import (
     followup_steps,
     summarize,
 )
+from promptmill.operators.hot_keys import partition_for_heavy_work
 from promptmill.plans.corpus import review_texts
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
@@ -124,27 +126,26 @@ def product_review_digest(
 
 
 def ticket_followups(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    model: ChatModel = DIGEST_MODEL,
-    max_thread_bytes: int = MAX_JOINED_BYTES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ChatModel = DIGEST_MODEL
 ) -> DataFrame:
     """Sum up every support thread and draft a follow-up in the customer's language.
 
-    The model is asked for the language only if no message records one. A thread of more than
-    ``max_thread_bytes`` is first condensed in parts, so no ticket is too large to be answered.
+    The model is asked for the language only if no message records one. Messages are sorted and
+    joined hour by hour first, so the work on a very long thread is shared among tasks.
     """
     columns = ["ticket_id", "sent_at", "message_id", "wanted_language", "text"]
-    messages = read_table(spark, data_dir, "support_messages", *columns)
-    order = ["sent_at", "message_id"]
-    stated = F.when(F.col("wanted_language").isNotNull(), F.struct(*order, "wanted_language"))
-    tickets = messages.groupBy("ticket_id").agg(F.max(stated)["wanted_language"].alias("recorded"))
-    threads = join_or_condense(messages.distinct(), ["ticket_id"], order, "text", model, max_thread_bytes)
+    messages = read_table(spark, data_dir, "support_messages", *columns).distinct()
+    hour = F.floor(F.unix_seconds("sent_at") / 3600).alias("hour")
+    stated = F.when(F.col("wanted_language").isNotNull(), F.struct("place", "wanted_language"))
+    hours = messages.withColumn("place", F.struct("sent_at", "message_id")).groupBy("ticket_id", hour).agg(
+        join_in_order("text", "place", "\n\n").alias("text"), F.max(stated).alias("stated")
+    )
+    threads = partition_for_heavy_work(hours, ["ticket_id"]).groupBy("ticket_id").agg(
+        join_in_order("text", "hour", "\n\n").alias("text"), F.max("stated")["wanted_language"].alias("recorded")
+    )
 
     step_model = model.shared_by(3)
-    summed_up = summarize(tickets.join(threads, "ticket_id", "left"), "text", step_model)
+    summed_up = summarize(threads, "text", step_model)
     with_language = detect_language(summed_up, "text", step_model, known_col="recorded")
     followups = draft_followup(with_language, "summary", "language", step_model)
     drafts = followups.select("ticket_id", "summary", "language", "followup_message", CALL_ERROR)
@@ -152,7 +153,8 @@ def ticket_followups(
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "reviews", "title").dropna().distinct().toDF("product")
+    products = read_table(spark, data_dir, "reviews", "title").dropna().distinct().toDF("product")
+    return partition_for_heavy_work(products, ["product"])
 
 
 def _translated_followup_steps(model: ChatModel, language: str) -> list[Step]:

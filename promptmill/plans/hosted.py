@@ -11,16 +11,19 @@ from promptmill.functions.columns import union_by_name
 from promptmill.functions.templates import render
 from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
-from promptmill.models.hosted import configured_chat_model, configured_embedder
+from promptmill.models.hosted import RequestHook, configured_chat_model, configured_embedder
+from promptmill.models.offline import HASHING_EMBEDDER, echo_endpoint
+from promptmill.operators.generation.inference import CALL_ERROR, prompt_step, store_replies
 from promptmill.operators.generation.resumable import ReplyTable
 from promptmill.operators.generation.text_tasks import RESTYLE, SUMMARIZE, TRANSLATE
+from promptmill.operators.retrieval.answering import ANSWER, ANSWER_MAX_TOKENS, retrieve_context
 from promptmill.operators.retrieval.search import DEFAULT_K
 from promptmill.plans.prompting import CUSTOMER_STYLE
-from promptmill.plans.text_search import search_standing_questions
+from promptmill.plans.text_search import review_index, search_standing_questions
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
-__all__ = ["hosted_model_generation", "hosted_embedding_index"]
+__all__ = ["hosted_model_generation", "hosted_embedding_index", "answer_through_request_hook"]
 
 
 def hosted_model_generation(
@@ -29,12 +32,12 @@ def hosted_model_generation(
     output_dir: str | None = None,
     *,
     model: ChatModel | None = None,
-    n_instalments: int = 1,
+    n_instalments: int | None = None,
 ) -> DataFrame:
     """Summarise reviews, calm customer mail, translate support replies and answer tutoring questions.
 
     All four tasks go through one model step, so together they keep to the service's rate. Running
-    the job again on the same ``output_dir`` asks only for the replies that are still missing.
+    the job again on the same ``output_dir`` asks only for what this model has not answered yet.
     """
     reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "review"))
     mail = read_table(spark, data_dir, "support_messages", "message_id", "sender", "wanted_language", "text")
@@ -65,5 +68,29 @@ def hosted_embedding_index(
     return search_standing_questions(spark, data_dir, JobOutput(spark, output_dir), embedder, k)
 
 
+def capped_messages_only(body: dict) -> dict:
+    """A request hook for services that reject every option but a token cap, which they require."""
+    return {"messages": body["messages"], "max_tokens": ANSWER_MAX_TOKENS}
+
+
+def answer_through_request_hook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    hook: RequestHook = capped_messages_only,
+    embedder: Embedder = HASHING_EMBEDDER,
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Answer the standing questions through a chat service that needs each request rewritten by ``hook``."""
+    output = JobOutput(spark, output_dir)
+    questions = read_table(spark, data_dir, "review_questions", "query_id", "question")
+    index = review_index(spark, data_dir, output, embedder).vectors()
+    contexts = retrieve_context(questions, ["query_id"], "question", index, embedder, k)
+    answered = prompt_step(contexts, ANSWER, configured_chat_model(spark, hook, echo_endpoint), "answer")
+    answers = answered.select("query_id", F.col("sources.review_id").alias("source_review_ids"), "answer", CALL_ERROR)
+    return store_replies(answers, output.table("answers"))
+
+
 def _task(name: str, rows: DataFrame, id_col: str, prompt: Column) -> DataFrame:
     return rows.select(F.lit(name).alias("task"), F.col(id_col).alias("item_id"), prompt.alias("prompt"))

@@ -13,6 +13,7 @@ from promptmill.models.offline import DIGEST_MODEL, UNRELIABLE_DIGEST_MODEL
 from promptmill.operators.generation import prompts
 from promptmill.operators.generation.inference import CALL_ERROR, generate, store_replies
 from promptmill.operators.generation.text_tasks import detect_language, restyle, translate
+from promptmill.operators.hot_keys import partition_for_heavy_work
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
@@ -87,9 +88,9 @@ def restyle_support_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ChatModel = DIGEST_MODEL
 ) -> DataFrame:
     """Rewrite customer mail calmly and support replies as a polite pirate, with one shared template."""
-    messages = read_table(spark, data_dir, "support_messages", "message_id", "sender", "text").distinct()
+    messages = read_table(spark, data_dir, "support_messages", "message_id", "sender", "text")
     style = F.when(F.col("sender") == "customer", CUSTOMER_STYLE).when(F.col("sender") == "agent", AGENT_STYLE)
-    restyled = restyle(messages.withColumn("style", style), "text", F.col("style"), model)
+    restyled = restyle(_each_once(messages).withColumn("style", style), "text", F.col("style"), model)
     return store_replies(restyled.drop("sender", "text"), JobOutput(spark, output_dir).table("restyled"))
 
 
@@ -99,7 +100,7 @@ def translate_agent_messages(
     """Translate every support reply into the language that its customer asked for."""
     messages = read_table(spark, data_dir, "support_messages", "message_id", "sender", "wanted_language", "text")
     replies = messages.where(F.col("sender") == "agent").withColumnRenamed("wanted_language", "language")
-    translated = translate(replies.drop("sender").distinct(), "text", F.col("language"), model)
+    translated = translate(_each_once(replies.drop("sender")), "text", F.col("language"), model)
     return store_replies(translated.drop("text"), JobOutput(spark, output_dir).table("translations"))
 
 
@@ -113,3 +114,7 @@ def detect_review_languages(
         "review_id", "language", F.col("declared_language").isNotNull().alias("was_declared"), CALL_ERROR
     )
     return store_replies(languages, JobOutput(spark, output_dir).table("languages"))
+
+
+def _each_once(messages: DataFrame) -> DataFrame:
+    return partition_for_heavy_work(messages.distinct(), ["message_id"])

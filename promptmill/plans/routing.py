@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptmill.models.chat import ChatModel
-from promptmill.models.offline import DIGEST_MODEL
+from promptmill.models.offline import DIGEST_MODEL, digest_router
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
 from promptmill.operators.generation import routing
 from promptmill.operators.generation.inference import CALL_ERROR, store_replies
-from promptmill.operators.generation.routing import Routes
+from promptmill.operators.generation.routing import BARE_INPUT, Routes
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
 
@@ -16,6 +16,7 @@ __all__ = [
     "router_prompts",
     "parse_router_replies",
     "routed_question_answering",
+    "live_routed_question_answering",
     "route_traffic_report",
     "router_confusion",
 ]
@@ -39,6 +40,14 @@ def parse_router_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routed_question_answering(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ChatModel = DIGEST_MODEL
+) -> DataFrame:
+    """Answer every question through the subject prompt that the router's log chose for it, or the default."""
+    decisions = _logged_decisions(spark, data_dir, read_routes(spark, data_dir))
+    return _store_answers(routing.answer_routed(decisions, model), JobOutput(spark, output_dir))
+
+
+def live_routed_question_answering(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -46,23 +55,16 @@ def routed_question_answering(
     model: ChatModel = DIGEST_MODEL,
     router: ChatModel | None = None,
 ) -> DataFrame:
-    """Answer every question through the subject prompt chosen for it, or through the default.
-
-    The choice is made by ``router``, or without one taken from the log of an earlier run.
-    """
+    """Have ``router`` choose every question's subject, and answer through that prompt or the default."""
     routes = read_routes(spark, data_dir)
-    if router is None:
-        answered = routing.answer_routed(_logged_decisions(spark, data_dir, routes), routes, model)
-    else:
-        answered = routing.routed_chain(_questions(spark, data_dir), "question", routes, model, router)
-    answers = answered.select("question_id", "route_status", "route", "input_used", "prompt", "answer", CALL_ERROR)
-    return store_replies(answers, JobOutput(spark, output_dir).table("answers"))
+    router = router or digest_router(routes.destinations())
+    answered = routing.routed_chain(_questions(spark, data_dir), "question", routes, model, router)
+    return _store_answers(answered, JobOutput(spark, output_dir))
 
 
 def route_traffic_report(spark: SparkSession, data_dir: str, *, tokenizer: Tokenizer = WORD_TOKENIZER) -> DataFrame:
     """Per UTC day, route and status: the questions, how many were reworded, and the prompt tokens sent."""
-    routes = read_routes(spark, data_dir)
-    dispatched = routing.dispatch_routes(_logged_decisions(spark, data_dir, routes, "asked_at"), routes)
+    dispatched = _logged_decisions(spark, data_dir, read_routes(spark, data_dir), "asked_at")
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("asked_at") / 86_400).cast("int"))
     counted = dispatched.withColumn("n_tokens", F.zeroifnull(tokenizer.count(F.col("prompt"))))
     return counted.groupBy(utc_day.alias("day"), "route", "route_status").agg(
@@ -94,4 +96,9 @@ def _reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _logged_decisions(spark: SparkSession, data_dir: str, routes: Routes, *columns: str) -> DataFrame:
     questions = _questions(spark, data_dir, *columns)
     log = _reply_log(spark, data_dir)
-    return routing.classify_routes_from_log(questions, "question_id", "question", routes, log)
+    return routing.classify_routes_from_log(questions, "question_id", "question", routes, log, BARE_INPUT)
+
+
+def _store_answers(answered: DataFrame, output: JobOutput) -> DataFrame:
+    answers = answered.select("question_id", "route_status", "route", "input_used", "prompt", "answer", CALL_ERROR)
+    return store_replies(answers, output.table("answers"))

@@ -10,6 +10,7 @@ from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
 from promptmill.models.tokenizers import WORD_TOKENIZER, Tokenizer
+from promptmill.operators.conversations.resuming import final_memories
 from promptmill.operators.conversations.retention import MemoryPolicy
 from promptmill.operators.conversations.transcripts import MESSAGE_COLUMNS
 from promptmill.operators.generation.chains import named_chain
@@ -29,9 +30,14 @@ from promptmill.plans.vector_search import SERVICE_DIMENSION, review_vectors
 from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import stream_table
-from promptmill.streaming.conversations import starting_entries, stream_memory, stream_replies
-from promptmill.streaming.merges import FactTable, TranscriptTable
-from promptmill.streaming.routing import DecisionTable, timely_replies
+from promptmill.streaming.conversations import (
+    stream_memory,
+    stream_memory_with_reset,
+    stream_replies,
+    stream_transcripts,
+)
+from promptmill.streaming.merges import FactTable
+from promptmill.streaming.routing import stream_decisions
 from promptmill.streaming.sinks import append_to_files, for_each_batch
 
 __all__ = [
@@ -51,18 +57,15 @@ __all__ = [
 
 def stream_buffer_memory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of every conversation's full transcript current as messages arrive."""
-    output = JobOutput(spark, output_dir)
-    table = TranscriptTable(spark, output.path("transcripts"))
-    for_each_batch(table.exchanges(_messages(spark, data_dir)), output, table.merge)
-    return table.read()
+    return stream_transcripts(_messages(spark, data_dir), JobOutput(spark, output_dir))
 
 
 def stream_window_memory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = WINDOW_EXCHANGES
 ) -> DataFrame:
     """Emit a conversation's last exchanges every time one completes."""
-    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.window(k))
-    return append_to_files(memories.select("conv_id", "turn", "history"), JobOutput(spark, output_dir), "memories")
+    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.window(k), JobOutput(spark, output_dir))
+    return memories.drop("n_tokens")
 
 
 def stream_token_memory(
@@ -74,9 +77,8 @@ def stream_token_memory(
     max_tokens: int = TOKEN_BUDGET,
 ) -> DataFrame:
     """Emit a conversation's token-limited memory every time an exchange completes."""
-    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.tokens(max_tokens, tokenizer))
-    columns = ["conv_id", "turn", "history", "n_tokens"]
-    return append_to_files(memories.select(columns), JobOutput(spark, output_dir), "memories")
+    policy = MemoryPolicy.tokens(max_tokens, tokenizer)
+    return stream_memory(_messages(spark, data_dir), policy, JobOutput(spark, output_dir))
 
 
 def stream_summary_memory(
@@ -89,9 +91,9 @@ def stream_summary_memory(
     max_tokens: int = SUMMARY_TAIL_TOKENS,
 ) -> DataFrame:
     """Emit a conversation's running summary and tail every time an exchange completes."""
-    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.summary(max_tokens, model, tokenizer))
-    columns = ["conv_id", "turn", "summary", "history", CALL_ERROR]
-    return append_to_files(memories.select(columns), JobOutput(spark, output_dir), "memories")
+    policy = MemoryPolicy.summary(max_tokens, model, tokenizer)
+    memories = stream_memory(_messages(spark, data_dir), policy, JobOutput(spark, output_dir))
+    return memories.select("conv_id", "turn", "summary", "history")
 
 
 def stream_memory_idle_reset(
@@ -103,9 +105,8 @@ def stream_memory_idle_reset(
     idle_minutes: float = 30,
 ) -> DataFrame:
     """Emit a conversation's last exchanges, forgetting those from before a long pause."""
-    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.window(k), timedelta(minutes=idle_minutes))
-    columns = ["conv_id", "turn", "was_reset", "history"]
-    return append_to_files(memories.select(columns), JobOutput(spark, output_dir), "memories")
+    messages = _messages(spark, data_dir, "sent_at")
+    return stream_memory_with_reset(messages, k, timedelta(minutes=idle_minutes), JobOutput(spark, output_dir))
 
 
 def stream_chat_replies(
@@ -121,9 +122,9 @@ def stream_chat_replies(
     policy = MemoryPolicy.window(k)
     start = output.table("starting_memories")
     if not start.exists():
-        start.replace(starting_entries(read_messages(spark, data_dir), policy))
+        store_replies(final_memories(read_messages(spark, data_dir), policy), start)
     inputs = stream_table(spark, data_dir, "chat_exchanges", "conv_id", "seq", "input")
-    exchanges = append_to_files(stream_replies(inputs, model, policy, start.read()), output, "exchanges")
+    exchanges = stream_replies(inputs, model, policy, output, start.read())
     return exchanges.select("conv_id", "seq", "history", "reply")
 
 
@@ -151,22 +152,14 @@ def stream_fact_extraction(
 
 
 def stream_route_dispatch(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    timeout_minutes: float = 10,
-    max_lateness_days: float | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, timeout_minutes: float = 10
 ) -> DataFrame:
     """Match questions with the router's replies, and fall back to the default route if none is in time."""
-    output = JobOutput(spark, output_dir)
-    table = DecisionTable(spark, output.path("decisions"), read_routes(spark, data_dir))
+    routes = read_routes(spark, data_dir)
     questions = stream_table(spark, data_dir, "tutor_questions", "question_id", "question", "asked_at")
     replies = stream_table(spark, data_dir, "router_replies", "question_id", "attempt", "reply", "received_at")
-    max_lateness = None if max_lateness_days is None else timedelta(days=max_lateness_days)
-    candidates = timely_replies(questions, replies, timedelta(minutes=timeout_minutes), max_lateness)
-    for_each_batch(candidates, output, table.merge)
-    return table.read()
+    timeout = timedelta(minutes=timeout_minutes)
+    return stream_decisions(questions, replies, routes, timeout, JobOutput(spark, output_dir))
 
 
 def stream_index_refresh(
@@ -216,5 +209,5 @@ def stream_question_answering(
     return table.read().drop(CALL_ERROR)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "chat_messages", *MESSAGE_COLUMNS, "sent_at")
+def _messages(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    return stream_table(spark, data_dir, "chat_messages", *MESSAGE_COLUMNS, *more_columns)

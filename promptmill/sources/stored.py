@@ -1,7 +1,7 @@
 """Parquet tables that jobs replace, extend and merge into without ever exposing half a write."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from promptmill.sources.storage import Folder, checkpoint_and_count, new_folder
 _COMMIT = "commit_no"
 _RULE_FILE = "merge_rule.json"
 _MIN_CHANGES_TO_COMPACT = 16
+_MAX_CHANGES = 512
 
 
 class StoredTable:
@@ -24,11 +25,19 @@ class StoredTable:
 
     Without ``key``, added rows simply join the table. With it, they replace all stored rows of
     their key, unless the stored ones sort first by ``prefer``, a list of SQL sort orders. This rule
-    is stored with the table, so a reader needs only the path.
+    is stored with the table, so a reader needs only the path. ``thin_out`` picks the rows that outlast
+    a compaction.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), prefer: Sequence[str] = ()):
-        self.spark, self.path = spark, path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        prefer: Sequence[str] = (),
+        thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.path, self._thin_out = spark, path, thin_out
         self._folder = Folder(spark, path)
         given = {"key": list(key), "prefer": list(prefer)}
         self._rule = json.loads(self._folder.read_note(_RULE_FILE)) if self._folder.has(_RULE_FILE) else given
@@ -69,7 +78,7 @@ class StoredTable:
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot."""
-        self.replace(self.read())
+        self.replace(self._thin_out(self.read()))
 
     def read(self) -> DataFrame:
         """The current rows. Only keys that changed since the snapshot are ranked."""
@@ -124,12 +133,15 @@ class StoredTable:
         return snapshot, [number for number in later if _is_complete(self._changes, number)]
 
     def _changes_outweigh_snapshot(self) -> bool:
-        """Compacting only then keeps the bytes rewritten proportional to the bytes added."""
+        """Compacting only then keeps the bytes rewritten proportional to the bytes added.
+
+        Very many changes count as heavy however small they are, since every reader must list them.
+        """
         snapshot, changes = self._live_commits()
         if len(changes) % _MIN_CHANGES_TO_COMPACT:
             return False
         changed_bytes = sum(self._changes.bytes_in(_name(number)) for number in changes)
-        return changed_bytes >= self._snapshots.bytes_in(_name(snapshot))
+        return len(changes) >= _MAX_CHANGES or changed_bytes >= self._snapshots.bytes_in(_name(snapshot))
 
 
 class JobOutput:

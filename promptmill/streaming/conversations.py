@@ -1,111 +1,132 @@
-"""Conversation memory and chat replies over streams, with each conversation's memory in Spark's state."""
+"""Conversation memory and chat replies over streams: the batch operators, run on what each batch releases."""
 
-import math
-from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.text import join_in_order
 from promptmill.models.chat import ChatModel
-from promptmill.operators.conversations.retention import ChatTools, MemoryPolicy
-from promptmill.operators.conversations.tails import final_tails
-from promptmill.operators.conversations.transcripts import MESSAGE_COLUMNS, transcript_rows
+from promptmill.operators.conversations.replay import queued_steps, stored_steps
+from promptmill.operators.conversations.resuming import MEMORY_COLUMNS, carry_on
+from promptmill.operators.conversations.retention import MemoryPolicy
+from promptmill.operators.conversations.tails import history_of, tails_after, tokens_of
+from promptmill.operators.conversations.transcripts import SEGMENT, page_contents, transcript_rows
+from promptmill.operators.generation.inference import CALL_ERROR, store_replies
+from promptmill.sources.storage import checkpoint
+from promptmill.sources.stored import JobOutput, StoredTable
 from promptmill.streaming.ordering import apply_in_order
 
 
-def stream_memory(messages: DataFrame, policy: MemoryPolicy, forget_after: timedelta | None = None) -> DataFrame:
-    """Emit a conversation's ``history``, ``summary`` and ``n_tokens`` whenever an exchange completes.
+def stream_memory(messages: DataFrame, policy: MemoryPolicy, output: JobOutput) -> DataFrame:
+    """Store a conversation's ``history`` in ``memories`` whenever an exchange completes, and return that table.
 
-    With ``forget_after``, an exchange that starts more than that after the previous one ended finds
-    the memory empty and is marked ``was_reset``. Only the messages' ``sent_at`` decides, never a clock.
+    The window and token policies add ``n_tokens`` and work on segments, like their batch forms. The others
+    add ``summary`` and go through each conversation in order.
     """
-    tools = ChatTools(messages.sparkSession, policy)
-    if forget_after is None:
-        sent_at, max_pause = F.lit(0).cast("bigint"), math.inf
-    else:
-        sent_at = F.unix_micros("sent_at")
-        max_pause = forget_after // timedelta(microseconds=1)
-    rows = messages.select(*MESSAGE_COLUMNS, sent_at.alias("sent_at"))
-    resume = partial(_Listener, tools, max_pause)
-    return apply_in_order(rows, resume, _Listener.SAVED, _Listener.RESULT, tools.concurrency)
+    if policy.budget is not None and not policy.summarizer:
+        return _stream_tails(messages, policy, output, history=history_of("kept"), n_tokens=tokens_of("kept"))
+    table = output.table("memories", key=["conv_id", "turn"])
 
+    def step(rows: DataFrame, saved: DataFrame | None) -> DataFrame:
+        unseen = transcript_rows(rows.where("turn >= next_position - 1"))
+        moments = carry_on(_memories(saved), stored_steps(unseen, "after"), policy, ["history"])
+        return _store_moments(moments.withColumn("position", F.col("position") + 1), "turn", table)
 
-def starting_entries(messages: DataFrame, policy: MemoryPolicy) -> DataFrame:
-    """Per stored conversation, the ``entries`` that ``stream_replies`` starts from."""
-    if policy.budget is None or policy.summarizer:
-        raise ValueError("Only the window and token policies can start from a stored history")
-    tails = final_tails(transcript_rows(messages), policy).where(F.size("kept") > 0)
-    return tails.select("conv_id", F.col("kept.entry").alias("entries"))
+    apply_in_order(messages, "turn", output, step)
+    return table.read().drop(CALL_ERROR)
+
+
+def stream_memory_with_reset(messages: DataFrame, k: int, forget_after: timedelta, output: JobOutput) -> DataFrame:
+    """Like ``stream_memory`` with a window of ``k``, but forgetting what came before a long pause.
+
+    An exchange that starts more than ``forget_after`` after the previous one ended is marked ``was_reset``.
+    Only the messages' ``sent_at`` decides, never a clock.
+    """
+
+    def reset_at(entry: Column, place: Column) -> Column:
+        pause = F.unix_micros(entry["sent_at"]) - F.unix_micros(F.get("kept", place - 1)["sent_at"])
+        return F.when((place % 2 == 0) & (pause > forget_after // timedelta(microseconds=1)), place)
+
+    size, last_reset = F.size("kept"), F.array_max(F.transform("kept", reset_at))
+    remembered = F.slice("kept.entry", F.greatest(last_reset, size - 2 * k, F.lit(0)) + 1, size)
+    results = {"was_reset": last_reset.eqNullSafe(size - 2), "history": F.array_join(remembered, "\n")}
+    return _stream_tails(messages, MemoryPolicy.window(max(k, 2)), output, "sent_at", **results)
+
+
+def stream_transcripts(messages: DataFrame, output: JobOutput) -> DataFrame:
+    """Keep every conversation's full transcript current, and return them as ``current_transcripts`` does.
+
+    A batch only appends pages of bounded length; it neither reads nor rewrites the earlier ones.
+    """
+    table = output.table("transcripts", key=["conv_id", "turn"])
+
+    def step(rows: DataFrame, _saved: DataFrame | None) -> DataFrame:
+        entries = transcript_rows(rows.where("turn >= next_position - 1")).dropna(subset=["entry"])
+        pages = entries.groupBy(SEGMENT).agg(F.max("turn").alias("turn"), *page_contents())
+        return _keeping_from(table.add(pages.drop("segment")), "turn")
+
+    apply_in_order(messages, "turn", output, step)
+    return current_transcripts(output)
+
+
+def current_transcripts(output: JobOutput) -> DataFrame:
+    """One row per stored conversation: its ``history`` up to the ``turn`` of its last exchange."""
+    pages = output.table("transcripts").read().groupBy("conv_id")
+    return pages.agg(F.max("turn").alias("turn"), join_in_order("history", "turn", "\n").alias("history"))
 
 
 def stream_replies(
-    inputs: DataFrame, model: ChatModel, policy: MemoryPolicy, start: DataFrame | None = None
+    inputs: DataFrame, model: ChatModel, policy: MemoryPolicy, output: JobOutput, start: DataFrame | None = None
 ) -> DataFrame:
-    """Answer each ``input`` once all earlier ``seq`` of its conversation are in, as ``converse`` would."""
-    tools = ChatTools(inputs.sparkSession, policy, model)
-    rows = inputs.select("conv_id", "seq", "input")
-    if start is None:
-        rows = rows.withColumn("entries", F.lit(None).cast("array<string>"))
-    else:
-        rows = rows.join(start.withColumn("seq", F.lit(0)), ["conv_id", "seq"], "left")
-    return apply_in_order(rows, partial(_Responder, tools), _Responder.SAVED, _Responder.RESULT, tools.concurrency)
-
-
-class _Listener:
-    """Follows one conversation's messages and reports its memory after each exchange."""
-
-    SAVED = "entries array<string>, summary string, open_input string, asked_at bigint, replied_at bigint"
-    RESULT = "was_reset boolean, summary string, history string, n_tokens int, call_error string"
-
-    def __init__(
-        self,
-        tools: ChatTools,
-        max_pause: float,
-        entries: Sequence[str] = (),
-        summary: str | None = None,
-        open_input: str | None = None,
-        asked_at: int | None = None,
-        replied_at: int | None = None,
-    ):
-        self._tools = tools
-        self._max_pause = max_pause
-        self._memory = tools.new_memory(entries, summary)
-        self._open_input = open_input
-        self._asked_at = asked_at
-        self._replied_at = replied_at
-
-    def apply(self, role: str | None, text: str | None, sent_at: int) -> tuple | None:
-        user_text, asked_at = self._open_input, self._asked_at
-        self._open_input, self._asked_at = (text, sent_at) if role == "user" else (None, None)
-        if role != "assistant" or text is None or user_text is None:
-            return None
-        was_reset = self._replied_at is not None and asked_at - self._replied_at > self._max_pause
-        memory = self._memory = self._tools.new_memory() if was_reset else self._memory
-        memory.remember(user_text, text)
-        self._replied_at = sent_at
-        return was_reset, memory.summary, memory.history, memory.n_tokens, memory.take_error()
-
-    def saved(self) -> tuple:
-        return list(self._memory.entries), self._memory.summary, self._open_input, self._asked_at, self._replied_at
-
-
-class _Responder:
-    """Answers one conversation's inputs. The first of them may bring the entries to start from."""
-
-    SAVED = "entries array<string>, summary string"
-    RESULT = "input string, history string, reply string, call_error string"
-
-    def __init__(self, tools: ChatTools, entries: Sequence[str] = (), summary: str | None = None):
-        self._tools = tools
-        self._memory = tools.new_memory(entries, summary)
-
-    def apply(self, user_text: str | None, start: Sequence[str] | None) -> tuple:
+    """Answer each ``input`` once all earlier ``seq`` of its conversation are in, and return the ``exchanges``.
+
+    Conversations begin with their memory in ``start``, which ``final_memories`` makes under any policy.
+    """
+    table = output.table("exchanges", key=["conv_id", "seq"])
+
+    def step(rows: DataFrame, saved: DataFrame | None) -> DataFrame:
+        due, memories = checkpoint(rows.where("seq >= next_position").distinct()), _memories(saved)
         if start is not None:
-            self._memory = self._tools.new_memory(list(start))
-        moment = self._memory.answer(user_text)
-        return user_text, moment.history, moment.reply, moment.call_error
+            opening = start.select(MEMORY_COLUMNS).join(due.where("seq = 0"), "conv_id", "left_semi")
+            memories = opening if memories is None else memories.unionByName(opening)
+        moments = carry_on(memories, queued_steps(due), policy, ["input", "history", "reply"], model)
+        return _store_moments(moments, "seq", table)
+
+    apply_in_order(inputs.select("conv_id", "seq", "input"), "seq", output, step)
+    return table.read().drop(CALL_ERROR)
+
+
+def _stream_tails(
+    messages: DataFrame, policy: MemoryPolicy, output: JobOutput, *details: str, **results: Column
+) -> DataFrame:
+    """Nothing is saved: the messages of the last tail come again, and the windows start from them."""
+    table = output.table("memories", key=["conv_id", "turn"])
+    completes = (F.col("role") == "assistant") & F.col("entry").isNotNull() & (F.col("turn") >= F.col("next_position"))
+    # A tail can start with a reply, which is an entry only together with the turn before it.
+    results["keep_from"] = F.coalesce(F.array_min("kept.turn") - 1, "turn")
+
+    def step(rows: DataFrame, _saved: DataFrame | None) -> DataFrame:
+        tails = tails_after(transcript_rows(rows, "next_position", *details), policy, completes, details)
+        memories = tails.select("conv_id", "turn", *(value.alias(name) for name, value in results.items()))
+        return _keeping_from(table.add(memories), "keep_from")
+
+    apply_in_order(messages, "turn", output, step)
+    return table.read().drop("keep_from")
+
+
+def _keeping_from(results: DataFrame, position: str) -> DataFrame:
+    nothing = F.lit(None).cast("boolean").alias("saved")
+    return results.groupBy("conv_id").agg(F.max(position).alias("keep_from"), nothing)
+
+
+def _memories(saved: DataFrame | None) -> DataFrame | None:
+    return None if saved is None else saved.select("conv_id", "saved.*")
+
 
-    def saved(self) -> tuple:
-        return list(self._memory.entries), self._memory.summary
+def _store_moments(moments: DataFrame, position: str, table: StoredTable) -> DataFrame:
+    """Make the calls of ``carry_on`` once, store its results, and save its memories."""
+    moments = checkpoint(moments).withColumnRenamed("position", position)
+    store_replies(moments.dropna(subset=[position]).drop("kept"), table, add=True)
+    memory = F.when(F.col(position).isNull(), F.struct("summary", "kept"))
+    return moments.groupBy("conv_id").agg(F.max(position).alias("keep_from"), F.first(memory, True).alias("saved"))

@@ -1,49 +1,13 @@
-"""Tables that keep one current row per key while a stream feeds them. A repeated batch changes nothing."""
+"""A table that keeps one current row per key while a stream feeds it. A repeated batch changes nothing."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promptmill.functions.text import join_in_order
-from promptmill.operators.conversations.retention import MemoryPolicy
-from promptmill.operators.conversations.transcripts import SEGMENT_TURNS
 from promptmill.operators.generation.extraction import parse_structured
-from promptmill.operators.hot_keys import broadcast_if_small, first_per_key
-from promptmill.sources.storage import checkpoint, checkpoint_and_measure
+from promptmill.operators.hot_keys import first_per_key
+from promptmill.sources.storage import checkpoint
 from promptmill.sources.stored import StoredTable
-from promptmill.streaming.conversations import stream_memory
-
-
-class TranscriptTable:
-    """Each conversation's full ``history`` up to the ``turn`` of its last exchange.
-
-    Transcripts grow in this table and not in the stream's state, which only puts messages in order.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, key=["conv_id"])
-
-    @staticmethod
-    def exchanges(messages: DataFrame) -> DataFrame:
-        """The stream that ``merge`` expects: every completed exchange once, as its two entries."""
-        return stream_memory(messages, MemoryPolicy.window(1)).select("conv_id", "turn", "history")
-
-    def merge(self, exchanges: DataFrame) -> None:
-        """Extend the transcripts by those of a batch's exchanges that they do not hold yet."""
-        segment = F.floor(F.col("turn") / SEGMENT_TURNS).alias("segment")
-        pieces = _joined(exchanges.groupBy("conv_id", segment)).drop("segment")
-        if self._table.exists():
-            pieces, batch = checkpoint_and_measure(pieces, n=F.count("*"), low=F.min("conv_id"), high=F.max("conv_id"))
-            # The range lets Parquet skip the files of conversations that are long over.
-            in_range = self._table.read().where(F.col("conv_id").between(batch["low"], batch["high"]))
-            stored = in_range.join(broadcast_if_small(pieces.select("conv_id"), batch["n"]), "conv_id", "left_semi")
-            ends = stored.select("conv_id", F.col("turn").alias("stored_turn"))
-            unseen = F.col("stored_turn").isNull() | (F.col("turn") > F.col("stored_turn"))
-            pieces = pieces.join(ends, "conv_id", "left").where(unseen).drop("stored_turn").unionByName(stored)
-        self._table.add(_joined(pieces.groupBy("conv_id")))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
 
 
 class FactTable:
@@ -73,7 +37,3 @@ class FactTable:
     def quarantined(self) -> DataFrame:
         """Each unreadable ``reply`` once, with its ``parse_error``."""
         return self._quarantine.read()
-
-
-def _joined(pieces: GroupedData) -> DataFrame:
-    return pieces.agg(F.max("turn").alias("turn"), join_in_order("history", "turn", "\n").alias("history"))

@@ -1,94 +1,75 @@
 """Applying each conversation's rows in order, although they arrive late, twice or out of order.
 
-Only a conversation's gap-free run of positions 0, 1, 2, ... is applied. Rows beyond a gap wait in
-the state and repeats are dropped, so the output never depends on how the input was cut into
+Only a conversation's gap-free run of positions 0, 1, 2, ... is applied. Rows beyond a gap wait as
+rows of a table and repeats are dropped, so the output never depends on how the input was cut into
 batches. There is no watermark: no row is lost for being late.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
-from typing import Protocol
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from promptmill.models.calls import map_concurrently
+from promptmill.operators.hot_keys import attach, attach_counted
+from promptmill.sources.storage import checkpoint, checkpoint_and_count
+from promptmill.sources.stored import JobOutput, StoredTable
+from promptmill.streaming.lookups import BatchKeys
+from promptmill.streaming.sinks import for_each_batch
 
-# Spark spends milliseconds on each state key that it hands to Python, far more than a conversation's
-# update takes. So ids that differ only in this many low bits share a key: at most 128 conversations.
-_SHARED_ID_BITS = 7
+Step = Callable[[DataFrame, DataFrame | None], DataFrame]
+_CURSOR = ["next_position", "keep_from"]
 
 
-class Conversation(Protocol):
-    """What a stream keeps for one conversation."""
+def apply_in_order(stream: DataFrame, position: str, output: JobOutput, step: Step) -> None:
+    """Give ``step`` the rows that each batch releases, and the ``(conv_id, saved)`` rows of earlier steps, if any.
 
-    def apply(self, *values) -> tuple | None:
-        """Take the values of the next row, and return those of a result, if it gives one."""
-
-    def saved(self) -> tuple:
-        """The values from which to resume."""
-
-
-def apply_in_order(
-    rows: DataFrame, resume: Callable[..., Conversation], saved_schema: str, result_schema: str, concurrency: int = 1
-) -> DataFrame:
-    """Run a stream of ``conv_id``, a position and other values through each conversation's state.
-
-    ``resume`` is called without arguments for a new conversation, and later with its saved values.
-    Results start with the ``conv_id`` and position of the row that gave them. A task works on up to
-    ``concurrency`` conversations at once.
+    The step stores its results by key and returns, for the conversations that changed, what is to be
+    ``saved`` and the position ``keep_from``. Rows from there on come to it again as context; those
+    before their ``next_position`` are such. Rows may be repeated. A batch that is cut short is done
+    anew, and one that was finished releases nothing again.
     """
-    columns = rows.columns
-    output = StructType([*rows.schema[:2], *StructType.fromDDL(result_schema)])
-    state_schema = (
-        "conversations array<struct<conv_id bigint, next_position bigint, "
-        f"waiting array<{rows.schema[1:].simpleString()}>, saved struct<{saved_schema}>>>"
-    )
-
-    def update(_key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        resting = {stored[0]: stored for stored in state.get[0]} if state.exists else {}
-        active = {}
-        for frame in frames:
-            for conv_id, *row in zip(*(frame[name].tolist() for name in columns)):
-                if conv_id not in active:
-                    _, next_position, waiting, saved = resting.pop(conv_id, (conv_id, 0, (), ()))
-                    active[conv_id] = _Sequencer(conv_id, next_position, waiting, resume(*saved))
-                active[conv_id].receive(tuple(row))
-            results = list(chain(*map_concurrently(_Sequencer.advance, list(active.values()), concurrency)))
-            if results:
-                yield pd.DataFrame(results, columns=output.fieldNames(), dtype=object)
-        state.update(([*resting.values(), *(each.saved() for each in active.values())],))
-
-    neighbours = rows.withColumn("_state_key", F.shiftright("conv_id", _SHARED_ID_BITS)).groupBy("_state_key")
-    return neighbours.applyInPandasWithState(update, output, state_schema, "append", GroupStateTimeout.NoTimeout)
+    for_each_batch(stream, output, _Sequencer(stream, position, output, step).receive)
 
 
 class _Sequencer:
-    """Holds a conversation's rows back until it is their turn. A row starts with its position."""
-
-    def __init__(self, conv_id: int, next_position: int, waiting: Iterable[tuple], conversation: Conversation):
-        self._conv_id = conv_id
-        self._next_position = next_position
-        self._conversation = conversation
-        self._waiting = {row[0]: row for row in waiting}
-
-    def receive(self, row: tuple) -> None:
-        if row[0] >= self._next_position:
-            self._waiting[row[0]] = row
-
-    def advance(self) -> list[tuple]:
-        """Apply the rows that no gap holds back, and return their results."""
-        results = []
-        while self._next_position in self._waiting:
-            position, *values = self._waiting.pop(self._next_position)
-            self._next_position += 1
-            result = self._conversation.apply(*values)
-            if result is not None:
-                results.append((self._conv_id, position, *result))
-        return results
-
-    def saved(self) -> tuple:
-        return self._conv_id, self._next_position, list(self._waiting.values()), self._conversation.saved()
+    """The table ``received`` has the rows, and ``cursors`` one row per conversation with how far it has come."""
+
+    def __init__(self, stream: DataFrame, position: str, output: JobOutput, step: Step):
+        self._position, self._step = position, step
+        self._cursors = output.table("cursors", key=["conv_id"])
+        self._received = StoredTable(stream.sparkSession, output.path("received"), thin_out=self._still_needed)
+
+    def receive(self, batch: DataFrame) -> None:
+        rows, cursors = self._with_stored(self._received.add(batch))
+        ends, n_ends = checkpoint_and_count(self._first_gaps(rows))
+        bounded = attach_counted(rows, ends, n_ends, ["conv_id"], [self._position])
+        released = bounded.where(F.col(self._position) < F.col("gap")).drop("gap", "keep_from")
+        saved = None if cursors is None else cursors.select("conv_id", "saved").dropna()
+        changed = self._step(released, saved)
+        if cursors is not None:
+            changed = changed.unionByName(cursors.drop("next_position").join(changed, "conv_id", "left_anti"))
+        moved = ends.withColumnRenamed("gap", "next_position").join(changed, "conv_id", "left")
+        self._cursors.add(moved.fillna(0, ["keep_from"]))
+
+    def _with_stored(self, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """All rows that the batch's conversations still need, each with its cursor, and those cursors."""
+        if not self._cursors.exists():
+            return batch.withColumns(dict.fromkeys(_CURSOR, F.lit(0).cast("bigint"))), None
+        touched = BatchKeys(batch, "conv_id")
+        cursors = checkpoint(touched.rows_in(self._cursors.read()))
+        rows = touched.rows_in(self._received.read())
+        rows = attach_counted(rows, cursors.drop("saved"), touched.count, ["conv_id"], [self._position])
+        return checkpoint(rows.fillna(0, _CURSOR).where(F.col(self._position) >= F.col("keep_from"))), cursors
+
+    def _first_gaps(self, rows: DataFrame) -> DataFrame:
+        """The first missing position of each conversation that has new rows."""
+        new = rows.where(F.col(self._position) >= F.col("next_position"))
+        marks = f"stack(3, {self._position}, true, {self._position} + 1, false, next_position, false) AS (at, filled)"
+        places = new.selectExpr("conv_id", marks).groupBy("conv_id", "at").agg(F.max("filled").alias("filled"))
+        return places.where("NOT filled").groupBy("conv_id").agg(F.min("at").alias("gap"))
+
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        if not self._cursors.exists():
+            return rows
+        marked = attach(rows, self._cursors.read().select("conv_id", "keep_from"), ["conv_id"], [self._position])
+        return marked.where(F.col(self._position) >= F.zeroifnull("keep_from")).select(rows.columns)

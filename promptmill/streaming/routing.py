@@ -2,51 +2,38 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.operators.generation.routing import Routes, parse_routes
 from promptmill.operators.hot_keys import first_per_key
-from promptmill.sources.stored import StoredTable
+from promptmill.sources.stored import JobOutput
+from promptmill.streaming.lookups import BatchKeys
+from promptmill.streaming.sinks import for_each_batch
 
 
-def timely_replies(
-    questions: DataFrame, replies: DataFrame, timeout: timedelta, max_lateness: timedelta | None = None
+def stream_decisions(
+    questions: DataFrame, replies: DataFrame, routes: Routes, timeout: timedelta, output: JobOutput
 ) -> DataFrame:
-    """Every question once without a reply, and again with each reply received within ``timeout``.
+    """Keep one decision per question: that of its lowest ``attempt`` received within ``timeout``, or ``timeout``.
 
-    By default both sides stay in the join's state, so a match is found however late a row arrives.
-    ``max_lateness`` bounds the state, at the price of missing the rows that are later than that.
+    Both sides are appended to tables, and each batch decides anew the questions that it mentions. So the
+    stream holds no state, a match is found however late a row arrives, and no clock is needed.
     """
-    bare = questions.select("question_id", "question")
-    replies = replies.where(F.col("reply").isNotNull()).withColumnRenamed("question_id", "answers")
-    if max_lateness is not None:
-        delay = f"{int(max_lateness.total_seconds())} seconds"
-        questions = questions.withWatermark("asked_at", delay)
-        replies = replies.withWatermark("received_at", delay)
-    deadline = F.col("asked_at") + F.lit(timeout)
-    timely = (F.col("answers") == F.col("question_id")) & F.col("received_at").between(F.col("asked_at"), deadline)
-    matched = questions.join(replies, timely).select("question_id", "question", "attempt", "reply")
-    return matched.unionByName(bare, allowMissingColumns=True)
-
-
-class DecisionTable:
-    """One routing decision per question: that of its lowest timely ``attempt``, or else ``timeout``.
-
-    A question is stored with the fallback as soon as it arrives, and any better row replaces it.
-    No clock is needed, so even the newest questions have their row when the stream stops.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, routes: Routes):
-        self._routes = routes
-        self._table = StoredTable(spark, path, key=["question_id"], prefer=["attempt ASC NULLS LAST"])
-
-    def merge(self, candidates: DataFrame) -> None:
-        """Store the best of a batch of ``timely_replies``."""
-        best = first_per_key(candidates, ["question_id"], [F.asc_nulls_last("attempt")])
-        status = F.when(F.col("attempt").isNull(), "timeout").otherwise(F.col("route_status"))
-        decided = parse_routes(best, "reply", "question", self._routes).withColumn("route_status", status)
-        self._table.add(decided.select("question_id", "attempt", "route_status", "route", "input_used"))
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    asked, answered = output.table("questions"), output.table("replies")
+    decisions = output.table("decisions", key=["question_id"])
+    in_time = F.col("received_at").between(F.col("asked_at"), F.col("asked_at") + F.lit(timeout))
+    status = F.when(F.col("attempt").isNull(), "timeout").otherwise(F.col("route_status"))
+
+    def decide(batch: DataFrame) -> None:
+        asked.add(batch.where("is_question").select(questions.columns))
+        answered.add(batch.dropna(subset=["reply"]).select(replies.columns))
+        touched = BatchKeys(batch, "question_id")
+        offers = touched.rows_in(answered.read()).distinct().withColumnRenamed("question_id", "answers")
+        timely = touched.rows_in(asked.read()).join(offers, F.expr("answers = question_id") & in_time, "left")
+        best = parse_routes(first_per_key(timely, ["question_id"], ["attempt"]), "reply", "question", routes)
+        decisions.add(best.select("question_id", "attempt", status.alias("route_status"), "route", "input_used"))
+
+    both = questions.withColumn("is_question", F.lit(True)).unionByName(replies, allowMissingColumns=True)
+    for_each_batch(both, output, decide)
+    return decisions.read()

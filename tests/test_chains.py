@@ -70,3 +70,17 @@ def test_linear_steps_need_exactly_one_slot(reviews, template):
 def test_the_spot_check_pays_for_one_review(spark, sample_dir):
     model, requests = recording_model(spark)
     assert chains.random_review_followup(spark, sample_dir, model=model).count() == len(requests.value) == 5
+
+
+def test_a_very_long_ticket_is_sent_whole_in_three_calls(spark, tmp_path):
+    columns = ["1L AS ticket_id", "id AS message_id", "timestamp_seconds(id div 2 * 60) AS sent_at"]
+    messages = spark.range(20_000).selectExpr(*columns, "string(null) AS wanted_language", "string(id) AS text")
+    messages.union(messages).write.parquet(f"{tmp_path}/support_messages.parquet")
+    model, requests = recording_model(spark, lambda prompt: prompt[:3])
+    chains.ticket_followups(spark, str(tmp_path), model=model)
+    thread = "\n\n".join(map(str, range(20_000)))
+    assert sorted(request["prompt"] for request in requests.value) == [
+        f"Name the language: {thread}",
+        f"Sum up in one sentence: {thread}",
+        "Write a follow-up.\nSummary: Sum\nLanguage: Nam",
+    ]

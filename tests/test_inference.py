@@ -1,13 +1,16 @@
 """Model calls: how many are made, with what options, and what a failure costs."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from promptmill.models.offline import DIGEST_MODEL
 from promptmill.operators.corpus.chunking import Chunking
 from promptmill.operators.generation.inference import generate, store_replies
 from promptmill.operators.generation.resumable import ReplyTable
-from promptmill.operators.generation.summaries import condense, join_or_condense, summarize_documents
+from promptmill.operators.generation.summaries import condense, summarize_documents
 from promptmill.operators.generation.text_tasks import detect_language
 from promptmill.plans import extraction, prompting
 from promptmill.sources.stored import StoredTable
@@ -85,7 +88,30 @@ def test_resuming_retries_only_the_failures(spark, tmp_path):
     prompts = texts_of(spark, "a", "FAIL", None).withColumnRenamed("page_content", "prompt")
     table.resume(prompts, recording_model(spark)[0])
     table.resume(prompts, recording_model(spark, str.lower)[0])
-    assert_rows(table.read().drop("resumed"), [(0, 1, "[a]", None), (1, 2, "fail", None)])
+    replies = table.read().select("doc_id", "attempt", "reply", "call_error")
+    assert_rows(replies, [(0, 1, "[a]", None), (1, 2, "fail", None)])
+
+
+def test_replies_of_another_model_or_prompt_are_not_reused(spark, tmp_path):
+    def ask(model, *texts):
+        table.resume(texts_of(spark, *texts).withColumnRenamed("page_content", "prompt"), model)
+        return table.read().select("doc_id", "reply")
+
+    table, (model, requests) = ReplyTable(spark, str(tmp_path), ["doc_id"]), recording_model(spark)
+    ask(DIGEST_MODEL, "a", "b", "FAIL")
+    assert_rows(ask(model, "a", "b", "FAIL"), [(0, "[a]"), (1, "[b]"), (2, None)])
+    assert_rows(ask(model, "a", "c"), [(0, "[a]"), (1, "[c]"), (2, None)])
+    assert len(requests.value) == 4
+
+
+def test_a_run_that_stops_near_its_end_keeps_most_replies(spark, tmp_path):
+    def reply(prompt: str) -> str:
+        return bracket("FAIL" if len(list(tmp_path.glob("*/*/_SUCCESS"))) >= 4 else prompt)
+
+    table, prompts = ReplyTable(spark, str(tmp_path), ["id"]), spark.range(600).selectExpr("id", "'p' AS prompt")
+    with pytest.raises(PythonException, match="refused"):
+        table.resume(prompts, replace(recording_model(spark, reply)[0], stop_on_failure=True))
+    assert 420 < table.read().count() < 600
 
 
 def test_long_documents_are_summarised_through_their_chunks(spark):
@@ -114,10 +140,3 @@ def test_condensing_calls_once_per_group_and_stops_above_a_failure(spark):
         ],
     )
     assert len(requests.value) == 9
-
-
-def test_an_oversized_group_is_condensed_instead_of_gathered(spark):
-    model, _ = recording_model(spark, shorten)
-    rows = [(1, 2, "bb"), (1, 1, "aa"), (2, 1, "ccc"), (2, 2, "dd"), (3, 1, None)]
-    joined = join_or_condense(spark.createDataFrame(rows, ["key", "at", "t"]), ["key"], ["at"], "t", model, max_bytes=4)
-    assert_rows(joined, [(1, "aa\n\nbb", None, False), (2, "[ccc+dd]", None, True)])

@@ -11,6 +11,7 @@ from promptmill.plans import (
     corpus_sql,
     extraction,
     extraction_sql,
+    hosted,
     memory,
     memory_sql,
     prompting,
@@ -73,9 +74,11 @@ BRUTE_FORCED = [
     chains.product_review_digest,
     extraction.parse_extraction_replies,
     extraction.review_fact_extraction,
+    extraction.live_fact_extraction,
     extraction.product_fact_rollup,
     routing.parse_router_replies,
     routing.routed_question_answering,
+    routing.live_routed_question_answering,
     routing.route_traffic_report,
     routing.router_confusion,
     text_search.review_index_build,
@@ -91,7 +94,9 @@ BRUTE_FORCED = [
     chat.chat_with_window_memory,
     chat.chat_with_token_memory,
     chat.chat_with_summary_memory,
+    chat.resume_chat_from_memory,
     chat.chat_with_retrieval,
+    hosted.answer_through_request_hook,
 ]
 
 

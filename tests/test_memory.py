@@ -8,7 +8,7 @@ from promptmill.operators.conversations.memory import history_at_turn, summary_m
 from promptmill.operators.conversations.retention import MemoryPolicy
 from promptmill.plans import chat, chat_sql, memory, memory_sql
 from promptmill.sources.stored import JobOutput
-from tests.support import expected
+from tests.support import expected, plain
 from tests.support.helpers import assert_rows, bracket, recording_model, records, rows_of, run_sql
 
 TEXTS = ["one two three", "a", "four five six", "b", "seven eight nine", "c"]
@@ -56,12 +56,13 @@ def test_summaries_are_asked_for_only_on_eviction(spark, messages, mode, budget,
     assert [request["prompt"] for request in requests.value] == prompts
 
 
-def test_a_transcript_too_long_for_one_prompt_is_condensed_first(spark, messages):
+def test_a_conversation_of_many_segments_is_summarised_whole_in_one_call(spark):
     model, requests = recording_model(spark, lambda _prompt: "gist")
-    memories = summary_memory(messages, 8, model, mode="once", max_prompt_bytes=20)
-    assert_rows(memories.select("history"), [(f"System: gist\n{lines(3)}",)])
-    prompts = [f"Sum up in one sentence: {lines(0)}", "Summary: \nNew: gist"]
-    assert sorted(request["prompt"] for request in requests.value) == prompts
+    columns = ["1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text"]
+    memories = summary_memory(spark.range(5000).selectExpr(*columns), 2, model, mode="once")
+    assert_rows(memories.select("history"), [("System: gist\nAI: 4999",)])
+    evicted = "\n".join(f"{'AI' if turn % 2 else 'Human'}: {turn}" for turn in range(4999))
+    assert [request["prompt"] for request in requests.value] == [f"Summary: \nNew: {evicted}"]
 
 
 def test_a_failed_summary_loses_no_entries(spark, messages):
@@ -116,6 +117,38 @@ def test_saving_again_appends_nothing_and_rejects_are_kept(spark, awkward_dir, t
     assert len(reasons) + sum(row[-1] for row in saved) / 2 == len(pairs)
 
 
+def test_late_messages_keep_their_turns_and_appended_ones_make_way(spark, messages, tmp_path):
+    def deliver(condition: str) -> None:
+        messages.where(condition).write.parquet(f"{tmp_path}/chat_messages.parquet", mode="append")
+
+    def stored() -> list[tuple]:
+        return sorted(rows_of(chat.save_exchanges(spark, str(tmp_path), f"{tmp_path}/out").select("turn", "text")))
+
+    pair = spark.createDataFrame([(1, 0, "new", "pair")], ["conv_id", "seq", "input", "output"])
+    pair.write.parquet(f"{tmp_path}/chat_exchanges.parquet")
+    deliver("turn < 3")
+    chat.answer_pending_inputs(spark, str(tmp_path), f"{tmp_path}/out", model=recording_model(spark, lambda _: "ok")[0])
+    assert stored() == list(enumerate([*TEXTS[:3], "ok", "new", "pair"]))
+    deliver("turn >= 3")
+    assert stored() == stored() == list(enumerate([*TEXTS, "new", "pair"]))
+
+
+def test_resumed_chats_repeat_no_call_and_need_no_message_log(spark, awkward_dir, tmp_path):
+    (model, requests), (unbroken, all_requests) = (recording_model(spark, plain.md5) for _ in range(2))
+    chat.chat_with_summary_memory(spark, awkward_dir, model=unbroken)
+    chat.resume_chat_from_memory(spark, awkward_dir, f"{tmp_path}/out", model=model)
+    # As if the last run had stopped before its memories were merged.
+    max((tmp_path / "out/runs/merged").glob("[0-9]")).unlink()
+    max((tmp_path / "out/memories/changes").glob("*/_SUCCESS")).unlink()
+    (tmp_path / "chat_exchanges.parquet").symlink_to(f"{awkward_dir}/chat_exchanges.parquet")
+    n_calls = len(requests.value)
+    resumed = chat.resume_chat_from_memory(spark, str(tmp_path), f"{tmp_path}/out", model=model)
+    assert_rows(resumed, expected.resume_chat_from_memory(awkward_dir))
+    chatting = list({row["conv_id"] for row in records(awkward_dir, "chat_exchanges")})
+    idle_calls = [row.n_calls for row in memory.summary_memory(spark, awkward_dir).collect() if row[0] not in chatting]
+    assert len(requests.value) == n_calls == len(all_requests.value) + sum(idle_calls)
+
+
 def test_pending_inputs_are_answered_once(spark, awkward_dir, tmp_path):
     model, requests = recording_model(spark, lambda _prompt: "noted")
     replies = rows_of(chat.answer_pending_inputs(spark, awkward_dir, str(tmp_path), model=model))

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
+from promptmill.operators import hot_keys
 from promptmill.operators.conversations.chat import converse
 from promptmill.operators.conversations.memory import history_at_turn
 from promptmill.operators.conversations.retention import MemoryPolicy
@@ -14,9 +16,9 @@ from promptmill.operators.generation.chains import named_chain
 from promptmill.operators.generation.text_tasks import followup_steps
 from promptmill.operators.hot_keys import lookup, range_blocks, totals_before
 from promptmill.operators.retrieval.embedding import embed_texts
-from promptmill.plans import corpus, extraction, memory, prompting, routing, text_search, vector_search
+from promptmill.plans import chains, chat, corpus, extraction, memory, prompting, routing, text_search, vector_search
 from promptmill.sources.tables import read_table
-from tests.support.helpers import plan_of
+from tests.support.helpers import plan_of, recording_model
 
 HOT_ROWS = 40_000
 
@@ -113,6 +115,43 @@ def test_one_hot_key_is_numbered_and_joined_in_many_tasks(cluster_like):
     assert largest_task_share(lookup(blocks, facts, ["key"], F.col("id") % 64)) < 0.2
 
 
+def test_facts_too_many_to_broadcast_reach_a_hot_key_in_many_tasks(cluster_like, monkeypatch):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 0)
+    rows = cluster_like.range(HOT_ROWS).selectExpr("id", "0L AS key")
+    joined = hot_keys.attach(rows, cluster_like.range(1).selectExpr("id AS key", "7 AS fact"), ["key"], ["id"])
+    assert joined.where("fact = 7").count() == HOT_ROWS
+    assert "Broadcast" not in plan_of(joined) and largest_task_share(joined) < 0.35
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        extraction.resume_generation,
+        prompting.restyle_support_messages,
+        prompting.translate_agent_messages,
+        chains.company_name_suggestions,
+        chains.company_profile_chain,
+        chains.ticket_followups,
+        memory.summary_memory_once,
+        chat.answer_pending_inputs,
+    ],
+)
+def test_model_calls_after_a_small_shuffle_are_shared_among_tasks(spark, sample_dir, job):
+    def reply(_prompt: str) -> str:
+        calls[TaskContext.get().partitionId()].add(1)
+        return "noted"
+
+    calls = [spark.sparkContext.accumulator(0) for _ in range(spark.sparkContext.defaultParallelism)]
+    job(spark, sample_dir, model=recording_model(spark, reply)[0])
+    assert all(count.value for count in calls)
+
+
+def test_full_histories_gather_only_page_numbers_per_conversation(spark, sample_dir):
+    plan = plan_of(memory.history_at_turn_buffer(spark, sample_dir))
+    gathered = re.findall(r"collect_list\((\w+)#[^()]*\) windowspecdefinition\(conv_id#\w+, segment#\w+ ASC", plan)
+    assert gathered == ["segment"]
+
+
 def test_stored_history_is_thinned_out_before_it_is_gathered_by_conversation(cluster_like, sample_dir):
     inputs, messages = (read_table(cluster_like, sample_dir, name) for name in ("chat_exchanges", "chat_messages"))
     plan = plan_of(converse(inputs, DIGEST_MODEL, MemoryPolicy.window(2), messages))

@@ -6,15 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from promptmill.models.offline import DIGEST_MODEL
+from promptmill.operators.conversations.resuming import final_memories
 from promptmill.operators.conversations.retention import MemoryPolicy
 from promptmill.operators.hot_keys import first_per_key
 from promptmill.plans import streams, streams_sql
 from promptmill.plans.extraction import REVIEW_FACTS
+from promptmill.sources import stored as storage
 from promptmill.sources.stored import JobOutput
-from promptmill.sources.tables import BATCH_BYTES_SETTING, stream_table
-from promptmill.streaming.conversations import stream_memory
+from promptmill.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
+from promptmill.streaming.conversations import stream_memory, stream_replies
 from promptmill.streaming.merges import FactTable
-from promptmill.streaming.sinks import append_to_files
 from tests.support import expected, plain
 from tests.support.helpers import assert_rows, bracket, recording_model, records, rows_of, run_sql, running_ahead
 
@@ -103,9 +105,9 @@ def test_a_stream_can_start_before_its_first_file(spark, awkward_dir, tmp_path,
     assert job(spark, str(inbox(awkward_dir, JOBS[job][0], tmp_path / "data"))).isEmpty()
 
 
-def test_the_whole_transcript_can_also_be_kept_in_state(spark, sample_dir):
+def test_the_whole_transcript_can_also_be_emitted_after_every_exchange(spark, sample_dir):
     messages = stream_table(spark, sample_dir, "chat_messages", "conv_id", "turn", "role", "text")
-    emitted = append_to_files(stream_memory(messages, MemoryPolicy.buffer()), JobOutput(spark), "memories")
+    emitted = stream_memory(messages, MemoryPolicy.buffer(), JobOutput(spark))
     latest = first_per_key(emitted, ["conv_id"], [emitted.turn.desc()]).select("conv_id", "turn", "history")
     assert_rows(latest, run_sql(sample_dir, streams_sql.CURRENT_TRANSCRIPTS)[1])
 
@@ -127,7 +129,8 @@ def test_failed_calls_are_stored_and_logged_while_conversations_run_side_by_side
     model, _ = recording_model(spark, lambda prompt: bracket("FAIL" if "?" in prompt else ""), concurrency=4)
     replies = streams.stream_chat_replies(spark, sample_dir, str(tmp_path), model=model)
     assert_rows(replies.select("conv_id", "seq"), [row[:2] for row in expected.stream_chat_replies(sample_dir)])
-    n_failed = spark.read.parquet(f"{tmp_path}/exchanges").where("call_error is not null and reply is null").count()
+    stored = JobOutput(spark, str(tmp_path)).table("exchanges").read()
+    n_failed = stored.where("call_error is not null and reply is null").count()
     assert f"failed for {n_failed} of {replies.count()} rows" in caplog.text
 
 
@@ -153,7 +156,28 @@ def test_streamed_searches_are_answered_from_near_best_reviews(spark, data_dir,
     assert sum(good_enough) >= 0.9 * len(good_enough)
 
 
-def test_generous_lateness_bound_changes_no_decision(spark, awkward_dir, tmp_path):
-    job = partial(streams.stream_route_dispatch, max_lateness_days=30)
-    decisions = run_in_instalments(spark, job, awkward_dir, ["tutor_questions", "router_replies"], tmp_path)
-    assert_rows(decisions, expected.stream_route_dispatch(awkward_dir))
+def test_streamed_chats_can_start_from_stored_summaries(spark, sample_dir):
+    policy = MemoryPolicy.summary(25, DIGEST_MODEL)
+    start = final_memories(read_table(spark, sample_dir, "chat_messages"), policy)
+    inputs = stream_table(spark, sample_dir, "chat_exchanges", "conv_id", "seq", "input")
+    replies = stream_replies(inputs, DIGEST_MODEL, policy, JobOutput(spark), start)
+    released = {row[:2] for row in expected.stream_chat_replies(sample_dir)}
+    in_batch = [row[:4] for row in expected.chat_with_summary_memory(sample_dir) if row[:2] in released]
+    assert_rows(replies.select("conv_id", "seq", "history", "reply"), in_batch)
+
+
+def test_rows_behind_a_lost_turn_wait_as_rows_and_are_dropped_once_used(spark, tmp_path, monkeypatch):
+    def deliver(turns) -> list[tuple]:
+        columns = ["1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "string(id) AS text"]
+        turns.selectExpr(*columns).write.parquet(f"{tmp_path}/chat_messages.parquet", mode="append")
+        return sorted(rows_of(streams.stream_window_memory(spark, str(tmp_path), f"{tmp_path}/out", k=1)))
+
+    monkeypatch.setattr(storage, "_MIN_CHANGES_TO_COMPACT", 2)
+    monkeypatch.setattr(storage, "_MAX_CHANGES", 2)
+    output = JobOutput(spark, f"{tmp_path}/out")
+    memories = [(1, turn, f"Human: {turn - 1}\nAI: {turn}") for turn in range(1, 10_002, 2)]
+    assert deliver(spark.range(10_000).where("id != 4")) == memories[:2]
+    assert_rows(output.table("cursors").read().select("conv_id", "next_position", "saved"), [(1, 4, None)])
+    assert deliver(spark.range(4, 5)) == memories[:-1]
+    assert deliver(spark.range(10_000, 10_002)) == memories
+    assert output.table("received").read().count() == 5

@@ -37,5 +37,5 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
 
 
 def fitting_sample(frame: DataFrame, max_rows: int) -> list[Row]:
-    """At most ``max_rows`` rows on the driver, drawn and ordered by a hash so that partitioning has no effect."""
+    """Collect at most ``max_rows`` rows, drawn and ordered by a hash so that partitioning has no effect."""
     return frame.orderBy(F.xxhash64(*frame.columns)).limit(max_rows).collect()

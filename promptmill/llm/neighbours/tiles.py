@@ -1,6 +1,7 @@
 """Bringing queries together with the rows of the leaves that they visit, in tiles of bounded size."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,9 @@ from promptmill.llm.batches import run_bounds, whole_groups
 from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, Vectors, rerank
 from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
+# However many scores tie, a shortlist holds no more pairs than this.
+_PAIRS_AT_ONCE = 1 << 22
+
 
 def rank_in_tiles(rows: DataFrame, queries: DataFrame, k: int, leaves_per_branch: int, tile_rows: int) -> DataFrame:
     """Partial rankings of the ``(id, vector, leaves)`` rows for the queries, of the same form, that share a leaf.
@@ -41,16 +45,19 @@ def rank_in_tiles(rows: DataFrame, queries: DataFrame, k: int, leaves_per_branch
     def rank_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             bounds = run_bounds(batch["tile"].to_numpy())
-            yield from (_rank_tile(batch[start:end], k) for start, end in zip(bounds, bounds[1:]))
+            for start, end in pairwise(bounds):
+                n_queries = batch["leaf"][start:end].null_count
+                yield from _rank_tile(batch[start : start + n_queries], batch[start + n_queries : end], k)
 
     return tiles.sortWithinPartitions("tile", F.asc_nulls_first("leaf")).mapInArrow(rank_tiles, PARTIAL_RANKINGS)
 
 
-def _rank_tile(tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    n_queries = tile["leaf"].null_count
-    queries, rows = tile[:n_queries], tile[n_queries:]
-    row_leaves, visited = rows["leaf"].to_numpy(), queries["leaves"].flatten().to_numpy()
-    visitors = np.repeat(np.arange(n_queries), queries["leaves"].value_lengths().to_numpy())
-    bounds = run_bounds(row_leaves)
-    meetings = ((visitors[visited == row_leaves[start]], slice(start, end)) for start, end in zip(bounds, bounds[1:]))
-    return rerank(Vectors.of(queries), Vectors.of(rows), meetings, k)
+def _rank_tile(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    candidates, row_leaves = Vectors.of(rows), rows["leaf"].to_numpy()
+    members = {row_leaves[start]: slice(start, end) for start, end in pairwise(run_bounds(row_leaves))}
+    step = max(_PAIRS_AT_ONCE // len(rows), 1)
+    for block in (queries.slice(start, step) for start in range(0, len(queries), step)):
+        visited = block["leaves"].flatten().to_numpy()
+        visitors = np.repeat(np.arange(len(block)), block["leaves"].value_lengths().to_numpy())
+        meetings = ((visitors[visited == leaf], members[leaf]) for leaf in np.unique(visited) if leaf in members)
+        yield rerank(Vectors.of(block), candidates, meetings, k)

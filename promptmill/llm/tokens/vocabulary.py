@@ -43,7 +43,7 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
-    """Read a tokenizer file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``. Only the driver needs it."""
+    """Read a tokenizer file, by default ``DEFAULT_FILE`` in ``$TOKENIZER_DIR``. Executors do not need it."""
     file = json.loads(Path(path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_FILE).read_text(encoding="utf-8"))
     _require_plain_byte_level(file)
     ids = file["model"]["vocab"]

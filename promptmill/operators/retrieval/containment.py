@@ -10,8 +10,8 @@ from promptmill.sources.storage import checkpoint_and_count
 _PIECE_LENGTHS = (0, 1, 2, 4, 8, 16, 32)
 
 
-def count_containing(passages: DataFrame, passage_col: str, docs: DataFrame) -> DataFrame:
-    """Add ``n_containing``: how many of the ``docs`` hold the whole passage in their ``page_content``.
+def containing_documents(passages: DataFrame, passage_col: str, docs: DataFrame) -> DataFrame:
+    """Pair each passage with the ``doc_id`` of all ``docs`` that hold it whole in their ``page_content``.
 
     Documents are cut into consecutive pieces of one length w. Wherever a passage of at least
     2w - 1 characters lies in a document, one of those pieces starts within its first w characters.
@@ -29,10 +29,11 @@ def count_containing(passages: DataFrame, passage_col: str, docs: DataFrame) ->
     anchors = broadcast_if_small(sought.select("_sought", F.explode(openings).alias("_piece")), n_anchors)
 
     pieces = _pieces(docs, list(passages_by_width))
-    candidates = broadcast_if_small(*checkpoint_and_count(pieces.join(anchors, "_piece").drop("_piece").distinct()))
-    checked = candidates.join(docs.select("doc_id", "page_content"), "doc_id").join(sought, "_sought")
-    counts = checked.groupBy(passage).agg(F.count_if(F.contains("page_content", passage)).alias("n_containing"))
-    return passages.join(counts, passage_col, "left").fillna(0, ["n_containing"])
+    candidates, n_candidates = checkpoint_and_count(pieces.join(anchors, "_piece").drop("_piece").distinct())
+    suspects = docs.join(broadcast_if_small(candidates.select("doc_id"), n_candidates), "doc_id", "left_semi")
+    # Passages go to the documents, so no text is copied for each passage that it may hold.
+    checked = suspects.select("doc_id", "page_content").join(candidates.join(sought, "_sought"), "doc_id")
+    return passages.join(checked.where(F.contains("page_content", passage)).select(passage, "doc_id"), passage_col)
 
 
 def _pieces(docs: DataFrame, lengths: list[int]) -> DataFrame:

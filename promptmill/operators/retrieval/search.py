@@ -16,13 +16,7 @@ from promptmill.operators.corpus.chunking import Chunking, chunk_documents
 from promptmill.operators.hot_keys import broadcast_if_small
 from promptmill.operators.retrieval.cells import CellIndex
 from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS
-from promptmill.operators.retrieval.embedding import (
-    Vectors,
-    embed_queries,
-    embed_texts,
-    require_comparable,
-    require_embedder,
-)
+from promptmill.operators.retrieval.embedding import Vectors, embed_texts, require_comparable, require_embedder
 from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
 from promptmill.operators.retrieval.scoring import best_pairs, close_pairs
 from promptmill.operators.retrieval.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast
@@ -103,8 +97,13 @@ def similarity_search(
     """The ``k`` index rows closest to one text, best first."""
     require_embedder(index, embedder.name, embedder.dimension)
     question = single_row(index.frame.sparkSession, _query=F.lit(0), text=F.lit(text).cast("string"))
-    query = embed_queries(question, ["_query"], "text", embedder)
-    return similarity_join(query, index, k, carry).drop("_query").orderBy("rank").limit(k)
+    query = embed_texts(question.dropna(), "text", embedder).select("_query", "embedding").toArrow()
+    hits = rank_hits(scan_with_broadcast(query, index, best_pairs(k)), ["_query"], index.keys, k).drop("_query")
+    found, key = hits.toArrow(), index.keys[0]
+    # With the keys in a filter, Parquet skips nearly all texts of the index.
+    wanted = index.frame.where(F.col(key).isin(found[key].to_pylist()))
+    stored_hits = index.frame.sparkSession.createDataFrame(found, hits.schema)
+    return fetch_for_hits(stored_hits, k, wanted, index.keys, carry).orderBy("rank").limit(k)
 
 
 def search_documents(

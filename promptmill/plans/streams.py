@@ -184,12 +184,13 @@ def stream_question_answering(
 ) -> DataFrame:
     """Answer shopper searches as they arrive, from near-best reviews in an index that is built once."""
     output = JobOutput(spark, output_dir)
-    index = CellIndex.load(spark, output.path("cell_index"), ["review_id"], SERVICE_DIMENSION)
+    index_path = output.path_for_source("cell_index", data_dir)
+    index = CellIndex.load(spark, index_path, ["review_id"], SERVICE_DIMENSION)
     if index is None:
         vectors = review_vectors(spark, data_dir)
         texts = review_texts(spark, data_dir).dropna(subset=["page_content"])
         with_text = vectors.with_frame(checkpoint(vectors.frame.join(texts, "review_id")))
-        index = CellIndex.build(with_text, output.path("cell_index"), max_k=k, carry=["page_content"])
+        index = CellIndex.build(with_text, index_path, max_k=k, carry=["page_content"])
     searcher = ApproximateSearch(index, k, target_recall)
     table = output.table("answers", key=["search_id"])
 

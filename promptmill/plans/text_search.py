@@ -12,9 +12,8 @@ from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
 from promptmill.operators.corpus.chunking import Chunking
 from promptmill.operators.generation.inference import CALL_ERROR, store_replies
 from promptmill.operators.retrieval.answering import retrieval_qa
-from promptmill.operators.retrieval.containment import count_containing
+from promptmill.operators.retrieval.containment import containing_documents
 from promptmill.operators.retrieval.embedding import embed_queries, embed_texts
-from promptmill.operators.retrieval.hits import fetch_for_hits
 from promptmill.operators.retrieval.indexing import ChunkIndex, Source, index_tables
 from promptmill.operators.retrieval.search import DEFAULT_K, search_documents, similarity_join, similarity_search
 from promptmill.plans.corpus import review_texts
@@ -180,15 +179,16 @@ def chunk_size_recall(
         search_documents(passages, docs, ["doc_id"], embedder, Chunking(size), k).withColumn("chunk_size", F.lit(size))
         for size in chunk_sizes
     ]
-    most_hits = passages.n_rows * k * len(chunk_sizes)
-    hits = fetch_for_hits(union_by_name(searches), most_hits, docs, ["doc_id"], ["page_content"]).join(items, "item_id")
-    found = hits.where(F.contains("page_content", "text")).groupBy("chunk_size", "item_id").agg(
-        F.size(F.collect_set("doc_id")).alias("n_found"), F.min("rank").alias("first_rank")
+    sizes = F.explode(F.lit(list(chunk_sizes))).alias("chunk_size")
+    relevant = containing_documents(items, "text", docs).select(sizes, "item_id", "doc_id")
+    found = relevant.join(union_by_name(searches), relevant.columns, "left")
+    counts = found.groupBy(relevant.columns).agg(F.min("rank").alias("rank")).groupBy("chunk_size", "item_id").agg(
+        F.count("*").alias("n_relevant"),
+        F.count("rank").cast("int").alias("n_found"),
+        F.min("rank").alias("first_rank"),
     )
-    trials = count_containing(items, "text", docs).select(
-        F.explode(F.lit(list(chunk_sizes))).alias("chunk_size"), "item_id", F.col("n_containing").alias("n_relevant")
-    )
-    scored = trials.join(found, ["chunk_size", "item_id"], "left").fillna(0, ["n_found"])
+    trials = items.select(sizes, "item_id")
+    scored = trials.join(counts, trials.columns, "left").fillna(0, ["n_relevant", "n_found"])
     return scored.withColumn("recall", F.try_divide("n_found", "n_relevant"))
 
 

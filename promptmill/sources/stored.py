@@ -11,6 +11,7 @@ from promptmill.sources.storage import Folder, checkpoint_and_count, new_folder
 
 _COMMIT = "commit_no"
 _RULE_FILE = "merge_rule.json"
+_SOURCE_FILE = "source.txt"
 _MIN_CHANGES_TO_COMPACT = 16
 _MAX_CHANGES = 512
 
@@ -161,6 +162,15 @@ class JobOutput:
     def table(self, name: str, key: Sequence[str] = (), prefer: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self._spark, self.path(name), key, prefer)
 
+    def path_for_source(self, name: str, source: str) -> str:
+        """The path of something that is built once from ``source`` and then reused, but never for another source."""
+        folder, source = Folder(self._spark, self.path(name)), source.rstrip("/")
+        if not folder.has(_SOURCE_FILE):
+            folder.write_note(_SOURCE_FILE, source)
+        elif (built_from := folder.read_note(_SOURCE_FILE)) != source:
+            raise ValueError(f"{folder.path} was built from {built_from}, not from {source}")
+        return folder.path
+
 
 def _name(number: int) -> str:
     return f"{_COMMIT}={number}"

@@ -18,7 +18,7 @@ from promptmill.plans import text_search, vector_search, vector_search_sql
 from promptmill.plans.vector_search import review_vectors, service_vectors
 from promptmill.sources.stored import StoredTable
 from tests.support import expected, plain
-from tests.support.helpers import assert_rows, records, rows_of, run_sql
+from tests.support.helpers import assert_rows, files_under, records, rows_of, run_sql
 
 
 def embeddings(data_dir: str, table: str) -> dict:
@@ -124,6 +124,15 @@ def test_approximate_hits_are_near_best_and_their_recall_is_reported(spark, data
     assert report.n_probes < report.n_cells / 2
 
 
+def test_the_cell_index_is_reused_but_only_for_its_own_tables(spark, awkward_dir, sample_dir, tmp_path):
+    hits = rows_of(vector_search.approx_similarity_join(spark, awkward_dir, str(tmp_path)))
+    files = files_under(tmp_path / "cell_index")
+    assert_rows(vector_search.approx_similarity_join(spark, awkward_dir, str(tmp_path)), hits)
+    assert files_under(tmp_path / "cell_index") == files
+    with pytest.raises(ValueError, match="was built from"):
+        vector_search.approx_similarity_join(spark, sample_dir, str(tmp_path))
+
+
 def test_related_reviews_are_near_best_and_never_the_review_itself(spark, data_dir):
     vectors = embeddings(data_dir, "review_vectors")
     with_self = plain.nearest(vectors, vectors, 64, None)

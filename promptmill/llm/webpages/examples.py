@@ -7,6 +7,15 @@ from promptmill.llm.filler import ascii_word, sentences, words
 from promptmill.llm.webpages.features import NAME_CUES
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "content": "article"}
+_WORDINGS = {
+    "notice": ("We use cookies", "Accept our privacy policy"),
+    "advert": ("Advertisement", "Sponsored"),
+    "form": ("Subscribe to our newsletter", "Sign in"),
+    "comments": ("3 comments", "Reply", "Posted by a reader"),
+    "extras": ("Share this",),
+    "sidebar": ("Related", "Read more"),
+    "footer": ("All rights reserved", "Privacy"),
+}
 
 
 def example_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -20,7 +29,7 @@ class _Page:
 
     def __init__(self, chance: Random):
         self._chance = chance
-        self._style = chance.choices(["semantic", "named", "bare"], [5, 4, 1])[0]
+        self._style = chance.choices(["semantic", "named", "bare"], [4, 3, 3])[0]
         self._main: list[str] = []
 
     def build(self) -> tuple[str, str]:
@@ -39,7 +48,10 @@ class _Page:
             headline = f"<header>{headline}</header>"
         sections = [self._section() for _ in range(chance.choice([1, 1, 1, 2, 3]))]
         around = chance.choice(["{}", "{}", "{}", "<section>{}</section>", "<div>{}</div>"])
-        return self._box("content", headline + "".join(map(around.format, sections)))
+        body = "".join(map(around.format, sections))
+        if self._style != "semantic" and chance.random() < 0.15:
+            return f"<div>{headline}{self._box('content', body)}</div>"
+        return self._box("content", headline + body)
 
     def _section(self) -> str:
         chance, blocks = self._chance, []
@@ -58,6 +70,7 @@ class _Page:
             else:
                 is_short = kind == "h2" or chance.random() < 0.15
                 text = words(chance, 1, 6) if is_short else sentences(chance, 1, chance.choice([1, 4, 12]))
+                text += " related" * (chance.random() < 0.02)
                 blocks.append(f"<{kind}>{self._keep(text + chance.choice(['', '', '', '.', ':']))}</{kind}>")
         return "".join(blocks)
 
@@ -70,6 +83,9 @@ class _Page:
         items = (f'<li><a href="/">{escape(words(chance, 1, 4))}</a></li>' for _ in range(chance.randint(1, 6)))
         links, label = f"<ul>{''.join(items)}</ul>", escape(words(chance, 1, 4))
         prose = chance.choice(["{}", "<p>{}</p>"]).format(escape(sentences(chance, 1, chance.choice([1, 2, 6]))))
+        if kind in _WORDINGS and chance.random() < 0.4:
+            label = chance.choice(_WORDINGS[kind])
+            prose = f"{label}: {escape(sentences(chance, 1, 1))}"
         if kind == "comments":
             entry = chance.choice(["<div><b>{}</b><p>{}</p></div>", "<article>{}<p>{}</p></article>", "<p>{}: {}</p>"])
             entries = (entry.format(label, escape(sentences(chance, 1, 8))) for _ in range(chance.randint(1, 4)))
@@ -90,7 +106,8 @@ class _Page:
             return f"<form>{inner}<input></form>"
         if self._style == "semantic" and kind in _SEMANTIC_TAGS:
             return f"<{_SEMANTIC_TAGS[kind]}>{inner}</{_SEMANTIC_TAGS[kind]}>"
-        name = ascii_word(chance) if self._style == "bare" else chance.choice(NAME_CUES[kind].split())
+        is_bare = self._style == "bare" or (kind != "content" and chance.random() < 0.1)
+        name = ascii_word(chance) if is_bare else chance.choice(NAME_CUES[kind].split())
         tag = chance.choice(["div", "div", "section", "td"])
         return f'<{tag} {chance.choice(["class", "id"])}="{name}">{inner}</{tag}>'
 

@@ -21,6 +21,12 @@ NAME_CUES = {
 }
 _CUE_OF_WORD = {word: f"named:{cue}" for cue, names in NAME_CUES.items() for word in names.split()}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LONG_CUE = re.compile("comment|sidebar|footer|cookie|advert|sponsor|breadcrumb|newsletter|menu|nav$|^nav")
+_FRINGE_WORDING = re.compile(
+    r"\b(cookies?|privacy|advertisement|sponsored|subscribe|newsletter|(sign|log) (in|up)|comments?|reply|posted by"
+    r"|share|related|read more|rights reserved)\b"
+)
+_MAX_NOTICE_CHARS = 300
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ARTICLE_MARKS = frozenset({"under:article", "under:main", "named:content"})
 _FRINGE_MARKS = frozenset(
@@ -32,11 +38,8 @@ _FRINGE_MARKS = frozenset(
 def describe(page: Page) -> list[Step]:
     """The features of each block, and whether it has the same container as the block before."""
     marks, containers = _inherited(page)
-    mass = Counter()
-    for block in page.blocks:
-        if marks[block.element].isdisjoint(_FRINGE_MARKS):
-            mass[containers[block.element]] += len(block.text) * (1 - block.link_share)
-    core = max(mass, key=lambda container: ("under:article" in marks[container], mass[container]), default=None)
+    sizes = Counter(containers[block.element] for block in page.blocks)
+    core = _core(page, marks, containers)
     in_core = _descendants(page, core)
     near_core = _descendants(page, core.parent if core and core.parent and core.parent.tag != "body" else None)
     core_marks = marks[core] & _ARTICLE_MARKS if core else frozenset()
@@ -44,23 +47,45 @@ def describe(page: Page) -> list[Step]:
     steps, side, previous = [], "before", None
     for block in page.blocks:
         element = block.element
-        own = marks[element]
-        place = "core" if element in in_core else f"near_{side}" if element in near_core else side
-        side = "after" if element in in_core else side
+        own, container = marks[element], containers[element]
+        if element in in_core:
+            place, side = "core" if container is core else "nested", "after"
+        else:
+            place = f"near_{side}" if element in near_core else side
         zone = "plain" if own.isdisjoint(_FRINGE_MARKS) else "fringe"
         where = [zone, f"{zone}:{place}", f"tag:{element.tag}", f"{place}:{element.tag}"]
         where += [f"{zone}:{mark}" for mark in own & _ARTICLE_MARKS] + [f"not:{mark}" for mark in core_marks - own]
-        steps.append(Step(sorted([*own, *where, *_text_features(block)]), containers[element] is previous))
-        previous = containers[element]
+        named = "named" if container.attributes else "unnamed"
+        where += [f"{place}:{named}", f"{named}:{min(sizes[container].bit_length(), 4)}"]
+        steps.append(Step(sorted([*own, *where, *_text_features(block)]), container is previous))
+        previous = container
     return steps
 
 
+def _core(page: Page, marks: dict[Element, frozenset[str]], containers: dict[Element, Element]) -> Element | None:
+    """The container with the most running text outside the fringe. That in an article or by a headline counts more."""
+    mass, headed = Counter(), set()
+    for block in page.blocks:
+        if marks[block.element].isdisjoint(_FRINGE_MARKS):
+            mass[containers[block.element]] += len(block.text) * (1 - block.link_share)
+            if block.element.tag == "h1":
+                headed.add(containers[block.element])
+
+    def promise(container: Element) -> tuple[bool, float]:
+        by_headline = container in headed or container.parent in headed
+        return "under:article" in marks[container], mass[container] * (3 if by_headline else 1)
+
+    return max(mass, key=promise, default=None)
+
+
 def _text_features(block: Block) -> list[str]:
+    worded_like_fringe = len(block.text) <= _MAX_NOTICE_CHARS and _FRINGE_WORDING.search(block.text.lower())
     return [
         f"length:{min(len(block.text).bit_length(), 10)}",
         f"links:{round(3 * block.link_share)}",
         "ending:stop" if block.text[-1] in '.!?"”。' else "ending:open",
         *(["copyright"] if "©" in block.text else []),
+        *(["fringe_wording"] if worded_like_fringe else []),
     ]
 
 
@@ -79,7 +104,8 @@ def _marks(element: Element) -> set[str]:
     marks, attributes = {f"under:{element.tag}"}, element.attributes
     if attributes and element.tag != "body":
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        marks.update(filter(None, (_CUE_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names))))
+        for word in map(str.lower, _NAME_WORD.findall(names)):
+            marks.update(filter(None, map(_CUE_OF_WORD.get, [word, *_LONG_CUE.findall(word)])))
         if "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or ""):
             marks.add("hidden")
     return marks

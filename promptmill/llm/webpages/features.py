@@ -53,7 +53,7 @@ def describe(page: Page) -> list[Step]:
         else:
             place = f"near_{side}" if element in near_core else side
         zone = "plain" if own.isdisjoint(_FRINGE_MARKS) else "fringe"
-        where = [zone, f"{zone}:{place}", f"tag:{element.tag}", f"{place}:{element.tag}"]
+        where = [zone, f"{zone}:{place}", f"tag:{element.tag}", f"{zone}:{place}:{element.tag}"]
         where += [f"{zone}:{mark}" for mark in own & _ARTICLE_MARKS] + [f"not:{mark}" for mark in core_marks - own]
         named = "named" if container.attributes else "unnamed"
         where += [f"{place}:{named}", f"{named}:{min(sizes[container].bit_length(), 4)}"]
@@ -63,17 +63,23 @@ def describe(page: Page) -> list[Step]:
 
 
 def _core(page: Page, marks: dict[Element, frozenset[str]], containers: dict[Element, Element]) -> Element | None:
-    """The container with the most running text outside the fringe. That in an article or by a headline counts more."""
+    """The container with the most running text outside the fringe. A headline or an article's marks count for more.
+
+    Text in an anonymous container also counts for the one around it, since articles are often cut into sections.
+    """
     mass, headed = Counter(), set()
     for block in page.blocks:
         if marks[block.element].isdisjoint(_FRINGE_MARKS):
-            mass[containers[block.element]] += len(block.text) * (1 - block.link_share)
+            container, chars = containers[block.element], len(block.text) * (1 - block.link_share)
+            mass[container] += chars
+            if container.tag in ("div", "section") and not container.attributes:
+                mass[containers[container.parent]] += 0.6 * chars
             if block.element.tag == "h1":
-                headed.add(containers[block.element])
+                headed.add(container)
 
-    def promise(container: Element) -> tuple[bool, float]:
+    def promise(container: Element) -> float:
         by_headline = container in headed or container.parent in headed
-        return "under:article" in marks[container], mass[container] * (3 if by_headline else 1)
+        return mass[container] * 3**by_headline * 3 ** bool(marks[container] & _ARTICLE_MARKS)
 
     return max(mass, key=promise, default=None)
 

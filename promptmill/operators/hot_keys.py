@@ -6,7 +6,7 @@ into blocks of bounded size instead, so that only one small row per block meets
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptmill.sources.storage import checkpoint, checkpoint_and_count
@@ -24,9 +24,12 @@ def partition_for_heavy_work(frame: DataFrame, keys: Sequence[Column | str], min
 
     Spark otherwise merges partitions by their bytes, which leaves cores idle if rows are costly to work on.
     """
-    spark = frame.sparkSession
-    n_tasks = max(min_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return frame.repartition(n_tasks, *keys)
+    return frame.repartition(max(min_tasks, heavy_work_tasks(frame.sparkSession)), *keys)
+
+
+def heavy_work_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def top_per_key(

@@ -17,7 +17,7 @@ from promptmill.llm.frames import whole_text
 from promptmill.llm.tokens.bpe import ID_TYPE, Encoder
 from promptmill.llm.tokens.differencing import balance, fill_windows
 from promptmill.llm.tokens.vocabulary import Vocabulary
-from promptmill.operators.hot_keys import partition_for_heavy_work
+from promptmill.operators.hot_keys import heavy_work_tasks
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _SEQUENCE_BITS = 32
@@ -62,7 +62,9 @@ def pack_documents(
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
     n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0] or 1
     bundle = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_bytes / rules.bundle_bytes)))
-    bundled = partition_for_heavy_work(rows.select(bundle.alias("bundle"), "*"), ["bundle"])
+    # Bundles are dealt out in turn; hashing them again would give some tasks several times their share.
+    n_tasks = heavy_work_tasks(documents.sparkSession)
+    bundled = rows.select(bundle.cast("int").alias("bundle"), "*").repartitionById(n_tasks, "bundle")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_bundles(batches, Encoder(vocabulary), rules)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from promptmill.llm.chat.layouts import LAYOUTS, Layout, canonical_turns
 from promptmill.llm.chat.template import ChatTemplate
 from promptmill.llm.frames import with_fields
+from promptmill.operators.hot_keys import attach
 
 
 def format_conversations(
@@ -23,8 +24,8 @@ def format_conversations(
     """The ``formatted`` text and ``loss_spans`` of each ``conv_id`` and ``part``, from JSON records of any layouts.
 
     A record may hold one turn or many; its integer ``turn_col`` places it in its conversation. A part covers
-    ``turns_per_part`` such numbers, so a huge conversation is spread over tasks; its parts, in order, add up to
-    the whole. Records without a number come last, in the null part. Ties are ordered by role and text, and
+    ``turns_per_part`` such numbers, so a huge conversation is spread over tasks; its ``n_parts``, in order, add up
+    to the whole. Records without a number come last, in the null part. Ties are ordered by role and text, and
     repeated records all appear. Null roles and texts are empty, and null ids form one conversation. Records that
     fit no layout add no turns and are counted in ``n_unreadable``. Other columns are not read.
     """
@@ -37,37 +38,44 @@ def format_conversations(
         F.sort_array(F.collect_list(F.struct("turn", "turns"))).alias("records"),
         F.count_if(F.col("layout").isNull()).alias("n_unreadable"),
     )
-    return with_fields(gathered, template.render(F.flatten("records.turns"))).drop("records")
+    counted = _with_part_counts(gathered, narrow.select("conv_id", part).distinct())
+    return with_fields(counted, template.render(F.flatten("records.turns"))).drop("records")
 
 
 def audit_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted parts back, and give per conversation the sizes and SHA-256 of its turns and its trained text.
 
-    Parts are parsed where they are. Only the digests need a conversation's text in one value.
+    Parts are parsed where they are. A digest needs its text in one value, so the texts of a conversation with
+    several parts are brought together; of all others, only the digests are shuffled.
     """
     formatted = F.col("formatted")
-    read = parts.withColumn("turns", template.parse(formatted))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    texts = F.struct(
-        F.col("part").isNull().alias("unnumbered"),
-        "part",
-        F.array_join(lines, "").alias("turns"),
-        template.loss_text(formatted, F.col("loss_spans")).alias("loss"),
+    texts = {"lines": F.array_join(lines, ""), "loss": template.loss_text(formatted, F.col("loss_spans"))}
+    read = parts.withColumn("turns", template.parse(formatted)).withColumns(texts)
+
+    is_whole, in_order = F.col("n_parts") == 1, F.struct(F.col("part").isNull().alias("unnumbered"), "part", *texts)
+    joined = F.sort_array(F.collect_list(F.when(~is_whole, in_order)))
+    digests = F.coalesce(
+        F.first(F.when(is_whole, _digests(*texts))), _digests(*(F.array_join(joined[name], "") for name in texts))
     )
     conversations = read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
+        digests.alias("digests"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
     )
+    return conversations.select("conv_id", "n_turns", "digests.*", "formatted_chars")
+
+
+def _with_part_counts(parts: DataFrame, part_numbers: DataFrame) -> DataFrame:
+    """Only the few conversations with several parts are looked up. Inside a struct, null ids match too."""
+    key = F.struct("conv_id").alias("key")
+    split = part_numbers.groupBy(key).agg(F.count("*").alias("n_parts")).where("n_parts > 1")
+    return attach(parts.select("*", key), split, ["key"], ["part"]).drop("key").fillna(1, ["n_parts"])
 
-    def whole(name: str) -> Column:
-        return F.array_join(F.col("texts")[name], "")
 
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(whole("turns"), 256).alias("turns_sha256"),
-        F.length(whole("loss")).cast("long").alias("loss_chars"),
-        F.sha2(whole("loss"), 256).alias("loss_sha256"),
-        "formatted_chars",
+def _digests(lines: Column | str, loss: Column | str) -> Column:
+    return F.struct(
+        F.sha2(lines, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
     )

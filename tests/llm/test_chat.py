@@ -93,3 +93,13 @@ def test_hostile_texts_ties_and_nulls_survive_in_parts(spark, template):
     expected = [(1, *audit(long)), (None, *audit([row[1:] for row in odd]))]
     assert_rows(audit_conversations(parts, template).drop("formatted_chars"), expected)
     assert rows_of(parts.agg(F.max(F.size(template.parse(F.col("formatted")))))) == [(7,)]
+
+
+def test_whole_and_split_conversations_are_audited_alike_from_one_reading_of_the_records(spark):
+    turns = {1: [0, 1], 2: [0, 900], 3: [700, 701], 4: [5, None], None: [0, 1]}
+    rows = [(key, turn, *said) for key, numbers in turns.items() for turn, said in zip(numbers, EXCHANGE)]
+    parts = format_conversations(records_of(spark, rows))
+    assert_rows(parts.select("conv_id", "n_parts").distinct(), [(1, 1), (2, 2), (3, 1), (4, 2), (None, 1)])
+    audited = audit_conversations(parts).drop("formatted_chars")
+    assert plan_of(audited).count("parseJson") == 1
+    assert_rows(audited, [(key, *audit(EXCHANGE)) for key in turns])

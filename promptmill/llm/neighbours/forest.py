@@ -15,16 +15,25 @@ class Forest:
 
     Node 1 is a tree's root and node ``n`` has the children ``2n`` and ``2n + 1``, split at ``thresholds[t, n]``.
     Leaves are numbered through the whole forest, tree by tree.
+
+    Each ``trees_per_trunk`` consecutive trees have the same splits above their last ``own_levels``. A vector's
+    leaves in all of them thus lie under one branch of that trunk, and one copy of it serves them all.
     """
 
     directions: np.ndarray
     thresholds: np.ndarray
+    trees_per_trunk: int
+    own_levels: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_trees: int, depth: int, seed: int = 0) -> "Forest":
+    def fit(
+        cls, sample: np.ndarray, n_trees: int, depth: int, trees_per_trunk: int = 1, own_levels: int = 0, seed: int = 0
+    ) -> "Forest":
         """Draw the directions and split every node at the median of the sample rows that reach it."""
         directions = np.random.default_rng(seed).normal(size=(n_trees, depth, sample.shape[1]))
-        forest = cls(_unit(directions), np.zeros((n_trees, 2**depth)))
+        n_shared = max(depth - own_levels, 0)
+        directions[:, :n_shared] = directions[np.arange(n_trees) // trees_per_trunk, :n_shared]
+        forest = cls(_unit(directions), np.zeros((n_trees, 2**depth)), trees_per_trunk, depth - n_shared)
         for thresholds, levels in zip(forest.thresholds, forest.project(sample).transpose(1, 2, 0)):
             nodes = np.ones(len(sample), np.int64)
             for values in levels:

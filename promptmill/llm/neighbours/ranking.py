@@ -14,6 +14,9 @@ RANKING = "query_id long, rank int, vec_id long, score double"
 _VALUES_AT_ONCE = 1 << 20
 _ROUNDING = 1e-12
 
+# The numbers of the queries that visit a leaf, and of the rows that it holds.
+Meeting = tuple[np.ndarray, np.ndarray]
+
 
 class Vectors(NamedTuple):
     ids: np.ndarray
@@ -29,28 +32,22 @@ def as_matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def rerank(queries: Vectors, rows: Vectors, meetings: Iterable[tuple[np.ndarray, slice]], k: int) -> pa.RecordBatch:
-    """A partial ranking: each query's best ``k`` among the slices of rows that it meets, but for its own id.
+def rerank(queries: Vectors, rows: Vectors, trees: Iterable[Iterable[Meeting]], k: int) -> pa.RecordBatch:
+    """A partial ranking: each query's best ``k`` among the rows that it meets in any tree, but for its own id.
 
     Matrix products round differently from place to place, so they only pick a shortlist. Its scores are
     summed in one fixed order, which gives equal vectors equal scores in every task.
     """
-    best = np.full((len(queries.ids), k), -np.inf)
-    slack = _ROUNDING * np.abs(queries.values).sum(axis=1) * np.abs(rows.values).max()
-    seen = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for visitors, leaf in meetings:
-        for asking in _parts(visitors, leaf.stop - leaf.start + k):
-            scores = queries.values[asking] @ rows.values[leaf].T
-            scores[queries.ids[asking, None] == rows.ids[leaf]] = -np.inf
-            best[asking] = np.partition(np.hstack([best[asking], scores]), -k)[:, -k:]
-            query, row = np.nonzero(scores > (best[asking, 0] - slack[asking])[:, None])
-            seen.append((asking[query], leaf.start + row, scores[query, row]))
-
-    query, row, rough = map(np.concatenate, zip(*seen))
-    shortlist = np.flatnonzero(rough > (best[:, 0] - slack)[query])
-    parts = _parts(shortlist, rows.values.shape[1])
-    exact = np.concatenate([(queries.values[query[part]] * rows.values[row[part]]).sum(axis=1) for part in parts])
-    hits = _top(queries.ids[query[shortlist]], rows.ids[row[shortlist]], exact, k)
+    floors = np.full(len(queries.ids), -np.inf)
+    found = [_top(queries.ids[:0], rows.ids[:0], np.empty(0), k)]
+    for meetings in trees:
+        query, row = _shortlist(queries, rows, meetings, k, floors)
+        parts = _parts(np.arange(len(query)), rows.values.shape[1])
+        exact = np.concatenate([(queries.values[query[part]] * rows.values[row[part]]).sum(axis=1) for part in parts])
+        found.append(_top(queries.ids[query], rows.ids[row], exact, k))
+
+    merged = pa.concat_batches(found)
+    hits = _top(*(merged[name].to_numpy() for name in ("query_id", "vec_id", "score")), k)
     bounds = run_bounds(hits["query_id"].to_numpy())
     lists = (pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hits[name]) for name in ("vec_id", "score"))
     return pa.record_batch([hits["query_id"].take(bounds[:-1]), *lists], names=["query_id", "vec_ids", "scores"])
@@ -67,6 +64,26 @@ def merge_rankings(partial: DataFrame, k: int) -> DataFrame:
     return partial.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(merge, RANKING)
 
 
+def _shortlist(
+    queries: Vectors, rows: Vectors, meetings: Iterable[Meeting], k: int, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of one tree that may be hits. The ``floors``, which a hit must exceed, are raised on the way."""
+    best = np.full((len(queries.ids), k), -np.inf)
+    slack = _ROUNDING * np.abs(queries.values).sum(axis=1) * np.abs(rows.values).max()
+    seen = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for visitors, members in meetings:
+        for asking in _parts(visitors, len(members) + k):
+            scores = queries.values[asking] @ rows.values[members].T
+            scores[queries.ids[asking, None] == rows.ids[members]] = -np.inf
+            best[asking] = np.partition(np.hstack([best[asking], scores]), -k)[:, -k:]
+            floors[asking] = np.maximum(floors[asking], best[asking, 0] - slack[asking])
+            query, row = np.nonzero(scores > floors[asking, None])
+            seen.append((asking[query], members[row], scores[query, row]))
+    query, row, rough = map(np.concatenate, zip(*seen))
+    hopeful = rough > floors[query]
+    return query[hopeful], row[hopeful]
+
+
 def _top(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     order = np.lexsort((vec_ids, -scores, query_ids))
     order = np.delete(order, np.flatnonzero((np.diff(query_ids[order]) == 0) & (np.diff(vec_ids[order]) == 0)))

@@ -25,12 +25,17 @@ logger = logging.getLogger(__name__)
 class ForestSettings:
     """``n_trees`` trees with about ``leaf_rows`` rows per leaf, searched as far as ``recall`` needs.
 
+    Vectors are shuffled once per trunk: ``trees_per_trunk`` trees that differ only in their last ``own_levels``.
+    With fewer trees to a trunk, more is shuffled and fewer leaves are needed.
+
     The splits are fitted on a sample of about ``sample_values`` numbers, and the search is tuned on at most
     ``tuning_queries`` queries. Trees stop where a leaf has two sample rows, so in a larger table leaves hold
     more rows; all of them are searched. Each side of a tile has about ``tile_values`` numbers.
     """
 
     n_trees: int = 8
+    trees_per_trunk: int = 4
+    own_levels: int = 5
     leaf_rows: int = 128
     recall: float = 0.96
     sample_values: int = 1 << 22
@@ -79,8 +84,7 @@ def nearest_neighbours(
         lambda vectors: [_visits(forest, sizes, query, n_leaves, k + 1) for query in vectors],
     )
     tile_rows = max(settings.tile_values // dimension, 1)
-    leaves_per_branch = min(2 ** _levels(tile_rows / sizes.mean()), forest.leaves_per_tree)
-    return merge_rankings(rank_in_tiles(rows, checkpoint(routed), k, leaves_per_branch, tile_rows), k)
+    return merge_rankings(rank_in_tiles(rows, checkpoint(routed), forest, k, tile_rows), k)
 
 
 def _is_usable(id_col: str, vector_col: str) -> Column:
@@ -102,7 +106,8 @@ def _fit_forest(rows: DataFrame, dimension: int, settings: ForestSettings) -> Fo
     # Thinning first keeps the tasks from each sending a full sample.
     thinned = rows.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < 2 * most_rows + 64)
     sample = as_matrix(thinned.orderBy(F.xxhash64("id")).limit(most_rows).toArrow()["vector"].combine_chunks())
-    return Forest.fit(sample, settings.n_trees, _levels(min(1.5 * n_rows / settings.leaf_rows, len(sample) / 2)))
+    depth = _levels(min(1.5 * n_rows / settings.leaf_rows, len(sample) / 2))
+    return Forest.fit(sample, settings.n_trees, depth, settings.trees_per_trunk, settings.own_levels)
 
 
 def _with_leaves(frame: DataFrame, choose: Callable[[np.ndarray], list]) -> DataFrame:
@@ -130,7 +135,7 @@ def _tune(forest: Forest, rows: DataFrame, trial: Vectors, k: int, recall: float
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         everyone = np.arange(len(trial.ids))
-        return (rerank(trial, Vectors.of(batch), [(everyone, slice(0, len(batch)))], k) for batch in batches)
+        return (rerank(trial, Vectors.of(batch), [[(everyone, np.arange(len(batch)))]], k) for batch in batches)
 
     truth = merge_rankings(rows.drop("leaves").mapInArrow(brute_force, PARTIAL_RANKINGS), k)
     neighbours = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "leaves").collect()

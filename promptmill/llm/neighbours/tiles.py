@@ -1,14 +1,16 @@
 """Bringing queries together with the rows of the leaves that they visit, in tiles of bounded size."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.batches import run_bounds, whole_groups
+from promptmill.llm.neighbours.forest import Forest
 from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, Vectors, rerank
 from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
@@ -16,20 +18,18 @@ from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 _PAIRS_AT_ONCE = 1 << 22
 
 
-def rank_in_tiles(rows: DataFrame, queries: DataFrame, k: int, leaves_per_branch: int, tile_rows: int) -> DataFrame:
+def rank_in_tiles(rows: DataFrame, queries: DataFrame, forest: Forest, k: int, tile_rows: int) -> DataFrame:
     """Partial rankings of the ``(id, vector, leaves)`` rows for the queries, of the same form, that share a leaf.
 
-    Neighbouring leaves form a branch, to which a query travels once. Each side of a branch is cut into blocks of
+    A vector travels once to each branch in which it has leaves. Each side of a branch is cut into blocks of
     about ``tile_rows``, and a tile is one block of each, so that a popular branch is spread over tasks.
     """
-    members = rows.select("id", "vector", F.explode("leaves").alias("leaf"))
-    members = members.withColumn("branch", F.floor(F.col("leaf") / leaves_per_branch))
-    branches = F.array_distinct(F.transform("leaves", lambda leaf: F.floor(leaf / leaves_per_branch)))
-    own_leaves = F.filter("leaves", lambda leaf: F.floor(leaf / leaves_per_branch) == F.col("branch"))
-    visitors = queries.withColumn("branch", F.explode(branches)).withColumn("leaves", own_leaves)
-    both = members.unionByName(visitors, allowMissingColumns=True)
-
-    is_row = F.col("leaf").isNotNull()
+    is_row, leaves_per_tree = F.col("is_row"), forest.leaves_per_tree
+    both = rows.withColumn("is_row", F.lit(True)).unionByName(queries.withColumn("is_row", F.lit(False)))
+    branches = F.array_distinct(F.transform("leaves", lambda leaf: _branch(forest, leaf)))
+    own_leaves = F.filter("leaves", lambda leaf: _branch(forest, leaf) == F.col("branch"))
+    both = both.withColumn("branch", F.explode(branches)).withColumn("leaves", own_leaves)
+
     blocks = both.groupBy("branch").agg(
         F.ceil(F.count_if(is_row) / tile_rows).alias("row_blocks"),
         F.ceil(F.count_if(~is_row) / tile_rows).alias("query_blocks"),
@@ -40,24 +40,40 @@ def rank_in_tiles(rows: DataFrame, queries: DataFrame, k: int, leaves_per_branch
     copies = needed.withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     partner, width = F.col("partner"), F.col("query_blocks")
     tile = F.shiftleft("branch", 40) + F.when(is_row, own * width + partner).otherwise(partner * width + own)
-    tiles = partition_for_heavy_work(copies.select(tile.alias("tile"), "id", "vector", "leaf", "leaves"), ["tile"])
+    tiles = partition_for_heavy_work(copies.select(tile.alias("tile"), "id", "vector", "is_row", "leaves"), ["tile"])
 
     def rank_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            bounds = run_bounds(batch["tile"].to_numpy())
-            for start, end in pairwise(bounds):
-                n_queries = batch["leaf"][start:end].null_count
-                yield from _rank_tile(batch[start : start + n_queries], batch[start + n_queries : end], k)
+            for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
+                first_row = start + batch["is_row"][start:end].false_count
+                yield from _rank_tile(batch[start:first_row], batch[first_row:end], k, leaves_per_tree)
+
+    return tiles.sortWithinPartitions("tile", "is_row").mapInArrow(rank_tiles, PARTIAL_RANKINGS)
+
 
-    return tiles.sortWithinPartitions("tile", F.asc_nulls_first("leaf")).mapInArrow(rank_tiles, PARTIAL_RANKINGS)
+def _branch(forest: Forest, leaf: Column) -> Column:
+    """The branch of a trunk under which a leaf lies, numbered through the whole forest."""
+    width = forest.leaves_per_tree
+    trunk = F.floor(leaf / (width * forest.trees_per_trunk))
+    return F.shiftright(trunk * width + leaf % width, forest.own_levels)
 
 
-def _rank_tile(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    candidates, row_leaves = Vectors.of(rows), rows["leaf"].to_numpy()
-    members = {row_leaves[start]: slice(start, end) for start, end in pairwise(run_bounds(row_leaves))}
+def _rank_tile(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, leaves_per_tree: int) -> Iterator[pa.RecordBatch]:
+    if not len(rows):
+        return
+    candidates, members = Vectors.of(rows), _by_leaf(rows)
     step = max(_PAIRS_AT_ONCE // len(rows), 1)
     for block in (queries.slice(start, step) for start in range(0, len(queries), step)):
-        visited = block["leaves"].flatten().to_numpy()
-        visitors = np.repeat(np.arange(len(block)), block["leaves"].value_lengths().to_numpy())
-        meetings = ((visitors[visited == leaf], members[leaf]) for leaf in np.unique(visited) if leaf in members)
-        yield rerank(Vectors.of(block), candidates, meetings, k)
+        trees = defaultdict(list)
+        for leaf, visitors in _by_leaf(block).items():
+            if leaf in members:
+                trees[leaf // leaves_per_tree].append((visitors, members[leaf]))
+        yield rerank(Vectors.of(block), candidates, trees.values(), k)
+
+
+def _by_leaf(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    """The numbers of the batch's rows under each of their leaves."""
+    leaves = batch["leaves"].flatten().to_numpy()
+    order = np.argsort(leaves)
+    numbers = np.repeat(np.arange(len(batch)), batch["leaves"].value_lengths().to_numpy())[order]
+    return {leaves.item(order[start]): numbers[start:end] for start, end in pairwise(run_bounds(leaves[order]))}

@@ -10,6 +10,7 @@ import pytest
 
 from promptmill.llm import jobs
 from promptmill.llm.neighbours.forest import Forest
+from promptmill.llm.neighbours.ranking import Vectors, rerank
 from promptmill.llm.neighbours.search import ForestSettings, nearest_neighbours
 from tests.llm.support import with_clashing_columns
 from tests.support.helpers import assert_rows, records, rows_of
@@ -64,3 +65,19 @@ def test_the_queue_starts_at_the_home_leaves_and_gives_every_leaf_once():
     assert set(np.bincount(forest.leaves(sample).ravel())) == {16}
     order = list(forest.leaves_by_promise(sample[7]))
     assert order[:3] == forest.leaves(sample)[7].tolist() and sorted(order) == list(range(48))
+
+
+def test_the_trees_of_a_trunk_put_a_vector_under_one_branch_but_in_other_leaves():
+    sample = np.random.default_rng(2).normal(size=(512, 6))
+    places = Forest.fit(sample, n_trees=4, depth=5, trees_per_trunk=2, own_levels=2).leaves(sample).T % 32
+    branches = places >> 2
+    assert (branches[0] == branches[1]).all() and (branches[2] == branches[3]).all()
+    assert (branches[0] != branches[2]).any() and (places[0] != places[1]).any()
+
+
+def test_a_row_met_in_several_trees_takes_one_place():
+    rows = Vectors(np.arange(1, 5), np.array([[4.0], [3.0], [2.0], [1.0]]))
+    query = np.array([0])
+    trees = [[(query, np.array([0, 1]))], [(query, np.array([0, 1]))], [(query, np.array([1, 2, 3]))]]
+    ranking = rerank(Vectors(np.array([9]), np.ones((1, 1))), rows, trees, 3)
+    assert ranking.to_pylist() == [{"query_id": 9, "vec_ids": [1, 2, 3], "scores": [4.0, 3.0, 2.0]}]

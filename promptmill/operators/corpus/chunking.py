@@ -87,6 +87,20 @@ def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking(), keep_empty
     return docs.withColumnRenamed("page_content", "_text").select("*", chunks).drop("_text")
 
 
+def chunk_in_sizes(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The rows of ``chunk_documents`` for each distinct ``chunk_size``, from a single scan."""
+    require_columns(docs, ["page_content"])
+
+    def numbered(size: int) -> Column:
+        def describe(chunk: Column, number: Column) -> Column:
+            return F.struct(F.lit(size).alias("chunk_size"), number.alias("chunk_no"), chunk.alias("page_content"))
+
+        return F.transform(Chunking(size).chunks_of(F.col("_text")), describe)
+
+    chunks = F.inline(F.concat(*map(numbered, sorted(set(sizes)))))
+    return docs.withColumnRenamed("page_content", "_text").select("*", chunks).drop("_text")
+
+
 def corpus_counts(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row of ``n_documents``, ``n_chunks`` and ``n_without_chunks``, from a single scan."""
     sizes = docs.select(F.size(chunking.chunks_of(F.col("page_content"))).alias("n_chunks"))

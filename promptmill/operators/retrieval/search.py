@@ -5,15 +5,16 @@ never match, on either side.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmill.functions.columns import single_row
+from promptmill.functions.columns import single_row, union_by_name
 from promptmill.functions.scores import comparable
 from promptmill.models.embedders import Embedder
-from promptmill.operators.corpus.chunking import Chunking, chunk_documents
-from promptmill.operators.hot_keys import broadcast_if_small
+from promptmill.operators.corpus.chunking import Chunking, chunk_documents, chunk_in_sizes
+from promptmill.operators.hot_keys import attach, broadcast_if_small
 from promptmill.operators.retrieval.cells import CellIndex
 from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS
 from promptmill.operators.retrieval.embedding import Vectors, embed_texts, require_comparable, require_embedder
@@ -56,29 +57,19 @@ def partitioned_similarity_join(
 
     With ``within``, a query only meets the rows that have its non-null value in that column.
     Every task skips the clusters of its tile that cannot hold a hit. An index or group of many tiles
-    is also divided into cells beforehand, so that a query is not even sent to most of them.
+    is also divided into cells beforehand, so that a query is not even sent to most of them. Where
+    the queries fill a tile or more, those that are equal are searched once and share their hits.
     """
     require_comparable(queries, index)
-
-    def in_tiles(asking: Vectors, stored: Vectors) -> DataFrame:
-        return rank_hits(scan_in_tiles(asking, stored, best_pairs(k), within), asking.keys, stored.keys, k)
-
-    def by_cells(asking: Vectors, stored: Vectors) -> DataFrame:
-        n_cells = min(stored.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // stored.dimension)
-        return CellIndex.build(stored, n_cells=n_cells, max_k=k, within=within).search_exactly(asking, k)
-
-    min_rows = MIN_CELLS_TO_PRUNE * VECTORS_PER_CELL
-    if queries.n_rows < MIN_QUERIES_TO_PRUNE or index.n_rows < min_rows:
-        return in_tiles(queries, index)
-    if within is None:
-        return by_cells(queries, index)
-    large = checkpoint(index.frame.groupBy(within).count().where(F.col("count") >= min_rows))
-    large = broadcast_if_small(large, index.n_rows // min_rows)
-
-    def sides(join_type: str) -> list[Vectors]:
-        return [side.with_frame(side.frame.join(large, within, join_type)) for side in (queries, index)]
-
-    return by_cells(*sides("left_semi")).unionByName(in_tiles(*sides("left_anti")))
+    if queries.n_rows < MIN_QUERIES_TO_PRUNE:
+        return _search_tiles(queries, index, k, within)
+    group = [within] if within else []
+    digest = {f"_digest_{half}": F.xxhash64(F.lit(half), "embedding", *group) for half in (1, 2)}
+    asked = queries.rows(*group).withColumns(digest)
+    distinct = checkpoint(asked.select(*digest, "embedding", *group).dropDuplicates(list(digest)))
+    hits = _search_pruned(replace(queries, frame=distinct, keys=list(digest)), index, k, within)
+    shared = attach(asked.select(*queries.keys, *digest), hits, list(digest), queries.keys)
+    return shared.where(F.col("rank").isNotNull()).drop(*digest)
 
 
 def threshold_join(queries: Vectors, index: Vectors, min_score: float) -> DataFrame:
@@ -121,5 +112,52 @@ def search_documents(
     return similarity_join(queries, Vectors(chunks, keys, embedder.dimension, embedder.name), k)
 
 
+def search_in_chunk_sizes(
+    queries: Vectors,
+    docs: DataFrame,
+    id_cols: Sequence[str],
+    embedder: Embedder,
+    sizes: Sequence[int],
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """The hits of ``search_documents`` for each ``chunk_size``, from one pass over the documents."""
+    keys = [*id_cols, "chunk_no"]
+    embedded = embed_texts(chunk_in_sizes(docs, sizes), "page_content", embedder)
+    chunks = Vectors(embedded, ["chunk_size", *keys], embedder.dimension, embedder.name)
+    require_comparable(queries, chunks)
+    if _are_few(queries):
+        pairs = scan_with_broadcast(queries.rows().toArrow(), chunks, best_pairs(k), apart="chunk_size")
+        return rank_hits(pairs, [*queries.keys, "chunk_size"], keys, k)
+    stored = checkpoint(chunks.rows())
+    indexes = (chunks.with_frame(stored.where(F.col("chunk_size") == size)) for size in sorted(set(sizes)))
+    hits = union_by_name([partitioned_similarity_join(queries, index, k) for index in indexes])
+    return hits.select(*queries.keys, "chunk_size", "rank", *keys, "score")
+
+
+def _search_tiles(queries: Vectors, index: Vectors, k: int, within: str | None) -> DataFrame:
+    return rank_hits(scan_in_tiles(queries, index, best_pairs(k), within), queries.keys, index.keys, k)
+
+
+def _search_pruned(queries: Vectors, index: Vectors, k: int, within: str | None) -> DataFrame:
+    """Search an index or group of many tiles by cells, and the others tile by tile."""
+
+    def by_cells(asking: Vectors, stored: Vectors) -> DataFrame:
+        n_cells = min(stored.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // stored.dimension)
+        return CellIndex.build(stored, n_cells=n_cells, max_k=k, within=within).search_exactly(asking, k)
+
+    min_rows = MIN_CELLS_TO_PRUNE * VECTORS_PER_CELL
+    if queries.n_rows < MIN_QUERIES_TO_PRUNE or index.n_rows < min_rows:
+        return _search_tiles(queries, index, k, within)
+    if within is None:
+        return by_cells(queries, index)
+    large = checkpoint(index.frame.groupBy(within).count().where(F.col("count") >= min_rows))
+    large = broadcast_if_small(large, index.n_rows // min_rows)
+
+    def sides(join_type: str) -> list[Vectors]:
+        return [side.with_frame(side.frame.join(large, within, join_type)) for side in (queries, index)]
+
+    return by_cells(*sides("left_semi")).unionByName(_search_tiles(*sides("left_anti"), k, within))
+
+
 def _are_few(queries: Vectors) -> bool:
     return queries.n_rows * queries.dimension <= MAX_BROADCAST_NUMBERS

@@ -21,14 +21,18 @@ TILE_ROWS = 16_384
 _MAX_TASKS = 200_000
 
 
-def scan_with_broadcast(queries: pa.Table, index: Vectors, choose: PairChooser) -> DataFrame:
-    """Send the collected ``queries`` to wherever the index lies. The index is read once, unshuffled."""
+def scan_with_broadcast(queries: pa.Table, index: Vectors, choose: PairChooser, apart: str | None = None) -> DataFrame:
+    """Send the collected ``queries`` to wherever the index lies. The index is read once, unshuffled.
+
+    With ``apart``, one of the index's keys, pairs are chosen separately for each of its non-null values.
+    """
     stored, dimension = index.rows(), index.dimension
     shared = stored.sparkSession.sparkContext.broadcast(queries)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from score_pairs(shared.value, pa.Table.from_batches([batch]), dimension, choose)
+            for part in _split_by(batch, apart) if apart else [batch]:
+                yield from score_pairs(shared.value, pa.Table.from_batches([part]), dimension, choose)
 
     return stored.mapInArrow(scan, _pair_schema(from_arrow_schema(queries.schema), stored.schema))
 
@@ -69,6 +73,10 @@ def scan_in_tiles(
     return tiles.applyInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
 
 
+def _split_by(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
+    return [batch.filter(pc.equal(batch[column], value)) for value in batch[column].unique()]
+
+
 def _size_groups(
     rows: DataFrame, queries: Vectors, index: Vectors, within: str, tile_rows: int
 ) -> tuple[DataFrame, int]:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmill.functions.columns import union_by_name
 from promptmill.models.chat import ChatModel
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import DIGEST_MODEL, HASHING_EMBEDDER
@@ -15,7 +14,13 @@ from promptmill.operators.retrieval.answering import retrieval_qa
 from promptmill.operators.retrieval.containment import containing_documents
 from promptmill.operators.retrieval.embedding import embed_queries, embed_texts
 from promptmill.operators.retrieval.indexing import ChunkIndex, Source, index_tables
-from promptmill.operators.retrieval.search import DEFAULT_K, search_documents, similarity_join, similarity_search
+from promptmill.operators.retrieval.search import (
+    DEFAULT_K,
+    search_documents,
+    search_in_chunk_sizes,
+    similarity_join,
+    similarity_search,
+)
 from promptmill.plans.corpus import review_texts
 from promptmill.sources.stored import JobOutput
 from promptmill.sources.tables import read_table, spread
@@ -175,13 +180,10 @@ def chunk_size_recall(
     docs = _documents(spark, data_dir)
     items = _passages(spark, data_dir)
     passages = embed_queries(items, ["item_id"], "text", embedder)
-    searches = [
-        search_documents(passages, docs, ["doc_id"], embedder, Chunking(size), k).withColumn("chunk_size", F.lit(size))
-        for size in chunk_sizes
-    ]
+    hits = search_in_chunk_sizes(passages, docs, ["doc_id"], embedder, chunk_sizes, k)
     sizes = F.explode(F.lit(list(chunk_sizes))).alias("chunk_size")
     relevant = containing_documents(items, "text", docs).select(sizes, "item_id", "doc_id")
-    found = relevant.join(union_by_name(searches), relevant.columns, "left")
+    found = relevant.join(hits, relevant.columns, "left")
     counts = found.groupBy(relevant.columns).agg(F.min("rank").alias("rank")).groupBy("chunk_size", "item_id").agg(
         F.count("*").alias("n_relevant"),
         F.count("rank").cast("int").alias("n_found"),

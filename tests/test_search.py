@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from promptmill.models.offline import HASHING_EMBEDDER
 from promptmill.operators import hot_keys
+from promptmill.operators.corpus.chunking import Chunking
 from promptmill.operators.retrieval import scoring, search
 from promptmill.operators.retrieval.approximate import ApproximateSearch, related_rows
 from promptmill.operators.retrieval.cells import CellIndex
-from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.embedding import Vectors, embed_queries
 from promptmill.operators.retrieval.hits import rank_hits
 from promptmill.operators.retrieval.scoring import best_pairs
 from promptmill.operators.retrieval.tiles import scan_in_tiles
@@ -18,7 +20,7 @@ from promptmill.plans import text_search, vector_search, vector_search_sql
 from promptmill.plans.vector_search import review_vectors, service_vectors
 from promptmill.sources.stored import StoredTable
 from tests.support import expected, plain
-from tests.support.helpers import assert_rows, files_under, records, rows_of, run_sql
+from tests.support.helpers import assert_rows, files_under, plan_of, records, rows_of, run_sql
 
 
 def embeddings(data_dir: str, table: str) -> dict:
@@ -105,6 +107,35 @@ def test_clustered_vectors_are_searched_exactly_by_scoring_few_pairs(spark, monk
     assert 0 < n_scored.value < 0.2 * 1500 * 8000
 
 
+def test_equal_queries_are_scored_once_and_all_get_their_hits(spark, monkeypatch):
+    def counting(queries, stored):
+        n_asking.add(len(queries))
+        return best_pairs(4)(queries, stored)
+
+    n_asking, chance = spark.sparkContext.accumulator(0), np.random.default_rng(0)
+    monkeypatch.setattr(search, "MIN_QUERIES_TO_PRUNE", 100)
+    monkeypatch.setattr(search, "best_pairs", lambda k: counting)
+    kinds, stored = np.split(chance.normal(size=(55, 8)).astype(np.float32), [5])
+    asked = np.vstack([kinds[chance.integers(5, size=300)], np.zeros((2, 8))])
+    hits = search.partitioned_similarity_join(vectors_of(spark, "query", asked), vectors_of(spark, "doc", stored))
+    exact = plain.nearest(dict(enumerate(asked.tolist())), dict(enumerate(stored.tolist())), 8)
+    assert_rows(hits, [(query, rank, *hit) for query, best in exact.items() for rank, hit in enumerate(best, 1)])
+    assert n_asking.value == 5
+
+
+@pytest.mark.parametrize("max_numbers", [0, search.MAX_BROADCAST_NUMBERS])
+def test_several_chunk_sizes_in_one_pass_give_the_hits_of_separate_searches(spark, monkeypatch, max_numbers):
+    texts = [None, "", "red lid", "the lid is loose and the rice is soft " * 9, "soft rice\n\nloose red handle " * 5]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, page_content string")
+    questions = spark.createDataFrame([(1, "loose lid"), (2, "soft rice")], "query long, text string")
+    given = (embed_queries(questions, ["query"], "text", HASHING_EMBEDDER), docs, ["doc_id"], HASHING_EMBEDDER)
+    separate = {size: rows_of(search.search_documents(*given, Chunking(size))) for size in (20, 150)}
+    monkeypatch.setattr(search, "MAX_BROADCAST_NUMBERS", max_numbers)
+    together = search.search_in_chunk_sizes(*given, [150, 20])
+    assert not max_numbers or plan_of(together).count("Scan ") == 1
+    assert_rows(together, [(query, size, *hit) for size, hits in separate.items() for query, *hit in hits])
+
+
 def test_results_stay_the_same_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(hot_keys, "MAX_BROADCAST_ROWS", 0)

@@ -24,6 +24,11 @@ def require_new_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Columns {taken} are named twice")
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark takes literally, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def single_row(spark: SparkSession, **values: Column) -> DataFrame:
     """One row of named literals, in one partition."""
     return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))

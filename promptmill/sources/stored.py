@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from promptmill.functions.columns import quoted
 from promptmill.sources.storage import Folder, checkpoint_and_count, new_folder
 
 _COMMIT = "commit_no"
@@ -95,7 +96,7 @@ class StoredTable:
         place = F.expr(f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {best_first})")
         winners = changes.withColumn("_place", place).where("_place = 1").drop("_place")
         untouched = snapshot.join(changed_keys, key, "left_anti")
-        return untouched.unionByName(winners).select(snapshot.columns).drop(_COMMIT)
+        return untouched.unionByName(winners).select(*map(quoted, snapshot.columns)).drop(_COMMIT)
 
     def all_versions(self) -> DataFrame:
         """The current rows and those replaced since the snapshot: a plain scan, without a shuffle."""
@@ -114,7 +115,7 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{folder.path}/{_name(number)}", partitionBy=list(partition_by) or None)
         self._schema = StructType([*rows.schema, StructField(_COMMIT, LongType())])
-        return self._load(folder, [number]).select(rows.columns)
+        return self._load(folder, [number]).select(*map(quoted, rows.columns))
 
     def _load(self, folder: Folder, numbers: Sequence[int]) -> DataFrame:
         reader = self.spark.read.option("basePath", folder.path)

@@ -16,6 +16,13 @@ def frame(spark, *rows):
     return spark.createDataFrame(list(rows), "key int, level int, value string")
 
 
+def test_column_names_may_have_dots_and_backticks(spark, tmp_path):
+    table, names = StoredTable(spark, str(tmp_path), key=["key"]), ["key", "a.b", "`c`"]
+    for value in "ab":
+        assert table.add(frame(spark, (1, 0, value)).toDF(*names)).columns == names
+    assert_rows(table.read(), [(1, 0, "b")])
+
+
 def test_rows_are_appended_without_a_key(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.add(frame(spark, (1, 0, "a")))

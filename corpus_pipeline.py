@@ -13,7 +13,7 @@ from promptmill.llm.sensitive.detection import redact
 from promptmill.llm.sensitive.personal_data import default_personal_data_detector
 from promptmill.llm.tokens.packing import pack_documents
 from promptmill.llm.tokens.vocabulary import load_vocabulary
-from promptmill.sources.stored import JobOutput
+from promptmill.sources.stored import JobOutput, StoredTable
 from promptmill.sources.tables import read_table
 
 
@@ -48,14 +48,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the documents table and return the last one's result.
 
-    Each result goes to a new Parquet folder under ``output_dir``, or in the shared folder, and is read back.
+    Each result is written as a Parquet table under ``output_dir``, or in the shared folder, and is read back.
+    With the same ``output_dir``, a stopped run carries on after its last finished stage. Results that were made
+    from another ``sf_dir`` are rejected.
     """
     output = JobOutput(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(output.path(name))
-        docs = spark.read.schema(result.schema).parquet(output.path(name))
+        result = StoredTable(spark, output.path_for_source(name, sf_dir))
+        docs = result.read() if result.exists() else result.replace(stage(spark, docs, sf_dir))
     return docs
 
 

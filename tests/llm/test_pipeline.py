@@ -9,6 +9,7 @@ from promptmill.cli import find_jobs
 from promptmill.llm import jobs
 from promptmill.llm.tokens.bpe import decode
 from promptmill.llm.tokens.vocabulary import load_vocabulary
+from promptmill.sources.stored import StoredTable
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.helpers import rows_of, running_ahead
 
@@ -29,7 +30,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").orderBy("start").collect()
 
-    stages = [pq.read_table(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [StoredTable(spark, f"{tmp_path}/out/{name}").read().toArrow() for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [len(stage) for stage in stages] == [18, 15, 15]
     assert all(stage.column_names == documents.columns for stage in stages)
     assert all(row["n_chars"] == len(row["text"]) for stage in stages for row in stage.to_pylist())
@@ -41,6 +42,25 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         assert ids[-1] == 0 and decode(vocabulary, ids, np.array([0, len(ids) - 1])).to_pylist() == [text]
 
 
+def test_a_stopped_run_carries_on_after_its_last_finished_stage(spark, tmp_path, sample_dir, monkeypatch):
+    def shout(spark, docs, sf_dir):
+        started.append("shout")
+        return docs.selectExpr("upper(text) AS text")
+
+    def run_with(expression: str, data_dir: str = str(tmp_path)):
+        last = ("last", lambda spark, docs, sf_dir: docs.selectExpr(f"string({expression}) AS text"))
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("shout", shout), last])
+        return rows_of(corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out"))
+
+    started = []
+    spark.sql("SELECT 'ab' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="cut short"):
+        run_with("raise_error('cut short')")
+    assert run_with("reverse(text)") == [("BA",)] and started == ["shout"]
+    with pytest.raises(ValueError, match="was built from"):
+        run_with("text", sample_dir)
+
+
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")

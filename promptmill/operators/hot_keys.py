@@ -49,6 +49,27 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_key(frame, keys, order, 1, "_place").drop("_place")
 
 
+def at_most_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The rows of ``top_per_key`` without their ranks, for a stored frame of wide rows that seldom share a key.
+
+    The keys with more than ``n`` rows are found from hashes and counted. If they are few, only their rows are
+    shuffled. Reading the result again repeats no shuffle.
+    """
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return checkpoint(top_per_key(rows, keys, order, n, "_place").drop("_place"))
+
+    sizes = frame.groupBy(F.xxhash64(*keys).alias("_crowded")).count()
+    crowded, n_crowded = checkpoint_and_count(sizes.where(F.col("count") > n).drop("count"))
+    if not n_crowded:
+        return frame
+    if n_crowded > MAX_BROADCAST_ROWS:
+        return thinned(frame)
+    is_crowded = F.xxhash64(*keys) == F.col("_crowded")
+    suspects, others = (frame.join(F.broadcast(crowded), is_crowded, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(thinned(suspects))
+
+
 def range_blocks(frame: DataFrame, order: Sequence[str], block_col: str) -> DataFrame:
     """Number blocks of about equal size that ascend with ``order``, however its values are spread.
 

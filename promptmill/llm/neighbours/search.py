@@ -15,8 +15,8 @@ from promptmill.llm.frames import fitting_sample
 from promptmill.llm.neighbours.forest import Forest
 from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, RANKING, Vectors, as_matrix, merge_rankings, rerank
 from promptmill.llm.neighbours.tiles import rank_in_tiles
-from promptmill.operators.hot_keys import partition_for_heavy_work, top_per_key
-from promptmill.sources.storage import checkpoint
+from promptmill.operators.hot_keys import at_most_per_key, first_per_key, partition_for_heavy_work
+from promptmill.sources.storage import checkpoint, checkpoint_and_measure
 
 logger = logging.getLogger(__name__)
 
@@ -63,11 +63,10 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    # Equal vectors tie, so only those with the k + 1 smallest ids can be among any query's best.
-    rows = checkpoint(top_per_key(_usable(table, id_col, vector_col), ["vector"], ["id"], k + 1).drop("rank"))
-    dimension = table.where(_is_usable(id_col, vector_col)).agg(F.mode(F.size(vector_col), True)).first()[0]
+    rows, dimension = _candidates(_usable(table, id_col, vector_col), k)
+    queries = first_per_key(_usable(queries, id_col, vector_col), ["id"], ["vector"])
     fits = F.size("vector") == F.lit(dimension)
-    rows, queries = rows.where(fits), checkpoint(_usable(queries, id_col, vector_col).where(fits))
+    rows, queries = rows.where(fits), checkpoint(queries.where(fits))
     trial = fitting_sample(queries, settings.tuning_queries)
     if not trial:
         return table.sparkSession.createDataFrame([], RANKING)
@@ -87,14 +86,20 @@ def nearest_neighbours(
     return merge_rankings(rank_in_tiles(rows, checkpoint(routed), forest, k, tile_rows), k)
 
 
-def _is_usable(id_col: str, vector_col: str) -> Column:
-    finite = F.forall(vector_col, lambda number: F.abs(number) < math.inf)
-    return F.col(id_col).isNotNull() & finite & F.exists(vector_col, lambda number: number != 0)
+def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    rows = frame.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
+    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
 
 
-def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    by_id = frame.where(_is_usable(id_col, vector_col)).groupBy(F.col(id_col).cast("long").alias("id"))
-    return by_id.agg(F.min(vector_col).alias("vector"))
+def _candidates(usable: DataFrame, k: int) -> tuple[DataFrame, int | None]:
+    """The rows that can be hits, and the most common length of a vector.
+
+    Equal vectors tie, so only those with the ``k + 1`` smallest ids can be among any query's best.
+    """
+    rows, found = checkpoint_and_measure(usable, dimension=F.mode(F.size("vector"), True))
+    one_per_id = at_most_per_key(rows, ["id"], ["vector"], 1)
+    return at_most_per_key(one_per_id, ["vector"], ["id"], k + 1), found["dimension"]
 
 
 def _levels(n_leaves: float) -> int:

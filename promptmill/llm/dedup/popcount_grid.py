@@ -10,9 +10,10 @@ that, so they share a cell in one of the grids and no link is missed.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from promptmill.llm.dedup.components import spanning_stars
 from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
 BITS = 64
+# Roughly how many pairs a task compares in the time that it takes to shuffle and sort one point.
+_PAIRS_PER_SHUFFLED_POINT = 100
 
 
 @dataclass(frozen=True)
@@ -31,8 +34,8 @@ class PopcountGrid:
     """The shape of the range join. Only ``max_distance`` affects which fingerprints end up connected.
 
     With the defaults there are 20 grids, and two unrelated fingerprints share a cell of one with a chance
-    of about 1 in 6 million. More ``divided_groups`` give more grids with emptier cells. A cell with more
-    than ``block_rows`` points is cut into blocks, which meet in separate tiles.
+    of about 1 in 6 million. More ``divided_groups`` give more grids with emptier cells, which pays from some
+    billion points on. A cell with more than ``block_rows`` points is cut into blocks, which meet in separate tiles.
     """
 
     max_distance: int = 3
@@ -46,6 +49,18 @@ class PopcountGrid:
         if not 0 <= self.max_distance < self.max_distance + self.divided_groups <= BITS // self.segment_bits:
             raise ValueError("There must be a segment for each of the max_distance + divided_groups groups")
 
+    def sized_for(self, n_points: int) -> "PopcountGrid":
+        """This shape with as many more ``divided_groups`` as make joining ``n_points`` unrelated points cheapest."""
+        choices = range(self.divided_groups, BITS // self.segment_bits - self.max_distance + 1)
+        return min((replace(self, divided_groups=n) for n in choices), key=lambda grid: grid.cost_per_point(n_points))
+
+    def cost_per_point(self, n_points: int) -> float:
+        """The expected work for one of ``n_points`` unrelated points, counted in comparisons."""
+        n_groups = self.max_distance + self.divided_groups
+        same_coordinate = comb(2 * self.segment_bits, self.segment_bits) / 4**self.segment_bits
+        same_cell = same_coordinate ** (BITS / self.segment_bits * self.divided_groups / n_groups)
+        return comb(n_groups, self.max_distance) * (_PAIRS_PER_SHUFFLED_POINT + n_points * same_cell / 2)
+
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """``(high, low)`` links that connect the distinct values of ``fingerprint`` just as all pairs in range do."""
         points = fingerprints.select("fingerprint", self.point(F.col("fingerprint")).alias("point"))

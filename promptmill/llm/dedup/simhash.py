@@ -12,7 +12,7 @@ from promptmill.llm.dedup.components import connected_components
 from promptmill.llm.dedup.popcount_grid import BITS, PopcountGrid
 from promptmill.llm.frames import unused_name, whole_text
 from promptmill.operators.hot_keys import attach, first_per_key
-from promptmill.sources.storage import checkpoint
+from promptmill.sources.storage import checkpoint_and_measure
 
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 65_536
@@ -47,7 +47,8 @@ def near_duplicate_groups(
     Fingerprints link at up to ``grid.max_distance`` differing bits. Copies enter the join as one fingerprint,
     and texts are never shuffled. Null and wordless texts share the fingerprint zero and so form a group.
     Repeated rows each get their row, and sharing an id links nothing. A null id is a ``component_id`` only
-    where the group has no other. Other columns are not read.
+    where the group has no other. Other columns are not read. A very large corpus gets a finer grid, with the
+    same result.
     """
     groups = _groups(documents, id_col, text_col, shingle_words, grid)
     return groups.select(F.col("row.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
@@ -76,8 +77,9 @@ def drop_near_duplicates(
 def _groups(documents: DataFrame, id_col: str, text_col: str, shingle_words: int, grid: PopcountGrid) -> DataFrame:
     """The key of each ``row``, its ``fingerprint``, and the key of the ``first`` row of its group."""
     key = _row_key(id_col, text_col)
-    rows = checkpoint(documents.select(key.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint")))
-    roots = connected_components(grid.links(rows.select("fingerprint").distinct()))
+    hashed = documents.select(key.alias("row"), fingerprint(text_col, shingle_words).alias("fingerprint"))
+    rows, found = checkpoint_and_measure(hashed, n_points=F.approx_count_distinct("fingerprint"))
+    roots = connected_components(grid.sized_for(found["n_points"]).links(rows.select("fingerprint").distinct()))
     rooted = attach(rows, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], ["row"])
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     shared = rooted.groupBy("root").agg(F.min("row").alias("first"), F.count("*").alias("n_rows")).where("n_rows > 1")

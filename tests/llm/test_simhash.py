@@ -51,7 +51,13 @@ def test_the_job_matches_brute_force(spark, sample_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "grid", [PopcountGrid(block_rows=8), PopcountGrid(5, segment_bits=8, divided_groups=2), PopcountGrid(0)]
+    "grid",
+    [
+        PopcountGrid(block_rows=8),
+        PopcountGrid(5, segment_bits=8, divided_groups=2),
+        PopcountGrid(0),
+        PopcountGrid().sized_for(10**11),
+    ],
 )
 def test_the_grid_connects_exactly_what_all_pairs_do(spark, grid):
     chance = random.Random(1)
@@ -68,6 +74,12 @@ def test_the_grid_connects_exactly_what_all_pairs_do(spark, grid):
     assert [min(groups[signed(value)]) for value in values] == [signed(values[first]) for first in firsts]
 
 
+def test_the_grid_gets_finer_only_where_that_pays():
+    grid = PopcountGrid()
+    assert grid.sized_for(0) == grid.sized_for(10**8) == grid
+    assert grid.sized_for(10**11).cost_per_point(10**11) < grid.cost_per_point(10**11) / 10
+
+
 def test_points_hold_the_bit_counts_of_their_segments(spark):
     value = 0xF0E1_0000_7355_AC01
     point = spark.range(1).select(PopcountGrid(segment_bits=4).point(F.lit(signed(value)))).first()[0] % 2**64

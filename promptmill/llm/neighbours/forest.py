@@ -63,6 +63,11 @@ class Forest:
             nodes = 2 * nodes + (values > self.thresholds[trees, nodes])
         return nodes + (trees - 1) * self.leaves_per_tree
 
+    def branches(self, leaves: np.ndarray) -> np.ndarray:
+        """The branch of a trunk under which each leaf lies, numbered through the whole forest."""
+        trees, places = np.divmod(leaves, self.leaves_per_tree)
+        return (trees // self.trees_per_trunk * self.leaves_per_tree + places) >> self.own_levels
+
     def leaves_by_promise(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, nearest to the query first, from one priority queue that the trees share.
 

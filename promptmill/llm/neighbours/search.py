@@ -3,18 +3,18 @@
 import logging
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.frames import fitting_sample
 from promptmill.llm.neighbours.forest import Forest
 from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, RANKING, Vectors, as_matrix, merge_rankings, rerank
-from promptmill.llm.neighbours.tiles import rank_in_tiles
+from promptmill.llm.neighbours.tiles import rank_in_tiles, with_branches
 from promptmill.operators.hot_keys import at_most_per_key, first_per_key, partition_for_heavy_work
 from promptmill.sources.storage import checkpoint, checkpoint_and_measure
 
@@ -72,18 +72,19 @@ def nearest_neighbours(
         return table.sparkSession.createDataFrame([], RANKING)
 
     forest = _fit_forest(rows, dimension, settings)
-    rows = checkpoint(_with_leaves(rows, lambda vectors: list(forest.leaves(vectors))))
+    placed = with_branches(rows, forest, forest.leaves)
     sizes = np.zeros(forest.thresholds.size, np.int64)
-    counts = rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
+    counts = placed.select(F.explode(F.flatten("branches.leaves")).alias("leaf")).groupBy("leaf").count().toArrow()
     sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
 
     n_leaves = _tune(forest, rows, Vectors(*map(np.array, zip(*trial))), k, settings.recall)
-    routed = _with_leaves(
+    routed = with_branches(
         partition_for_heavy_work(queries, ["id"]),
+        forest,
         lambda vectors: [_visits(forest, sizes, query, n_leaves, k + 1) for query in vectors],
     )
     tile_rows = max(settings.tile_values // dimension, 1)
-    return merge_rankings(rank_in_tiles(rows, checkpoint(routed), forest, k, tile_rows), k)
+    return merge_rankings(rank_in_tiles(placed, checkpoint(routed), forest, k, tile_rows), k)
 
 
 def _usable(frame: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -115,14 +116,6 @@ def _fit_forest(rows: DataFrame, dimension: int, settings: ForestSettings) -> Fo
     return Forest.fit(sample, settings.n_trees, depth, settings.trees_per_trunk, settings.own_levels)
 
 
-def _with_leaves(frame: DataFrame, choose: Callable[[np.ndarray], list]) -> DataFrame:
-    @F.arrow_udf("array<int>")
-    def find_leaves(vectors: pa.Array) -> pa.Array:
-        return pa.array(choose(as_matrix(vectors)), pa.list_(pa.int32()))
-
-    return frame.withColumn("leaves", find_leaves("vector"))
-
-
 def _visits(forest: Forest, sizes: np.ndarray, query: np.ndarray, n_leaves: int, min_rows: int) -> list[int]:
     """The first ``n_leaves`` leaves, and more until those of one tree hold ``min_rows``, leaving out empty ones."""
     visits, rows_by_tree = [], Counter()
@@ -142,11 +135,11 @@ def _tune(forest: Forest, rows: DataFrame, trial: Vectors, k: int, recall: float
         everyone = np.arange(len(trial.ids))
         return (rerank(trial, Vectors.of(batch), [[(everyone, np.arange(len(batch)))]], k) for batch in batches)
 
-    truth = merge_rankings(rows.drop("leaves").mapInArrow(brute_force, PARTIAL_RANKINGS), k)
-    neighbours = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "leaves").collect()
+    truth = merge_rankings(rows.mapInArrow(brute_force, PARTIAL_RANKINGS), k)
+    neighbours = rows.join(F.broadcast(truth), F.col("id") == F.col("vec_id")).select("query_id", "vector").collect()
     met_in: dict[tuple[int, int], list[int]] = {}
-    for number, (query_id, leaves) in enumerate(neighbours):
-        for leaf in leaves:
+    for number, (query_id, vector) in enumerate(neighbours):
+        for leaf in forest.leaves(np.array([vector]))[0].tolist():
             met_in.setdefault((query_id, leaf), []).append(number)
 
     met = set()

@@ -1,34 +1,51 @@
 """Bringing queries together with the rows of the leaves that they visit, in tiles of bounded size."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.batches import run_bounds, whole_groups
 from promptmill.llm.neighbours.forest import Forest
-from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, Vectors, rerank
+from promptmill.llm.neighbours.ranking import PARTIAL_RANKINGS, Vectors, as_matrix, rerank
 from promptmill.operators.hot_keys import attach, partition_for_heavy_work
 
 # However many scores tie, a shortlist holds no more pairs than this.
 _PAIRS_AT_ONCE = 1 << 22
 
 
+def with_branches(frame: DataFrame, forest: Forest, choose_leaves: Callable[[np.ndarray], Sequence]) -> DataFrame:
+    """Add as ``branches`` the leaves, one or more, that are chosen for each ``vector``, grouped by their branch."""
+
+    @F.arrow_udf("array<struct<branch: long, leaves: array<int>>>")
+    def find_branches(vectors: pa.Array) -> pa.Array:
+        chosen = choose_leaves(as_matrix(vectors))
+        leaves, rows = np.concatenate(chosen), np.repeat(np.arange(len(chosen)), list(map(len, chosen)))
+        keys = rows * forest.thresholds.size + forest.branches(leaves)
+        order = np.argsort(keys, kind="stable")
+        bounds = run_bounds(keys[order])
+        owners, branches = np.divmod(keys[order[bounds[:-1]]], forest.thresholds.size)
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(leaves[order], pa.int32()))
+        groups = pa.StructArray.from_arrays([branches, lists], ["branch", "leaves"])
+        return pa.ListArray.from_arrays(pa.array(run_bounds(owners), pa.int32()), groups)
+
+    # Left deterministic, the function would be run again for the filter that Spark puts ahead of an explode.
+    return frame.withColumn("branches", find_branches.asNondeterministic()("vector"))
+
+
 def rank_in_tiles(rows: DataFrame, queries: DataFrame, forest: Forest, k: int, tile_rows: int) -> DataFrame:
-    """Partial rankings of the ``(id, vector, leaves)`` rows for the queries, of the same form, that share a leaf.
+    """Partial rankings of the ``(id, vector, branches)`` rows for the queries, of the same form, that share a leaf.
 
     A vector travels once to each branch in which it has leaves. Each side of a branch is cut into blocks of
     about ``tile_rows``, and a tile is one block of each, so that a popular branch is spread over tasks.
     """
     is_row, leaves_per_tree = F.col("is_row"), forest.leaves_per_tree
     both = rows.withColumn("is_row", F.lit(True)).unionByName(queries.withColumn("is_row", F.lit(False)))
-    branches = F.array_distinct(F.transform("leaves", lambda leaf: _branch(forest, leaf)))
-    own_leaves = F.filter("leaves", lambda leaf: _branch(forest, leaf) == F.col("branch"))
-    both = both.withColumn("branch", F.explode(branches)).withColumn("leaves", own_leaves)
+    both = both.select("id", "vector", "is_row", F.inline("branches"))
 
     blocks = both.groupBy("branch").agg(
         F.ceil(F.count_if(is_row) / tile_rows).alias("row_blocks"),
@@ -51,13 +68,6 @@ def rank_in_tiles(rows: DataFrame, queries: DataFrame, forest: Forest, k: int, t
     return tiles.sortWithinPartitions("tile", "is_row").mapInArrow(rank_tiles, PARTIAL_RANKINGS)
 
 
-def _branch(forest: Forest, leaf: Column) -> Column:
-    """The branch of a trunk under which a leaf lies, numbered through the whole forest."""
-    width = forest.leaves_per_tree
-    trunk = F.floor(leaf / (width * forest.trees_per_trunk))
-    return F.shiftright(trunk * width + leaf % width, forest.own_levels)
-
-
 def _rank_tile(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, leaves_per_tree: int) -> Iterator[pa.RecordBatch]:
     if not len(rows):
         return

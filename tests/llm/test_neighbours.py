@@ -12,8 +12,9 @@ from promptmill.llm import jobs
 from promptmill.llm.neighbours.forest import Forest
 from promptmill.llm.neighbours.ranking import Vectors, rerank
 from promptmill.llm.neighbours.search import ForestSettings, nearest_neighbours
+from promptmill.llm.neighbours.tiles import with_branches
 from tests.llm.support import with_clashing_columns
-from tests.support.helpers import assert_rows, records, rows_of
+from tests.support.helpers import assert_rows, plan_of, records, rows_of
 
 
 def recall_of(hits: list[tuple], matrix: np.ndarray, query_ids: range, k: int) -> float:
@@ -75,6 +76,16 @@ def test_the_trees_of_a_trunk_put_a_vector_under_one_branch_but_in_other_leaves(
     assert (branches[0] != branches[2]).any() and (places[0] != places[1]).any()
 
 
+def test_leaves_are_grouped_by_branch_in_one_pass(spark):
+    forest = Forest.fit(np.random.default_rng(3).normal(size=(64, 2)), 4, depth=3, trees_per_trunk=2, own_levels=1)
+    chosen = {1.0: [31, 0, 9, 2, 1], 2.0: [16]}
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0])], "id long, vector array<double>").coalesce(1)
+    placed = with_branches(table, forest, lambda vectors: [chosen[first] for first in vectors[:, 0]])
+    groups = placed.selectExpr("id", "inline(branches)")
+    assert plan_of(groups).count("find_branches") == 1
+    assert_rows(groups, [(1, 0, [0, 9, 1]), (1, 1, [2]), (1, 7, [31]), (2, 4, [16])])
+
+
 def test_a_row_met_in_several_trees_takes_one_place():
     rows = Vectors(np.arange(1, 5), np.array([[4.0], [3.0], [2.0], [1.0]]))
     query = np.array([0])

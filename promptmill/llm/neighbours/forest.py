@@ -74,11 +74,12 @@ class Forest:
         A branch costs the sum of the squared margins of the splits that separate it from the query.
         """
         values, width = self.project(query[None])[0].tolist(), self.leaves_per_tree
+        thresholds = list(map(memoryview, self.thresholds))
         queue = [(0.0, tree, 1) for tree in range(self.n_trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = values[tree][node.bit_length() - 1] - self.thresholds.item(tree, node)
+                margin = values[tree][node.bit_length() - 1] - thresholds[tree][node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1) * width

@@ -11,7 +11,7 @@ from promptmill.llm.batches import run_bounds, whole_groups
 
 PARTIAL_RANKINGS = "query_id long, vec_ids array<long>, scores array<double>"
 RANKING = "query_id long, rank int, vec_id long, score double"
-_VALUES_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 16
 _ROUNDING = 1e-12
 
 # The numbers of the queries that visit a leaf, and of the rows that it holds.
@@ -39,15 +39,14 @@ def rerank(queries: Vectors, rows: Vectors, trees: Iterable[Iterable[Meeting]],
     summed in one fixed order, which gives equal vectors equal scores in every task.
     """
     floors = np.full(len(queries.ids), -np.inf)
-    found = [_top(queries.ids[:0], rows.ids[:0], np.empty(0), k)]
+    listed = np.zeros((len(queries.ids), len(rows.ids)), bool)
     for meetings in trees:
-        query, row = _shortlist(queries, rows, meetings, k, floors)
-        parts = _parts(np.arange(len(query)), rows.values.shape[1])
-        exact = np.concatenate([(queries.values[query[part]] * rows.values[row[part]]).sum(axis=1) for part in parts])
-        found.append(_top(queries.ids[query], rows.ids[row], exact, k))
+        listed[_shortlist(queries, rows, meetings, k, floors)] = True
 
-    merged = pa.concat_batches(found)
-    hits = _top(*(merged[name].to_numpy() for name in ("query_id", "vec_id", "score")), k)
+    query, row = np.divmod(np.flatnonzero(listed), len(rows.ids))
+    parts = _parts(np.arange(len(query)), rows.values.shape[1])
+    exact = np.concatenate([(queries.values[query[part]] * rows.values[row[part]]).sum(axis=1) for part in parts])
+    hits = _top(queries.ids[query], rows.ids[row], exact, k)
     bounds = run_bounds(hits["query_id"].to_numpy())
     lists = (pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), hits[name]) for name in ("vec_id", "score"))
     return pa.record_batch([hits["query_id"].take(bounds[:-1]), *lists], names=["query_id", "vec_ids", "scores"])
@@ -68,19 +67,19 @@ def _shortlist(
     queries: Vectors, rows: Vectors, meetings: Iterable[Meeting], k: int, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of one tree that may be hits. The ``floors``, which a hit must exceed, are raised on the way."""
-    best = np.full((len(queries.ids), k), -np.inf)
+    # One place more than needed, as the query's own row may take one.
+    best = np.full((len(queries.ids), k + 1), -np.inf)
     slack = _ROUNDING * np.abs(queries.values).sum(axis=1) * np.abs(rows.values).max()
     seen = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for visitors, members in meetings:
         for asking in _parts(visitors, len(members) + k):
             scores = queries.values[asking] @ rows.values[members].T
-            scores[queries.ids[asking, None] == rows.ids[members]] = -np.inf
-            best[asking] = np.partition(np.hstack([best[asking], scores]), -k)[:, -k:]
+            best[asking] = np.partition(np.hstack([best[asking], scores]), -k - 1)[:, -k - 1 :]
             floors[asking] = np.maximum(floors[asking], best[asking, 0] - slack[asking])
-            query, row = np.nonzero(scores > floors[asking, None])
+            query, row = np.divmod(np.flatnonzero(scores > floors[asking, None]), len(members))
             seen.append((asking[query], members[row], scores[query, row]))
     query, row, rough = map(np.concatenate, zip(*seen))
-    hopeful = rough > floors[query]
+    hopeful = (rough > floors[query]) & (queries.ids[query] != rows.ids[row])
     return query[hopeful], row[hopeful]
 
 

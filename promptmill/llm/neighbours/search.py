@@ -2,9 +2,9 @@
 
 import logging
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -116,16 +116,13 @@ def _fit_forest(rows: DataFrame, dimension: int, settings: ForestSettings) -> Fo
     return Forest.fit(sample, settings.n_trees, depth, settings.trees_per_trunk, settings.own_levels)
 
 
-def _visits(forest: Forest, sizes: np.ndarray, query: np.ndarray, n_leaves: int, min_rows: int) -> list[int]:
+def _visits(forest: Forest, sizes: np.ndarray, query: np.ndarray, n_leaves: int, min_rows: int) -> np.ndarray:
     """The first ``n_leaves`` leaves, and more until those of one tree hold ``min_rows``, leaving out empty ones."""
-    visits, rows_by_tree = [], Counter()
-    for n_taken, leaf in enumerate(forest.leaves_by_promise(query), 1):
-        rows_by_tree[leaf // forest.leaves_per_tree] += sizes.item(leaf)
-        if sizes.item(leaf):
-            visits.append(leaf)
-        if n_taken >= n_leaves and max(rows_by_tree.values()) >= min_rows:
-            break
-    return visits
+    queue = forest.leaves_by_promise(query)
+    visits = np.fromiter(islice(queue, n_leaves), np.int64)
+    while len(visits) < len(sizes) and np.bincount(visits // forest.leaves_per_tree, sizes[visits]).max() < min_rows:
+        visits = np.append(visits, next(queue))
+    return visits[sizes[visits] > 0]
 
 
 def _tune(forest: Forest, rows: DataFrame, trial: Vectors, k: int, recall: float) -> int:

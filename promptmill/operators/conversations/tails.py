@@ -31,12 +31,17 @@ def final_tails(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
 
 def tails_before(rows: DataFrame, policy: MemoryPolicy, wanted: Column) -> DataFrame:
     """The ``wanted`` ones of ``transcript_rows``, each with the entries ``kept`` just before it."""
-    return _tails_up_to(rows, policy, wanted, F.col("turn") - 1, F.col("start"))
+    weighed = _weigh(rows, policy, count_tokens=True)
+    return _tails_up_to(weighed, policy.budget, wanted, F.col("turn") - 1, F.col("start")).select(*rows.columns, "kept")
 
 
 def tails_after(rows: DataFrame, policy: MemoryPolicy, wanted: Column, details: Sequence[str] = ()) -> DataFrame:
-    """Like ``tails_before``, but with the row's own entry added. Entries also have the columns in ``details``."""
-    return _tails_up_to(rows, policy, wanted, F.col("turn"), F.col("start") + F.col("weight"), details)
+    """Like ``tails_before``, but with the row's own entry added.
+
+    Entries also have the columns in ``details``, and their tokens are counted only if the policy needs them.
+    """
+    weighed, end = _weigh(rows, policy, details), F.col("start") + F.col("weight")
+    return _tails_up_to(weighed, policy.budget, wanted, F.col("turn"), end).select(*rows.columns, "kept")
 
 
 def recent_exchanges(rows: DataFrame, policy: MemoryPolicy) -> DataFrame:
@@ -61,18 +66,15 @@ def tokens_of(kept: str) -> Column:
     return F.aggregate(kept, F.lit(0), lambda total, item: total + item["n_tokens"])
 
 
-def _tails_up_to(
-    rows: DataFrame, policy: MemoryPolicy, wanted: Column, last_turn: Column, end: Column, details: Sequence[str] = ()
-) -> DataFrame:
-    weighed = _weigh(rows, policy, details, count_tokens=True)
-    in_reach = Window.partitionBy(SEGMENT).orderBy("start").rangeBetween(-policy.budget, 0)
+def _tails_up_to(weighed: DataFrame, budget: int, wanted: Column, last_turn: Column, end: Column) -> DataFrame:
+    in_reach = Window.partitionBy(SEGMENT).orderBy("start").rangeBetween(-budget, 0)
     own = weighed.withColumn("own", F.collect_list("item").over(in_reach)).where(wanted)
-    joined = own.join(_inherited(_segment_tails(weighed, policy.budget), policy.budget), SEGMENT, "left")
+    joined = own.join(_inherited(_segment_tails(weighed, budget), budget), SEGMENT, "left")
     kept = F.filter(
         F.concat(F.coalesce("inherited", F.array()), "own"),
-        lambda item: (item["turn"] <= last_turn) & (item["start"] >= end - policy.budget),
+        lambda item: (item["turn"] <= last_turn) & (item["start"] >= end - budget),
     )
-    return joined.select(*rows.columns, kept.alias("kept"))
+    return joined.withColumn("kept", kept)
 
 
 def _weigh(rows: DataFrame, policy: MemoryPolicy, details: Sequence[str] = (), count_tokens: bool = False) -> DataFrame:

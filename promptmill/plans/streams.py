@@ -64,8 +64,7 @@ def stream_window_memory(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = WINDOW_EXCHANGES
 ) -> DataFrame:
     """Emit a conversation's last exchanges every time one completes."""
-    memories = stream_memory(_messages(spark, data_dir), MemoryPolicy.window(k), JobOutput(spark, output_dir))
-    return memories.drop("n_tokens")
+    return stream_memory(_messages(spark, data_dir), MemoryPolicy.window(k), JobOutput(spark, output_dir))
 
 
 def stream_token_memory(

@@ -21,11 +21,12 @@ from promptmill.streaming.ordering import apply_in_order
 def stream_memory(messages: DataFrame, policy: MemoryPolicy, output: JobOutput) -> DataFrame:
     """Store a conversation's ``history`` in ``memories`` whenever an exchange completes, and return that table.
 
-    The window and token policies add ``n_tokens`` and work on segments, like their batch forms. The others
-    add ``summary`` and go through each conversation in order.
+    The window and token policies work on segments, like their batch forms, and the latter adds ``n_tokens``.
+    The others add ``summary`` and go through each conversation in order.
     """
     if policy.budget is not None and not policy.summarizer:
-        return _stream_tails(messages, policy, output, history=history_of("kept"), n_tokens=tokens_of("kept"))
+        counts = {"n_tokens": tokens_of("kept")} if policy.counts_tokens else {}
+        return _stream_tails(messages, policy, output, history=history_of("kept"), **counts)
     table = output.table("memories", key=["conv_id", "turn"])
 
     def step(rows: DataFrame, saved: DataFrame | None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.llm.frames import bind, unused_name, whole_text
-from promptmill.operators.hot_keys import attach
-from promptmill.sources.storage import checkpoint
+from promptmill.operators.hot_keys import MAX_BROADCAST_ROWS, attach
+from promptmill.sources.storage import checkpoint, checkpoint_and_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -23,8 +23,10 @@ class QualityRules:
 
     It fails on its own with fewer than ``min_words`` words, or more than ``max_repeat_percent`` of them in
     repeated three-word windows. A line is boilerplate on a host if it is in more than ``max_line_documents``
-    of that host's distinct texts and in more than ``max_line_share`` of them. Without its boilerplate, a
-    document is depleted if it has fewer than ``min_words_left`` words or ``min_percent_left`` of its words.
+    of that host's distinct texts. A short line, of fewer than ``long_line_words`` words and ``long_line_chars``
+    characters, can repeat by chance, so it must also be in more than ``max_line_share`` of them. Without its
+    boilerplate, a document is depleted if it has fewer than ``min_words_left`` words or ``min_percent_left``
+    of its words.
     """
 
     min_words: int = 50
@@ -33,6 +35,8 @@ class QualityRules:
     max_line_share: float = 0.001
     min_words_left: int = 20
     min_percent_left: int = 20
+    long_line_words: int = 5
+    long_line_chars: int = 40
 
 
 def assess_quality(
@@ -50,6 +54,9 @@ def assess_quality(
     Lines are compared in lower case, with every number as 0 and white space collapsed. Lines without a word
     stay. Exact copies and repeated rows count as one text, so copying does not make a document boilerplate;
     each gets its own row. Null hosts form one host, ids may be null or repeated, and a null text fails as empty.
+
+    Near copies would deplete one another. So a line that is within its limit once its depleted texts count as
+    one stays in one of them: that with the smallest id among those that such lines are enough to keep.
     """
     return _judged(documents, id_col, text_col, host_col, rules, lambda rows, verdict: rows.withColumns(verdict))
 
@@ -132,7 +139,7 @@ def _judged(
     """Join the evidence to ``documents``, let ``apply`` use the verdict's expressions, and drop the evidence."""
     text = whole_text(text_col)
     key = F.struct(F.col(id_col).alias("id"), F.xxhash64(host_col).alias("host"), F.xxhash64(text).alias("text"))
-    removals = _removals(documents.select(key.alias("document"), _hashed_lines(text).alias("lines")), rules)
+    removals = _removals(documents.select(key.alias("document"), text.alias("body")), rules)
 
     own, found = unused_name(documents, "_own"), unused_name(documents, "_found")
     measured = documents.withColumn(own, F.struct(key.alias("document"), text_measures(text).alias("measures")))
@@ -142,31 +149,85 @@ def _judged(
     return apply(joined, _verdict(text, F.col(own)["measures"], removed, rules)).drop(own, found)
 
 
-def _hashed_lines(text: Column) -> Column:
+def _hashed_lines(text: Column, rules: QualityRules) -> Column:
     def normalise(line: Column) -> Column:
         return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), _IRREGULAR_SPACE, " "))
 
     def describe(line: Column) -> Column:
         n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
         n_words = F.when(line == "", 0).otherwise(n_spaces + 1)
-        return F.struct(F.xxhash64(line).alias("line"), n_words.alias("n_words"))
+        is_long = (n_words >= rules.long_line_words) | (F.length(line) >= rules.long_line_chars)
+        return F.struct(F.xxhash64(line).alias("line"), n_words.alias("n_words"), is_long.alias("is_long"))
 
     return F.transform(F.transform(F.split(text, "\n"), normalise), describe)
 
 
-def _removals(hashed: DataFrame, rules: QualityRules) -> DataFrame:
+def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """For each ``document`` that has boilerplate, the numbers and word counts of those ``lines``."""
-    hashed = checkpoint(hashed).select("*", "document.host", "document.text")
-    lines = hashed.select("document", "host", "text", F.posexplode("lines").alias("line_no", "facts"))
-    lines = lines.select("document", "host", "text", "line_no", "facts.*").where("n_words > 0")
+    repeated = checkpoint(_repeated_lines(texts, rules))
+    removed = attach(repeated, _keepers(repeated, texts, rules), ["host", "line"], ["document"])
+    removed = removed.where(~F.col("text").eqNullSafe(F.col("keeper")))
+    return removed.groupBy("document").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
+
+
+def _repeated_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Every occurrence of a line that is in more texts than its limit allows, by an ``excess`` of texts."""
+    hashed = checkpoint(texts.select("document", _hashed_lines(F.col("body"), rules).alias("lines")))
+    hashed = hashed.select("*", "document.host", "document.text", _total(F.col("lines.n_words")).alias("n_in_text"))
+    owner = ("document", "host", "text", "n_in_text")
+    lines = hashed.select(*owner, F.posexplode("lines").alias("line_no", "facts"))
+    lines = lines.select(*owner, "line_no", "facts.*").where("n_words > 0")
 
     hosts = hashed.groupBy("host").agg(F.count_distinct("text").alias("n_on_host"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("text").alias("n_documents"))
+    counts = lines.groupBy("host", "line", "is_long").agg(F.count_distinct("text").alias("n_documents"))
     common = attach(counts.where(F.col("n_documents") > rules.max_line_documents), hosts, ["host"], ["line"])
-    boilerplate = common.where(F.col("n_documents") > rules.max_line_share * F.col("n_on_host")).drop("n_on_host")
+    by_chance = F.when(~F.col("is_long"), F.floor(rules.max_line_share * F.col("n_on_host")))
+    excess = F.col("n_documents") - F.greatest(F.lit(rules.max_line_documents), by_chance)
+    over_limit = common.select("host", "line", excess.alias("excess")).where("excess > 0")
+    return attach(lines.drop("is_long"), over_limit, ["host", "line"], ["document"]).where("excess IS NOT NULL")
+
+
+def _keepers(repeated: DataFrame, texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each line that only near copies take over its limit, the text that is its ``keeper``."""
+    owner = ["document", "host", "text", "n_in_text"]
+    losses = repeated.groupBy(owner).agg(F.collect_set(F.struct("line_no", "line", "n_words", "excess")).alias("lost"))
+    depleted = losses.where(_depleted(F.col("n_in_text"), _total(F.col("lost.n_words")), rules))
+    lost = checkpoint(depleted).select(*owner, F.inline("lost"))
+
+    counts = lost.groupBy("host", "line", "excess").agg(F.count_distinct("text").alias("n_copies"))
+    lost = attach(lost, counts.where("n_copies > excess").drop("excess"), ["host", "line"], ["document"])
+    is_copied = F.col("n_copies").isNotNull()
+    copies = lost.groupBy(owner).agg(
+        F.collect_set(F.when(is_copied, F.col("line"))).alias("lines"),
+        F.sum(F.when(is_copied, 0).otherwise(F.col("n_words"))).alias("n_lost"),
+    )
+    candidates = _passing(copies.where(~_depleted(F.col("n_in_text"), F.col("n_lost"), rules)), texts, rules)
+    claims = candidates.select("document", "host", F.explode("lines").alias("line"))
+    return claims.groupBy("host", "line").agg(F.min("document")["text"].alias("keeper"))
+
+
+def _passing(candidates: DataFrame, texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The candidates that do not fail on their own. If they are few, no other text is measured."""
+    candidates, n_candidates = checkpoint_and_count(candidates)
+    if n_candidates <= MAX_BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(candidates.select("document")), "document", "left_semi")
+    failed = bind(text_measures(F.col("body")), lambda measures: _failed(measures, rules))
+    judged = checkpoint(texts.select("document", failed.alias("failed")))
+    return candidates.join(judged.where("failed").distinct(), "document", "left_anti")
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+
+
+def _failed(measures: Column, rules: QualityRules) -> Column:
+    n_words = measures["n_words"]
+    return (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
 
-    removed = attach(lines, boilerplate, ["host", "line"], ["document"]).where(F.col("n_documents").isNotNull())
-    return removed.groupBy("document").agg(F.collect_set(F.struct("line_no", "n_words")).alias("lines"))
+
+def _depleted(n_words: Column, n_removed_words: Column, rules: QualityRules) -> Column:
+    n_left = n_words - n_removed_words
+    return (n_left < rules.min_words_left) | (100 * n_left < rules.min_percent_left * n_words)
 
 
 def _verdict(text: Column, measures: Column, removed: Column, rules: QualityRules) -> _Verdict:
@@ -174,11 +235,8 @@ def _verdict(text: Column, measures: Column, removed: Column, rules: QualityRule
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
 
-    n_words = measures["n_words"]
-    n_removed_words = F.aggregate(removed["n_words"], F.lit(0).cast("long"), lambda total, count: total + count)
-    n_left = n_words - n_removed_words
-    failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
-    depleted = (n_left < rules.min_words_left) | (100 * n_left < rules.min_percent_left * n_words)
+    n_removed_words = _total(removed["n_words"])
+    failed, depleted = _failed(measures, rules), _depleted(measures["n_words"], n_removed_words, rules)
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return {
         **{name: measures[name] for name in names},

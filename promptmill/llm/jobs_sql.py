@@ -19,13 +19,30 @@ WITH texts AS (
     SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS normal
     FROM (SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line FROM texts)
 ), counted AS (
-    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal)
-        > greatest(10, 0.001 * count(DISTINCT content) OVER (PARTITION BY source)) AS is_boilerplate
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS n_texts,
+        CASE WHEN len(normal) >= 5 OR length(array_to_string(normal, ' ')) >= 40 THEN 10
+            ELSE greatest(10, 0.001 * count(DISTINCT content) OVER (PARTITION BY source)) END AS max_texts,
+        sum(len(normal)) OVER (PARTITION BY doc_id) AS n_in_text
     FROM lines
+), stripped AS (
+    SELECT *, sum(if(n_texts > max_texts, 0, len(normal))) OVER (PARTITION BY doc_id)
+        < greatest(20, 0.2 * n_in_text) AS is_depleted
+    FROM counted
+), recounted AS (
+    SELECT *, count(DISTINCT if(is_depleted, '', content)) OVER (PARTITION BY source, normal) > max_texts AS is_common
+    FROM stripped
+), candidates AS (
+    SELECT *, is_depleted AND n_in_text >= 50 AND 100 * coalesce(n_repeat_words, 0) <= 50 * n_in_text
+        AND sum(if(is_common, 0, len(normal))) OVER (PARTITION BY doc_id) >= greatest(20, 0.2 * n_in_text) AS may_keep
+    FROM recounted LEFT JOIN repeats USING (doc_id)
+), judged AS (
+    SELECT *, is_common OR n_texts > max_texts AND content IS DISTINCT FROM
+        arg_min(content, doc_id) FILTER (may_keep) OVER (PARTITION BY source, normal) AS is_boilerplate
+    FROM candidates
 ), line_facts AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count_if(is_boilerplate) AS n_removed_lines,
         sum(len(normal)) FILTER (is_boilerplate) AS n_removed_words
-    FROM counted WHERE len(normal) > 0 GROUP BY doc_id
+    FROM judged WHERE len(normal) > 0 GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,

@@ -2,7 +2,11 @@
 
 import re
 
+import pyarrow.parquet as pq
+import pytest
+
 from promptmill.llm import jobs, jobs_sql
+from promptmill.llm.filtering import quality
 from promptmill.llm.filtering.quality import QualityRules, assess_quality, filter_by_quality
 from tests.llm.support import documents_of, prose, with_clashing_columns
 from tests.support.helpers import assert_rows, plan_of, run_sql
@@ -59,3 +63,30 @@ def test_a_line_below_the_share_of_a_large_host_stays(spark):
     documents = documents_of(spark, [(n, prose(n, 50) + "\nsee also" * (n < 4), "a") for n in range(10)])
     verdicts = assess_quality(documents, rules=QualityRules(max_line_documents=3, max_line_share=0.4))
     assert_rows(verdicts.select("n_removed_lines").distinct(), [(0,)])
+
+
+def test_a_shared_passage_gets_the_same_verdict_on_a_larger_host(spark):
+    passage = f"{prose(0, 60)}\n{'語' * 40}"
+    framed = [(n, f"{prose(n, 50)}\n{passage}", "a") for n in range(1, 12)]
+    planted = [*framed, (12, f"{passage}\nonly this is mine", "a")]
+    unrelated = [(n, prose(n, 4), "a") for n in range(100, 15_000)]
+    for rows in (planted, planted + unrelated):
+        verdicts = assess_quality(documents_of(spark, rows)).where("doc_id < 100")
+        assert_rows(verdicts.select("doc_id", "n_removed_lines", "kept"), [(n, 2, n < 12) for n in range(1, 13)])
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_large_group_of_near_copies_keeps_its_first_sound_member(spark, tmp_path, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(quality, "MAX_BROADCAST_ROWS", 0)
+    article, footer = "\n".join(prose(n, 30) for n in range(1000, 1004)), prose(2000, 9)
+    repetitive = (0, f"{article}\n{'spam eggs ' * 100}", "a")
+    spam = [(n, f"{prose(n, 2)}\n{'spam eggs ' * 100}", "a") for n in range(600, 612)]
+    copies = [(n, f"{article}\n{prose(n, 3)}\n{footer}", "a") for n in range(1, 300)]
+    others = [(n, f"{prose(n, 60)}\n{footer}", "a") for n in range(500, 512)]
+    documents = documents_of(spark, [repetitive, *spam, *copies, *others])
+
+    expected = [(1, f"{article}\n{prose(1, 3)}", "a"), *((n, prose(n, 60), "a") for n in range(500, 512))]
+    assert_rows(filter_by_quality(documents), expected)
+    pq.write_table(documents.toArrow(), tmp_path / "documents.parquet")
+    assert_rows(jobs.quality_verdicts(spark, str(tmp_path)), run_sql(str(tmp_path), jobs_sql.QUALITY_VERDICTS)[1])

@@ -83,3 +83,15 @@ TEMPLATES = (
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_PASSAGES.items(),
 )
+
+# The phrases of a template that say which licence is meant: its names, and the family and version in a GNU header.
+_GNU_PARTS = (
+    *(f"the GNU {family} Public License" for family in ("General", "Lesser General", "Affero General")),
+    *(f"version {version} of the License" for version in ("2", "2.1", "3")),
+)
+# A name counts with the word that leads into it, so that a mere mention is not taken for a notice.
+_LEADS = sorted({notice.split()[-2] for notice in _NOTICES})
+NAMES = {
+    spdx: (spdx, *(f"{lead} {name}" for name in names for lead in _LEADS), *(_GNU_PARTS if "GPL" in spdx else ()))
+    for spdx, names in _NAMES.items()
+}

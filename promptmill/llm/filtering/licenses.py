@@ -1,25 +1,33 @@
 """Finding licence wordings in texts by the Dice coefficient of their word bigrams."""
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmill.functions.columns import single_row
-from promptmill.llm.filtering.license_templates import TEMPLATES
+from promptmill.llm.filtering.license_templates import NAMES, TEMPLATES
 from promptmill.llm.frames import bind, whole_text, with_fields
 
 MAX_TEMPLATE_CHARS = 4 << 20
 # Paragraphs end at a line without letters or digits, such as an empty comment line. Then lines, and sentences.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
 
+_TEMPLATE_TYPE = (
+    "struct<license string, n_words int, fewest_shared int, bigrams array<string>, "
+    "landmarks array<string>, places array<int>, names array<string>>"
+)
+
 
 def scan_licenses(
     documents: DataFrame,
     text_col: str = "text",
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_dice: float = 0.8,
+    names: Mapping[str, Sequence[str]] = NAMES,
 ) -> DataFrame:
     """Add the ``matches`` of each text with the ``(license, wording)`` templates, row by row and without a shuffle.
 
@@ -29,22 +37,31 @@ def scan_licenses(
     with the most shared bigrams first. ``license`` and ``dice`` repeat the first. They are null, and the list
     is empty, for a null, empty or unlicensed text.
 
+    A wording amid other words is found in a window of its own length, laid wherever one of its rarest bigrams
+    falls into place. Notices differ in little but the licence's name, so a window must hold those ``names`` of
+    the licence that its template holds, and it gives way to a better window that covers most of it.
+
     Templates travel inside the plan, so together they may have ``MAX_TEMPLATE_CHARS`` characters.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    prepared = _prepare(documents.sparkSession, templates)
-    anchors = sorted({word for template in prepared for word in _anchor_words(template["bigrams"], min_dice)})
-    table = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license string, bigrams array<string>>>")
+    prepared = _prepare(documents.sparkSession, templates, names, min_dice)
+    anchors = sorted({word for template in prepared for word in _anchor_words(template)})
+    table = _literal(prepared, _TEMPLATE_TYPE)
+    known = _literal(sorted({bigram for template in prepared for bigram in template["bigrams"]}), "string")
 
     def may_match(words: Column) -> Column:
         return F.exists(words, lambda word: word.isin(anchors))
 
     def matches(text: Column) -> Column:
-        passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in PASSAGE_BREAKS)))
-        hopeful = F.transform(F.filter(F.transform(passages, _words), may_match), _bigrams)
-        found = F.flatten(F.transform(hopeful, lambda bigrams: _closest(bigrams, table, min_dice)))
-        return F.when(may_match(_words(text)), _best_per_license(found)).otherwise(F.array())
+        def search(words: Column) -> Column:
+            def compare(hopeful: Column) -> Column:
+                found = F.concat(_in_passages(text, hopeful, min_dice), _in_windows(words, hopeful, min_dice))
+                return F.when(F.size(hopeful) > 0, _best_per_license(found))
+
+            return F.coalesce(F.when(may_match(words), bind(_hopeful(words, table, known), compare)), F.array())
+
+        return bind(_words(text), search)
 
     def report(found: Column) -> Column:
         best = F.get(found, 0)
@@ -61,28 +78,135 @@ def _words(normalised: Column) -> Column:
     return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _pairs(words: Column) -> Column:
     seconds = F.slice(words, 2, F.size(words))
-    return F.array_distinct(F.transform(seconds, lambda word, place: F.concat_ws(" ", words[place], word)))
+    return F.transform(seconds, lambda word, place: F.concat_ws(" ", words[place], word))
+
+
+def _bigrams(words: Column) -> Column:
+    return F.array_distinct(_pairs(words))
+
+
+def _has_phrases(words: Column, phrases: Column) -> Column:
+    return F.forall(phrases, lambda phrase: F.concat_ws(" ", F.lit(""), words, F.lit("")).contains(phrase))
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' bigrams, made by the same expressions as those of the texts."""
+def _literal(values: list, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def _prepare(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], names: Mapping[str, Sequence[str]], min_dice: float
+) -> list[dict]:
+    """The templates as ``_TEMPLATE_TYPE``, from words made by the same expressions as those of the texts."""
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all")
-    wordings = F.from_json(F.lit(json.dumps([wording for _, wording in templates])), "array<string>")
-    (bigrams,) = single_row(spark, all=F.transform(wordings, lambda text: _bigrams(_words(_normalised(text))))).first()
-    if not all(bigrams):
-        raise ValueError("Every template needs two words at least")
-    return [{"license": name, "bigrams": own} for (name, _), own in zip(templates, bigrams)]
+    texts = [wording for _, wording in templates] + [phrase for own in names.values() for phrase in own]
+    (split,) = single_row(spark, all=F.transform(_literal(texts, "string"), lambda t: _words(_normalised(t)))).first()
+    words = dict(zip(texts, split))
+    spaced = {text: f" {' '.join(own)} " for text, own in words.items()}
+
+    def describe(name: str, wording: str) -> dict:
+        pairs = [" ".join(pair) for pair in pairwise(words[wording])]
+        if not pairs:
+            raise ValueError("Every template needs two words at least")
+        counts = Counter(pairs)
+        size, rarest = len(counts), min(counts.values())
+        landmarks = {pair: place for place, pair in enumerate(pairs) if counts[pair] == rarest}
+        return {
+            "license": name,
+            "n_words": len(words[wording]),
+            "fewest_shared": next(shared for shared in range(1, size + 1) if 2 * shared / (shared + size) >= min_dice),
+            "bigrams": list(counts),
+            "landmarks": list(landmarks),
+            "places": list(landmarks.values()),
+            "names": [spaced[phrase] for phrase in names.get(name, ()) if spaced[phrase] in spaced[wording]],
+        }
+
+    return [describe(name, wording) for name, wording in templates]
+
+
+def _anchor_words(template: dict) -> list[str]:
+    """Words of which every match has one: a match can lack only so many bigrams, and long words are rare."""
+    longer_words = sorted((max(bigram.split(" "), key=len) for bigram in template["bigrams"]), key=len, reverse=True)
+    return longer_words[: len(longer_words) - template["fewest_shared"] + 1]
 
 
-def _anchor_words(bigrams: list[str], min_dice: float) -> list[str]:
-    """Words of which every match has one: a match can lack only so many bigrams, and long words are rare."""
-    size = len(bigrams)
-    fewest_shared = next(shared for shared in range(1, size + 1) if 2 * shared / (shared + size) >= min_dice)
-    longer_words = sorted((max(bigram.split(" "), key=len) for bigram in bigrams), key=len, reverse=True)
-    return longer_words[: size - fewest_shared + 1]
+def _hopeful(words: Column, templates: Column, known: Column) -> Column:
+    """The templates with which the whole text shares enough bigrams for some part of it to match."""
+
+    def within_reach(present: Column) -> Column:
+        def has_enough(template: Column) -> Column:
+            needed = template["fewest_shared"]
+            return (F.size(present) >= needed) & (F.size(F.array_intersect(present, template["bigrams"])) >= needed)
+
+        return F.filter(templates, has_enough)
+
+    return bind(F.array_intersect(known, _pairs(words)), within_reach)
+
+
+def _in_passages(text: Column, templates: Column, min_dice: float) -> Column:
+    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in PASSAGE_BREAKS)))
+    bigrams = F.transform(F.transform(passages, _words), _bigrams)
+    return F.flatten(F.transform(bigrams, lambda own: _closest(own, templates, min_dice)))
+
+
+def _in_windows(words: Column, templates: Column, min_dice: float) -> Column:
+    def search(pairs: Column) -> Column:
+        return F.flatten(F.transform(templates, lambda template: _close_windows(words, pairs, template, min_dice)))
+
+    return bind(F.sort_array(bind(_pairs(words), search)), _unbeaten)["match"]
+
+
+def _close_windows(words: Column, pairs: Column, template: Column, min_dice: float) -> Column:
+    """The ``(start, end, match)`` of the windows that match one template."""
+
+    def start_for(pair: Column, place: Column) -> Column:
+        return place - F.get(template["places"], (F.array_position(template["landmarks"], pair) - 1).cast("int"))
+
+    def inside_text(start: Column) -> Column:
+        return F.greatest(F.least(start, F.size(words) - template["n_words"]), F.lit(0))
+
+    def compare(start: Column) -> Column:
+        def match(window: Column) -> Column:
+            close = bind(_bigrams(window), lambda bigrams: _closest(bigrams, F.array(template), min_dice))
+            return F.when(_has_phrases(window, template["names"]), F.get(close, 0))
+
+        found = bind(F.slice(words, start + 1, template["n_words"]), match)
+        return F.struct(start.alias("start"), (start + template["n_words"]).alias("end"), found.alias("match"))
+
+    starts = F.array_distinct(F.transform(F.filter(F.transform(pairs, start_for), F.isnotnull), inside_text))
+    return F.filter(F.transform(starts, compare), lambda window: window["match"].isNotNull())
+
+
+def _unbeaten(windows: Column) -> Column:
+    """Those of the sorted windows of which no better one covers more than half."""
+
+    def rank(window: Column) -> Column:
+        return F.struct(window["match"]["dice"].alias("dice"), window["match"]["n_shared"].alias("n_shared"))
+
+    def beats(other: Column, own: Column) -> Column:
+        covered = F.least(own["end"], other["end"]) - F.greatest(own["start"], other["start"])
+        return (2 * covered > own["end"] - own["start"]) & (rank(other) > rank(own))
+
+    def among(reach: Column) -> Column:
+        def stands(own: Column, place: Column) -> Column:
+            neighbours = F.slice(windows, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
+            return ~F.exists(neighbours, lambda other: beats(other, own))
+
+        return F.filter(windows, stands)
+
+    # Rivals start less than the longest window apart, which bounds how far apart they lie in the array.
+    def reach_for(longest: Column) -> Column:
+        def suffices(step: Column) -> Column:
+            later = F.slice(windows, step + 1, F.size(windows))
+            gaps = F.transform(later, lambda window, place: window["start"] - windows[place]["start"])
+            return F.forall(gaps, lambda gap: gap >= longest)
+
+        return F.least(F.array_min(F.filter(F.lit([4**n for n in range(15)]), suffices)), F.size(windows))
+
+    longest = F.array_max(F.transform(windows, lambda window: window["end"] - window["start"]))
+    return bind(bind(longest, reach_for), among)
 
 
 def _closest(bigrams: Column, templates: Column, min_dice: float) -> Column:

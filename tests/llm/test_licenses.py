@@ -68,9 +68,45 @@ def test_notices_are_found_wherever_they_stand(spark):
 
 
 def test_own_templates_match_from_the_threshold_and_tie_by_name(spark):
-    documents = documents_of(spark, [(1, "a b c"), (2, "a b"), (3, "a b c d e"), (4, "a b c d e f")])
+    documents = documents_of(spark, [(1, "a b c"), (2, "a b"), (3, "a b c d e"), (4, "a b c d e f"), (5, "a b c e f")])
     scanned = scan_licenses(documents, templates=[("second", "A b c d"), ("first", "a, b, c, d")])
-    expected = [(1, "first", 0.8), (2, None, None), (3, "first", 6 / 7), (4, None, None)]
+    expected = [(1, "first", 0.8), (2, None, None), (3, "first", 1.0), (4, "first", 1.0), (5, None, None)]
     assert_rows(scanned.select("doc_id", "license", "dice"), expected)
     with pytest.raises(ValueError, match="two words"):
         scan_licenses(documents, templates=[("short", "MIT")])
+
+
+def test_notices_are_found_inside_longer_sentences(spark):
+    # The notices and their owners are made up for the test.
+    reserved = "LicenseRef-All-Rights-Reserved"
+    commons = "a Creative Commons Attribution-NonCommercial 4.0 International License"
+    cases = {
+        "This code is released under the MIT License.": ["MIT"],
+        "Released under the MIT License, see LICENSE for details.": ["MIT"],
+        "Photo by Kim Lee, licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Copyright 2020 Acme Inc, all rights reserved.": [reserved],
+        f"Unless noted this work is licensed under {commons} by its authors": ["CC-BY-NC-4.0"],
+        "Code is released under the MIT License and art is licensed under the GPLv3 only": ["MIT", "GPL-3.0"],
+        f"{prose(1, 90)} {' '.join(HEADER.replace('version.', 'version').split())} {prose(2, 90)}": ["LGPL-2.1"],
+        "Acme has all rights reserved and " * 3000: [reserved],
+        "We heard that this work is licensed under the Unheard Of License today": [],
+        "Ask a lawyer about the GNU Lesser General Public License, version 2.1 before you go on": [],
+    }
+    scanned = scan_licenses(documents_of(spark, [(None, text) for text in cases]))
+    assert_rows(scanned.select("text", "matches.license"), cases.items())
+
+
+def test_windows_find_what_a_window_at_every_word_finds(spark):
+    wording, texts = prose(0, 30), []
+    for step in range(2, 32):
+        edited = " ".join("other" if place % step == step - 1 else word for place, word in enumerate(wording.split()))
+        texts.append(f"{prose(step, 40)} {edited} {prose(-step - 50, 40)}")
+
+    def best(text: str) -> float | None:
+        words, known = text.split(), bigrams(wording)
+        windows = (bigrams(" ".join(words[start : start + 30])) for start in range(len(words) - 29))
+        dice = max(2 * len(own & known) / (len(own) + len(known)) for own in windows)
+        return dice if dice >= 0.8 else None
+
+    scanned = scan_licenses(documents_of(spark, list(enumerate(texts))), templates=[("own", wording)])
+    assert_rows(scanned.select("doc_id", "dice"), enumerate(map(best, texts)))

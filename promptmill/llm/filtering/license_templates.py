@@ -1,5 +1,7 @@
 """The licence wordings that a scan looks for by default, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 # The ways in which a notice introduces a licence's name.
 _NOTICES = (
     "This work is licensed under {}",
@@ -17,6 +19,9 @@ _CREATIVE_COMMONS = {
     )
     for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 }
+_CREATIVE_COMMONS_TITLES = {
+    spdx: name.removeprefix("a ").replace("License", "Public License") for spdx, (_, name) in _CREATIVE_COMMONS.items()
+}
 
 # The names that notices use.
 _NAMES = {
@@ -49,7 +54,7 @@ _MIT_GRANT = (
     "Software."
 )
 
-# The passages by which full licence texts and source file headers are recognised.
+# The passages by which excerpts of licences and source file headers are recognised.
 _PASSAGES = {
     "MIT": _MIT_GRANT,
     "ISC": (
@@ -78,10 +83,43 @@ _PASSAGES = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# Whole licences, without the optional advice on how to apply them that may follow their terms.
+_FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8").partition("END OF TERMS AND CONDITIONS")[0]
+    for file in (files(__package__) / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+}
+
+# These licences have no file in license_texts. Their full texts are recognised by the sentence that names them.
+_OPENINGS = {
+    "AGPL-3.0": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software."
+    ),
+    **{
+        spdx: (
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+            f'conditions of this {title} ("Public License").'
+        )
+        for spdx, title in _CREATIVE_COMMONS_TITLES.items()
+        if spdx not in _FULL_TEXTS
+    },
+}
+
+# The phrases that tell a licence's text from those of other licences that are worded almost alike.
+HALLMARKS = {
+    "GPL-2.0": ("under the terms of this General Public License",),
+    "GPL-3.0": ("refers to version 3 of the GNU General Public License",),
+    "LGPL-2.1": ("this Lesser General Public License",),
+    **{spdx: (title,) for spdx, title in _CREATIVE_COMMONS_TITLES.items()},
+}
+
 TEMPLATES = (
     *((spdx, notice.format(name)) for spdx, names in _NAMES.items() for name in names for notice in _NOTICES),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_PASSAGES.items(),
+    *sorted(_FULL_TEXTS.items()),
+    *_OPENINGS.items(),
 )
 
 # The phrases of a template that say which licence is meant: its names, and the family and version in a GNU header.
@@ -92,6 +130,10 @@ _GNU_PARTS = (
 # A name counts with the word that leads into it, so that a mere mention is not taken for a notice.
 _LEADS = sorted({notice.split()[-2] for notice in _NOTICES})
 NAMES = {
-    spdx: (spdx, *(f"{lead} {name}" for name in names for lead in _LEADS), *(_GNU_PARTS if "GPL" in spdx else ()))
+    spdx: (
+        f"SPDX-License-Identifier: {spdx}",
+        *(f"{lead} {name}" for name in names for lead in _LEADS),
+        *(_GNU_PARTS if "GPL" in spdx else ()),
+    )
     for spdx, names in _NAMES.items()
 }

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmill.functions.columns import single_row
-from promptmill.llm.filtering.license_templates import NAMES, TEMPLATES
+from promptmill.llm.filtering.license_templates import HALLMARKS, NAMES, TEMPLATES
 from promptmill.llm.frames import bind, whole_text, with_fields
 
 MAX_TEMPLATE_CHARS = 4 << 20
@@ -18,7 +18,7 @@ PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
 
 _TEMPLATE_TYPE = (
     "struct<license string, n_words int, fewest_shared int, bigrams array<string>, "
-    "landmarks array<string>, places array<int>, names array<string>>"
+    "landmarks array<string>, places array<int>, names array<string>, hallmarks array<string>>"
 )
 
 
@@ -28,6 +28,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_dice: float = 0.8,
     names: Mapping[str, Sequence[str]] = NAMES,
+    hallmarks: Mapping[str, Sequence[str]] = HALLMARKS,
 ) -> DataFrame:
     """Add the ``matches`` of each text with the ``(license, wording)`` templates, row by row and without a shuffle.
 
@@ -40,12 +41,14 @@ def scan_licenses(
     A wording amid other words is found in a window of its own length, laid wherever one of its rarest bigrams
     falls into place. Notices differ in little but the licence's name, so a window must hold those ``names`` of
     the licence that its template holds, and it gives way to a better window that covers most of it.
+    Whole licences can be nearly equal too, so a template that holds one of its licence's ``hallmarks`` matches
+    only in texts that hold it as well.
 
     Templates travel inside the plan, so together they may have ``MAX_TEMPLATE_CHARS`` characters.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    prepared = _prepare(documents.sparkSession, templates, names, min_dice)
+    prepared = _prepare(documents.sparkSession, templates, names, hallmarks, min_dice)
     anchors = sorted({word for template in prepared for word in _anchor_words(template)})
     table = _literal(prepared, _TEMPLATE_TYPE)
     known = _literal(sorted({bigram for template in prepared for bigram in template["bigrams"]}), "string")
@@ -96,16 +99,24 @@ def _literal(values: list, element_type: str) -> Column:
 
 
 def _prepare(
-    spark: SparkSession, templates: Sequence[tuple[str, str]], names: Mapping[str, Sequence[str]], min_dice: float
+    spark: SparkSession,
+    templates: Sequence[tuple[str, str]],
+    names: Mapping[str, Sequence[str]],
+    hallmarks: Mapping[str, Sequence[str]],
+    min_dice: float,
 ) -> list[dict]:
     """The templates as ``_TEMPLATE_TYPE``, from words made by the same expressions as those of the texts."""
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have 1 to {MAX_TEMPLATE_CHARS} characters in all")
-    texts = [wording for _, wording in templates] + [phrase for own in names.values() for phrase in own]
+    texts = [wording for _, wording in templates]
+    texts += [phrase for own in (*names.values(), *hallmarks.values()) for phrase in own]
     (split,) = single_row(spark, all=F.transform(_literal(texts, "string"), lambda t: _words(_normalised(t)))).first()
     words = dict(zip(texts, split))
     spaced = {text: f" {' '.join(own)} " for text, own in words.items()}
 
+    def held(phrases: Sequence[str], wording: str) -> list[str]:
+        return [spaced[phrase] for phrase in phrases if spaced[phrase] in spaced[wording]]
+
     def describe(name: str, wording: str) -> dict:
         pairs = [" ".join(pair) for pair in pairwise(words[wording])]
         if not pairs:
@@ -120,7 +131,8 @@ def _prepare(
             "bigrams": list(counts),
             "landmarks": list(landmarks),
             "places": list(landmarks.values()),
-            "names": [spaced[phrase] for phrase in names.get(name, ()) if spaced[phrase] in spaced[wording]],
+            "names": held(names.get(name, ()), wording),
+            "hallmarks": held(hallmarks.get(name, ()), wording),
         }
 
     return [describe(name, wording) for name, wording in templates]
@@ -140,7 +152,7 @@ def _hopeful(words: Column, templates: Column, known: Column) -> Column:
             needed = template["fewest_shared"]
             return (F.size(present) >= needed) & (F.size(F.array_intersect(present, template["bigrams"])) >= needed)
 
-        return F.filter(templates, has_enough)
+        return F.filter(F.filter(templates, has_enough), lambda template: _has_phrases(words, template["hallmarks"]))
 
     return bind(F.array_intersect(known, _pairs(words)), within_reach)
 

@@ -1,6 +1,7 @@
 """Licence scans against a comparison of every passage with every template."""
 
 import re
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
@@ -110,3 +111,29 @@ def test_windows_find_what_a_window_at_every_word_finds(spark):
 
     scanned = scan_licenses(documents_of(spark, list(enumerate(texts))), templates=[("own", wording)])
     assert_rows(scanned.select("doc_id", "dice"), enumerate(map(best, texts)))
+
+
+def full_text(name: str) -> str:
+    return (files("promptmill.llm.filtering") / "license_texts" / f"{name}.txt").read_text(encoding="utf-8")
+
+
+def test_full_texts_are_recognised_alone_and_amid_other_words(spark):
+    names = "MIT ISC Apache-2.0 BSD-2-Clause BSD-3-Clause MPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 CC0-1.0".split()
+    texts = [(name, full_text(name)) for name in [*names, "CC-BY-SA-4.0", "Unlicense"]]
+    texts.append(("Apache-2.0", full_text("Apache-2.0").partition("APPENDIX")[0]))
+    texts += [(name, f"{prose(1, 1000)} {' '.join(text.split())} {prose(2, 1000)}") for name, text in texts]
+    scanned = scan_licenses(documents_of(spark, [(None, text, name) for name, text in texts]).checkpoint())
+    assert_rows(scanned.select("source", "license", "dice"), [(name, name, 1.0) for name, _ in texts])
+
+
+def test_full_texts_are_not_taken_for_their_close_relatives(spark):
+    # Stand-ins made up for the test: the text of a close relative under the other licence's name.
+    affero = full_text("GPL-3.0").replace("GNU General", "GNU Affero General").partition("END OF TERMS")[0]
+    purpose = "specifically designed to ensure cooperation with the community in the case of network server software"
+    texts = {"AGPL-3.0": affero.replace("other kinds of works.", f"other kinds of works, {purpose}.", 1)}
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+    for code in ("BY", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        title = "-".join(terms[part] for part in code.split("-"))
+        texts[f"CC-{code}-4.0"] = full_text("CC-BY-SA-4.0").replace("Attribution-ShareAlike", title)
+    scanned = scan_licenses(documents_of(spark, [(None, text, name) for name, text in texts.items()]))
+    assert_rows(scanned.select("source", "matches.license"), [(name, [name]) for name in texts])

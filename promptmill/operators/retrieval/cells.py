@@ -16,7 +16,8 @@ from promptmill.operators.retrieval.clustering import best_possible
 from promptmill.operators.retrieval.embedding import Vectors, require_comparable
 from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
 from promptmill.operators.retrieval.matrices import has_direction, row_slices, to_matrix, to_vectors, unit_rows
-from promptmill.operators.retrieval.scoring import TIE_WIDTH, best_pairs
+from promptmill.operators.retrieval.nearest import TIE_WIDTH
+from promptmill.operators.retrieval.scoring import best_pairs
 from promptmill.operators.retrieval.tiles import scan_in_tiles
 from promptmill.sources.storage import checkpoint, checkpoint_and_count
 from promptmill.sources.stored import StoredTable

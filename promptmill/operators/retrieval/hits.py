@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmill.functions.scores import comparable
-from promptmill.operators.hot_keys import broadcast_if_small, top_per_key
+from promptmill.operators.hot_keys import held_in_join, top_per_key
 
 
 def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[str], k: int) -> DataFrame:
@@ -18,8 +18,8 @@ def rank_hits(pairs: DataFrame, query_keys: Sequence[str], index_keys: Sequence[
 def fetch_for_hits(
     hits: DataFrame, most_hits: int, table: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``columns`` to the hits that ``table`` has a row for. The table is not shuffled if hits are few."""
+    """Add ``columns`` to the hits that ``table`` has a row for. It is never sorted, nor shuffled if hits are few."""
     if not columns:
         return hits
-    found = broadcast_if_small(hits, most_hits).join(table.select(*keys, *columns), list(keys))
+    found = held_in_join(hits, keys, most_hits).join(table.select(*keys, *columns), list(keys))
     return found.select(*hits.columns, *columns)

@@ -1,26 +1,29 @@
-"""What one task does with a bounded set of queries and a bounded set of stored vectors.
+"""What one task does with a bounded set of queries and the stored vectors that they meet.
 
 Scores come from matrix products and only the chosen pairs ever become rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from promptmill.functions.scores import SCORE_DECIMALS
-from promptmill.operators.retrieval.clustering import best_possible, cluster, nearest_centre
+from promptmill.operators.retrieval.clustering import cluster, nearest_centre
 from promptmill.operators.retrieval.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
+from promptmill.operators.retrieval.nearest import TIE_WIDTH, BestRows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
 PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-# Two scores that are further apart than this cannot tie.
-TIE_WIDTH = 2 * 10.0**-SCORE_DECIMALS
+# A task forms one cluster for this many queries, up to a number that keeps clustering cheaper than scoring.
+_QUERIES_PER_CLUSTER = 64
+_MAX_CLUSTERS = 192
 
-# A task forms one cluster for this many stored vectors and queries, which keeps clustering cheaper than scoring.
-_STORED_PER_CLUSTER = 128
-_QUERIES_PER_CLUSTER = 32
+# One matrix product takes at least this many stored vectors, and more while its scores fit the processor's cache.
+_STEP_ROWS = 256
+_STEP_SCORES = 1 << 18
+
+_PAIRS_PER_BATCH = 1 << 15
 
 
 def score_pairs(
@@ -34,40 +37,44 @@ def score_pairs(
     stored = stored.sort_by([(name, "ascending") for name in stored.column_names if name != "embedding"])
     left = to_matrix(queries["embedding"], dimension)
     right = to_matrix(stored["embedding"], dimension)
-    left_keys = queries.drop_columns("embedding")
-    right_keys = stored.drop_columns("embedding")
-    names = [*left_keys.column_names, *right_keys.column_names, "score"]
     for left_rows, right_rows in choose(unit_rows(left), unit_rows(right)):
-        for part in row_slices(len(left_rows), dimension):
-            a, b = left[left_rows[part]], right[right_rows[part]]
-            # Computed pair by pair, so that a score never depends on what else is in the task.
-            score = row_dots(a, b) / (np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b)))
-            columns = [*left_keys.take(left_rows[part]).columns, *right_keys.take(right_rows[part]).columns]
-            yield from pa.table([*columns, score], names).to_batches()
+        scores = _cosines(left, left_rows, right, right_rows)
+        yield from _pair_table(queries, left_rows, stored, right_rows, scores).to_batches(_PAIRS_PER_BATCH)
 
 
-def best_pairs(k: int) -> PairChooser:
-    """Choose each query's ``k`` best stored vectors; ties go to the earlier row.
+def best_of_stream(queries: pa.Table, pieces: Iterable[pa.Table], dimension: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``score_pairs`` for each query's ``k`` best vectors in ``pieces``, which ascend by their keys.
 
-    The vectors are clustered. A query searches its nearest cluster first, and then only those that can beat it.
+    Only one piece is held at a time, and the hits in earlier pieces rule out most of the later ones.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    queries = usable_rows(queries, dimension)
+    if not len(queries):
+        return
+    left = to_matrix(queries["embedding"], dimension)
+    search, hits, n_passed = _Search(left, k), [], 0
+    for piece in pieces:
+        stored = usable_rows(piece, dimension)
+        right = to_matrix(stored["embedding"], dimension)
+        search.scan(right, n_passed)
+        for place, (owners, rows, pairs) in enumerate(hits):
+            kept = (search.best.rows[owners] == rows[:, None]).any(axis=1)
+            hits[place] = owners[kept], rows[kept], pairs.filter(kept)
+        owners, rows = search.best.pairs(n_passed)
+        scores = _cosines(left, owners, right, rows - n_passed)
+        hits.append((owners, rows, _pair_table(queries, owners, stored, rows - n_passed, scores)))
+        n_passed += len(stored)
+    for _, _, pairs in hits:
+        yield from pairs.to_batches(_PAIRS_PER_BATCH)
+
+
+def best_pairs(k: int) -> PairChooser:
+    """Choose each query's ``k`` best stored vectors; ties go to the earlier row."""
+    require_hits(k)
 
     def choose(queries: np.ndarray, stored: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        n_clusters = max(1, min(len(stored) // _STORED_PER_CLUSTER, len(queries) // _QUERIES_PER_CLUSTER))
-        centres = cluster(stored[:: max(1, len(stored) // (16 * n_clusters))], n_clusters, n_passes=3)
-        cells = nearest_centre(stored, centres)
-        used = np.unique(cells)
-        members, centres = [np.flatnonzero(cells == cell) for cell in used], centres[used]
-        closeness = queries @ centres.T
-        bounds = best_possible(closeness, [(stored[rows] @ centre).min() for rows, centre in zip(members, centres)])
-        at_home = closeness.argmax(axis=1)[:, None] == np.arange(len(used))
-        best = _BestRows(queries, stored, k)
-        for visits in (at_home, ~at_home):
-            for cell, rows in enumerate(members):
-                best.offer(np.flatnonzero(visits[:, cell] & (bounds[:, cell] >= best.floors)), rows)
-        yield best.pairs()
+        search = _Search(queries, k)
+        search.scan(stored, 0)
+        yield search.best.pairs()
 
     return choose
 
@@ -83,46 +90,97 @@ def close_pairs(min_score: float) -> PairChooser:
     return choose
 
 
-class _BestRows:
-    """Each query's best ``k`` stored rows so far, and the ``floors`` below which no score can join them."""
+def require_hits(k: int) -> None:
+    """Raise unless at least one hit per query is asked for."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
 
-    def __init__(self, queries: np.ndarray, stored: np.ndarray, k: int):
-        self._queries, self._stored, self._k = queries, stored, k
-        self._rows = np.zeros((len(queries), k), np.int64)
-        self._scores = np.full((len(queries), k), -np.inf)
-        self.floors = np.full(len(queries), -np.inf)
 
-    def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
-        """Score in single precision, and again in double for the queries that may have found a hit."""
-        stored, scale = self._stored[rows], 10**SCORE_DECIMALS
-        for part in row_slices(len(asking), len(rows)):
-            hopeful = asking[part][_highest_scores(self._queries[asking[part]], stored) >= self.floors[asking[part]]]
-            exact = np.floor(self._queries[hopeful] @ stored.T * scale + 0.5)
-            columns, values = _take_maxima(exact, min(self._k, len(rows)))
-            found, scores = np.hstack([self._rows[hopeful], rows[columns]]), np.hstack([self._scores[hopeful], values])
-            order = np.lexsort((found, -scores))[:, : self._k]
-            self._rows[hopeful] = np.take_along_axis(found, order, 1)
-            self._scores[hopeful] = np.take_along_axis(scores, order, 1)
-            self.floors[hopeful] = self._scores[hopeful, -1] / scale - TIE_WIDTH
+class _Search:
+    """Fills in the ``best`` rows of some queries, without scoring the vectors that provably are not among them.
+
+    The queries are clustered. By the triangle inequality for angles, a hit is no further from a cluster's centre
+    than the query is, plus the angle of the query's worst hit so far. So each cluster visits the stored vectors
+    from its centre outwards, and a query drops out where its reach ends.
+    """
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        filled = np.isfinite(self._scores)
-        return filled.nonzero()[0], self._rows[filled]
+    def __init__(self, queries: np.ndarray, k: int):
+        self.best = BestRows(queries, k)
+        self._units = units = _single_units(queries)
+        n_clusters = max(1, min(len(units) // _QUERIES_PER_CLUSTER, _MAX_CLUSTERS))
+        sample = units[:: max(1, len(units) // (32 * n_clusters))]
+        centres = cluster(sample, n_clusters, n_passes=4).astype(np.float32)
+        used, cells = np.unique(nearest_centre(units, centres), return_inverse=True)
+        self._centres = centres[used]
+        self._members = [np.flatnonzero(cells == cell) for cell in range(len(used))]
+        self._error = _single_error(units)
+        self._angles = np.empty(len(units))
+        for members, centre in zip(self._members, self._centres):
+            self._angles[members] = _angle((units[members] @ centre).astype(np.float64) - self._error)
+
+    def scan(self, stored: np.ndarray, first_row: int) -> None:
+        """Take in the vectors ``stored``, which are numbered from ``first_row``."""
+        units = _single_units(stored)
+        for part in row_slices(len(self._centres), len(units)):
+            for members, closeness in zip(self._members[part], self._centres[part] @ units.T):
+                for asking, rows in self._steps(members, closeness):
+                    hopeful = asking[_highest_scores(self._units[asking], units[rows]) >= self.best.floors[asking]]
+                    if len(hopeful):
+                        self.best.offer(hopeful, stored[rows], first_row + rows)
+
+    def _steps(self, asking: np.ndarray, closeness: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets of rows ever further from a centre, each with the queries that still reach it."""
+        rows = np.flatnonzero(closeness >= self._least_closeness(asking).min())
+        rows = rows[np.argsort(-closeness[rows])]
+        remoteness, start = -closeness[rows].astype(np.float64), 0
+        while start < len(rows):
+            reach = -self._least_closeness(asking)
+            asking = asking[reach >= remoteness[start]]
+            if not len(asking):
+                return
+            width = max(_STEP_ROWS, _STEP_SCORES // len(asking)) if start else _STEP_ROWS
+            end = min(start + width, remoteness.searchsorted(reach.max(), "right"))
+            yield asking, np.sort(rows[start:end])
+            start = end
+
+    def _least_closeness(self, asking: np.ndarray) -> np.ndarray:
+        """The cosine to its cluster's centre that any further hit of each query must have."""
+        return np.cos(np.minimum(self._angles[asking] + _angle(self.best.floors[asking]), np.pi)) - self._error
+
+
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.maximum(cosines, -1))
+
+
+def _single_units(matrix: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, in single precision."""
+    units = np.empty(matrix.shape, np.float32)
+    for part in row_slices(*matrix.shape, _STEP_SCORES):
+        units[part] = unit_rows(matrix[part])
+    return units
+
+
+def _single_error(units: np.ndarray) -> float:
+    """How far a product of two unit rows can be off in single precision."""
+    return (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
 
 def _highest_scores(queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
     """For each query, a bound just above its best score."""
-    single_error = (stored.shape[1] + 2) * np.finfo(np.float32).eps
-    return (stored.astype(np.float32) @ queries.astype(np.float32).T).max(axis=0) + single_error
-
-
-def _take_maxima(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``n`` largest scores, leftmost first among equals."""
-    every_row = np.arange(len(scores))
-    columns = np.empty((len(scores), n), np.int64)
-    values = np.empty((len(scores), n))
-    for place in range(n):
-        columns[:, place] = best = scores.argmax(axis=1)
-        values[:, place] = scores[every_row, best]
-        scores[every_row, best] = -np.inf
-    return columns, values
+    return (stored @ queries.T).max(axis=0) + _single_error(stored)
+
+
+def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """Computed pair by pair, so that a score never depends on what else is in the task."""
+    scores = np.empty(len(left_rows))
+    for part in row_slices(len(left_rows), left.shape[1], _STEP_SCORES):
+        a, b = left[left_rows[part]], right[right_rows[part]]
+        scores[part] = row_dots(a, b) / (np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b)))
+    return scores
+
+
+def _pair_table(
+    queries: pa.Table, query_rows: np.ndarray, stored: pa.Table, stored_rows: np.ndarray, scores: np.ndarray
+) -> pa.Table:
+    left, right = queries.drop_columns("embedding").take(query_rows), stored.drop_columns("embedding").take(stored_rows)
+    return pa.table([*left.columns, *right.columns, scores], [*left.column_names, *right.column_names, "score"])

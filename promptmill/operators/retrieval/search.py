@@ -20,7 +20,7 @@ from promptmill.operators.retrieval.centres import MAX_CENTRE_NUMBERS
 from promptmill.operators.retrieval.embedding import Vectors, embed_texts, require_comparable, require_embedder
 from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
 from promptmill.operators.retrieval.scoring import best_pairs, close_pairs
-from promptmill.operators.retrieval.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast
+from promptmill.operators.retrieval.tiles import TILE_ROWS, scan_in_tiles, scan_with_broadcast, stream_through_tiles
 from promptmill.sources.storage import checkpoint
 
 DEFAULT_K = 4
@@ -56,8 +56,8 @@ def partitioned_similarity_join(
     """The hits of ``similarity_join`` when neither side fits on one machine.
 
     With ``within``, a query only meets the rows that have its non-null value in that column.
-    Every task skips the clusters of its tile that cannot hold a hit. An index or group of many tiles
-    is also divided into cells beforehand, so that a query is not even sent to most of them. Where
+    Every task skips the vectors of its tile that cannot be hits. A large index streams past blocks of queries,
+    and a large group is divided into cells, so that a query is not even sent to most of them. Where
     the queries fill a tile or more, those that are equal are searched once and share their hits.
     """
     require_comparable(queries, index)
@@ -139,7 +139,7 @@ def _search_tiles(queries: Vectors, index: Vectors, k: int, within: str | None)
 
 
 def _search_pruned(queries: Vectors, index: Vectors, k: int, within: str | None) -> DataFrame:
-    """Search an index or group of many tiles by cells, and the others tile by tile."""
+    """Stream an index of many tiles, search a group of many tiles by cells, and the others tile by tile."""
 
     def by_cells(asking: Vectors, stored: Vectors) -> DataFrame:
         n_cells = min(stored.n_rows // VECTORS_PER_CELL, MAX_CENTRE_NUMBERS // stored.dimension)
@@ -149,7 +149,7 @@ def _search_pruned(queries: Vectors, index: Vectors, k: int, within: str | None)
     if queries.n_rows < MIN_QUERIES_TO_PRUNE or index.n_rows < min_rows:
         return _search_tiles(queries, index, k, within)
     if within is None:
-        return by_cells(queries, index)
+        return rank_hits(stream_through_tiles(queries, index, k), queries.keys, index.keys, k)
     large = checkpoint(index.frame.groupBy(within).count().where(F.col("count") >= min_rows))
     large = broadcast_if_small(large, index.n_rows // min_rows)
 

@@ -1,7 +1,8 @@
 """The two ways in which queries meet stored vectors: by broadcast if they are few, else in tiles."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,12 +13,18 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from promptmill.operators.hot_keys import broadcast_if_small, partition_for_heavy_work
 from promptmill.operators.retrieval.embedding import Vectors
-from promptmill.operators.retrieval.scoring import PairChooser, score_pairs
+from promptmill.operators.retrieval.scoring import PairChooser, best_of_stream, require_hits, score_pairs
 from promptmill.sources.storage import checkpoint_and_measure
 
 # Rows per side of a tile. Its matrix product then outweighs the cost of shuffling its rows.
 TILE_ROWS = 16_384
 
+# A streamed tile, in vector elements: the queries that a task holds (64 MB of floats), the stored vectors that
+# Spark sorts for it (128 MB), and those of them that Python holds at a time (16 MB).
+BLOCK_NUMBERS = 1 << 24
+SHARD_NUMBERS = 1 << 25
+PIECE_NUMBERS = 1 << 22
+
 _MAX_TASKS = 200_000
 
 
@@ -47,8 +54,7 @@ def scan_in_tiles(
     of the table thus becomes many tasks, while small groups are not copied at all.
     """
     group = [within] if within else []
-    rows = queries.rows(*group).withColumn("_is_query", F.lit(True))
-    rows = rows.unionByName(index.rows(*group).withColumn("_is_query", F.lit(False)), allowMissingColumns=True)
+    rows = _both_sides(queries, index, *group)
     if within:
         rows, n_tiles = _size_groups(rows, queries, index, within, tile_rows)
     else:
@@ -73,6 +79,68 @@ def scan_in_tiles(
     return tiles.applyInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
 
 
+def stream_through_tiles(queries: Vectors, index: Vectors, k: int) -> DataFrame:
+    """Each query's ``k`` best pairs in every shard of the index, for two large tables.
+
+    A task holds only its block of queries and lets its shard stream past. Tiles can thus be far larger than
+    those of ``scan_in_tiles``, so rows are copied to few of them. They are bounded in bytes, one to a task.
+    """
+    require_hits(k)
+    n_blocks, n_shards = _streamed_grid(queries, index)
+    rows = _both_sides(queries, index).withColumns({"_n_blocks": F.lit(n_blocks), "_n_shards": F.lit(n_shards)})
+    tiled = rows.withColumn("_tile", F.explode(_tiles_of_row(queries.keys, index.keys).cast("array<int>")))
+    # Queries have nulls for the index's keys, so they come first.
+    tiles = tiled.repartitionById(n_blocks * n_shards, "_tile").sortWithinPartitions(*index.keys, F.desc("_is_query"))
+
+    query_columns = [*queries.keys, "embedding"]
+    stored_columns = [*index.keys, "embedding"]
+    dimension, piece_rows = index.dimension, max(1, PIECE_NUMBERS // index.dimension)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = []
+        for batch in batches:
+            n_asked = batch["_is_query"].true_count
+            asked.append(batch.slice(0, n_asked).select(query_columns))
+            if n_asked < len(batch):
+                shard = (part.select(stored_columns) for part in chain([batch.slice(n_asked)], batches))
+                yield from best_of_stream(_drain(asked), _in_pieces(shard, piece_rows), dimension, k)
+
+    needed = tiles.select(*queries.keys, *stored_columns, "_is_query")
+    return needed.mapInArrow(scan, _pair_schema(queries.rows().schema, index.rows().schema))
+
+
+def _both_sides(queries: Vectors, index: Vectors, *group: str) -> DataFrame:
+    rows = queries.rows(*group).withColumn("_is_query", F.lit(True))
+    return rows.unionByName(index.rows(*group).withColumn("_is_query", F.lit(False)), allowMissingColumns=True)
+
+
+def _streamed_grid(queries: Vectors, index: Vectors) -> tuple[int, int]:
+    """The fewest blocks and shards that keep a tile within its bounds and few cores idle in the last wave."""
+    n_blocks = max(1, math.ceil(queries.n_rows * queries.dimension / BLOCK_NUMBERS))
+    n_shards = max(1, math.ceil(index.n_rows * index.dimension / SHARD_NUMBERS))
+    cores = index.frame.sparkSession.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_blocks * n_shards / cores)
+    return n_blocks, n_waves * cores // n_blocks
+
+
+def _in_pieces(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they have ``n_rows``."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= n_rows:
+            yield _drain(waiting)
+    if waiting:
+        yield _drain(waiting)
+
+
+def _drain(batches: list[pa.RecordBatch]) -> pa.Table:
+    """Move the batches into one contiguous table, so that their rows are not held twice."""
+    joined = pa.concat_batches(batches)
+    batches.clear()
+    return pa.table(joined)
+
+
 def _split_by(batch: pa.RecordBatch, column: str) -> list[pa.RecordBatch]:
     return [batch.filter(pc.equal(batch[column], value)) for value in batch[column].unique()]
 

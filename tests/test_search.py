@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from promptmill.models.offline import HASHING_EMBEDDER
 from promptmill.operators import hot_keys
 from promptmill.operators.corpus.chunking import Chunking
-from promptmill.operators.retrieval import scoring, search
+from promptmill.operators.retrieval import scoring, search, tiles
 from promptmill.operators.retrieval.approximate import ApproximateSearch, related_rows
 from promptmill.operators.retrieval.cells import CellIndex
 from promptmill.operators.retrieval.embedding import Vectors, embed_queries
-from promptmill.operators.retrieval.hits import rank_hits
+from promptmill.operators.retrieval.hits import fetch_for_hits, rank_hits
 from promptmill.operators.retrieval.scoring import best_pairs
 from promptmill.operators.retrieval.tiles import scan_in_tiles
 from promptmill.plans import text_search, vector_search, vector_search_sql
@@ -81,6 +81,37 @@ def test_skipping_cells_loses_no_hit(spark, data_dir, monkeypatch):
     assert_rows(vector_search.similarity_join_large(spark, data_dir), exact)
 
 
+def test_a_large_index_streams_through_bounded_tiles_and_is_shuffled_for_nothing_else(spark, monkeypatch):
+    def bounded(queries, pieces, dimension, k):
+        pieces = list(pieces)
+        assert len(queries) <= 100 and sum(map(len, pieces)) <= 1500
+        n_streamed.add(sum(map(len, pieces)))
+        return scoring.best_of_stream(queries, pieces, dimension, k)
+
+    n_streamed = spark.sparkContext.accumulator(0)
+    for name, value in {"VECTORS_PER_CELL": 10, "MIN_QUERIES_TO_PRUNE": 0, "CellIndex": None}.items():
+        monkeypatch.setattr(search, name, value)
+    for name, n_rows in {"BLOCK_NUMBERS": 80, "SHARD_NUMBERS": 1400, "PIECE_NUMBERS": 100}.items():
+        monkeypatch.setattr(tiles, name, 4 * n_rows)
+    monkeypatch.setattr(tiles, "best_of_stream", bounded)
+    # Small whole numbers give many copies, ties and vectors of zeros.
+    asked, stored = np.split(np.random.default_rng(0).integers(-2, 3, (2620, 4)), [120])
+    hits = search.partitioned_similarity_join(vectors_of(spark, "query", asked), vectors_of(spark, "doc", stored))
+    exact = plain.nearest(dict(enumerate(asked.tolist())), dict(enumerate(stored.tolist())), 4)
+    assert_rows(rows_of(hits), [(key, rank, *hit) for key, best in exact.items() for rank, hit in enumerate(best, 1)])
+    assert n_streamed.value == 2 * len(stored)
+
+
+def test_texts_are_fetched_for_many_hits_without_being_sorted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = session.range(50).selectExpr("id AS doc", "string(id) AS text")
+    hits = session.range(6).selectExpr("id AS query", "id % 3 * 30 AS doc")
+    fetched = fetch_for_hits(hits, hot_keys.MAX_BROADCAST_ROWS + 1, texts, ["doc"], ["text"])
+    assert "Sort" not in plan_of(fetched) and "Broadcast" not in plan_of(fetched)
+    assert_rows(fetched, [(0, 0, "0"), (1, 30, "30"), (3, 0, "0"), (4, 30, "30")])
+
+
 def test_skipping_cells_within_large_brands_loses_no_hit(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(search, "VECTORS_PER_CELL", 5)
     monkeypatch.setattr(search, "MIN_CELLS_TO_PRUNE", 4)

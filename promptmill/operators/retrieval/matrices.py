@@ -36,6 +36,15 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right, dtype=np.float64)
 
 
+def pair_cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The cosines of some pairs of rows, computed one by one so that none depends on what else is in the task."""
+    scores = np.empty(len(left_rows))
+    for part in row_slices(len(left_rows), left.shape[1], 1 << 17):
+        a, b = left.take(left_rows[part], 0), right.take(right_rows[part], 0)
+        scores[part] = row_dots(a, b) / (np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b)))
+    return scores
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in double precision. Rows of zeros stay as they are."""
     lengths = np.sqrt(row_dots(matrix, matrix))

@@ -3,59 +3,59 @@
 import numpy as np
 
 from promptmill.functions.scores import SCORE_DECIMALS
-from promptmill.operators.retrieval.matrices import unit_rows
+from promptmill.operators.retrieval.matrices import pair_cosines, unit_rows
 
 # Two scores that are further apart than this cannot tie.
 TIE_WIDTH = 2 * 10.0**-SCORE_DECIMALS
 
 _SCALE = 10**SCORE_DECIMALS
 
+# A hit is one integer that sorts best first: its rounded distance from a score of 1, then its row number.
+_ROW_BITS = 40
+_FREE = np.iinfo(np.int64).max
+
+# From this share of all pairs on, one matrix product is cheaper than scoring them one by one.
+_DENSE_SHARE = 1 / 16
+
 
 class BestRows:
-    """Each query's best ``k`` stored ``rows`` so far, and the ``floors`` below which no score can join them.
+    """Each query's best ``k`` stored rows so far, and the ``floors`` below which no score can join them.
 
-    Ties go to the smaller row number. Places that are still free hold -1.
+    Ties go to the smaller row number.
     """
 
     def __init__(self, queries: np.ndarray, k: int):
         self._queries, self._k = queries, k
-        self._scores = np.full((len(queries), k), -np.inf)
-        self.rows = np.full((len(queries), k), -1, np.int64)
+        self._hits = np.full((len(queries), k), _FREE)
         self.floors = np.full(len(queries), -np.inf)
 
-    def offer(self, asking: np.ndarray, stored: np.ndarray, rows: np.ndarray) -> None:
-        """Score some queries in double precision against ``stored``, whose ascending numbers are ``rows``."""
-        k = self._k
-        exact = unit_rows(self._queries[asking]) @ unit_rows(stored).T
-        contenders = exact >= self.floors[asking, None]
-        if np.count_nonzero(contenders) > 2 * k * len(asking):
-            places = _places_of_maxima(_rounded(exact), k)
+    def offer(self, asking: np.ndarray, stored: np.ndarray, rows: np.ndarray, marked: np.ndarray) -> None:
+        """Score in double precision the ``marked`` pairs of some queries and the vectors numbered ``rows``."""
+        owners, columns = np.divmod(np.flatnonzero(marked), len(rows))
+        if len(owners) > _DENSE_SHARE * marked.size:
+            scores = (unit_rows(self._queries[asking]) @ unit_rows(stored).T)[marked]
         else:
-            places = np.flatnonzero(contenders)
-        new_owners, columns = np.divmod(places, len(rows))
-        owners = np.concatenate([np.arange(len(asking)).repeat(k), new_owners])
-        found = np.concatenate([self.rows[asking].ravel(), rows[columns]])
-        scores = np.concatenate([self._scores[asking].ravel(), _rounded(exact.ravel()[places])])
-        order = np.lexsort((found, -scores, owners))
-        kept = order[owners[order].searchsorted(np.arange(len(asking)))[:, None] + np.arange(k)]
-        self.rows[asking], self._scores[asking] = found[kept], scores[kept]
-        self.floors[asking] = scores[kept[:, -1]] / _SCALE - TIE_WIDTH
+            scores = pair_cosines(self._queries, asking[owners], stored, columns)
+        distances = _SCALE - np.floor(scores * _SCALE + 0.5).astype(np.int64)
+        places = self._k + np.arange(len(owners)) - owners.searchsorted(np.arange(len(asking)))[owners]
+        hits = np.full((len(asking), places.max(initial=self._k) + 1), _FREE)
+        hits[:, : self._k], hits[owners, places] = self._hits[asking], distances << _ROW_BITS | rows[columns]
+        self._hits[asking] = kept = np.sort(hits)[:, : self._k]
+        self.raise_floors(asking, np.where(kept[:, -1] == _FREE, -np.inf, 1 - (kept[:, -1] >> _ROW_BITS) / _SCALE))
+
+    def raise_floors(self, asking: np.ndarray, scores: np.ndarray) -> None:
+        """Note for some queries a score that ``k`` stored vectors are known to reach."""
+        self.floors[asking] = np.maximum(self.floors[asking], scores - TIE_WIDTH)
+
+    def holds(self, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` is among the hits of its query."""
+        return (_row_of(self._hits[asking]) == rows[:, None]).any(axis=1)
 
     def pairs(self, first_row: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The query and row numbers of the hits from ``first_row`` on."""
-        wanted = self.rows >= first_row
-        return wanted.nonzero()[0], self.rows[wanted]
-
-
-def _rounded(scores: np.ndarray) -> np.ndarray:
-    return np.floor(scores * _SCALE + 0.5)
+        wanted = (self._hits != _FREE) & (_row_of(self._hits) >= first_row)
+        return wanted.nonzero()[0], _row_of(self._hits[wanted])
 
 
-def _places_of_maxima(scores: np.ndarray, n: int) -> np.ndarray:
-    """The flat positions of each row's ``n`` largest scores, leftmost first among equals."""
-    starts = np.arange(len(scores)) * scores.shape[1]
-    places = np.empty((n, len(scores)), np.int64)
-    for rank in range(n):
-        places[rank] = starts + scores.argmax(axis=1)
-        scores.put(places[rank], -np.inf)
-    return places.ravel()
+def _row_of(hits: np.ndarray) -> np.ndarray:
+    return hits & ((1 << _ROW_BITS) - 1)

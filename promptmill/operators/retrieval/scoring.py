@@ -3,25 +3,35 @@
 Scores come from matrix products and only the chosen pairs ever become rows.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from promptmill.operators.retrieval.clustering import cluster, nearest_centre
-from promptmill.operators.retrieval.matrices import row_dots, row_slices, to_matrix, unit_rows, usable_rows
+from promptmill.operators.retrieval.matrices import pair_cosines, row_slices, to_matrix, unit_rows, usable_rows
 from promptmill.operators.retrieval.nearest import TIE_WIDTH, BestRows
 
 # Takes unit-length queries and stored vectors, and yields the row numbers of the pairs it chooses.
 PairChooser = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
-# A task forms one cluster for this many queries, up to a number that keeps clustering cheaper than scoring.
-_QUERIES_PER_CLUSTER = 64
-_MAX_CLUSTERS = 192
+# Sets of queries and stored vectors to be multiplied: the numbers and the unit rows of either.
+_Steps = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+# A task forms at most one cluster for this many queries, which keeps clustering cheaper than scoring.
+_QUERIES_PER_CLUSTER = 48
 
 # One matrix product takes at least this many stored vectors, and more while its scores fit the processor's cache.
 _STEP_ROWS = 256
-_STEP_SCORES = 1 << 18
+_STEP_SCORES = 1 << 17
+
+# A query that cannot rule out this share of the vectors is faster scoring them all than picking the rest.
+_MIN_SKIPPED_SHARE = 0.6
+
+# Such queries are scored in groups; small ones if they are sparse, so that a group leaves most elements zero.
+_DENSE_GROUP = 512
+_SPARSE_GROUP = 64
 
 _PAIRS_PER_BATCH = 1 << 15
 
@@ -38,7 +48,7 @@ def score_pairs(
     left = to_matrix(queries["embedding"], dimension)
     right = to_matrix(stored["embedding"], dimension)
     for left_rows, right_rows in choose(unit_rows(left), unit_rows(right)):
-        scores = _cosines(left, left_rows, right, right_rows)
+        scores = pair_cosines(left, left_rows, right, right_rows)
         yield from _pair_table(queries, left_rows, stored, right_rows, scores).to_batches(_PAIRS_PER_BATCH)
 
 
@@ -57,10 +67,10 @@ def best_of_stream(queries: pa.Table, pieces: Iterable[pa.Table], dimension: int
         right = to_matrix(stored["embedding"], dimension)
         search.scan(right, n_passed)
         for place, (owners, rows, pairs) in enumerate(hits):
-            kept = (search.best.rows[owners] == rows[:, None]).any(axis=1)
+            kept = search.best.holds(owners, rows)
             hits[place] = owners[kept], rows[kept], pairs.filter(kept)
         owners, rows = search.best.pairs(n_passed)
-        scores = _cosines(left, owners, right, rows - n_passed)
+        scores = pair_cosines(left, owners, right, rows - n_passed)
         hits.append((owners, rows, _pair_table(queries, owners, stored, rows - n_passed, scores)))
         n_passed += len(stored)
     for _, _, pairs in hits:
@@ -101,15 +111,16 @@ class _Search:
 
     The queries are clustered. By the triangle inequality for angles, a hit is no further from a cluster's centre
     than the query is, plus the angle of the query's worst hit so far. So each cluster visits the stored vectors
-    from its centre outwards, and a query drops out where its reach ends.
+    from its centre outwards, and a query drops out where its reach ends. Queries that reach too far for that
+    to pay leave their clusters and sweep all vectors together.
     """
 
     def __init__(self, queries: np.ndarray, k: int):
-        self.best = BestRows(queries, k)
+        self.best, self._k = BestRows(queries, k), k
         self._units = units = _single_units(queries)
-        n_clusters = max(1, min(len(units) // _QUERIES_PER_CLUSTER, _MAX_CLUSTERS))
-        sample = units[:: max(1, len(units) // (32 * n_clusters))]
-        centres = cluster(sample, n_clusters, n_passes=4).astype(np.float32)
+        n_clusters = max(1, min(len(units) // _QUERIES_PER_CLUSTER, math.isqrt(len(units) // 2)))
+        sample = units[:: max(1, len(units) // (64 * n_clusters))]
+        centres = cluster(sample, n_clusters, n_passes=8).astype(np.float32)
         used, cells = np.unique(nearest_centre(units, centres), return_inverse=True)
         self._centres = centres[used]
         self._members = [np.flatnonzero(cells == cell) for cell in range(len(used))]
@@ -120,28 +131,70 @@ class _Search:
 
     def scan(self, stored: np.ndarray, first_row: int) -> None:
         """Take in the vectors ``stored``, which are numbered from ``first_row``."""
-        units = _single_units(stored)
+        if not len(stored):
+            return
+        units, far_reaching = _single_units(stored), []
         for part in row_slices(len(self._centres), len(units)):
             for members, closeness in zip(self._members[part], self._centres[part] @ units.T):
-                for asking, rows in self._steps(members, closeness):
-                    hopeful = asking[_highest_scores(self._units[asking], units[rows]) >= self.best.floors[asking]]
-                    if len(hopeful):
-                        self.best.offer(hopeful, stored[rows], first_row + rows)
-
-    def _steps(self, asking: np.ndarray, closeness: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sets of rows ever further from a centre, each with the queries that still reach it."""
-        rows = np.flatnonzero(closeness >= self._least_closeness(asking).min())
+                self._seed_floors(members, units, closeness)
+                sample = np.sort(closeness[:: 1 + len(units) // _STEP_ROWS])
+                near = self._least_closeness(members) > sample[int(_MIN_SKIPPED_SHARE * len(sample))]
+                far_reaching.append(members[~near])
+                self._score(self._outwards(members[near], units, closeness), stored, first_row)
+        self._score(self._sweep(np.concatenate(far_reaching), units), stored, first_row)
+
+    def _seed_floors(self, members: np.ndarray, units: np.ndarray, closeness: np.ndarray) -> None:
+        """Give queries without a floor one from the vectors nearest to their centre."""
+        fresh, n_rows = members[np.isinf(self.best.floors[members])], min(len(units), _STEP_ROWS + self._k)
+        if not len(fresh) or n_rows < self._k:
+            return
+        nearest = units[np.argpartition(closeness, -n_rows)[-n_rows:]]
+        for part in row_slices(len(fresh), n_rows, _STEP_SCORES):
+            self._raise_floors(fresh[part], self._units[fresh[part]] @ nearest.T)
+
+    def _raise_floors(self, asking: np.ndarray, scores: np.ndarray) -> None:
+        self.best.raise_floors(asking, np.partition(scores, -self._k)[:, -self._k].astype(np.float64) - self._error)
+
+    def _outwards(self, asking: np.ndarray, units: np.ndarray, closeness: np.ndarray) -> _Steps:
+        """Sets of vectors ever further from a centre, each with the queries that still reach it."""
+        rows = np.flatnonzero(closeness >= self._least_closeness(asking).min(initial=np.inf))
         rows = rows[np.argsort(-closeness[rows])]
-        remoteness, start = -closeness[rows].astype(np.float64), 0
-        while start < len(rows):
-            reach = -self._least_closeness(asking)
-            asking = asking[reach >= remoteness[start]]
-            if not len(asking):
-                return
-            width = max(_STEP_ROWS, _STEP_SCORES // len(asking)) if start else _STEP_ROWS
-            end = min(start + width, remoteness.searchsorted(reach.max(), "right"))
-            yield asking, np.sort(rows[start:end])
-            start = end
+        while len(rows) and len(asking := asking[self._least_closeness(asking) <= closeness[rows[0]]]):
+            width = max(_STEP_ROWS, _STEP_SCORES // max(len(asking), units.shape[1]))
+            step, rows = rows[:width], rows[width:]
+            vectors = units.take(step, 0)
+            for part in row_slices(len(asking), len(step), 2 * _STEP_SCORES):
+                yield asking[part], self._units.take(asking[part], 0), step, vectors
+
+    def _sweep(self, asking: np.ndarray, units: np.ndarray) -> _Steps:
+        """All vectors, for group after group of queries, without the elements that are zero in a whole group."""
+        if not len(asking):
+            return
+        is_sparse = np.mean(self._units[asking[:: 1 + len(asking) // _DENSE_GROUP]] != 0) < 0.1
+        by_element, rows = np.ascontiguousarray(units.T) if is_sparse else units.T, np.arange(len(units))
+        for group in np.array_split(asking, math.ceil(len(asking) / (_SPARSE_GROUP if is_sparse else _DENSE_GROUP))):
+            used = np.flatnonzero(self._units[group].any(axis=0)) if is_sparse else slice(None)
+            queries = self._units[group][:, used]
+            for part in row_slices(len(units), len(group), _STEP_SCORES):
+                yield group, queries, rows[part], by_element[used, part].T
+
+    def _score(self, steps: _Steps, stored: np.ndarray, first_row: int) -> None:
+        """Score in single precision, and again in double where a query may have found a hit."""
+        for asking, queries, rows, vectors in steps:
+            hopeful = _highest_scores(queries, vectors) >= self.best.floors[asking]
+            if not hopeful.any():
+                continue
+            finders, scores = asking[hopeful], queries[hopeful] @ vectors.T
+            marked = self._may_be_hits(finders, scores)
+            if np.count_nonzero(marked) > self._k * len(finders):
+                self._raise_floors(finders, scores)
+                marked = self._may_be_hits(finders, scores)
+            found = np.flatnonzero(marked.any(axis=0))
+            if len(found):
+                self.best.offer(finders, stored.take(rows[found], 0), first_row + rows[found], marked.take(found, 1))
+
+    def _may_be_hits(self, asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        return scores >= (self.best.floors[asking, None] - self._error).astype(np.float32)
 
     def _least_closeness(self, asking: np.ndarray) -> np.ndarray:
         """The cosine to its cluster's centre that any further hit of each query must have."""
@@ -167,16 +220,9 @@ def _single_error(units: np.ndarray) -> float:
 
 def _highest_scores(queries: np.ndarray, stored: np.ndarray) -> np.ndarray:
     """For each query, a bound just above its best score."""
-    return (stored @ queries.T).max(axis=0) + _single_error(stored)
-
-
-def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """Computed pair by pair, so that a score never depends on what else is in the task."""
-    scores = np.empty(len(left_rows))
-    for part in row_slices(len(left_rows), left.shape[1], _STEP_SCORES):
-        a, b = left[left_rows[part]], right[right_rows[part]]
-        scores[part] = row_dots(a, b) / (np.sqrt(row_dots(a, a)) * np.sqrt(row_dots(b, b)))
-    return scores
+    # NumPy finds maxima fastest if the longer side is the contiguous one.
+    scores = stored @ queries.T if len(queries) > len(stored) else (queries @ stored.T).T
+    return scores.max(axis=0) + _single_error(stored)
 
 
 def _pair_table(

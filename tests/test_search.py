@@ -138,6 +138,34 @@ def test_clustered_vectors_are_searched_exactly_by_scoring_few_pairs(spark, monk
     assert 0 < n_scored.value < 0.2 * 1500 * 8000
 
 
+@pytest.mark.parametrize("k", [1, 4, 300])
+@pytest.mark.parametrize("kind", ["clustered", "sparse", "copies", "orthogonal"])
+def test_a_task_finds_the_exact_hits_in_any_kind_of_vectors(kind, k):
+    chance, shape = np.random.default_rng(3), (3400, 64)
+    points = {
+        "clustered": chance.normal(size=(9, 64))[chance.integers(9, size=3400)] + chance.normal(0, 0.4, shape),
+        "sparse": (chance.random(shape) < 0.03) + np.eye(64)[chance.integers(64, size=3400)],
+        "copies": chance.normal(size=(3, 64))[chance.integers(3, size=3400)] + chance.normal(0, 7e-4, shape),
+        "orthogonal": np.eye(64)[np.r_[chance.integers(8, size=400), chance.integers(8, 64, 3000)]],
+    }[kind]
+    queries, stored = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [400])
+    [(_, rows)] = best_pairs(k)(queries, stored)
+    exact = np.argsort(-np.floor(queries @ stored.T * 1e6 + 0.5), kind="stable")[:, :k]
+    assert np.array_equal(rows.reshape(400, k), exact)
+
+
+def test_sparse_queries_are_multiplied_only_by_the_elements_that_they_use(monkeypatch):
+    def measuring(queries, stored):
+        widths.append(stored.shape[1])
+        return (queries @ stored.T).max(axis=1)
+
+    widths, chance = [], np.random.default_rng(0)
+    monkeypatch.setattr(scoring, "_highest_scores", measuring)
+    stored = chance.choice([-1 / 8, 1 / 8], (500, 64))
+    list(best_pairs(4)(np.eye(64)[:10], stored))
+    assert widths and max(widths) <= 10
+
+
 def test_equal_queries_are_scored_once_and_all_get_their_hits(spark, monkeypatch):
     def counting(queries, stored):
         n_asking.add(len(queries))

@@ -5,9 +5,11 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import SparkSession
 
+from promptmill.functions.batches import text_slices
 from promptmill.models.calls import CallLimits, Caller, map_concurrently
 
 EmbeddingClient = Callable[[Sequence[str]], ArrayLike]
@@ -51,6 +53,15 @@ class EmbeddingSession:
         parts = map_concurrently(self._embed_batch, batches, self._embedder.limits.concurrency)
         return np.concatenate(parts) if parts else np.empty((0, self._embedder.dimension), np.float32)
 
+    def embed_column(self, texts: pa.Array) -> np.ndarray:
+        """Like ``embed``, with few bytes of text at a time, but enough to fill all concurrent requests."""
+        concurrency = self._embedder.limits.concurrency
+        vectors, start = np.empty((len(texts), self._embedder.dimension), np.float32), 0
+        for part in text_slices(texts, self._embedder.batch_size * concurrency if concurrency > 1 else 1):
+            vectors[start : start + len(part)] = self.embed(part)
+            start += len(part)
+        return vectors
+
     def _embed_batch(self, texts: Sequence[str]) -> np.ndarray:
         outcome = self._caller.call(lambda _attempt: self._client(texts))
         if outcome.error:

@@ -3,12 +3,13 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.batches import text_slices
 from promptmill.functions.columns import require_columns
 from promptmill.functions.text import WHITE_SPACE, strip
 
@@ -36,9 +37,9 @@ class Chunking:
         """The array of a text's chunks. Texts that fit into one chunk never leave the JVM."""
 
         @F.arrow_udf("array<string>")
-        def split_long_text(texts: pa.Array) -> pa.Array:
-            chunks = [None if text is None else self.split(text) for text in texts.to_pylist()]
-            return pa.array(chunks, pa.list_(pa.string()))
+        def split_long_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chain.from_iterable(map(text_slices, batches)):
+                yield pa.array([None if text is None else self.split(text) for text in texts], pa.list_(pa.string()))
 
         whole = F.array_remove(F.array(strip(F.coalesce(text, F.lit("")))), "")
         return F.coalesce(split_long_text(F.when(F.length(text) > self.size, text)), whole)

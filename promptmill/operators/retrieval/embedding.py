@@ -72,7 +72,7 @@ def embed_texts(frame: DataFrame, text_col: str, embedder: Embedder) -> DataFram
         session = EmbeddingSession(task_embedder)
         for batch in batches:
             texts = batch.dictionary_encode()
-            matrix = session.embed(texts.dictionary.to_pylist())
+            matrix = session.embed_column(texts.dictionary)
             columns = [to_vectors(matrix), pa.array(np.sqrt(row_dots(matrix, matrix)))]
             yield pa.StructArray.from_arrays(columns, ["embedding", "norm"]).take(texts.indices)
 

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
+from promptmill.functions import batches
 from promptmill.models.offline import HASHING_EMBEDDER, hashing_embedder
 from promptmill.operators.retrieval.embedding import embed_texts
 from promptmill.operators.retrieval.indexing import ChunkIndex, Source, build_index, index_tables
@@ -44,6 +46,25 @@ def test_null_texts_and_repeats_are_not_sent(spark):
     assert seen.value == ["abc", "?"]
 
 
+def test_long_texts_reach_the_embedder_a_megabyte_at_a_time(spark):
+    def embed(texts):
+        assert sum(map(len, texts)) <= 1 << 20
+        return [[len(text)] for text in texts]
+
+    embedder = replace(HASHING_EMBEDDER, dimension=1, connect=lambda: embed)
+    docs = spark.range(12, numPartitions=1).selectExpr("id", "repeat('a', 1000000 + int(id)) AS text")
+    lengths = embed_texts(docs, "text", embedder).select("id", "norm")
+    assert_rows(lengths, [(key, 1_000_000.0 + key) for key in range(12)])
+
+
+def test_slices_keep_nulls_and_overlong_texts_and_can_be_filled_up(monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
+    texts = pa.array(["ab", None, "é", "overlong", "c", ""])
+    assert list(batches.text_slices(texts)) == [["ab", None, "é"], ["overlong"], ["c", ""]]
+    assert list(batches.text_slices(texts, min_rows=5)) == [["ab", None, "é", "overlong", "c"], [""]]
+    assert not list(batches.text_slices(texts[:0]))
+
+
 def test_a_rerun_replaces_the_index_and_a_failed_one_leaves_it(spark, tmp_path):
     build_index(docs_of(spark, "old", "older"), ["id"], HASHING_EMBEDDER, str(tmp_path))
     build_index(docs_of(spark, "new"), ["id"], HASHING_EMBEDDER, str(tmp_path))

@@ -18,3 +18,5 @@ def text_slices(texts: pa.Array, min_rows: int = 1) -> Iterator[list[str | None]
         end = max(start + min_rows, int(bounds.searchsorted(bounds[start] + SLICE_BYTES, "right")) - 1)
         yield texts[start:end].to_pylist()
         start = end
+    # Workers are reused for other steps, and each would otherwise keep the buffers of its largest batch.
+    pa.default_memory_pool().release_unused()

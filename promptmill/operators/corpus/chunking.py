@@ -35,14 +35,7 @@ class Chunking:
 
     def chunks_of(self, text: Column) -> Column:
         """The array of a text's chunks. Texts that fit into one chunk never leave the JVM."""
-
-        @F.arrow_udf("array<string>")
-        def split_long_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in chain.from_iterable(map(text_slices, batches)):
-                yield pa.array([None if text is None else self.split(text) for text in texts], pa.list_(pa.string()))
-
-        whole = F.array_remove(F.array(strip(F.coalesce(text, F.lit("")))), "")
-        return F.coalesce(split_long_text(F.when(F.length(text) > self.size, text)), whole)
+        return _chunks_by_each([self], text)[0]
 
     def split(self, text: str) -> list[str]:
         """The chunks of one text."""
@@ -65,6 +58,20 @@ class Chunking:
             start = min(bisect_left(cuts, earliest), end)
 
 
+def _chunks_by_each(chunkings: Sequence[Chunking], text: Column) -> Column:
+    """An array of the text's chunks for each chunking. One Python worker gets the text once for all of them."""
+
+    @F.arrow_udf("array<array<string>>")
+    def split_long_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in chain.from_iterable(map(text_slices, batches)):
+            chunks = [None if text is None else [chunking.split(text) for chunking in chunkings] for text in texts]
+            yield pa.array(chunks, pa.list_(pa.list_(pa.string())))
+
+    whole = F.array_remove(F.array(strip(F.coalesce(text, F.lit("")))), "")
+    is_long = F.length(text) > min(chunking.size for chunking in chunkings)
+    return F.coalesce(split_long_text(F.when(is_long, text)), F.array_repeat(whole, len(chunkings)))
+
+
 def _cut_points(text: str, separators: Sequence[str]) -> tuple[Sequence[int], Sequence[str]]:
     """The offsets at which pieces start or end, and the separators left for overlong pieces."""
     for place, separator in enumerate(separators):
@@ -91,14 +98,16 @@ def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking(), keep_empty
 def chunk_in_sizes(docs: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The rows of ``chunk_documents`` for each distinct ``chunk_size``, from a single scan."""
     require_columns(docs, ["page_content"])
+    distinct = sorted(set(sizes))
 
-    def numbered(size: int) -> Column:
+    def numbered(size: Column, chunks: Column) -> Column:
         def describe(chunk: Column, number: Column) -> Column:
-            return F.struct(F.lit(size).alias("chunk_size"), number.alias("chunk_no"), chunk.alias("page_content"))
+            return F.struct(size.alias("chunk_size"), number.alias("chunk_no"), chunk.alias("page_content"))
 
-        return F.transform(Chunking(size).chunks_of(F.col("_text")), describe)
+        return F.transform(chunks, describe)
 
-    chunks = F.inline(F.concat(*map(numbered, sorted(set(sizes)))))
+    by_size = _chunks_by_each([Chunking(size) for size in distinct], F.col("_text"))
+    chunks = F.inline(F.flatten(F.zip_with(F.lit(distinct), by_size, numbered)))
     return docs.withColumnRenamed("page_content", "_text").select("*", chunks).drop("_text")
 
 

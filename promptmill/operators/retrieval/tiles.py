@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from promptmill.operators.hot_keys import broadcast_if_small, partition_for_heavy_work
 from promptmill.operators.retrieval.embedding import Vectors
+from promptmill.operators.retrieval.matrices import row_slices
 from promptmill.operators.retrieval.scoring import PairChooser, best_of_stream, require_hits, score_pairs
 from promptmill.sources.storage import checkpoint_and_measure
 
@@ -25,6 +26,9 @@ BLOCK_NUMBERS = 1 << 24
 SHARD_NUMBERS = 1 << 25
 PIECE_NUMBERS = 1 << 22
 
+# Few broadcast queries meet this many stored vector elements at a time: 4 MB of floats.
+_SLICE_NUMBERS = 1 << 20
+
 _MAX_TASKS = 200_000
 
 
@@ -39,7 +43,9 @@ def scan_with_broadcast(queries: pa.Table, index: Vectors, choose: PairChooser,
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _split_by(batch, apart) if apart else [batch]:
-                yield from score_pairs(shared.value, pa.Table.from_batches([part]), dimension, choose)
+                # A slice is several times as large as the queries, which are prepared anew for each.
+                for rows in row_slices(len(part), dimension, max(_SLICE_NUMBERS, 4 * len(shared.value) * dimension)):
+                    yield from score_pairs(shared.value, pa.Table.from_batches([part[rows]]), dimension, choose)
 
     return stored.mapInArrow(scan, _pair_schema(from_arrow_schema(queries.schema), stored.schema))
 

@@ -10,7 +10,7 @@ in which every word has a fixed random direction of its own.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptmill.functions.batches import text_slices
 from promptmill.models.calls import CallLimits
 from promptmill.models.embedders import Embedder
 from promptmill.models.offline import word_occurrences
@@ -32,6 +33,9 @@ _SPARE_DIRECTIONS = 8
 # Length of the spelling part, relative to that of a text that lies wholly in the main directions.
 _SPELLING_WEIGHT = 0.7
 
+# However short a text is, it takes several rows of doubles while it is worked on.
+_TEXTS_AT_ONCE = 2048
+
 
 class _Sparse(NamedTuple):
     """The cells of a matrix that are not zero, sorted by row."""
@@ -41,12 +45,14 @@ class _Sparse(NamedTuple):
     values: np.ndarray
     shape: tuple[int, int]
 
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        product = np.zeros((self.shape[0], dense.shape[1]))
-        values = self.values.astype(dense.dtype)
+    def times(self, dense: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+        """The product with ``dense``, added to ``total`` in place if that is given."""
+        product = np.zeros((self.shape[0], dense.shape[1])) if total is None else total
+        values = self.values.astype(np.promote_types(dense.dtype, np.float32))
         starts = np.searchsorted(self.rows, range(self.shape[0] + 1))
         for row, (start, end) in enumerate(pairwise(starts.tolist())):
-            product[row] = values[start:end] @ dense[self.columns[start:end]]
+            if start < end:
+                product[row] += values[start:end] @ dense.take(self.columns[start:end], 0)
         return product
 
     def transposed(self) -> "_Sparse":
@@ -63,9 +69,10 @@ def learn_word_vectors(
     texts = texts.select(F.col(text_col).alias("text")).dropna()
 
     def count_texts(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = _Batch(batch["text"].to_pylist(), np.ones(n_buckets)).by_bucket
-        cells = np.unique(matrix.rows * n_buckets + matrix.columns)
-        return np.bincount(cells % n_buckets, minlength=n_buckets)[:, None]
+        counts = np.zeros(n_buckets)
+        for matrix in _bucket_matrices(batch["text"], np.ones(n_buckets)):
+            counts += np.bincount(np.unique(matrix.rows * n_buckets + matrix.columns) % n_buckets, minlength=n_buckets)
+        return counts[:, None]
 
     weights = np.log((2 + texts.count()) / (1 + sum_matrices(texts, count_texts, (n_buckets, 1))[:, 0]))
     directions = np.random.default_rng(0).standard_normal((n_buckets, dimension + _SPARE_DIRECTIONS))
@@ -90,7 +97,7 @@ def word_vector_embedder(word_vectors: DataFrame) -> Embedder:
         return np.hstack([batch.by_bucket.times(vectors), _SPELLING_WEIGHT * batch.spellings()])
 
     name = f"latent{dimension}-{hashlib.sha256(vectors.tobytes()).hexdigest()[:8]}"
-    return Embedder(name, dimension + SPELLING_DIMENSION, lambda: embed, 10_000, CallLimits(max_attempts=1))
+    return Embedder(name, dimension + SPELLING_DIMENSION, lambda: embed, _TEXTS_AT_ONCE, CallLimits(max_attempts=1))
 
 
 class _Batch:
@@ -110,17 +117,26 @@ class _Batch:
         self.by_bucket = _Sparse(rows, buckets, values, (len(texts), len(weights)))
 
     def spellings(self) -> np.ndarray:
-        signs = np.unpackbits(self._hashes[:, 4:], axis=1) * np.float32(2) - 1
+        signs = np.unpackbits(self._hashes[:, 4:], axis=1).view(np.int8) * 2 - 1
         return self._by_word.times(signs) / np.sqrt(SPELLING_DIMENSION)
 
 
+def _bucket_matrices(texts: pa.Array, weights: np.ndarray) -> Iterator[_Sparse]:
+    """The TF-IDF matrix by bucket, in parts that are bounded in rows and in bytes of text."""
+    for part in text_slices(texts):
+        for start in range(0, len(part), _TEXTS_AT_ONCE):
+            yield _Batch(part[start : start + _TEXTS_AT_ONCE], weights).by_bucket
+
+
 def _stretch(texts: DataFrame, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """Multiply ``directions`` by the bucket-by-bucket co-occurrence matrix without ever forming it."""
     shared = texts.sparkSession.sparkContext.broadcast(directions.astype(np.float32))
 
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        matrix = _Batch(batch["text"].to_pylist(), weights).by_bucket
-        return matrix.transposed().times(matrix.times(shared.value))
+        total = np.zeros(shared.value.shape)
+        for matrix in _bucket_matrices(batch["text"], weights):
+            matrix.transposed().times(matrix.times(shared.value), total)
+        return total
 
     return sum_matrices(texts, contribution, directions.shape)
 

@@ -1,12 +1,15 @@
 """Learned classifiers and the learned embedder, judged on rows that they did not see."""
 
 import random
+import tracemalloc
 from datetime import UTC, datetime
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
+from promptmill.models.embedders import EmbeddingSession
+from promptmill.operators.learning import word_vectors
 from promptmill.operators.learning.classifier import TextClassifier
 from promptmill.operators.learning.word_vectors import learn_word_vectors, word_vector_embedder
 from promptmill.plans import learning
@@ -120,3 +123,27 @@ def test_the_learned_embedder_matches_texts_that_share_no_word(spark):
     questions, texts = embed(["Kettle?", "tent", "the lamp", "unheard"]), embed(["tea water", "the peg", "bulb glow"])
     hits = plain.nearest(dict(enumerate(questions.tolist())), dict(enumerate(texts.tolist())), embedder.dimension, k=1)
     assert [[key for key, score in best if score > 0.25] for best in hits.values()] == [[0], [1], [2], []]
+
+
+def test_word_vectors_are_the_same_when_learned_from_parts_of_a_batch(spark, monkeypatch):
+    def learned() -> list[float]:
+        table = learn_word_vectors(texts, "text", dimension=2, n_buckets=32, n_passes=1)
+        return [abs(number) for _, weight, vector in sorted(rows_of(table)) for number in (weight, *vector)]
+
+    texts = spark.range(60, numPartitions=1).selectExpr("concat('a', id % 3, ' b', id % 7, ' c', id) AS text")
+    at_once = learned()
+    monkeypatch.setattr(word_vectors, "_TEXTS_AT_ONCE", 7)
+    assert learned() == pytest.approx(at_once, abs=1e-5)
+
+
+def test_the_learned_embedder_needs_little_more_memory_than_its_vectors(spark):
+    table = spark.range(32).selectExpr("id AS bucket", "1.0D AS weight", "array_repeat(float(id), 128) AS vector")
+    session = EmbeddingSession(word_vector_embedder(table))
+    texts = [f"a{number} b{number} c{number} d{number}" for number in range(10_000)]
+    tracemalloc.start()
+    try:
+        vectors = session.embed(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * vectors.nbytes

@@ -73,7 +73,7 @@ def learned_text_embedder(
 ) -> DataFrame:
     """Learn ``word_vectors`` from the reviews, index them with it, and search for the standing questions."""
     output = JobOutput(spark, output_dir)
-    reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "review"))
+    reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "review"), reread=True)
     learned = learn_word_vectors(reviews, "review", dimension, n_buckets)
     embedder = word_vector_embedder(output.table("word_vectors").replace(learned))
     return search_standing_questions(spark, data_dir, output, embedder, k, rebuild=True)

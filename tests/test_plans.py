@@ -17,7 +17,7 @@ from promptmill.operators.generation.text_tasks import followup_steps
 from promptmill.operators.hot_keys import lookup, range_blocks, totals_before
 from promptmill.operators.retrieval.embedding import embed_texts
 from promptmill.plans import chains, chat, corpus, extraction, memory, prompting, routing, text_search, vector_search
-from promptmill.sources.tables import read_table
+from promptmill.sources.tables import read_table, spread
 from tests.support.helpers import plan_of, recording_model
 
 HOT_ROWS = 40_000
@@ -68,6 +68,18 @@ def test_indexing_is_one_pass_that_cuts_and_embeds_once(spark, sample_dir):
     assert "ReadSchema: struct<review_id:bigint,review:string>" in plan
 
 
+def test_a_scan_with_files_for_most_cores_is_not_shuffled(spark, tmp_path):
+    n_files = spark.sparkContext.defaultParallelism - 1
+    spark.range(90, numPartitions=n_files).write.parquet(f"{tmp_path}/rows.parquet")
+    assert "Exchange" not in plan_of(spread(read_table(spark, str(tmp_path), "rows")))
+
+
+def test_a_single_file_is_dealt_out_once_for_all_passes(spark, tmp_path):
+    spark.range(400, numPartitions=1).write.parquet(f"{tmp_path}/rows.parquet")
+    dealt = spread(read_table(spark, str(tmp_path), "rows"), reread=True)
+    assert "Exchange" not in plan_of(dealt) and dealt.count() == 400 and largest_task_share(dealt) < 0.35
+
+
 def test_a_chain_needs_no_shuffle(spark, sample_dir):
     reviews = read_table(spark, sample_dir, "reviews")
     plan = plan_of(named_chain(reviews, followup_steps("review", DIGEST_MODEL), ["review"], ["followup_message"]))

@@ -1,9 +1,8 @@
 """Cutting documents into chunks of bounded length, at the coarsest separator that will do."""
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,23 +38,57 @@ class Chunking:
 
     def split(self, text: str) -> list[str]:
         """The chunks of one text."""
-        stripped = (chunk.strip(WHITE_SPACE) for chunk in self._pack(text, self.separators))
+        stripped = (chunk.strip(WHITE_SPACE) for chunk in self._pack(text, 0, len(text), self.separators))
         return [chunk for chunk in stripped if chunk]
 
-    def _pack(self, text: str, separators: Sequence[str]) -> Iterator[str]:
-        cuts, finer = _cut_points(text, separators)
-        start, last = 0, len(cuts) - 1
-        while start < last:
-            end = bisect_right(cuts, cuts[start] + self.size) - 1
+    def _pack(self, text: str, start: int, stop: int, separators: Sequence[str]) -> Iterator[str]:
+        separator, finer = _first_separator(text, start, stop, separators)
+        cuts = _Cuts(text, separator, stop)
+        while stop - start > self.size:
+            end = cuts.at_or_before(start + self.size, start)
+            next_end = cuts.at_or_after(end + 1, end)
             if end == start:
-                yield from self._pack(text[cuts[start] : cuts[start + 1]], finer)
-                start += 1
+                yield from self._pack(text, start, next_end, finer)
+                start = next_end
                 continue
-            yield text[cuts[start] : cuts[end]]
-            if end == last:
-                return
-            earliest = max(cuts[end] - self.overlap, cuts[end + 1] - self.size)
-            start = min(bisect_left(cuts, earliest), end)
+            yield text[start:end]
+            earliest = max(end - self.overlap, next_end - self.size)
+            start = cuts.at_or_after(earliest, start) if earliest < end else end
+        yield text[start:stop]
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """The offsets up to ``stop`` at which pieces start or end; with an empty separator, all offsets.
+
+    They are searched for from a ``known`` earlier one, as a list of the pieces would take many times the text's size.
+    """
+
+    text: str
+    separator: str
+    stop: int
+
+    def at_or_before(self, offset: int, known: int) -> int:
+        width = len(self.separator)
+        while (found := self.text.rfind(self.separator, known, min(offset + width, self.stop))) > known:
+            if self._starts_piece(found, known):
+                return found
+            offset = found - 1
+        return known
+
+    def at_or_after(self, offset: int, known: int) -> int:
+        while (found := self.text.find(self.separator, offset, self.stop)) >= 0:
+            if self._starts_piece(found, known):
+                return found
+            offset = found + 1
+        return self.stop
+
+    def _starts_piece(self, found: int, known: int) -> bool:
+        """Occurrences can overlap, as in three line breaks. Only those that are counted from the left are cuts."""
+        if len(self.separator) <= 1:
+            return True
+        end = found + len(self.separator)
+        return self.text.count(self.separator, known, end) > self.text.count(self.separator, known, end - 1)
 
 
 def _chunks_by_each(chunkings: Sequence[Chunking], text: Column) -> Column:
@@ -72,15 +105,12 @@ def _chunks_by_each(chunkings: Sequence[Chunking], text: Column) -> Column:
     return F.coalesce(split_long_text(F.when(is_long, text)), F.array_repeat(whole, len(chunkings)))
 
 
-def _cut_points(text: str, separators: Sequence[str]) -> tuple[Sequence[int], Sequence[str]]:
-    """The offsets at which pieces start or end, and the separators left for overlong pieces."""
+def _first_separator(text: str, start: int, stop: int, separators: Sequence[str]) -> tuple[str, Sequence[str]]:
+    """The first separator that ``text[start:stop]`` contains, or an empty one, and those left for overlong pieces."""
     for place, separator in enumerate(separators):
-        if separator and separator in text:
-            head, *rest = text.split(separator)
-            lengths = [len(separator) + len(piece) for piece in rest]
-            cuts = list(accumulate(lengths, initial=len(head)))
-            return [0, *cuts] if head else cuts, separators[place + 1 :]
-    return range(len(text) + 1), ()
+        if separator and text.find(separator, start, stop) >= 0:
+            return separator, separators[place + 1 :]
+    return "", ()
 
 
 def chunk_documents(docs: DataFrame, chunking: Chunking = Chunking(), keep_empty: bool = False) -> DataFrame:
